@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 from postwharf.functions.clock import hour_key
 from postwharf.functions.measures import or_zero, profile_is_complete
 from postwharf.functions.text import spaced_hash_count
+from postwharf.operators.copies import numbered_copies
 from postwharf.operators.dimensions import AUTHOR_HOUR, author_snapshots
 from postwharf.operators.facts import HOURLY_REPORT_COLUMNS, rank_countries, recency
 from postwharf.operators.joins import lookup
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.schemas import HOUR_KEY, POST
-from postwharf.session import shuffle_partitions
-
-_COPIES_PER_BLOCK = 1024
 
 
 def authors_to_append(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Each distinct staged snapshot: once if its author is unknown, else once per incomplete stored row of theirs."""
     incomplete = stored.groupBy("author_id").agg(F.count_if(~profile_is_complete()).alias("copies"))
     candidates = lookup(author_snapshots(staged).distinct(), incomplete, ["author_id"])
-    return _repeated(candidates.fillna(1, "copies").where(F.col("copies") > 0))
+    return numbered_copies(candidates, F.coalesce("copies", F.lit(1)), "copy").drop("copies", "copy")
 
 
 def posts_to_append(staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -77,12 +75,3 @@ def hourly_fact(posts: DataFrame, authors: DataFrame, countries: Vocabulary) ->
     leaders = rank_countries(mentions).where(F.col("country_rank") == 1)
     named = leaders.select(*HOUR_KEY, F.col("country").alias("most_mentioned_country"))
     return measures.join(named, list(HOUR_KEY)).select(*HOURLY_REPORT_COLUMNS)
-
-
-def _repeated(rows: DataFrame) -> DataFrame:
-    """Each row as often as its column ``copies`` says. Copies are made in blocks that are dealt out to all tasks."""
-    block_starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_BLOCK))
-    blocks = rows.withColumn("made", F.explode(block_starts))
-    block_size = F.least(F.col("copies") - F.col("made"), F.lit(_COPIES_PER_BLOCK))
-    dealt = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
-    return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), block_size))).drop("copies", "made", "copy")
