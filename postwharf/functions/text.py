@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BETWEEN_WORDS = r"[^\p{L}\p{Nd}]+"
+# The same characters as [^\p{L}\p{Nd}], in one table lookup instead of two.
+_BETWEEN_WORDS = r"\P{javaLetterOrDigit}+"
 
 # A sign counts at the start of the text or after ASCII white space. The look-behind follows the sign,
 # so that it is tried only where there is one.
@@ -40,23 +41,28 @@ def tokens(text: Column | str) -> Column:
 
 def hashtags(text: Column | str) -> Column:
     """The lower-cased hashtags without their sign, in text order, repeats included."""
-    return _lower_cased_matches(text, _HASHTAG)
+    return _lower_cased_matches(_blank_without("#", text), _HASHTAG)
 
 
 def handles(text: Column | str) -> Column:
     """The lower-cased @handles without their sign, in text order, repeats included."""
-    return _lower_cased_matches(text, _HANDLE)
+    return _lower_cased_matches(_blank_without("@", text), _HANDLE)
 
 
 def hashtag_count(text: Column | str) -> Column:
     """How many hashtags the text has."""
-    return F.regexp_count(text, F.lit(_HASHTAG))
+    return F.regexp_count(_blank_without("#", text), F.lit(_HASHTAG))
 
 
 def spaced_hash_count(text: Column | str) -> Column:
     """The classic hashtag count: # signs after white space. It misses a leading hashtag and counts a bare sign."""
-    return F.regexp_count(text, F.lit(_SPACED_HASH_SIGN))
+    return F.regexp_count(_blank_without("#", text), F.lit(_SPACED_HASH_SIGN))
 
 
-def _lower_cased_matches(text: Column | str, pattern: str) -> Column:
+def _blank_without(sign: str, text: Column | str) -> Column:
+    """Most texts lack the sign, and a byte search finds that out much faster than a regular expression."""
+    return F.when(~F.contains(text, F.lit(sign)), "").otherwise(F.col(text) if isinstance(text, str) else text)
+
+
+def _lower_cased_matches(text: Column, pattern: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), lambda match: F.lower(match))

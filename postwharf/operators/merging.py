@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -37,6 +38,11 @@ class Rewrite:
     partitions: set[Partition]
     rows: DataFrame
 
+    @cached_property
+    def emptied(self) -> set[Partition]:
+        """The partitions in which no row is left."""
+        return self.partitions - self.table.partitions_of(self.rows)
+
     def apply(self) -> None:
-        """Write the rows, and empty the partitions in which none is left. Files elsewhere stay untouched."""
-        self.table.replace_partitions(self.rows, emptied=self.partitions - self.table.partitions_of(self.rows))
+        """Put the rows in place. The files of other partitions stay untouched."""
+        self.table.replace_partitions(self.rows, self.emptied)

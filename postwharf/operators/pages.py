@@ -28,9 +28,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return parsed.select(*responses.columns, outcome.alias("outcome"), "_page.data", "_page.includes")
 
 
-def page_entries(pages: DataFrame) -> DataFrame:
-    """One row per non-null post of a page: the struct ``entry``, its position ``entry_no`` and the page's columns."""
-    entries = pages.select("*", F.posexplode("data").alias("_index", "entry")).where(F.isnotnull("entry"))
+def page_entries(pages: DataFrame, *fields: str) -> DataFrame:
+    """One row per post of a page: the struct ``entry``, its position ``entry_no`` and the page's columns.
+
+    Spark reads an exploded struct whole, texts included. Naming the ``fields`` that are needed lets the scan skip
+    the others; a null entry then shows as one whose fields are all null.
+    """
+    data = F.arrays_zip(*(F.col(f"data.{name}").alias(name) for name in fields)) if fields else F.col("data")
+    entries = pages.select("*", F.posexplode(data).alias("_index", "entry")).where(F.isnotnull("entry"))
     return entries.withColumn("entry_no", F.col("_index") + 1).drop("data", "_index")
 
 
@@ -79,26 +84,29 @@ def post_records(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def latest_entries(pages: DataFrame, *columns: Column | str) -> DataFrame:
-    """``tweet_id`` and ``columns`` of each collected post, taken from its first entry in the last page that has it."""
-    entries = page_entries(pages).where(F.isnotnull("entry.id"))
-    recency = F.struct("page_id", (-F.col("entry_no")).alias("position"))
-    copies = entries.select(F.col("entry.id").alias("tweet_id"), recency.alias("_recency"), *columns)
-    latest = F.max_by(F.struct(*copies.columns[2:]), "_recency")
-    return copies.groupBy("tweet_id").agg(latest.alias("_latest")).select("tweet_id", "_latest.*")
+def latest_entries(pages: DataFrame, *fields: str, **from_page: Column) -> DataFrame:
+    """Each collected post once, by its first entry in the last page that has it.
+
+    The columns are ``tweet_id``, an ``entry`` with the given ``fields``, and the values ``from_page``, which are
+    worked out while the page's lookup lists are still at hand.
+    """
+    entries = page_entries(pages, "id", *fields).where(F.isnotnull("entry.id"))
+    kept = F.struct(F.col("entry").dropFields("id").alias("entry"), *(v.alias(name) for name, v in from_page.items()))
+    latest = F.max_by(kept, F.struct("page_id", -F.col("entry_no"))).alias("_latest")
+    return entries.groupBy(F.col("entry.id").alias("tweet_id")).agg(latest).select("tweet_id", "_latest.*")
 
 
 def tagged_places(pages: DataFrame) -> DataFrame:
     """The place and the hour of each post with a readable time whose page describes its place; repeats included."""
-    tagged = page_entries(pages).where(F.isnotnull("entry.geo.place_id"))
+    tagged = page_entries(pages, "created_at", "geo").where(F.isnotnull("entry.geo.place_id"))
     found = tagged.select(entry_place().alias("place"), entry_time().alias("created_at")).dropna()
     return found.select("place.*", *hour_key()).withColumnRenamed("id", "place_id")
 
 
 def attachments(pages: DataFrame) -> DataFrame:
     """Each attachment of each post with an id and a readable time; one that its page omits has no type or url."""
-    keys = page_entries(pages).withColumn("media_key", F.explode(entry_media_keys()))
-    described = keys.select(
+    entries = page_entries(pages, "id", "created_at", "attachments")
+    described = entries.withColumn("media_key", F.explode(entry_media_keys())).select(
         F.col("entry.id").alias("tweet_id"),
         entry_time().alias("created_at"),
         "media_key",

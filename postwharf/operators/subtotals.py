@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwharf.functions.measures import total
@@ -13,25 +13,28 @@ TOTAL = "total"
 def subtotals(posts: DataFrame, grains: Mapping[str, Sequence[str]], **sums: Column) -> DataFrame:
     """``num_tweets``, ``num_authors`` and the named ``sums`` per group of each grain, and always one total row.
 
-    ``grains`` maps a grain's name to its columns. Posts are reduced to one row per author and finest group before
-    they are copied to the grains.
+    ``grains`` maps a grain's name to its columns. Posts are reduced to one cell per author and finest group, and an
+    author's first cell in each coarser group is marked. Distinct counts are then sums, which combine before the shuffle.
     """
-    columns = list(dict.fromkeys(name for grain in grains.values() for name in grain))
-    per_author = posts.groupBy(*columns, "author_id").agg(
+    grains = {TOTAL: (), **grains}
+    columns = list(dict.fromkeys(name for grouped in grains.values() for name in grouped))
+    cells = posts.groupBy(*columns, "author_id").agg(
         F.count("*").alias("num_tweets"), *(F.sum(value).alias(name) for name, value in sums.items())
     )
-    # Grouping sets give no total over an empty input, so a row that counts for nothing is added.
-    nothing = posts.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("num_tweets"))
-    cells = per_author.unionByName(nothing, allowMissingColumns=True)
-
-    grain = F.lit(TOTAL)
+    grain, authors = F.lit(None), F.lit(None)
     for name, grouped in grains.items():
-        grouping_id = int("".join("0" if column in grouped else "1" for column in columns), base=2)
-        grain = F.when(F.grouping_id() == grouping_id, name).otherwise(grain)
-    groups = cells.groupingSets([*map(list, grains.values()), []], *columns).agg(
-        grain.alias("grain"),
-        F.count_distinct("author_id").alias("num_authors"),
-        *(total(name).alias(name) for name in ("num_tweets", *sums)),
+        in_group = Window.partitionBy("author_id", *grouped).orderBy(*(c for c in columns if c not in grouped), F.lit(0))
+        cells = cells.withColumn(f"first_in_{name}", F.isnotnull("author_id") & (F.row_number().over(in_group) == 1))
+        applies = F.grouping_id() == int("".join("0" if column in grouped else "1" for column in columns), base=2)
+        grain = F.when(applies, name).otherwise(grain)
+        authors = F.when(applies, F.count_if(f"first_in_{name}")).otherwise(authors)
+
+    # Grouping sets give no total over an empty input, so a cell that counts for nothing is added.
+    nothing = posts.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("num_tweets"))
+    groups = (
+        cells.unionByName(nothing, allowMissingColumns=True)
+        .groupingSets([list(grouped) for grouped in grains.values()], *columns)
+        .agg(grain.alias("grain"), authors.alias("num_authors"), *(total(n).alias(n) for n in ("num_tweets", *sums)))
     )
     real = groups.where((F.col("num_tweets") > 0) | (F.col("grain") == TOTAL))
     return real.select("grain", *columns, "num_tweets", "num_authors", *sums)

@@ -7,7 +7,7 @@ from postwharf.operators.facts import HOURLY_REPORT_COLUMNS
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.plans.layout import CLASSIC_AUTHOR_DIM, CLASSIC_HOURLY_FACT, CLASSIC_POST_DIM
 from postwharf.sources.inputs import POST_LINES, STAGED_POSTS, STORED_AUTHORS, STORED_POSTS
-from postwharf.sources.tables import Table, Warehouse
+from postwharf.sources.tables import Table, Warehouse, side_by_side
 from postwharf.streaming.landing import catch_up_landing
 
 __all__ = ["author_dim_append", "hourly_fact_as_written", "post_dim_append", "scheduled_load_run"]
@@ -27,19 +27,20 @@ def append_posts(warehouse: Warehouse, staged: DataFrame) -> Table:
     return posts
 
 
-def rebuild_fact(warehouse: Warehouse, post_table: str, author_table: str, countries: Vocabulary) -> DataFrame:
-    """Replace the classic fact by the one over the two named tables or views, and return it."""
-    spark, fact = warehouse.spark, warehouse.table(CLASSIC_HOURLY_FACT)
-    fact.replace(classic.hourly_fact(spark.table(post_table), spark.table(author_table), countries))
+def rebuild_fact(warehouse: Warehouse, posts: DataFrame, authors: DataFrame, countries: Vocabulary) -> DataFrame:
+    """Replace the classic fact by the one over these two dimensions, and return it."""
+    fact = warehouse.table(CLASSIC_HOURLY_FACT)
+    fact.replace(classic.hourly_fact(posts, authors, countries))
     return fact.read().select(*HOURLY_REPORT_COLUMNS)
 
 
 def run_cycle(warehouse: Warehouse, lines: DataFrame, countries: Vocabulary) -> DataFrame:
     """Run the cycle once over a stream of lines. If a load fails, the previous fact stays in place."""
     staged = warehouse.spark.table(catch_up_landing(lines, warehouse).name)
-    authors = append_authors(warehouse, staged)
-    posts = append_posts(warehouse, staged)
-    return rebuild_fact(warehouse, posts.name, authors.name, countries)
+    authors, posts = side_by_side(
+        warehouse.spark, lambda: append_authors(warehouse, staged), lambda: append_posts(warehouse, staged)
+    )
+    return rebuild_fact(warehouse, posts.read(), authors.read(), countries)
 
 
 def author_dim_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -65,13 +66,16 @@ def post_dim_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 def hourly_fact_as_written(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the hourly fact from the stored dimensions by the classic rules, which count joined rows."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    posts, authors = (warehouse.attach(table, data_dir) for table in (STORED_POSTS, STORED_AUTHORS))
+    posts, authors = (spark.table(warehouse.attach(table, data_dir)) for table in (STORED_POSTS, STORED_AUTHORS))
     return rebuild_fact(warehouse, posts, authors, Vocabulary.of_countries(spark, data_dir))
 
 
 def scheduled_load_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run one classic cycle from the JSON lines to the hourly fact; this is the job to schedule every few minutes."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    warehouse.table(CLASSIC_AUTHOR_DIM).start_from(STORED_AUTHORS.read(spark, data_dir))
-    warehouse.table(CLASSIC_POST_DIM).start_from(STORED_POSTS.read(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: warehouse.table(CLASSIC_AUTHOR_DIM).start_from(STORED_AUTHORS.read(spark, data_dir)),
+        lambda: warehouse.table(CLASSIC_POST_DIM).start_from(STORED_POSTS.read(spark, data_dir)),
+    )
     return run_cycle(warehouse, POST_LINES.stream(spark, data_dir), Vocabulary.of_countries(spark, data_dir))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from postwharf.functions.wire import json_line, record_line
 from postwharf.operators.pages import parse_responses, post_records
-from postwharf.schemas import RAW_RESPONSE, STRING, WIRE_RECORD, struct
+from postwharf.schemas import RAW_RESPONSE, WIRE_RECORD
+from postwharf.sources import files
 from postwharf.sources.inputs import API_RESPONSES, STAGED_POSTS
 from postwharf.sources.tables import Warehouse
 
@@ -18,7 +19,7 @@ REJECTED = "rejected"
 def publish_responses(responses: DataFrame, folder: str) -> DataFrame:
     """Write one line per post to ``folder/kind=records``, and one per bad response to ``folder/kind=rejected``.
 
-    Both come from a single pass over the bodies. Returns the written lines as ``value`` and ``kind``.
+    Both come from a single pass over the bodies. Returns the written record lines.
     """
     rejected = F.col("outcome").isin("failed", "unreadable")
     marked = parse_responses(responses).withColumn(
@@ -30,7 +31,8 @@ def publish_responses(responses: DataFrame, folder: str) -> DataFrame:
         F.when(F.isnull("rejection"), RECORDS).otherwise(REJECTED).alias("kind"),
     )
     lines.write.partitionBy("kind").mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
-    return responses.sparkSession.read.schema(struct(value=STRING, kind=STRING)).text(folder)
+    spark = responses.sparkSession
+    return spark.read.text(files.make_folder(spark, files.join(folder, f"kind={RECORDS}")))
 
 
 def collect_post_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -41,7 +43,7 @@ def collect_post_records(spark: SparkSession, data_dir: str, warehouse: Warehous
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     lines = publish_responses(API_RESPONSES.read(spark, data_dir), warehouse.folder("collected_lines"))
-    return lines.where(F.col("kind") == RECORDS).select(F.from_json("value", WIRE_RECORD).alias("record")).select("record.*")
+    return lines.select(F.from_json("value", WIRE_RECORD).alias("record")).select("record.*")
 
 
 def export_post_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from postwharf.plans.layout import AUTHOR_DIM, BACKFILL_STAGING, HOURLY_FACT, PO
 from postwharf.sources.deliveries import split_at
 from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS
 from postwharf.sources.scratch import Scratch
-from postwharf.sources.tables import Warehouse
+from postwharf.sources.tables import Warehouse, side_by_side
 
 __all__ = ["hourly_fact_build", "hourly_fact_late_refresh", "search_backfill_run"]
 
@@ -30,11 +30,15 @@ class HourlyMart:
         self.authors = warehouse.table(AUTHOR_DIM)
         self.fact = warehouse.table(HOURLY_FACT)
         self._countries = countries
+        self._spark = warehouse.spark
 
     def rebuild(self, records: DataFrame) -> None:
         """Replace all three tables by those of ``records``."""
-        self.posts.replace(current_posts(records))
-        self.authors.replace(current_authors(records))
+        side_by_side(
+            self._spark,
+            lambda: self.posts.replace(current_posts(records)),
+            lambda: self.authors.replace(current_authors(records)),
+        )
         self.fact.replace(hourly_fact(self.posts.read(), self.authors.read(), self._countries))
 
     def refresh(self, records: DataFrame) -> None:
@@ -46,13 +50,16 @@ class HourlyMart:
         if self.posts.is_new() and self.authors.is_new():
             self.rebuild(records)
             return
-        with Scratch(self.posts.spark) as scratch:
-            posts = prepare_post_merge(self.posts, records, scratch)
-            authors = prepare_author_merge(self.authors, records, scratch)
+        with Scratch(self._spark) as scratch:
+            posts, authors = side_by_side(
+                self._spark,
+                lambda: prepare_post_merge(self.posts, records, scratch),
+                lambda: prepare_author_merge(self.authors, records, scratch),
+            )
             profiles = authors.rows.unionByName(self.authors.read(posts.partitions - authors.partitions))
-            fact = Rewrite(self.fact, posts.partitions, scratch.keep(hourly_fact(posts.rows, profiles, self._countries)))
-            for rewrite in (fact, authors, posts):
-                rewrite.apply()
+            fact = hourly_fact(posts.rows, profiles, self._countries)
+            side_by_side(self._spark, lambda: self.fact.replace_partitions(fact, posts.emptied), authors.apply)
+            posts.apply()
 
     def report(self) -> DataFrame:
         """The written fact, hour columns first."""

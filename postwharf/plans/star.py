@@ -12,7 +12,7 @@ from postwharf.plans import layout
 from postwharf.plans.dimensions import media_dim_load, place_dim_load, prepare_author_merge, prepare_post_merge
 from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS
 from postwharf.sources.scratch import Scratch
-from postwharf.sources.tables import TableSpec, Warehouse
+from postwharf.sources.tables import TableSpec, Warehouse, side_by_side
 
 __all__ = ["post_author_fact", "star_schema_run", "totals_fact", "user_activity_fact"]
 
@@ -56,15 +56,21 @@ def star_schema_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     post_dim, author_dim = warehouse.table(layout.POST_DIM), warehouse.table(layout.AUTHOR_DIM)
     with Scratch(spark) as scratch:
         records = scratch.keep(post_records(page_entries(SEARCH_PAGES.read(spark, data_dir))))
-        prepare_post_merge(post_dim, records, scratch).apply()
-        prepare_author_merge(author_dim, records, scratch).apply()
-    place_dim_load(spark, data_dir, warehouse)
-    media_dim_load(spark, data_dir, warehouse)
+        side_by_side(
+            spark,
+            lambda: prepare_post_merge(post_dim, records, scratch).apply(),
+            lambda: prepare_author_merge(author_dim, records, scratch).apply(),
+            lambda: place_dim_load(spark, data_dir, warehouse),
+            lambda: media_dim_load(spark, data_dir, warehouse),
+        )
 
     posts, authors = post_dim.read(), author_dim.read()
-    _replace(warehouse, layout.USER_ACTIVITY_FACT, facts.user_activity(posts))
-    _replace(warehouse, layout.POST_AUTHOR_FACT, facts.posts_with_authors(posts, authors))
-    _replace(warehouse, layout.TOTALS_FACT, facts.totals(posts, authors))
+    side_by_side(
+        spark,
+        lambda: _replace(warehouse, layout.USER_ACTIVITY_FACT, facts.user_activity(posts)),
+        lambda: _replace(warehouse, layout.POST_AUTHOR_FACT, facts.posts_with_authors(posts, authors)),
+        lambda: _replace(warehouse, layout.TOTALS_FACT, facts.totals(posts, authors)),
+    )
 
     counts = (
         warehouse.table(spec).read().select(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))

@@ -23,10 +23,9 @@ def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_source_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break posts, authors and replies down by language and posting app, with subtotals for each and a total."""
-    is_reply = F.isnotnull("entry.in_reply_to_user_id").cast("int").alias("is_reply")
-    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), "entry.lang", "entry.source", "entry.author_id", is_reply)
-    grains = {"lang_source": ["lang", "source"], "lang": ["lang"], "source": ["source"]}
-    return subtotals(posts, grains, num_replies=F.col("is_reply"))
+    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), "lang", "source", "author_id", "in_reply_to_user_id")
+    grains = {"lang": ["lang"], "lang_source": ["lang", "source"], "source": ["source"]}
+    return subtotals(posts.select("entry.*"), grains, num_replies=F.isnotnull("in_reply_to_user_id").cast("int"))
 
 
 def hourly_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,11 @@ def author_profile_history(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Write the history of each author's username and verified status, as periods without gaps or overlaps."""
     identity = ["verified", "author_username"]
     complete = STAGED_POSTS.read(spark, data_dir).dropna(subset=["author_id", *identity])
-    observations = cut_by_time(greatest_per_key(complete, ["author_id", "landed_at"], identity), "landed_at")
+    # Most authors never change, and then their first observation says it all.
+    firsts = complete.groupBy("author_id", *identity).agg(F.min("landed_at").alias("landed_at"))
+    changing = firsts.groupBy("author_id").agg(F.count("landed_at").alias("identities")).where(F.col("identities") > 1)
+    telling = firsts.unionByName(lookup(complete.select(*firsts.columns), changing, ["author_id"], "left_semi"))
+    observations = cut_by_time(greatest_per_key(telling, ["author_id", "landed_at"], identity), "landed_at")
     compared = with_neighbours(observations, ["author_id"], "landed_at", F.struct(*identity))
     changes = compared.where(~F.col("previous").eqNullSafe(F.struct(*identity))).select(*observations.columns)
 

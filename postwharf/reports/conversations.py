@@ -25,12 +25,9 @@ _LINK_COUNTS = {"replied_to": "replies", "quoted": "quotes", "retweeted": "repos
 
 def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each conversation: its posts, participants and likes, when it ran and who opened it."""
-    posts = latest_entries(
-        SEARCH_PAGES.read(spark, data_dir),
-        "entry.conversation_id",
-        "entry.author_id",
-        "entry.public_metrics.like_count",
-        entry_time().alias("created_at"),
+    pages = SEARCH_PAGES.read(spark, data_dir)
+    posts = latest_entries(pages, "conversation_id", "author_id", "public_metrics", "created_at").select(
+        "tweet_id", "entry.conversation_id", "entry.author_id", "entry.public_metrics.*", entry_time().alias("created_at")
     )
     return (
         posts.dropna(subset="conversation_id")
@@ -48,7 +45,8 @@ def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the collected replies, quotes and reposts that point at each post, and show which originals are missing."""
-    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), "entry.author_id", "entry.referenced_tweets")
+    pages = SEARCH_PAGES.read(spark, data_dir)
+    posts = latest_entries(pages, "author_id", "referenced_tweets").select("tweet_id", "entry.*")
     counts = (
         posts.select("author_id", F.inline(F.array_distinct("referenced_tweets")))
         .where(F.isnotnull("id") & F.col("type").isin(*_LINK_COUNTS))
@@ -68,8 +66,9 @@ def reply_thread_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     ``cut_off`` tells that this root is itself a reply, to a post that was not collected. A post whose parents lead
     in a circle has no root.
     """
+    entries = latest_entries(SEARCH_PAGES.read(spark, data_dir), "referenced_tweets")
     with Scratch(spark) as scratch:
-        posts = scratch.keep(latest_entries(SEARCH_PAGES.read(spark, data_dir), F.get(entry_parent_ids(), 0).alias("parent")))
+        posts = scratch.keep(entries.select("tweet_id", F.get(entry_parent_ids(), 0).alias("parent")))
         links = lookup(posts.dropna(), posts.select(F.col("tweet_id").alias("parent")), ["parent"], "left_semi")
         walks = forest_roots(links.toDF("node", "parent"), scratch).withColumn("tweet_id", F.col("node"))
         is_root = F.isnull("node")
@@ -114,5 +113,5 @@ def author_reply_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's author as ``source`` and the author whom it answers as ``target``; either may be null."""
-    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), "entry.author_id", "entry.in_reply_to_user_id")
-    return posts.drop("tweet_id").toDF("source", "target")
+    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), "author_id", "in_reply_to_user_id")
+    return posts.select("entry.*").toDF("source", "target")

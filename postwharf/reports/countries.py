@@ -142,10 +142,9 @@ def top_authors_per_country(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def place_mention_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which countries are named in the posts from each country, going by the place a post is tagged with."""
-    origin = entry_place()["country_code"].alias("origin_code")
-    # An untagged copy may still be a post's last one, so it must take part; its text need not.
-    text = F.when(F.isnotnull("entry.geo.place_id"), F.col("entry.text")).alias("text")
-    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), origin, "entry.author_id", text).dropna(subset="origin_code")
+    pages = SEARCH_PAGES.read(spark, data_dir)
+    latest = latest_entries(pages, "author_id", "text", "geo", origin_code=entry_place()["country_code"])
+    posts = latest.select("origin_code", "entry.*").dropna(subset="origin_code")
     per_origin = posts.groupBy("origin_code").agg(F.count("*").alias("origin_tweets"))
     flows = (
         Vocabulary.of_countries(spark, data_dir)

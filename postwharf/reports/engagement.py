@@ -54,8 +54,9 @@ def media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     def media_type(key: Column) -> Column:
         return F.coalesce(first_with("includes.media", "media_key", key)["type"], F.lit("unknown"))
 
-    types = F.transform(entry_media_keys(), media_type).alias("types")
-    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), types, "entry.public_metrics.*")
+    types = F.transform(entry_media_keys(), media_type)
+    latest = latest_entries(SEARCH_PAGES.read(spark, data_dir), "attachments", "public_metrics", types=types)
+    posts = latest.select("types", "entry.public_metrics.*")
     kind = F.when(F.size(F.array_distinct("types")) > 1, "mixed").otherwise(F.coalesce(F.get("types", 0), F.lit("none")))
     return posts.groupBy(kind.alias("media_kind")).agg(
         F.count("*").alias("num_tweets"),

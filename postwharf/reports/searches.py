@@ -20,8 +20,9 @@ def search_keyword_posts(
     spark: SparkSession, data_dir: str, keyword: str = search.DEFAULT_KEYWORD, language: str = search.DEFAULT_LANGUAGE
 ) -> DataFrame:
     """Find the page entries in one language that have a keyword as a whole word, in any case."""
-    hits = search.matching_entries(page_entries(SEARCH_PAGES.read(spark, data_dir)), keyword, language)
-    return hits.select("page_id", "entry_no", F.col("entry.id").alias("tweet_id"), "entry.author_id", "entry.text").distinct()
+    entries = page_entries(SEARCH_PAGES.read(spark, data_dir), "id", "author_id", "text", "lang")
+    hits = search.matching_entries(entries, keyword, language).withColumn("tweet_id", F.col("entry.id"))
+    return hits.select("page_id", "entry_no", "tweet_id", "entry.author_id", "entry.text").distinct()
 
 
 def search_time_range(spark: SparkSession, data_dir: str, run_at: datetime | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def search_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         "rule_id", folded("keyword").alias("phrase"), F.col("lang").alias("wanted_lang")
     )
     same_search = ["phrase", "wanted_lang"]
-    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), "entry.author_id", "entry.lang", "entry.text")
+    posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), "author_id", "lang", "text").select("entry.*")
     hits = (
         Vocabulary(rules.select(*same_search), "phrase")
         .phrase_matches(posts)

@@ -1,9 +1,11 @@
 """Warehouse tables: plain partitioned Parquet folders, each registered in the catalog as an external table."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Self
+from typing import Self, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from postwharf.sources.inputs import Input
 from postwharf.sources.streams import stream_writer
 
 Partition = tuple[object, ...]
+Result = TypeVar("Result")
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -180,6 +183,16 @@ class Warehouse:
         return files.join(self.root, "checkpoints", stream_name)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that concern different tables at the same time, so that one's last tasks leave no cores idle.
+
+    All steps have ended by the time the results are returned or the first error is raised.
+    """
+    with overriding(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def _folder_values(partition: Partition) -> Sequence[str]:
     return [_NULL_FOLDER if value is None else str(value) for value in partition]
 

@@ -30,7 +30,7 @@ def match_replies(pages: DataFrame, warehouse: Warehouse) -> None:
     ago these arrived.
     """
     arrivals = warehouse.table(ARRIVALS)
-    posts = page_entries(pages).select(
+    posts = page_entries(pages, "id", "created_at", "referenced_tweets").select(
         F.col("entry.id").alias("tweet_id"),
         entry_time().alias("created_at"),
         F.explode_outer(entry_parent_ids()).alias("parent_id"),
