@@ -29,4 +29,5 @@ def reaction_totals() -> list[Column]:
 
 def profile_is_complete() -> Column:
     """Whether a profile has its username and both audience counts. The verified status may be unknown."""
-    return F.isnotnull("author_username") & F.isnotnull("author_followers_count") & F.isnotnull("author_following_count")
+    has_counts = F.isnotnull("author_followers_count") & F.isnotnull("author_following_count")
+    return F.isnotnull("author_username") & has_counts

@@ -41,7 +41,7 @@ def engagement_model(
         "hour": hour_of_day(F.min("created_at")),
     }
     posts = materialize(
-        copies.agg(F.max(F.struct(*VERSION_ORDER)).alias("best"), *(value.alias(name) for name, value in inputs.items()))
+        copies.agg(F.max(F.struct(*VERSION_ORDER)).alias("best"), *(inputs[name].alias(name) for name in inputs))
         .select("*", "best.*")
         .select("tweet_id", "created_at", log_count(engagement()).alias("actual"), *inputs)
     ).withColumn("features", _features())

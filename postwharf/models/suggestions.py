@@ -1,5 +1,6 @@
 """Suggesting hashtags to authors."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ __all__ = ["hashtag_suggestions"]
 
 # An interest's use of hashtags is blended with this many uses by the general public.
 _PRIOR_USES = 20.0
-# The group of all authors. No interest has this name, because interests are named after a hashtag.
-_EVERYONE = ""
+# The group of all authors. Interests are numbered from 1.
+_EVERYONE = 0
 
 
 def hashtag_suggestions(
@@ -38,13 +39,20 @@ def hashtag_suggestions(
         uses = scratch.keep(records.select("author_id", F.explode(hashtags("text")).alias("hashtag")).distinct())
         authors = scratch.keep(_main_interests(uses, interests, scratch))
         groups = F.posexplode(F.array("interest", F.lit(_EVERYONE))).alias("tier", "group")
-        memberships = authors.select("author_id", "used", groups).dropna()
-
-        popularity = lookup(uses, memberships, ["author_id"]).groupBy("group", "hashtag").agg(F.count("*").alias("authors"))
-        charts = with_running_totals(popularity.withColumn("places", F.lit(1)), ["group"], [F.desc("authors"), "hashtag"], ["places"])
+        popularity = (
+            lookup(uses, authors, ["author_id"])
+            .select("hashtag", groups)
+            .groupBy("group", "hashtag")
+            .agg(F.count("*").alias("authors"), F.lit(1).alias("places"))
+        )
+        charts = with_running_totals(popularity, ["group"], [F.desc("authors"), "hashtag"], ["places"])
 
         # A chart's first used + k places hold its best k hashtags that are new to the author.
-        places = numbered_copies(memberships, F.col("used") + k, "running_places")
+        depth = F.col("used") + k
+        lengths = charts.groupBy(F.col("group").alias("interest")).agg(F.count("*").alias("chart_length"))
+        needed = lookup(authors, lengths, ["interest"]).select("*", groups)
+        needed = needed.where((F.col("group") == F.col("interest")) | (F.col("chart_length") < depth))
+        places = numbered_copies(needed.select("author_id", "used", "tier", "group"), depth, "running_places")
         offers = (
             lookup(places, charts, ["group", "running_places"], "inner")
             .join(uses, ["author_id", "hashtag"], "left_anti")
@@ -58,32 +66,36 @@ def hashtag_suggestions(
 def _main_interests(uses: DataFrame, interests: int, scratch: Scratch) -> DataFrame:
     """Per author, the number of hashtags ``used`` and the ``interest`` under which these are most likely.
 
-    Each of the most widely used hashtags founds an interest, whose taste is what its users use. An author who shares
-    no hashtag with any of them has no interest.
+    Each of the most widely used hashtags founds an interest, whose taste is what its users use. The likelihood is
+    that of a smoothed multinomial, as in naive Bayes.
     """
-    reach = scratch.keep(uses.groupBy("hashtag").agg((F.count("*") / max(uses.count(), 1)).alias("share")))
-    founders = reach.orderBy(F.desc("share"), "hashtag").limit(interests).select("hashtag", F.col("hashtag").alias("founded"))
-    authors = scratch.keep(
-        uses.join(F.broadcast(founders), "hashtag", "left")
-        .groupBy("author_id")
-        .agg(F.count("*").alias("used"), F.collect_list("founded").alias("founded"))
+    reach = uses.groupBy("hashtag").count()
+    founders = [row.hashtag for row in reach.orderBy(F.desc("count"), "hashtag").limit(interests).collect()]
+    columns = [f"interest_{number}" for number in range(len(founders))]
+    authors = uses.groupBy("author_id").agg(
+        F.count("*").alias("used"),
+        F.collect_list(F.when(F.col("hashtag").isin(founders), F.col("hashtag"))).alias("founders"),
     )
+    if not founders:
+        return authors.withColumn("interest", F.lit(_EVERYONE))
 
     # Authors who use everything say little about any one interest.
-    voice = 1 / (F.size("founded") * F.sqrt("used"))
-    voters = authors.select("*", F.explode("founded").alias("interest")).select("author_id", "interest", voice.alias("voice"))
+    voice = 1 / (F.size("founders") * F.sqrt("used"))
+    votes = (F.sum(F.when(F.array_contains("founders", founder), voice).otherwise(0)) for founder in founders)
     tastes = scratch.keep(
-        lookup(uses, voters, ["author_id"], "inner").groupBy("interest", "hashtag").agg(F.sum("voice").alias("votes"))
+        lookup(uses, authors, ["author_id"])
+        .groupBy("hashtag")
+        .agg(F.count("*").alias("reach"), *(vote.alias(name) for vote, name in zip(votes, columns)))
     )
-    sizes = tastes.groupBy("interest").agg((F.sum("votes") + _PRIOR_USES).alias("size"))
+    all_uses, *sizes = tastes.agg(*map(F.sum, ["reach", *columns])).first()
 
-    # The log likelihood of a smoothed multinomial, without the terms that are equal for all interests.
-    lift = F.log1p(F.col("votes") / (_PRIOR_USES * F.col("share")))
-    evidence = lookup(uses, tastes.join(reach, "hashtag").select("hashtag", "interest", lift.alias("lift")), ["hashtag"], "inner")
-    fits = evidence.groupBy("author_id", "interest").agg(F.sum("lift").alias("lift")).join(F.broadcast(sizes), "interest")
-    likelihood = F.col("lift") - (F.col("used") - 1) * F.log("size")
-    return (
-        authors.join(fits, "author_id", "left")
-        .groupBy("author_id", "used")
-        .agg(F.max(F.struct(likelihood, "interest"))["interest"].alias("interest"))
+    prior = F.col("reach") * (_PRIOR_USES / all_uses)
+    likelihoods = F.array(
+        *(
+            F.sum(F.log((F.col(name) + prior) / (size + _PRIOR_USES))) + math.log(size)
+            for name, size in zip(columns, sizes)
+        )
     )
+    evidence = lookup(uses, tastes, ["hashtag"])
+    fits = evidence.groupBy("author_id").agg(F.count("*").alias("used"), likelihoods.alias("fit"))
+    return fits.select("author_id", "used", F.array_position("fit", F.array_max("fit")).alias("interest"))

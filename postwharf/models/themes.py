@@ -1,18 +1,17 @@
 """Discovering what is being discussed, from hashtags and from words."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwharf.functions.clock import hour_start
 from postwharf.functions.text import hashtags, words
+from postwharf.models.mixture import TopicMixture
 from postwharf.operators.communities import find_communities
-from postwharf.operators.dimensions import current_posts
 from postwharf.operators.joins import lookup
-from postwharf.sources.inputs import STAGED_POSTS
+from postwharf.reports.posts import read_posts
 from postwharf.sources.scratch import Scratch, materialize
+from postwharf.sources.tables import Warehouse
 
 __all__ = ["hashtag_communities", "post_topics"]
 
@@ -22,10 +21,11 @@ _LINKS_AND_HANDLES = r"https?://\S+|@\w+"
 _VOCABULARY_SIZE = 20_000
 _MIN_POSTS_PER_WORD = 3
 _MAX_POST_SHARE_PER_WORD = 0.5
+_WORD_BYTES = (3, 100)
 _TYPICAL_WORDS = 10
 
 
-def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_communities(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Group hashtags into themes: sets that are used together more often than their popularity explains.
 
     One row per hashtag. A theme is named after its most used hashtag, and a hashtag that is never used with
@@ -33,7 +33,7 @@ def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tags = F.array_sort(F.array_distinct(hashtags("text"))).alias("tags")
     with Scratch(spark) as scratch:
-        sets = scratch.keep(current_posts(STAGED_POSTS.read(spark, data_dir)).groupBy(tags).agg(F.count("*").alias("posts")))
+        sets = scratch.keep(read_posts(spark, data_dir, warehouse).groupBy(tags).agg(F.count("*").alias("posts")))
         found = find_communities(_usage_graph(sets), scratch).toDF("hashtag", "community")
         members = scratch.keep(
             sets.select(F.explode("tags").alias("hashtag"), "posts")
@@ -43,29 +43,45 @@ def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("community", F.coalesce("community", "hashtag"))
         )
         themes = members.groupBy("community").agg(
-            F.min_by("hashtag", F.struct(-F.col("num_tweets"), "hashtag")).alias("theme"), F.count("*").alias("theme_size")
+            F.min_by("hashtag", F.struct(-F.col("num_tweets"), "hashtag")).alias("theme"),
+            F.count("*").alias("theme_size"),
         )
-        return materialize(lookup(members, themes, ["community"]).select("hashtag", "num_tweets", "theme", "theme_size"))
+        return materialize(lookup(members, themes, ["community"]).drop("community"))
 
 
-def post_topics(spark: SparkSession, data_dir: str, topics: int = 16, seed: int = 1) -> DataFrame:
-    """Find topics by latent Dirichlet allocation, and give each topic's typical words and share of each hour's posts.
+def post_topics(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    topics: int = 16,
+    passes: int = 10,
+    seed: int = 1,
+) -> DataFrame:
+    """Discover the topics of the posts, and give each topic's typical words and its share of each hour's posts.
 
-    Every post counts under its strongest topic. Posts without a telling word count under a null topic, so that the
-    shares of an hour add up to 1.
+    Every post counts under its most likely topic. Posts without a telling word count under a null topic, so that
+    the shares of an hour add up to 1.
     """
     content = F.regexp_replace(F.coalesce("text", F.lit("")), _LINKS_AND_HANDLES, " ")
     with Scratch(spark) as scratch:
         posts = scratch.keep(
-            current_posts(STAGED_POSTS.read(spark, data_dir)).select(
-                hour_start("created_at").alias("hour_start"), F.array_distinct(words(content)).alias("words")
+            read_posts(spark, data_dir, warehouse).select(
+                hour_start("created_at").alias("hour_start"),
+                F.array_distinct(words(content)).alias("words"),
+                F.hash(F.lit(seed), "tweet_id").alias("lot"),
             )
         )
-        labelled, typical_words = _label_with_topics(posts, topics, seed)
+        labelled, typical_words = posts.withColumn("topic", F.lit(None).cast("int")), []
+        if vocabulary := _telling_words(posts):
+            model = TopicMixture(posts, vocabulary, topics, passes, scratch)
+            labelled = model.labelled()
+            typical_words = [" ".join(topic) for topic in model.typical_words(_TYPICAL_WORDS)]
         counts = materialize(labelled.groupBy("hour_start", "topic").agg(F.count("*").alias("num_tweets")))
     share = F.col("num_tweets") / F.sum("num_tweets").over(Window.partitionBy("hour_start"))
     described = F.get(F.lit(typical_words).cast("array<string>"), "topic")
-    return counts.select("hour_start", "topic", described.alias("typical_words"), "num_tweets", share.alias("post_share"))
+    return counts.select(
+        "hour_start", "topic", described.alias("typical_words"), "num_tweets", share.alias("post_share")
+    )
 
 
 def _usage_graph(sets: DataFrame) -> DataFrame:
@@ -89,28 +105,13 @@ def _usage_graph(sets: DataFrame) -> DataFrame:
     )
 
 
-def _label_with_topics(posts: DataFrame, topics: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """The posts with their ``topic``, and the typical words of each topic."""
-    vocabulary = _telling_words(posts)
-    if not vocabulary:
-        return posts.withColumn("topic", F.lit(None).cast("int")), []
-    bags = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.1, learningOffset=1.0, seed=seed).fit(bags)
-
-    weights = F.col("weights")
-    strongest = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)) - 1).cast("int")
-    mixed = model.transform(bags).withColumn("weights", vector_to_array(F.col("topicDistribution")))
-    described = sorted(model.describeTopics(_TYPICAL_WORDS).collect())
-    return mixed.withColumn("topic", strongest), [" ".join(vocabulary[i] for i in row.termIndices) for row in described]
-
-
 def _telling_words(posts: DataFrame) -> list[str]:
     """The most common words, without stop words, numbers and what most posts have, such as the search keyword."""
     word, usage = F.col("word"), F.col("posts")
     counts = posts.select(F.explode("words").alias("word")).groupBy(word).agg(F.count("*").alias("posts"))
     telling = counts.where(
         usage.between(_MIN_POSTS_PER_WORD, _MAX_POST_SHARE_PER_WORD * posts.count())
-        & (F.octet_length(word) > 2)
+        & F.octet_length(word).between(*_WORD_BYTES)
         & word.rlike(r"\p{L}")
         & ~word.isin(StopWordsRemover.loadDefaultStopWords("english"))
     )

@@ -57,7 +57,11 @@ def hourly_fact(posts: DataFrame, authors: DataFrame, countries: Vocabulary) ->
         F.count("*").alias("snapshots"), F.count_if("verified").alias("verified_snapshots")
     )
     sized = posts.select(
-        *AUTHOR_HOUR, "tweet_id", "created_at", F.length("text").alias("length"), spaced_hash_count("text").alias("signs")
+        *AUTHOR_HOUR,
+        "tweet_id",
+        "created_at",
+        F.length("text").alias("length"),
+        spaced_hash_count("text").alias("signs"),
     )
     weighed = lookup(lookup(sized, snapshots, AUTHOR_HOUR, "inner"), mentions_per_post, ["tweet_id"])
 

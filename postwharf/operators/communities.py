@@ -62,7 +62,8 @@ def _move_nodes(graph: DataFrame, labels: DataFrame, total_weight: float, sweep:
     )
     has_turn = (F.pmod(F.hash("node", F.lit(sweep)), F.lit(2)) == 0) & F.lit(sweep > 0)
     moves = (F.col("best") > F.col("own")) | has_turn
-    return choices.select("node", "degree", F.when(moves, F.col("best.offer")).otherwise(F.col("community")).alias("community"))
+    community = F.when(moves, F.col("best.offer")).otherwise(F.col("community"))
+    return choices.select("node", "degree", community.alias("community"))
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

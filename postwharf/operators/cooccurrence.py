@@ -34,7 +34,8 @@ def closest_partners(baskets: DataFrame, k: int, narrow_basket: int = NARROW_BAS
             candidates = _WideBaskets(weighted.where(is_wide), scratch).add_to(candidates, sizes, k)
 
         sized = lookup(lookup(candidates, sizes, ["item"]), sizes.toDF("partner", "partner_size"), ["partner"])
-        scored = sized.withColumn("similarity", F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared")))
+        with_either = F.col("size") + F.col("partner_size") - F.col("shared")
+        scored = sized.withColumn("similarity", F.col("shared") / with_either)
         best = top_per_key(scored, ["item"], [F.desc("similarity"), "partner"], k, "rank")
         return materialize(best.select("item", "rank", "partner", "shared", "similarity"))
 

@@ -45,7 +45,8 @@ def hourly_fact(posts: DataFrame, authors: DataFrame, countries: Vocabulary) ->
         .where(F.col("country_rank") == 1)
         .select(*HOUR_KEY, "num_mentioned_country", F.col("country").alias("most_mentioned_country"))
     )
-    return measures.join(leaders, list(HOUR_KEY), "left").fillna(0, "num_mentioned_country").select(*HOURLY_REPORT_COLUMNS)
+    fact = measures.join(leaders, list(HOUR_KEY), "left").fillna(0, "num_mentioned_country")
+    return fact.select(*HOURLY_REPORT_COLUMNS)
 
 
 def user_activity(posts: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def reachable(edges: DataFrame, start: str) -> DataFrame:
             links = edges.groupBy(F.col("target").alias("node")).agg(only_way_in.alias("parent")).dropna()
             roots = forest_roots(links, scratch).dropna()
             merged_into = scratch.keep(_relabelled(merged_into, "head", roots))
-            edges = scratch.keep(_useful_edges(_relabelled(_relabelled(edges, "source", roots), "target", roots), start))
+            collapsed = _relabelled(_relabelled(edges, "source", roots), "target", roots)
+            edges = scratch.keep(_useful_edges(collapsed, start))
         return materialize(merged_into.where(F.col("head") == start).select("node"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that the library broadcasts by hint, and only after measuring it.
-BROADCAST_BYTES = 64 * 1024**2
+BROADCAST_BYTES = 32 * 1024**2
 
 _BYTES_PER_VALUE = 24
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postwharf.functions.clock import hour_key, parse_wire_time
 from postwharf.functions.wire import parse_object
@@ -10,13 +11,15 @@ from postwharf.schemas import WIRE_RECORD
 LANDED = "landed"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *fields: str) -> DataFrame:
     """Add the twelve record fields, the hour columns and an ``outcome`` to each line in the column ``value``.
 
     The outcome is the first of not_json, no_id and no_time that applies, else landed. No line is dropped: one
-    that is not a JSON object has null fields.
+    that is not a JSON object has null fields. If ``fields`` are named, only they, the id and the time are decoded.
     """
-    parsed = lines.withColumn("_record", parse_object(F.col("value"), WIRE_RECORD)).select("*", "_record.*")
+    wanted = {"tweet_id", "created_at", *(fields or WIRE_RECORD.names)}
+    schema = StructType([field for field in WIRE_RECORD if field.name in wanted])
+    parsed = lines.withColumn("_record", parse_object(F.col("value"), schema)).select("*", "_record.*")
     timed = parsed.withColumn("created_at", parse_wire_time(F.col("created_at")))
     outcome = (
         F.when(F.isnull("_record"), "not_json")
@@ -27,6 +30,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return timed.select("*", *hour_key(), outcome.alias("outcome")).drop("_record")
 
 
-def valid_records(lines: DataFrame) -> DataFrame:
+def valid_records(lines: DataFrame, *fields: str) -> DataFrame:
     """The parsed lines that have a post id and a readable time."""
-    return parse_lines(lines).where(F.col("outcome") == LANDED)
+    return parse_lines(lines, *fields).where(F.col("outcome") == LANDED)

@@ -31,11 +31,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def page_entries(pages: DataFrame, *fields: str) -> DataFrame:
     """One row per post of a page: the struct ``entry``, its position ``entry_no`` and the page's columns.
 
+    Among these are the lookup lists ``users``, ``places`` and ``media``.
+
     Spark reads an exploded struct whole, texts included. Naming the ``fields`` that are needed lets the scan skip
     the others; a null entry then shows as one whose fields are all null.
     """
     data = F.arrays_zip(*(F.col(f"data.{name}").alias(name) for name in fields)) if fields else F.col("data")
-    entries = pages.select("*", F.posexplode(data).alias("_index", "entry")).where(F.isnotnull("entry"))
+    lists = pages.select("*", "includes.*").drop("includes")
+    entries = lists.select("*", F.posexplode(data).alias("_index", "entry")).where(F.isnotnull("entry"))
     return entries.withColumn("entry_no", F.col("_index") + 1).drop("data", "_index")
 
 
@@ -52,7 +55,7 @@ def entry_time() -> Column:
 
 def entry_place() -> Column:
     """The place that the entry is tagged with, as its page describes it."""
-    return first_with("includes.places", "id", F.col("entry.geo.place_id"))
+    return first_with("places", "id", F.col("entry.geo.place_id"))
 
 
 def entry_media_keys() -> Column:
@@ -67,7 +70,7 @@ def entry_parent_ids() -> Column:
 
 def post_records(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The flat record of each entry, after the columns in ``keep``. An author missing from the page leaves nulls."""
-    with_author = entries.withColumn("_author", first_with("includes.users", "id", F.col("entry.author_id")))
+    with_author = entries.withColumn("_author", first_with("users", "id", F.col("entry.author_id")))
     return with_author.select(
         *keep,
         F.col("entry.id").alias("tweet_id"),
@@ -110,7 +113,7 @@ def attachments(pages: DataFrame) -> DataFrame:
         F.col("entry.id").alias("tweet_id"),
         entry_time().alias("created_at"),
         "media_key",
-        first_with("includes.media", "media_key", F.col("media_key")).alias("media"),
+        first_with("media", "media_key", F.col("media_key")).alias("media"),
     )
     usable = described.dropna(subset=["tweet_id", "created_at"])
     return usable.select("tweet_id", "media_key", "media.type", "media.url", *hour_key())

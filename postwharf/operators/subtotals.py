@@ -14,7 +14,7 @@ def subtotals(posts: DataFrame, grains: Mapping[str, Sequence[str]], **sums: Col
     """``num_tweets``, ``num_authors`` and the named ``sums`` per group of each grain, and always one total row.
 
     ``grains`` maps a grain's name to its columns. Posts are reduced to one cell per author and finest group, and an
-    author's first cell in each coarser group is marked. Distinct counts are then sums, which combine before the shuffle.
+    author's first cell in each coarser group is marked. Distinct counts are then sums, which need no large shuffle.
     """
     grains = {TOTAL: (), **grains}
     columns = list(dict.fromkeys(name for grouped in grains.values() for name in grouped))
@@ -23,7 +23,8 @@ def subtotals(posts: DataFrame, grains: Mapping[str, Sequence[str]], **sums: Col
     )
     grain, authors = F.lit(None), F.lit(None)
     for name, grouped in grains.items():
-        in_group = Window.partitionBy("author_id", *grouped).orderBy(*(c for c in columns if c not in grouped), F.lit(0))
+        finer = [column for column in columns if column not in grouped]
+        in_group = Window.partitionBy("author_id", *grouped).orderBy(*finer or columns)
         cells = cells.withColumn(f"first_in_{name}", F.isnotnull("author_id") & (F.row_number().over(in_group) == 1))
         applies = F.grouping_id() == int("".join("0" if column in grouped else "1" for column in columns), base=2)
         grain = F.when(applies, name).otherwise(grain)

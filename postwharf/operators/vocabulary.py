@@ -56,7 +56,8 @@ class Vocabulary:
         by_length = F.transform(F.split("_wanted", " "), lambda word: F.struct(F.length(word), word.alias("word")))
         anchored = terms.withColumn("_anchor", F.array_max(by_length)["word"])
         candidates = texts.withColumn("_anchor", F.explode(F.array_distinct(F.split("_folded", " "))))
-        has_phrase = (F.col("_anchor") == F.col("_wanted")) | padded(F.col("_folded")).contains(padded(F.col("_wanted")))
+        wanted = F.col("_wanted")
+        has_phrase = (F.col("_anchor") == wanted) | padded(F.col("_folded")).contains(padded(wanted))
         return candidates.join(F.broadcast(anchored), "_anchor").where(has_phrase).drop("_anchor")
 
     def _match_by_ngram(self, texts: DataFrame, terms: DataFrame) -> DataFrame:

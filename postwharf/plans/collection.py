@@ -16,8 +16,8 @@ RECORDS = "records"
 REJECTED = "rejected"
 
 
-def publish_responses(responses: DataFrame, folder: str) -> DataFrame:
-    """Write one line per post to ``folder/kind=records``, and one per bad response to ``folder/kind=rejected``.
+def publish_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace ``collected_lines``: a line per post in ``kind=records``, one per bad response in ``kind=rejected``.
 
     Both come from a single pass over the bodies. Returns the written record lines.
     """
@@ -25,13 +25,13 @@ def publish_responses(responses: DataFrame, folder: str) -> DataFrame:
     marked = parse_responses(responses).withColumn(
         "rejection", F.when(rejected, json_line(F.struct(*RAW_RESPONSE.names, "outcome")))
     )
-    entries = marked.select("rejection", "includes", F.explode_outer("data").alias("entry"))
+    entries = marked.select("rejection", "includes.users", F.explode_outer("data").alias("entry"))
     lines = post_records(entries.dropna("all", subset=["rejection", "entry"]), keep=["rejection"]).select(
         F.coalesce("rejection", record_line()).alias("value"),
         F.when(F.isnull("rejection"), RECORDS).otherwise(REJECTED).alias("kind"),
     )
+    spark, folder = warehouse.spark, warehouse.folder("collected_lines")
     lines.write.partitionBy("kind").mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
-    spark = responses.sparkSession
     return spark.read.text(files.make_folder(spark, files.join(folder, f"kind={RECORDS}")))
 
 
@@ -41,8 +41,7 @@ def collect_post_records(spark: SparkSession, data_dir: str, warehouse: Warehous
     Each record carries the profile that its own response lists for the author. Failed and unreadable responses
     are set aside with their id, so that they can be requested again.
     """
-    warehouse = warehouse or Warehouse.fresh(spark)
-    lines = publish_responses(API_RESPONSES.read(spark, data_dir), warehouse.folder("collected_lines"))
+    lines = publish_responses(API_RESPONSES.read(spark, data_dir), warehouse or Warehouse.fresh(spark))
     return lines.select(F.from_json("value", WIRE_RECORD).alias("record")).select("record.*")
 
 
@@ -51,4 +50,5 @@ def export_post_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     folder = (warehouse or Warehouse.fresh(spark)).folder("exported_lines")
     STAGED_POSTS.read(spark, data_dir).select(record_line().alias("value")).write.mode("overwrite").text(folder)
     written = spark.read.text(folder)
-    return written.select(F.json_tuple("value", "tweet_id", "created_at"), "value").toDF("tweet_id", "wire_time", "line")
+    fields = F.json_tuple("value", "tweet_id", "created_at")
+    return written.select(fields, "value").toDF("tweet_id", "wire_time", "line")

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwharf.functions.clock import hour_key
-from postwharf.operators.dimensions import author_snapshots, best_snapshots, current_posts, merge_versions, usable_records
+from postwharf.operators.dimensions import (
+    author_snapshots,
+    best_snapshots,
+    current_posts,
+    merge_versions,
+    usable_records,
+)
 from postwharf.operators.joins import with_keys_of
 from postwharf.operators.merging import Rewrite, append_missing
 from postwharf.operators.pages import attachments, tagged_places

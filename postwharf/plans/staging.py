@@ -1,5 +1,6 @@
 """Looking after the landed files: making them queryable, and compacting them."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -14,38 +15,36 @@ from postwharf.session import overriding
 from postwharf.sources.deliveries import split_at, split_evenly
 from postwharf.sources.inputs import STAGED_POSTS
 from postwharf.sources.scratch import materialize
-from postwharf.sources.tables import Table, Warehouse
+from postwharf.sources.tables import Partition, Table, Warehouse
 
 __all__ = ["landing_compaction", "staging_table_register"]
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
 
-def compact(source: Table, target: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Replace ``target`` by the distinct rows of ``source``, in few files per partition.
+def compact(source: Table, target: Table, target_file_bytes: int, hours: Collection[Partition] | None = None) -> None:
+    """Write the distinct rows of ``source`` to ``target`` in few files per hour, for all hours or the given ones.
 
     The source is only read, so a run that stops halfway loses nothing. Sizes are judged by compressed shuffle
     bytes, and files come out somewhat below the target.
     """
     with overriding(source.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}):
-        target.replace(source.read().distinct())
+        target.replace_partitions(source.read(hours).distinct())
 
 
 def staging_table_register(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    second_delivery_from: datetime = datetime(2024, 1, 1, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, second_delivery_from: datetime = datetime(2024, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Deliver landing files in two steps, and show what the external staging table holds per hour after each.
 
-    Late records of the second delivery appear in the old hours that they belong to.
+    The files go to a new warehouse. Late records of the second delivery appear in the old hours that they belong to.
     """
-    staging = (warehouse or Warehouse.fresh(spark)).table(STAGING)
+    staging = Warehouse.fresh(spark).table(STAGING)
     deliveries = split_at(STAGED_POSTS.read(spark, data_dir), "landed_at", second_delivery_from)
     reports = []
     for number, delivery in enumerate(deliveries, start=1):
-        staging.append(delivery.select("*", *hour_key()))
+        staging.deliver(delivery.select("*", *hour_key()))
+        staging.sync()
         visible = spark.table(staging.name).groupBy(F.lit(number).alias("delivery"), *HOUR_KEY)
         counts = visible.agg(F.count("*").alias("visible_rows"), F.count_distinct("tweet_id").alias("num_tweets"))
         reports.append(materialize(counts))

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from postwharf.functions.clock import HOUR_SECONDS, hour_start, period_number, period_start
 from postwharf.functions.measures import engagement
-from postwharf.operators.dimensions import current_posts, usable_records
+from postwharf.operators.dimensions import usable_records
 from postwharf.operators.pages import latest_entries
 from postwharf.operators.picking import top_per_key
 from postwharf.operators.subtotals import subtotals
+from postwharf.reports.posts import read_posts
 from postwharf.schemas import HOUR_KEY
 from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS
+from postwharf.sources.tables import Warehouse
 
 __all__ = ["activity_rollup", "hourly_post_sample", "hourly_volume_series", "language_source_cube"]
 
 
-def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Give posts, distinct authors and engagement per hour, day, month and year and in total, for drilling down."""
     grains = {name: HOUR_KEY[: depth + 1] for depth, name in enumerate(HOUR_KEY)}
-    return subtotals(current_posts(STAGED_POSTS.read(spark, data_dir)), grains, engagement=engagement())
+    return subtotals(read_posts(spark, data_dir, warehouse), grains, engagement=engagement())
 
 
 def language_source_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from postwharf.functions.clock import MINUTE_SECONDS, utc_date
 from postwharf.functions.measures import engagement
-from postwharf.operators.dimensions import AUTHOR_HOUR, best_snapshots, current_posts
+from postwharf.operators.dimensions import AUTHOR_HOUR, best_snapshots
 from postwharf.operators.joins import lookup
 from postwharf.operators.ordered import cut_by_time, with_neighbours, with_running_totals
 from postwharf.operators.picking import greatest_per_key
 from postwharf.operators.sessions import sessions
+from postwharf.reports.posts import read_posts
 from postwharf.schemas import BOOLEAN, HOUR_KEY, INT, PROFILE, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import STAGED_POSTS, STORED_AUTHORS, STORED_POSTS
 from postwharf.sources.scratch import Scratch
@@ -27,7 +28,12 @@ __all__ = [
 PROFILE_HISTORY = TableSpec(
     "author_profile_history",
     struct(
-        author_id=STRING, version_no=INT, author_username=STRING, verified=BOOLEAN, valid_from=TIMESTAMP, valid_to=TIMESTAMP
+        author_id=STRING,
+        version_no=INT,
+        author_username=STRING,
+        verified=BOOLEAN,
+        valid_from=TIMESTAMP,
+        valid_to=TIMESTAMP,
     ),
 )
 
@@ -47,7 +53,8 @@ def author_profile_history(spark: SparkSession, data_dir: str, warehouse: Wareho
     history = (warehouse or Warehouse.fresh(spark)).table(PROFILE_HISTORY)
     with Scratch(spark) as scratch:
         periods = with_neighbours(scratch.keep(changes), ["author_id"], "landed_at", F.col("landed_at"))
-        history.replace(periods.withColumnsRenamed({"position": "version_no", "landed_at": "valid_from", "following": "valid_to"}))
+        names = {"position": "version_no", "landed_at": "valid_from", "following": "valid_to"}
+        history.replace(periods.withColumnsRenamed(names))
     return history.read()
 
 
@@ -57,12 +64,15 @@ def post_profile_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     Snapshots are carried forward on a timeline of one row per author and hour, which the posts then look up.
     """
     posts = STORED_POSTS.read(spark, data_dir).select("tweet_id", *AUTHOR_HOUR).dropna(subset=["tweet_id", *HOUR_KEY])
-    snapshots = best_snapshots(STORED_AUTHORS.read(spark, data_dir)).select(*AUTHOR_HOUR, F.struct(*PROFILE.names).alias("own"))
+    best = best_snapshots(STORED_AUTHORS.read(spark, data_dir))
+    snapshots = best.select(*AUTHOR_HOUR, F.struct(*PROFILE.names).alias("own"))
     post_hours = posts.select(*AUTHOR_HOUR).dropna().distinct()
 
     so_far = Window.partitionBy("author_id").orderBy(*HOUR_KEY)
     timeline = post_hours.join(snapshots, list(AUTHOR_HOUR), "full").select(
-        *AUTHOR_HOUR, F.last("own", ignorenulls=True).over(so_far).alias("profile"), F.isnotnull("own").alias("same_hour")
+        *AUTHOR_HOUR,
+        F.last("own", ignorenulls=True).over(so_far).alias("profile"),
+        F.isnotnull("own").alias("same_hour"),
     )
     kind = F.when(F.col("same_hour"), "same_hour").when(F.isnotnull("profile"), "earlier").otherwise("none")
     return lookup(posts.distinct(), timeline, AUTHOR_HOUR).select(*posts.columns, "profile.*", kind.alias("match_kind"))
@@ -91,11 +101,14 @@ def daily_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def author_posting_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+def author_posting_sessions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, gap_minutes: int = 30
+) -> DataFrame:
     """Split each author's posts into sessions, which a pause of more than the gap ends."""
-    posts = current_posts(STAGED_POSTS.read(spark, data_dir)).dropna(subset="author_id")
+    posts = read_posts(spark, data_dir, warehouse).dropna(subset="author_id")
     measures = {"num_tweets": F.lit(1), "engagement": engagement()}
-    found = sessions(posts.withColumns(measures), ["author_id"], "created_at", gap_minutes * MINUTE_SECONDS, list(measures))
+    gap_seconds = gap_minutes * MINUTE_SECONDS
+    found = sessions(posts.withColumns(measures), ["author_id"], "created_at", gap_seconds, list(measures))
     return found.withColumnsRenamed({"start": "session_start", "end": "session_end"})
 
 

@@ -27,7 +27,11 @@ def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each conversation: its posts, participants and likes, when it ran and who opened it."""
     pages = SEARCH_PAGES.read(spark, data_dir)
     posts = latest_entries(pages, "conversation_id", "author_id", "public_metrics", "created_at").select(
-        "tweet_id", "entry.conversation_id", "entry.author_id", "entry.public_metrics.*", entry_time().alias("created_at")
+        "tweet_id",
+        "entry.conversation_id",
+        "entry.author_id",
+        "entry.public_metrics.like_count",
+        entry_time().alias("created_at"),
     )
     return (
         posts.dropna(subset="conversation_id")

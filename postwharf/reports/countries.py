@@ -5,66 +5,56 @@ from pyspark.sql import functions as F
 
 from postwharf.functions.clock import HOUR_SECONDS, period_number, period_start, utc_date
 from postwharf.functions.measures import engagement, or_zero
-from postwharf.operators.dimensions import current_posts
 from postwharf.operators.facts import rank_countries
 from postwharf.operators.pages import entry_place, latest_entries
 from postwharf.operators.picking import top_per_key
 from postwharf.operators.vocabulary import Vocabulary
+from postwharf.reports.posts import read_posts
 from postwharf.schemas import HOUR_KEY
-from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS, STORED_POSTS
+from postwharf.sources.inputs import SEARCH_PAGES
+from postwharf.sources.tables import Warehouse
 
 __all__ = [
     "country_co_mentions",
-    "country_match_comparison",
     "country_mention_spikes",
     "daily_country_share",
     "hourly_country_ranks",
+    "hourly_top_countries",
     "place_mention_flows",
     "post_country_mentions",
     "top_authors_per_country",
 ]
 
 
-def post_country_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_country_mentions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Link each post to the countries that it names, also next to punctuation or in several words."""
-    _, mentions = _posts_and_mentions(spark, data_dir)
+    _, mentions = _posts_and_mentions(spark, data_dir, warehouse)
     num_countries = F.count("*").over(Window.partitionBy("tweet_id")).cast("int")
     return mentions.select("tweet_id", "country", num_countries.alias("num_countries"), *HOUR_KEY)
 
 
-def hourly_country_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_country_ranks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rank the countries of each hour by the number of posts that name them; ties share a rank."""
-    _, mentions = _posts_and_mentions(spark, data_dir)
+    _, mentions = _posts_and_mentions(spark, data_dir, warehouse)
     return rank_countries(mentions)
 
 
-def country_match_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per country how many stored posts the classic split at spaces finds, and how many it misses."""
-    countries = Vocabulary.of_countries(spark, data_dir)
-    texts = STORED_POSTS.read(spark, data_dir).select("tweet_id", "text").dropna()
-    by_token = countries.token_matches(texts).withColumn("is_token", F.lit(True))
-    by_phrase = countries.phrase_matches(texts).withColumn("is_token", F.lit(False))
-    counts = (
-        by_token.unionByName(by_phrase)
-        .groupBy("country", "tweet_id")
-        .agg(F.bool_or("is_token").alias("token"), F.bool_or(~F.col("is_token")).alias("phrase"))
-        .groupBy("country")
-        .agg(
-            F.count_if("token").alias("token_posts"),
-            F.count_if("phrase").alias("phrase_posts"),
-            F.count_if(F.col("phrase") & ~F.col("token")).alias("missed_posts"),
-        )
-    )
-    return countries.terms.join(counts, "country", "left").fillna(0)
+def hourly_top_countries(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, k: int = 1
+) -> DataFrame:
+    """Name the most mentioned countries of each hour; all that tie for one of the first ``k`` ranks are kept."""
+    return hourly_country_ranks(spark, data_dir, warehouse).where(F.col("country_rank") <= k)
 
 
-def country_mention_spikes(spark: SparkSession, data_dir: str, baseline_hours: int = 24) -> DataFrame:
+def country_mention_spikes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, baseline_hours: int = 24
+) -> DataFrame:
     """Score each country's hourly mentions against the hours just before, to spot breaking news.
 
     The score is the distance from the baseline's mean in standard deviations, of which at least 1 is assumed so
     that a quiet country does not spike on a single post. Scoring starts once a whole baseline has passed.
     """
-    posts, mentions = _posts_and_mentions(spark, data_dir)
+    posts, mentions = _posts_and_mentions(spark, data_dir, warehouse)
     hour = period_number("created_at", HOUR_SECONDS)
     counts = mentions.groupBy("country", hour.alias("hour_number")).agg(F.count("*").alias("num_tweets"))
 
@@ -77,19 +67,20 @@ def country_mention_spikes(spark: SparkSession, data_dir: str, baseline_hours: i
     deviation = F.sqrt(second_moment * baseline_hours - first_moment * first_moment) / baseline_hours
 
     scored = counts.withColumns({"baseline_mean": mean, "baseline_deviation": deviation})
+    excess = F.col("num_tweets") - F.col("baseline_mean")
     return scored.where(F.col("hour_number") >= posts.agg(F.min(hour)).scalar() + baseline_hours).select(
         "country",
         period_start(F.col("hour_number"), HOUR_SECONDS).alias("hour_start"),
         "num_tweets",
         "baseline_mean",
         "baseline_deviation",
-        ((F.col("num_tweets") - F.col("baseline_mean")) / F.greatest("baseline_deviation", F.lit(1.0))).alias("spike_score"),
+        (excess / F.greatest("baseline_deviation", F.lit(1.0))).alias("spike_score"),
     )
 
 
-def daily_country_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_country_share(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Give each country's share of a day's posts and of their engagement; a post counts fully for each it names."""
-    posts, mentions = _posts_and_mentions(spark, data_dir)
+    posts, mentions = _posts_and_mentions(spark, data_dir, warehouse)
     day = utc_date("created_at").alias("post_date")
     per_day = posts.groupBy(day).agg(F.count("*").alias("all_tweets"), F.sum(engagement()).alias("all_engagement"))
     per_country = mentions.groupBy(day, "country").agg(
@@ -102,13 +93,13 @@ def daily_country_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def country_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_co_mentions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the posts that name two countries together, and their lift over what chance would give.
 
     Posts are first counted per set of countries. Only these distinct sets are unfolded into pairs, and no set is
     larger than the vocabulary.
     """
-    posts, mentions = _posts_and_mentions(spark, data_dir)
+    posts, mentions = _posts_and_mentions(spark, data_dir, warehouse)
     sets = (
         mentions.groupBy("tweet_id")
         .agg(F.sort_array(F.collect_list("country")).alias("countries"))
@@ -128,9 +119,11 @@ def country_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("country_a", "country_b", "num_tweets", "tweets_a", "tweets_b", lift.alias("lift"))
 
 
-def top_authors_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_authors_per_country(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, k: int = 10
+) -> DataFrame:
     """Name the authors whose posts about each country earned the most engagement."""
-    _, mentions = _posts_and_mentions(spark, data_dir)
+    _, mentions = _posts_and_mentions(spark, data_dir, warehouse)
     earned = (
         mentions.where(F.isnotnull("author_id"))
         .groupBy("country", "author_id")
@@ -156,7 +149,7 @@ def place_mention_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.join(per_origin, "origin_code").select(*flows.columns, share.alias("origin_share"))
 
 
-def _posts_and_mentions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _posts_and_mentions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> tuple[DataFrame, DataFrame]:
     """The posts, and one row per post and country that it names. A plan that uses both shuffles the posts once."""
-    posts = current_posts(STAGED_POSTS.read(spark, data_dir))
+    posts = read_posts(spark, data_dir, warehouse)
     return posts, Vocabulary.of_countries(spark, data_dir).phrase_matches(posts)

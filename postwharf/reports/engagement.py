@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from postwharf.functions.clock import HOUR_SECONDS, MICROS_PER_SECOND, utc_date
 from postwharf.functions.measures import engagement, total
-from postwharf.operators.dimensions import current_posts
 from postwharf.operators.ordered import PIECE, cut_by_time, ranked_values, value_at
 from postwharf.operators.pages import entry_media_keys, first_with, latest_entries
 from postwharf.operators.picking import greatest_per_key, top_per_key
+from postwharf.reports.posts import read_posts
 from postwharf.schemas import COUNTERS
 from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS
+from postwharf.sources.tables import Warehouse
 
 __all__ = ["daily_top_posts", "engagement_by_audience", "media_engagement", "post_counter_growth"]
 
 
-def daily_top_posts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def daily_top_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, k: int = 20) -> DataFrame:
     """List each day's posts with the most engagement."""
-    posts = current_posts(STAGED_POSTS.read(spark, data_dir))
+    posts = read_posts(spark, data_dir, warehouse)
     scored = posts.withColumns({"post_date": utc_date("created_at"), "engagement": engagement()})
     top = top_per_key(scored, ["post_date"], [F.desc("engagement"), "tweet_id"], k, "post_rank")
     return top.select("post_date", "post_rank", "tweet_id", "author_id", "text", "engagement")
@@ -52,12 +53,13 @@ def media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the engagement of posts by the kind of their attachments: one type of media, mixed or none."""
 
     def media_type(key: Column) -> Column:
-        return F.coalesce(first_with("includes.media", "media_key", key)["type"], F.lit("unknown"))
+        return F.coalesce(first_with("media", "media_key", key)["type"], F.lit("unknown"))
 
     types = F.transform(entry_media_keys(), media_type)
     latest = latest_entries(SEARCH_PAGES.read(spark, data_dir), "attachments", "public_metrics", types=types)
     posts = latest.select("types", "entry.public_metrics.*")
-    kind = F.when(F.size(F.array_distinct("types")) > 1, "mixed").otherwise(F.coalesce(F.get("types", 0), F.lit("none")))
+    first_type = F.coalesce(F.get("types", 0), F.lit("none"))
+    kind = F.when(F.size(F.array_distinct("types")) > 1, "mixed").otherwise(first_type)
     return posts.groupBy(kind.alias("media_kind")).agg(
         F.count("*").alias("num_tweets"),
         total(F.array_size("types")).alias("num_attachments"),
@@ -85,7 +87,9 @@ def post_counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _chained(_chained(spans, ["tweet_id", PIECE]), ["tweet_id"]).where(F.col("sightings") > 1)
     hours = (F.col("last_at") - F.col("first_at")) / (HOUR_SECONDS * MICROS_PER_SECOND)
     growth = (F.col("last_engagement") - F.col("first_engagement")) / hours
-    return posts.select("tweet_id", "sightings", "first_engagement", "last_engagement", growth.alias("growth_per_hour"), "drops")
+    return posts.select(
+        "tweet_id", "sightings", "first_engagement", "last_engagement", growth.alias("growth_per_hour"), "drops"
+    )
 
 
 def _chained(spans: DataFrame, key: Sequence[str]) -> DataFrame:

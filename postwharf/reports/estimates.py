@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from postwharf.functions.clock import day_start, hour_start, utc_date
 from postwharf.functions.measures import engagement, or_zero, total
 from postwharf.functions.text import hashtags
-from postwharf.operators.dimensions import current_posts
 from postwharf.operators.vocabulary import Vocabulary
+from postwharf.reports.posts import read_posts
 from postwharf.schemas import BINARY, LONG, TIMESTAMP, struct
 from postwharf.session import shuffle_partitions
 from postwharf.sources.inputs import STAGED_POSTS
@@ -53,16 +53,18 @@ def approx_author_rollup(spark: SparkSession, data_dir: str, warehouse: Warehous
     days = stored.groupBy(day_start("period_start").alias("period_start")).agg(*merged, F.lit("day").alias("grain"))
     overall = days.agg(*merged, F.lit("total").alias("grain"))
     periods = hours.unionByName(days).unionByName(overall, allowMissingColumns=True)
-    return periods.select("grain", "period_start", "num_rows", or_zero(F.hll_sketch_estimate("authors")).alias("approx_authors"))
+    estimate = or_zero(F.hll_sketch_estimate("authors"))
+    return periods.select("grain", "period_start", "num_rows", estimate.alias("approx_authors"))
 
 
-def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_engagement_quantiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimate each day's engagement percentiles, to tell ordinary posts from viral ones."""
     quantiles = F.percentile_approx(engagement(), [percent / 100 for percent in PERCENTS], _QUANTILE_ACCURACY)
     days = (
-        current_posts(STAGED_POSTS.read(spark, data_dir))
+        read_posts(spark, data_dir, warehouse)
         .groupBy(utc_date("created_at").alias("post_date"))
-        .agg(F.count("*").alias("num_tweets"), F.lit(list(PERCENTS)).alias("percent"), quantiles.alias("approx_engagement"))
+        .agg(F.count("*").alias("num_tweets"), quantiles.alias("approx_engagement"))
+        .withColumn("percent", F.lit(list(PERCENTS)))
     )
     rows = days.select("post_date", "num_tweets", F.inline(F.arrays_zip("percent", "approx_engagement")))
     return rows.select("post_date", "percent", "num_tweets", "approx_engagement")
@@ -113,7 +115,8 @@ def approx_country_audience_overlap(spark: SparkSession, data_dir: str) -> DataF
     )
     either = F.theta_sketch_estimate(F.theta_union("authors_a", "authors_b", _THETA_LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("authors_a", "authors_b"))
-    return pairs.select("country_a", "country_b", either.alias("approx_either"), F.least(both, either).alias("approx_both"))
+    estimates = {"approx_either": either, "approx_both": F.least(both, either)}
+    return pairs.withColumns(estimates).select("country_a", "country_b", *estimates)
 
 
 def _author_key() -> Column:

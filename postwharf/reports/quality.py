@@ -1,6 +1,6 @@
 """Health checks of the feed and of the warehouse, from the search requests down to the stored dimensions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -10,13 +10,12 @@ from postwharf.operators.graph import reachable
 from postwharf.operators.joins import lookup
 from postwharf.operators.ordered import ranked_values, value_at
 from postwharf.operators.pages import first_with, parse_responses
-from postwharf.schemas import HOUR_KEY, POST, RECORD, STRING, TIMESTAMP
-from postwharf.sources.inputs import API_RESPONSES, SEARCH_PAGES, STAGED_POSTS, STORED_AUTHORS, STORED_POSTS
+from postwharf.schemas import POST, RECORD, STRING, TIMESTAMP
+from postwharf.sources.inputs import API_RESPONSES, SEARCH_PAGES, STAGED_POSTS, STORED_POSTS
 
 __all__ = [
     "ingest_lag_profile",
     "page_chain_audit",
-    "post_author_join_audit",
     "response_health",
     "staging_dimension_reconcile",
     "staging_quality_profile",
@@ -50,8 +49,9 @@ def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def node(token: str) -> Column:
         return F.concat(F.col("run_id").cast("string"), F.lit(":"), F.col(token))
 
-    pages = SEARCH_PAGES.read(spark, data_dir).select("page_id", "run_id", "request_token", "meta.next_token").distinct()
-    edges = pages.withColumns({"source": F.coalesce(node("request_token"), F.lit(_FIRST_REQUEST)), "target": node("next_token")})
+    pages = SEARCH_PAGES.read(spark, data_dir).select("page_id", "run_id", "request_token", "meta.next_token")
+    source = F.coalesce(node("request_token"), F.lit(_FIRST_REQUEST))
+    edges = pages.distinct().withColumns({"source": source, "target": node("next_token")})
     offered = reachable(edges, _FIRST_REQUEST).select(F.col("node").alias("source"), F.lit(True).alias("was_offered"))
     requested = edges.select(F.col("source").alias("target"), F.lit(True).alias("was_requested")).distinct()
 
@@ -138,36 +138,3 @@ def staging_dimension_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
         F.count_if(F.col("staged") & F.col("stored")).alias("in_both"),
     )
     return posts.where(F.col("only_staged") + F.col("only_stored") > 0)
-
-
-def post_author_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per hour which stored posts the classic fact's join to author snapshots drops or multiplies.
-
-    Both sides are only counted, per author and hour; the join that is being audited is never made.
-    """
-    key = ["author_id", *HOUR_KEY]
-    posts = STORED_POSTS.read(spark, data_dir).select(*key, F.lit(True).alias("is_post"))
-    authors = STORED_AUTHORS.read(spark, data_dir).dropna(subset="author_id").select(*key, F.lit(False).alias("is_post"))
-    has_hour = F.size(F.array_compact(F.array(*HOUR_KEY))) == len(HOUR_KEY)
-    cells = (
-        posts.unionByName(authors)
-        .groupBy(*key)
-        .agg(F.count_if("is_post").alias("posts"), F.count_if(~F.col("is_post")).alias("snapshots"))
-        .withColumn("is_known", F.max("snapshots").over(Window.partitionBy("author_id")) > 0)
-        .withColumn("matches", F.when(has_hour, F.col("snapshots")).otherwise(0))
-    )
-    classes = {
-        "unknown_author": ~F.col("is_known"),
-        "other_hour": F.col("is_known") & (F.col("matches") == 0),
-        "matched_once": F.col("matches") == 1,
-        "matched_many": F.col("matches") > 1,
-    }
-    return (
-        cells.where(F.col("posts") > 0)
-        .groupBy(*HOUR_KEY)
-        .agg(
-            total("posts").alias("post_rows"),
-            *(total(F.when(applies, F.col("posts"))).alias(name) for name, applies in classes.items()),
-            total(F.col("posts") * F.col("matches")).alias("joined_rows"),
-        )
-    )

@@ -9,21 +9,23 @@ from postwharf.functions.text import handles, hashtags, tokens
 from postwharf.operators.cooccurrence import closest_partners
 from postwharf.operators.dimensions import current_posts
 from postwharf.operators.picking import greatest_per_key, top_per_key
+from postwharf.reports.posts import read_posts
 from postwharf.sources.inputs import STAGED_POSTS
+from postwharf.sources.tables import Warehouse
 
 __all__ = ["daily_top_tokens", "mentioned_handles", "post_hashtags", "related_hashtags", "trending_hashtags"]
 
 
-def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_hashtags(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """List each post's hashtags in text order, lower-cased and without the sign."""
-    posts = current_posts(STAGED_POSTS.read(spark, data_dir))
+    posts = read_posts(spark, data_dir, warehouse)
     tags = posts.select("tweet_id", F.posexplode(hashtags("text")).alias("index", "hashtag"))
     return tags.select("tweet_id", (F.col("index") + 1).alias("tag_no"), "hashtag")
 
 
-def trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def trending_hashtags(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, k: int = 10) -> DataFrame:
     """List for each hour the hashtags whose number of posts rose most against the hour before."""
-    uses = current_posts(STAGED_POSTS.read(spark, data_dir)).select(
+    uses = read_posts(spark, data_dir, warehouse).select(
         period_number("created_at", HOUR_SECONDS).alias("hour_number"),
         F.explode(F.array_distinct(hashtags("text"))).alias("hashtag"),
     )
@@ -39,15 +41,16 @@ def trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return trending.select("hour_start", "trend_rank", "hashtag", "num_tweets", "previous_tweets")
 
 
-def related_hashtags(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def related_hashtags(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, k: int = 5) -> DataFrame:
     """List each hashtag's closest partners, by the share of posts with either that have both, to widen a search."""
-    baskets = current_posts(STAGED_POSTS.read(spark, data_dir)).select(hashtags("text").alias("items"))
-    return closest_partners(baskets, k).toDF("hashtag", "related_rank", "related_hashtag", "shared_tweets", "similarity")
+    baskets = read_posts(spark, data_dir, warehouse).select(hashtags("text").alias("items"))
+    partners = closest_partners(baskets, k)
+    return partners.toDF("hashtag", "related_rank", "related_hashtag", "shared_tweets", "similarity")
 
 
-def daily_top_tokens(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def daily_top_tokens(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, k: int = 100) -> DataFrame:
     """List the tokens that most posts of each day use, for a word cloud and for choosing new keywords."""
-    posts = current_posts(STAGED_POSTS.read(spark, data_dir))
+    posts = read_posts(spark, data_dir, warehouse)
     split = posts.select(utc_date("created_at").alias("post_date"), F.sort_array(tokens("text")).alias("tokens"))
     # Sorted, a post's repeats are neighbours, so posts are counted without shuffling their ids.
     is_first_use = ~F.col("token").eqNullSafe(F.get("tokens", F.col("index") - 1))

@@ -15,23 +15,27 @@ BATCH_BYTES = 64 * 1024**3
 
 @dataclass(frozen=True)
 class Input:
-    """One table of a data folder: the Parquet file or folder ``NAME.parquet``."""
+    """One table of a data folder: the file or folder ``NAME.parquet``, or else ``NAME.json`` with a row per line."""
 
     name: str
     schema: StructType
 
-    def location(self, data_dir: str) -> str:
-        """Where the table lies."""
-        return files.join(data_dir, f"{self.name}.parquet")
+    def find(self, spark: SparkSession, data_dir: str) -> tuple[str, str]:
+        """The table's location and its file format."""
+        parquet, json = (files.join(data_dir, f"{self.name}.{suffix}") for suffix in ("parquet", "json"))
+        if not files.exists(spark, parquet) and files.exists(spark, json):
+            return json, "json"
+        return parquet, "parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the table."""
-        return spark.read.schema(self.schema).parquet(self.location(data_dir))
+        return spark.read.load(*self.find(spark, data_dir), self.schema)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream, read where they lie; files that are added later are picked up."""
+        _, file_format = self.find(spark, data_dir)
         # A stream cannot be opened on a single file, but it can on a pattern that matches one.
-        return stream_folder(spark, files.join(data_dir, f"{{{self.name}.parquet}}"), self.schema)
+        return stream_folder(spark, files.join(data_dir, f"{self.name}.{{{file_format}}}"), self.schema, file_format)
 
 
 API_RESPONSES = Input("api_responses", schemas.RAW_RESPONSE)
@@ -55,8 +59,3 @@ def stream_lines(spark: SparkSession, source: str = "text", **options: str) -> D
     A socket cannot be replayed, so only the others resume from a checkpoint without loss.
     """
     return spark.readStream.format(source).options(**options).load().select(F.col("value").cast("string"))
-
-
-def read_json_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Response pages that were stored as JSON files, one page per line."""
-    return spark.read.schema(schemas.PAGE).json(folder)

@@ -57,11 +57,14 @@ class Table:
         self.data_columns = spec.columns.names
         self.partition_columns = spec.partition_by.names
         self._rebalance = spec.rebalance and bool(self.partition_columns)
-        partitioning = f"PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"OPTIONS (compression 'snappy') {partitioning} LOCATION {_string_literal(self.location)}"
-        )
+        if spark.catalog.tableExists(self.name):
+            self._check_location()
+        else:
+            partitioning = f"PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else ""
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
+                f"OPTIONS (compression 'snappy') {partitioning} LOCATION {_string_literal(self.location)}"
+            )
         self.sync()
 
     def sync(self) -> None:
@@ -92,9 +95,14 @@ class Table:
         """The partitions in which ``rows`` belong. They are as many as there are folders, whatever the row count."""
         return {tuple(row) for row in rows.select(*self.partition_columns).distinct().collect()}
 
+    def deliver(self, rows: DataFrame) -> None:
+        """Put ``rows`` into the folder as new files, as an outside writer would: the catalog is not told."""
+        self._write(rows, "append")
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, each to its own partition. No stored file is touched."""
-        self._write(rows, "append")
+        self.deliver(rows)
+        self.sync()
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first content; a table that is in use already is left alone."""
@@ -104,14 +112,17 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self.sync()
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and leave those in ``emptied`` without rows."""
+        if any(None in partition for partition in emptied):
+            raise ValueError("Spark cannot overwrite a partition with a null value by an empty one.")
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self.sync()
         nothing = f"SELECT {', '.join('NULL' for _ in self.data_columns)} WHERE false"
         for partition in emptied:
-            values = ("NULL" if value is None else _string_literal(str(value)) for value in partition)
-            spec = ", ".join(f"{name} = {value}" for name, value in zip(self.partition_columns, values))
+            spec = ", ".join(f"{name} = '{value}'" for name, value in zip(self.partition_columns, partition))
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) {nothing}")
 
     def append_stream(self, rows: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -120,11 +131,16 @@ class Table:
         with overriding(self.spark, _WRITE_SETTINGS):
             return writer.start(self.location, "parquet", compression="snappy")
 
+    def _check_location(self) -> None:
+        """Two warehouses that were given the same database name must not write into each other's tables."""
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        if files.absolute(self.spark, details["Location"]) != self.location:
+            raise ValueError(f"{self.name} lies in {details['Location']}, not in {self.location}.")
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = self._laid_out(rows).write.options(compression="snappy", **options)
         with overriding(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.location, mode, self.partition_columns)
-        self.sync()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a quiet partition into one file, and splits a busy one over many tasks."""
@@ -169,8 +185,11 @@ class Warehouse:
     def attach(self, source: Input, data_dir: str) -> str:
         """Register an input where it lies, so that it can be queried by the name that is returned."""
         name = f"{_quoted(self.database)}.{_quoted(source.name)}"
-        location = _string_literal(files.absolute(self.spark, source.location(data_dir)))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({source.schema.toDDL()}) USING parquet LOCATION {location}")
+        location, file_format = source.find(self.spark, data_dir)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({source.schema.toDDL()}) USING {file_format} "
+            f"LOCATION {_string_literal(files.absolute(self.spark, location))}"
+        )
         self.spark.catalog.refreshTable(name)
         return name
 

@@ -26,7 +26,9 @@ STRETCHES = TableSpec(
     struct(use_date=DATE),
 )
 BURSTS = TableSpec(
-    "hashtag_bursts", struct(hashtag=STRING, burst_start=TIMESTAMP, burst_end=TIMESTAMP, uses=LONG), struct(end_date=DATE)
+    "hashtag_bursts",
+    struct(hashtag=STRING, burst_start=TIMESTAMP, burst_end=TIMESTAMP, uses=LONG),
+    struct(end_date=DATE),
 )
 
 

@@ -34,7 +34,9 @@ LIVE_COUNTERS = TableSpec(
     "live_counters", struct(window_start=TIMESTAMP, num_tweets=LONG, num_authors=LONG, num_verified=LONG), _DAY
 )
 LIVE_COUNTED = TableSpec("live_counters_members", _COUNTED, _DAY)
-SLIDING_COUNTS = TableSpec("sliding_country_counts", struct(window_start=TIMESTAMP, country=STRING, num_tweets=LONG), _DAY)
+SLIDING_COUNTS = TableSpec(
+    "sliding_country_counts", struct(window_start=TIMESTAMP, country=STRING, num_tweets=LONG), _DAY
+)
 SLIDING_COUNTED = TableSpec("sliding_country_members", _COUNTED, _DAY)
 
 
@@ -65,7 +67,8 @@ def update_live_counters(lines: DataFrame, warehouse: Warehouse) -> None:
         "num_authors": F.col("author_id"),
         "num_verified": F.when(F.col("verified"), F.col("tweet_id")),
     }
-    events = valid_records(lines).withColumns(members).unpivot("created_at", list(members), "label", "member").dropna()
+    records = valid_records(lines, "author_id", "verified").withColumns(members)
+    events = records.unpivot("created_at", list(members), "label", "member").dropna()
     counts = count_members(events, warehouse.table(LIVE_COUNTED), window_steps=1)
     columns = (total(F.when(F.col("label") == name, F.col("members"))).alias(name) for name in members)
     warehouse.table(LIVE_COUNTERS).replace_partitions(counts.groupBy("window_date", "window_start").agg(*columns))
@@ -73,10 +76,11 @@ def update_live_counters(lines: DataFrame, warehouse: Warehouse) -> None:
 
 def update_sliding_counts(lines: DataFrame, warehouse: Warehouse, countries: Vocabulary) -> None:
     """Count a batch of lines into the hour-long windows of the countries that they name."""
-    mentions = countries.phrase_matches(valid_records(lines).select("created_at", "tweet_id", "text"))
+    mentions = countries.phrase_matches(valid_records(lines, "text").select("created_at", "tweet_id", "text"))
     events = mentions.withColumnsRenamed({"country": "label", "tweet_id": "member"})
     counts = count_members(events, warehouse.table(SLIDING_COUNTED), window_steps=STEPS_PER_HOUR)
-    warehouse.table(SLIDING_COUNTS).replace_partitions(counts.withColumnsRenamed({"label": "country", "members": "num_tweets"}))
+    named = counts.withColumnsRenamed({"label": "country", "members": "num_tweets"})
+    warehouse.table(SLIDING_COUNTS).replace_partitions(named)
 
 
 def stream_live_counters(

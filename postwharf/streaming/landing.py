@@ -75,7 +75,7 @@ def land_posts_validated(
     warehouse = warehouse or Warehouse.fresh(spark)
     landed, quarantine = warehouse.table(VALIDATED_STAGING), warehouse.table(QUARANTINE)
     lines = POST_LINES.stream(spark, data_dir)
-    rejected = parse_lines(lines).where(F.col("outcome") != LANDED).withColumnRenamed("outcome", "reason")
+    rejected = parse_lines(lines, "tweet_id").where(F.col("outcome") != LANDED).withColumnRenamed("outcome", "reason")
     drain(
         landed.append_stream(valid_records(lines), warehouse.checkpoint(VALIDATED_STAGING.name), every),
         quarantine.append_stream(rejected, warehouse.checkpoint(QUARANTINE.name), every),

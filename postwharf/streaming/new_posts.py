@@ -22,7 +22,7 @@ def pass_on_new_posts(lines: DataFrame, warehouse: Warehouse, stored_posts: Data
     """Append the first line of each post that is neither stored nor passed on yet. The output is its own memory."""
     passed_on = warehouse.table(NEW_POSTS)
     first_lines = (
-        valid_records(lines)
+        valid_records(lines, "tweet_id")
         .groupBy("tweet_id")
         .agg(F.min("line_id").alias("line_id"), F.min_by("created_at", "line_id").alias("created_at"))
     )

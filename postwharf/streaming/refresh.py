@@ -5,14 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.plans.hourly import HourlyMart
-from postwharf.plans.layout import HOURLY_FACT
+from postwharf.plans.layout import HOURLY_FACT, STAGING
 from postwharf.sources.deliveries import replay, split_evenly
-from postwharf.sources.inputs import STAGED_POSTS
+from postwharf.sources.inputs import POST_LINES, STAGED_POSTS, stream_folder
 from postwharf.sources.scratch import Scratch
 from postwharf.sources.streams import drain, for_each_batch
 from postwharf.sources.tables import Warehouse
+from postwharf.streaming.landing import start_landing
 
-__all__ = ["stream_warehouse_refresh"]
+__all__ = ["live_warehouse_run", "stream_warehouse_refresh"]
 
 
 def start_refresh(records: DataFrame, mart: HourlyMart, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -26,6 +27,33 @@ def start_refresh(records: DataFrame, mart: HourlyMart, checkpoint: str, every:
     return for_each_batch(records, refresh, checkpoint, every)
 
 
+def follow_lines(lines: DataFrame, warehouse: Warehouse, countries: Vocabulary, every: str | None = None) -> HourlyMart:
+    """Land a stream of lines, and refresh the mart from the landed files in a second stream.
+
+    Landing never waits for a refresh. With an interval both run side by side until they are stopped; without one,
+    they drain their sources one after the other.
+    """
+    mart, staging = HourlyMart(warehouse, countries), warehouse.table(STAGING)
+    # A file stream settles at its start which columns are partition columns, so something must have landed by then.
+    landing = start_landing(lines, warehouse, every)
+    try:
+        while (not every or staging.is_new()) and not landing.awaitTermination(timeout=1):
+            pass
+        landed = stream_folder(warehouse.spark, staging.location, staging.schema)
+        drain(landing, start_refresh(landed, mart, warehouse.checkpoint("landed_records"), every))
+    finally:
+        landing.stop()
+    return mart
+
+
+def live_warehouse_run(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
+    """Carry JSON lines all the way to the hourly fact: land them, and refresh the hours that each batch concerns."""
+    lines, countries = POST_LINES.stream(spark, data_dir), Vocabulary.of_countries(spark, data_dir)
+    return follow_lines(lines, warehouse or Warehouse.fresh(spark), countries, every).report()
+
+
 def stream_warehouse_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ import pytest
 
 from postwharf.session import build_session
 from postwharf.sources.tables import Warehouse
+from tests.made_up import OddRows, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,21 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables():
+    return OddRows(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory, odd_tables):
+    return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.fresh(spark)

@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postwharf import schemas
 from postwharf.sources import inputs
@@ -46,12 +48,22 @@ def record(tweet_id: str | None, created_at: datetime | None, text: str | None =
     return {"tweet_id": tweet_id, "text": text, **profile, **counters, **times, **fields}
 
 
+def frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
+    """A DataFrame of dicts or tuples. It is handed over as Arrow, which needs no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def add_file(folder: Path, name: str, rows: list[dict]) -> None:
     """Add one Parquet file to a table of the data folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(INPUTS[name].schema))
-    pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream must never see half a file, so it is written under a name that Spark ignores.
+    hidden = table / "_incoming"
+    pq.write_table(content, hidden)
+    hidden.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_folder(folder: Path, **tables: list[dict]) -> str:
@@ -72,7 +84,7 @@ class OddRows:
         pages = [self._page(number) for number in range(40)]
         staged = [{**self._record(), "landed_at": self._time()} for _ in range(300)]
         stored = [self._stored(self._random.choice([self._record(), row])) for row in staged[:60]]
-        keywords = ["egypt", " EGYPT ", "#india", "new zealand", "zealand new", "south  Sudan", "!!", "", "absent", "日本"]
+        keywords = ["egypt", " EGYPT ", "#india", "new zealand", "zealand new", "south  Sudan", "!!", "", "x1", "日本"]
         return {
             "api_responses": [self._response(number) for number in range(40)],
             "search_pages": pages + pages[:5],
@@ -168,7 +180,8 @@ class OddRows:
 
     def _body(self) -> dict:
         def place():
-            return {"id": self._pick("p", "q"), "name": self._pick("Port", "Quay"), "country_code": self._pick("PE", "pe")}
+            details = {"name": self._pick("Port", "Quay"), "country_code": self._pick("PE", "pe")}
+            return {"id": self._pick("p", "q"), **details}
 
         def media():
             return {"media_key": self._pick("m", "n"), "type": self._pick("photo", "video"), "url": self._pick("link")}
