@@ -20,7 +20,7 @@ _SHOWN_ROWS = 20
 
 def follow(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     warehouse: Warehouse | None = None,
     every: str | None = None,
     source: str = "text",
@@ -28,7 +28,7 @@ def follow(
 ) -> DataFrame:
     """Carry JSON lines from any streaming source, such as text, kafka or socket, through to the hourly fact.
 
-    The source's options are given as NAME=VALUE. The data folder only supplies the country names.
+    The source's options are given as NAME=VALUE. A data folder is needed only for country names of your own.
     """
     lines = stream_lines(spark, source, **dict(option.split("=", 1) for option in source_options))
     countries = Vocabulary.of_countries(spark, data_dir)
@@ -61,11 +61,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="the folder of the input tables")
     command.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         flag = "--" + name.replace("_", "-")
-        if name == "warehouse":
+        if parameter.default is parameter.empty:
+            command.add_argument(name, help="the folder of the input tables")
+        elif name == "warehouse":
             command.add_argument(flag, help="the folder of the warehouse")
             command.add_argument("--database", default="postwharf", help="its database (default: %(default)s)")
         elif isinstance(parameter.default, tuple):

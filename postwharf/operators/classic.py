@@ -29,8 +29,9 @@ def authors_to_append(staged: DataFrame, stored: DataFrame) -> DataFrame:
 def posts_to_append(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Each distinct staged version of the posts whose id is null or not stored yet."""
     known = stored.select("tweet_id", F.lit(True).alias("is_stored")).distinct()
-    candidates = lookup(staged.select(*POST.names).distinct(), known, ["tweet_id"])
-    return candidates.where(F.isnull("is_stored")).select(*POST.names, *hour_key())
+    # Staging keeps all history, so most of it is stored already and need not be made distinct.
+    unknown = lookup(staged.select(*POST.names), known, ["tweet_id"]).where(F.isnull("is_stored"))
+    return unknown.select(*POST.names).distinct().select("*", *hour_key())
 
 
 def token_mentions(posts: DataFrame, countries: Vocabulary) -> DataFrame:

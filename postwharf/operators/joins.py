@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 1024**2
 
 _BYTES_PER_VALUE = 24
+_MAX_ID_RANGES = 24
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,6 +36,17 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return join_null_safe(rows, F.broadcast(keys) if small else keys.distinct(), key, "left_semi")
 
 
+def with_ids_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """``with_keys_of`` for non-null ids that mostly grow with time, which lets the scan skip old files.
+
+    The ranges of the ids in ``other`` are pushed down to Parquet, one per id length because ids are compared as text.
+    """
+    length = F.least(F.length(column), F.lit(_MAX_ID_RANGES))
+    ranges = other.groupBy(length).agg(F.min(column), F.max(column)).collect()
+    in_some_range = reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))
+    return with_keys_of(rows.where(in_some_range), other, [column])
+
+
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key does not occur in ``other``; nulls equal each other."""
     return join_null_safe(rows, other.select(*key), key, "left_anti")

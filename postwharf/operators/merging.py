@@ -26,7 +26,7 @@ def append_missing(table: Table, rows: DataFrame, key: Sequence[str] | None = No
         if stored.inputFiles():
             offered = without_keys_of(offered, with_keys_of(stored, offered, key), key)
         if partitions:
-            table.append(offered)
+            table.append(offered, partitions)
     return partitions
 
 
@@ -39,10 +39,15 @@ class Rewrite:
     rows: DataFrame
 
     @cached_property
+    def filled(self) -> set[Partition]:
+        """The partitions that get rows."""
+        return self.table.partitions_of(self.rows)
+
+    @property
     def emptied(self) -> set[Partition]:
         """The partitions in which no row is left."""
-        return self.partitions - self.table.partitions_of(self.rows)
+        return self.partitions - self.filled
 
     def apply(self) -> None:
         """Put the rows in place. The files of other partitions stay untouched."""
-        self.table.replace_partitions(self.rows, self.emptied)
+        self.table.replace_partitions(self.rows, self.filled, self.emptied)

@@ -9,6 +9,16 @@ from postwharf.functions.text import folded, padded, tokens
 from postwharf.operators import joins
 from postwharf.sources.inputs import COUNTRY_WORDS
 
+# The country names that are looked for when no table of names is given. The search keyword is left out on purpose,
+# because nearly every post has it.
+DEFAULT_COUNTRIES = """
+    Algeria, Argentina, Australia, Austria, Brazil, Canada, China, Colombia, Denmark, Ethiopia, Finland, France,
+    Germany, Greece, India, Indonesia, Iran, Iraq, Ireland, Italy, Japan, Kenya, Kuwait, Lebanon, Libya, Mexico,
+    Morocco, Netherlands, New Zealand, Nigeria, Norway, Oman, Pakistan, Palestine, Peru, Philippines, Poland,
+    Portugal, Qatar, Russia, Saudi Arabia, Somalia, South Africa, South Korea, Spain, Sudan, Syria, Tunisia, Turkey,
+    Ukraine, United Arab Emirates, United Kingdom, United States, Venezuela, Vietnam, Yemen
+"""
+
 
 class Vocabulary:
     """The distinct rows of ``terms``, to be looked for by the text in their column ``phrase``.
@@ -25,9 +35,13 @@ class Vocabulary:
         self._is_small = (size or 0) <= broadcast_bytes
 
     @classmethod
-    def of_countries(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The country names of a data folder, lower-cased, in the column ``country``."""
-        return cls(COUNTRY_WORDS.read(spark, data_dir).select(F.lower("country_name").alias("country")), "country")
+    def of_countries(cls, spark: SparkSession, data_dir: str | None = None) -> Self:
+        """The country names of a data folder, or else the default ones, lower-cased in the column ``country``."""
+        if data_dir:
+            names = COUNTRY_WORDS.read(spark, data_dir)
+        else:
+            names = spark.tvf.explode(F.lit([name.strip() for name in DEFAULT_COUNTRIES.split(",")]))
+        return cls(names.select(F.lower(names[0]).alias("country")), "country")
 
     @property
     def terms(self) -> DataFrame:

@@ -11,7 +11,7 @@ from postwharf.operators.dimensions import (
     merge_versions,
     usable_records,
 )
-from postwharf.operators.joins import with_keys_of
+from postwharf.operators.joins import with_ids_of
 from postwharf.operators.merging import Rewrite, append_missing
 from postwharf.operators.pages import attachments, tagged_places
 from postwharf.plans.layout import AUTHOR_DIM, MEDIA_DIM, PLACE_DIM, POST_DIM
@@ -31,7 +31,7 @@ def prepare_post_merge(posts: Table, records: DataFrame, scratch: Scratch) -> Re
     records = usable_records(records)
     hours = posts.partitions_of(records.select(*hour_key()))
     if not posts.is_new():
-        hours |= posts.partitions_of(with_keys_of(posts.read(), records, ["tweet_id"]))
+        hours |= posts.partitions_of(with_ids_of(posts.read(), records, "tweet_id"))
     return Rewrite(posts, hours, scratch.keep(merge_versions(posts.read(hours), records)))
 
 

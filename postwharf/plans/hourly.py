@@ -58,7 +58,9 @@ class HourlyMart:
             )
             profiles = authors.rows.unionByName(self.authors.read(posts.partitions - authors.partitions))
             fact = hourly_fact(posts.rows, profiles, self._countries)
-            side_by_side(self._spark, lambda: self.fact.replace_partitions(fact, posts.emptied), authors.apply)
+            side_by_side(
+                self._spark, lambda: self.fact.replace_partitions(fact, posts.filled, posts.emptied), authors.apply
+            )
             posts.apply()
 
     def report(self) -> DataFrame:

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds anything but hidden files and the leftovers of unfinished writes."""
+    file_system, path = resolve(spark, folder)
+    return any(not child.getPath().getName().startswith(("_", ".")) for child in file_system.listStatus(path))
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The full URI of ``location``. The catalog would resolve a relative path against the database's folder."""
     file_system, path = resolve(spark, location)

@@ -67,11 +67,17 @@ class Table:
             )
         self.sync()
 
-    def sync(self) -> None:
-        """Make the partitions and files that are in the folder visible to queries by name."""
+    def sync(self, partitions: Collection[Partition] | None = None) -> None:
+        """Make the folder's partitions and files visible to queries by name.
+
+        Naming the ``partitions`` that were written spares a listing of the whole folder.
+        """
         # A stream's file sink keeps its own log of committed files, which Spark reads in place of the catalog.
         if self.partition_columns and not files.exists(self.spark, files.join(self.location, "_spark_metadata")):
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+            if partitions is None or _any_null(partitions):
+                self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+            elif partitions:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._clause, partitions))}")
         self.spark.catalog.refreshTable(self.name)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -88,8 +94,8 @@ class Table:
         return reader.option("basePath", self.location).parquet(*present).where(self._lies_in(partitions))
 
     def is_new(self) -> bool:
-        """Whether no data file has been written yet."""
-        return not self.read().inputFiles()
+        """Whether nothing has been written yet."""
+        return not files.has_content(self.spark, self.location)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong. They are as many as there are folders, whatever the row count."""
@@ -99,10 +105,10 @@ class Table:
         """Put ``rows`` into the folder as new files, as an outside writer would: the catalog is not told."""
         self._write(rows, "append")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, each to its own partition. No stored file is touched."""
+    def append(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Add ``rows``, each to its own partition; these may be named if they are known. No stored file is touched."""
         self.deliver(rows)
-        self.sync()
+        self.sync(partitions)
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first content; a table that is in use already is left alone."""
@@ -114,16 +120,17 @@ class Table:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         self.sync()
 
-    def replace_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
-        """Replace the partitions that ``rows`` belong in, and leave those in ``emptied`` without rows."""
-        if any(None in partition for partition in emptied):
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, emptied: Collection[Partition] = ()
+    ) -> None:
+        """Replace the ``partitions`` that ``rows`` belong in, and leave those in ``emptied`` without rows."""
+        if _any_null(emptied):
             raise ValueError("Spark cannot overwrite a partition with a null value by an empty one.")
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        self.sync()
+        self.sync(partitions)
         nothing = f"SELECT {', '.join('NULL' for _ in self.data_columns)} WHERE false"
         for partition in emptied:
-            spec = ", ".join(f"{name} = '{value}'" for name, value in zip(self.partition_columns, partition))
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) {nothing}")
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {self._clause(partition)} {nothing}")
 
     def append_stream(self, rows: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start appending a stream, exactly once: readers see only the files of committed batches."""
@@ -155,6 +162,10 @@ class Table:
         values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in given]
         return F.concat_ws("/", *values).isin(["/".join(_folder_values(partition)) for partition in partitions])
 
+    def _clause(self, partition: Partition) -> str:
+        values = (f"{name} = '{value}'" for name, value in zip(self.partition_columns, partition))
+        return f"PARTITION ({', '.join(values)})"
+
     def _folder_of(self, partition: Partition) -> str:
         names = (f"{name}={value}" for name, value in zip(self.partition_columns, _folder_values(partition)))
         return files.join(self.location, *names)
@@ -212,6 +223,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return [step.result() for step in running]
 
 
+def _any_null(partitions: Collection[Partition]) -> bool:
+    return any(None in partition for partition in partitions)
+
+
 def _folder_values(partition: Partition) -> Sequence[str]:
     return [_NULL_FOLDER if value is None else str(value) for value in partition]
 

@@ -49,7 +49,7 @@ def update_bursts(records: DataFrame, warehouse: Warehouse) -> None:
     counted = uses.read(days).withColumn("uses", F.lit(1))
     daily = sessions(counted, ["hashtag", "use_date"], "created_at", BURST_GAP_SECONDS, ["uses"])
     nears_midnight = F.pmod(F.unix_seconds("end"), F.lit(DAY_SECONDS)) >= DAY_SECONDS - BURST_GAP_SECONDS
-    stretches.replace_partitions(daily.withColumn("nears_midnight", nears_midnight))
+    stretches.replace_partitions(daily.withColumn("nears_midnight", nears_midnight), days)
 
     since = F.date_sub(F.lit(min(days)[0]), 1)
     links = stretches.read().where((F.col("use_date") >= since) | F.col("nears_midnight"))

@@ -23,15 +23,23 @@ QUARANTINE = TableSpec("quarantine", struct(line_id=LONG, value=STRING, reason=S
 PAGE_STAGING = TableSpec("page_staging", struct(struct(page_id=LONG, entry_no=INT), RECORD), HOUR)
 
 
-def start_landing(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Start appending one staging row per line; a line that cannot be read lands as nulls."""
-    return warehouse.table(STAGING).append_stream(parse_lines(lines), warehouse.checkpoint(STAGING.name), every)
+def start_landing(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, checkpoint: str | None = None
+) -> StreamingQuery:
+    """Start appending one row per line to the warehouse's staging folder; an unreadable line lands as nulls.
+
+    The checkpoint is kept in the warehouse too, unless another place is given.
+    """
+    checkpoint = checkpoint or warehouse.checkpoint(STAGING.name)
+    return warehouse.table(STAGING).append_stream(parse_lines(lines), checkpoint, every)
 
 
-def catch_up_landing(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> Table:
+def catch_up_landing(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, checkpoint: str | None = None
+) -> Table:
     """Land the waiting lines, unless the landing stream is running already, and return the staging table."""
-    if not running_stream(warehouse.spark, warehouse.checkpoint(STAGING.name)):
-        drain(start_landing(lines, warehouse, every))
+    if not running_stream(warehouse.spark, checkpoint or warehouse.checkpoint(STAGING.name)):
+        drain(start_landing(lines, warehouse, every, checkpoint))
     staging = warehouse.table(STAGING)
     staging.sync()
     return staging
@@ -48,10 +56,15 @@ def land_pages(pages: DataFrame, warehouse: Warehouse) -> None:
 
 
 def land_post_stream(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Land the stream of JSON lines as typed rows in the staging table, exactly one row per line."""
-    return catch_up_landing(POST_LINES.stream(spark, data_dir), warehouse or Warehouse.fresh(spark), every).read()
+    lines = POST_LINES.stream(spark, data_dir)
+    return catch_up_landing(lines, warehouse or Warehouse.fresh(spark), every, checkpoint).read()
 
 
 def landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,8 @@ def record_transfers(lines: DataFrame, stream_batch: int, warehouse: Warehouse)
     tallies instead, and the ledger pages that it touches are summed up anew.
     """
     traced, tallies, ledger = (warehouse.table(spec) for spec in (TRACED_LINES, TALLIES, LEDGER))
-    traced.replace_partitions(
-        parse_lines(lines).withColumns({"num_bytes": F.octet_length("value"), "stream_batch": F.lit(stream_batch)})
-    )
+    parsed = parse_lines(lines).withColumns({"num_bytes": F.octet_length("value"), "stream_batch": F.lit(stream_batch)})
+    traced.replace_partitions(parsed, [(stream_batch,)])
 
     valid = F.col("outcome") == LANDED
     per_line = traced.read([(stream_batch,)]).withColumns(
@@ -52,9 +51,10 @@ def record_transfers(lines: DataFrame, stream_batch: int, warehouse: Warehouse)
             "newest_post_at": F.when(valid, F.col("created_at")),
         }
     )
-    tallies.replace_partitions(per_line.groupBy("ledger_page", "stream_batch", "batch_id").agg(*_summed_up()))
     pages = ledger.partitions_of(per_line)
-    ledger.replace_partitions(tallies.read(pages).groupBy("ledger_page", "batch_id").agg(*_summed_up()))
+    own_tallies = per_line.groupBy("ledger_page", "stream_batch", "batch_id").agg(*_summed_up())
+    tallies.replace_partitions(own_tallies, [(*page, stream_batch) for page in pages])
+    ledger.replace_partitions(tallies.read(pages).groupBy("ledger_page", "batch_id").agg(*_summed_up()), pages)
 
 
 def stream_batch_ledger(

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwharf.operators.joins import with_keys_of, without_keys_of
+from postwharf.operators.joins import with_ids_of, without_keys_of
 from postwharf.operators.lines import valid_records
 from postwharf.schemas import LONG, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import POST_LINES, STORED_POSTS
@@ -29,7 +29,7 @@ def pass_on_new_posts(lines: DataFrame, warehouse: Warehouse, stored_posts: Data
     with Scratch(warehouse.spark) as scratch:
         arrived = scratch.keep(first_lines)
         known = passed_on.read().select("tweet_id").union(stored_posts.select("tweet_id"))
-        passed_on.append(without_keys_of(arrived, with_keys_of(known, arrived, ["tweet_id"]).distinct(), ["tweet_id"]))
+        passed_on.append(without_keys_of(arrived, with_ids_of(known, arrived, "tweet_id").distinct(), ["tweet_id"]))
 
 
 def stream_new_posts(

@@ -44,8 +44,8 @@ def update_profiles(records: DataFrame, warehouse: Warehouse) -> None:
     )
     with Scratch(warehouse.spark) as scratch:
         arrived = scratch.keep(_newest_values(sightings))
-        stored = profiles.read(profiles.partitions_of(arrived))
-        profiles.replace_partitions(_newest_values(stored.unionByName(arrived)))
+        buckets = profiles.partitions_of(arrived)
+        profiles.replace_partitions(_newest_values(profiles.read(buckets).unionByName(arrived)), buckets)
 
 
 def stream_author_profiles(

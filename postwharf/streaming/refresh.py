@@ -34,11 +34,12 @@ def follow_lines(lines: DataFrame, warehouse: Warehouse, countries: Vocabulary,
     they drain their sources one after the other.
     """
     mart, staging = HourlyMart(warehouse, countries), warehouse.table(STAGING)
-    # A file stream settles at its start which columns are partition columns, so something must have landed by then.
     landing = start_landing(lines, warehouse, every)
     try:
-        while (not every or staging.is_new()) and not landing.awaitTermination(timeout=1):
-            pass
+        # A file stream settles at its start which columns are partition columns, so it needs a first landed file.
+        while not landing.awaitTermination(timeout=1):
+            if every and staging.read().inputFiles():
+                break
         landed = stream_folder(warehouse.spark, staging.location, staging.schema)
         drain(landing, start_refresh(landed, mart, warehouse.checkpoint("landed_records"), every))
     finally:

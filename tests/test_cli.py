@@ -30,7 +30,7 @@ def test_following_text_files_fills_a_queryable_warehouse(spark, odd_folder, odd
     inbox.mkdir()
     (inbox / "lines.txt").write_text("".join(line["value"] + "\n" for line in odd_tables["post_lines"]))
     target = ["--warehouse", str(tmp_path / "warehouse"), "--database", "followed"]
-    cli.main(["follow", odd_folder, *target, "--source-options", f"path={inbox}"])
+    cli.main(["follow", "--data-dir", odd_folder, *target, "--source-options", f"path={inbox}"])
     assert spark.table("followed.staging").count() == len(odd_tables["post_lines"])
     fact = spark.table("followed.hourly_fact").select(*HOURLY_REPORT_COLUMNS)
     assert_matches_statement(fact, "live_warehouse_run", odd_folder)

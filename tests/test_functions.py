@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from postwharf.functions import clock, text, wire
 from postwharf.operators.lines import parse_lines
+from postwharf.operators.vocabulary import Vocabulary
 from postwharf.plans.collection import collect_post_records, export_post_lines
 from postwharf.schemas import RECORD
+from tests.compare import assert_same_rows
 from tests.made_up import at, frame, record, write_folder
 
 
@@ -33,6 +35,10 @@ def test_text_functions(spark, function, cases):
     assert apply(spark, function, list(cases)) == cases
 
 
+def test_default_countries_are_those_of_the_sample_data(spark, data_root):
+    assert_same_rows(Vocabulary.of_countries(spark).terms, Vocabulary.of_countries(spark, data_root / "sf0.001").terms)
+
+
 def test_service_times_are_cut_to_milliseconds_and_written_in_utc(spark):
     cases = {
         "2024-03-10T02:30:00.9999999Z": "2024-03-10 02:30:00.999",

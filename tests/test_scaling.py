@@ -12,6 +12,7 @@ from postwharf.operators.vocabulary import Vocabulary
 from postwharf.session import overriding
 from postwharf.sources.inputs import SEARCH_RULES, STAGED_POSTS
 from tests.compare import assert_same_rows, rows_of
+from tests.made_up import frame
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -87,6 +88,13 @@ def test_reports_that_need_no_text_read_none(spark, final_plan, odd_folder, name
     assert "text:string" not in final_plan(all_jobs()[name](spark, odd_folder))
 
 
+def test_id_ranges_reach_the_scan(spark, final_plan, odd_folder):
+    staged = STAGED_POSTS.read(spark, odd_folder).select("tweet_id")
+    found = joins.with_ids_of(staged, frame(spark, [("7",), ("100",), ("120",)], "tweet_id string"), "tweet_id")
+    assert "And(GreaterThanOrEqual(tweet_id,100),LessThanOrEqual(tweet_id,120))" in final_plan(found)
+    assert_same_rows(found, staged.where("tweet_id IN ('7', '100', '120')"))
+
+
 def test_the_search_range_reaches_the_scan(spark, final_plan, odd_folder):
     plan = final_plan(all_jobs()["search_time_range"](spark, odd_folder))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(created_at.*LessThan\(created_at", plan)
