@@ -1,4 +1,4 @@
-"""The command line: one command per job, whose options are the job's parameters, and ``follow`` for a live feed."""
+"""The command line: one command per job, whose options are the job's parameters, and ``follow`` and ``sql``."""
 
 import argparse
 import inspect
@@ -8,10 +8,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postwharf.jobs import Job, all_jobs
+from postwharf.jobs import Job, all_jobs, register_tables
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.session import build_session
-from postwharf.sources.inputs import stream_lines
+from postwharf.sources import files
+from postwharf.sources.inputs import INPUTS, stream_lines
 from postwharf.sources.tables import Warehouse
 from postwharf.streaming.refresh import follow_lines
 
@@ -35,6 +36,19 @@ def follow(
     return follow_lines(lines, warehouse or Warehouse.fresh(spark), countries, every).report()
 
 
+def sql(
+    spark: SparkSession, statement: str, data_dir: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run Spark SQL over the tables of a warehouse and of a data folder, each under its plain name."""
+    if warehouse:
+        register_tables(warehouse)
+        spark.catalog.setCurrentDatabase(warehouse.database)
+    for table in INPUTS:
+        if data_dir and files.exists(spark, table.find(spark, data_dir)[0]):
+            table.read(spark, data_dir).createOrReplaceTempView(table.name)
+    return spark.sql(statement)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
     options = vars(build_parser().parse_args(arguments))
@@ -53,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="postwharf", description="Land, load and analyse social posts on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"follow": follow, **all_jobs()}.items():
+    for name, job in {"follow": follow, "sql": sql, **all_jobs()}.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -65,7 +79,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         flag = "--" + name.replace("_", "-")
         if parameter.default is parameter.empty:
-            command.add_argument(name, help="the folder of the input tables")
+            command.add_argument(name)
         elif name == "warehouse":
             command.add_argument(flag, help="the folder of the warehouse")
             command.add_argument("--database", default="postwharf", help="its database (default: %(default)s)")

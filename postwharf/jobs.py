@@ -1,21 +1,34 @@
-"""All jobs by name. A job takes a session and a data folder, and is whatever its module lists in ``__all__``."""
+"""Finding all jobs and tables. A job takes a session and a data folder, and its module lists it in ``__all__``."""
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from postwharf.sources import files
+from postwharf.sources.tables import TableSpec, Warehouse
+
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("postwharf.plans", "postwharf.streaming", "postwharf.reports", "postwharf.models")
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job, in the order of its package and module."""
-    jobs = {}
+    """Every job by name, in the order of its package and module."""
+    return {name: getattr(module, name) for module in _job_modules() for name in getattr(module, "__all__", ())}
+
+
+def register_tables(warehouse: Warehouse) -> None:
+    """Make every table that earlier runs wrote queryable by name, for a session whose catalog does not know them."""
+    for module in _job_modules():
+        for spec in vars(module).values():
+            if isinstance(spec, TableSpec) and files.exists(warehouse.spark, warehouse.folder(spec.name)):
+                warehouse.table(spec)
+
+
+def _job_modules() -> Iterator[ModuleType]:
     for package in map(importlib.import_module, JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs.update({name: getattr(module, name) for name in getattr(module, "__all__", ())})
-    return jobs
+            yield importlib.import_module(found.name)

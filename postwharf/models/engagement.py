@@ -29,7 +29,7 @@ def engagement_model(
     The model is a ridge regression, which is fitted in one pass. Its inputs are taken over all copies of a post,
     not from the copy with the highest counters, so that not even the choice of a copy leaks the answer.
     """
-    copies = usable_records(STAGED_POSTS.read(spark, data_dir)).groupBy("tweet_id")
+    copies = usable_records(STAGED_POSTS.read(spark, data_dir, spread=True)).groupBy("tweet_id")
     inputs = {
         "followers": F.max("author_followers_count"),
         "following": F.max("author_following_count"),

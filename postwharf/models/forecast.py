@@ -26,7 +26,7 @@ def country_volume_forecast(
     covered = (F.col("created_at") >= period_start(history_start, HOUR_SECONDS)) & (
         F.col("created_at") < period_start(last_hour + 1, HOUR_SECONDS)
     )
-    records = STAGED_POSTS.read(spark, data_dir).where(covered).select("tweet_id", "created_at", "text")
+    records = STAGED_POSTS.read(spark, data_dir, spread=True).where(covered).select("tweet_id", "created_at", "text")
     countries = Vocabulary.of_countries(spark, data_dir)
     counts = (
         countries.phrase_matches(records)

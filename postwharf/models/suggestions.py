@@ -34,7 +34,8 @@ def hashtag_suggestions(
     Only posts before ``until`` are learned from. If an interest has too few hashtags to offer, those that are most
     popular overall fill the list.
     """
-    records = STAGED_POSTS.read(spark, data_dir).where(F.isnotnull("author_id") & (F.col("created_at") < F.lit(until)))
+    staged = STAGED_POSTS.read(spark, data_dir, spread=True)
+    records = staged.where(F.isnotnull("author_id") & (F.col("created_at") < F.lit(until)))
     with Scratch(spark) as scratch:
         uses = scratch.keep(records.select("author_id", F.explode(hashtags("text")).alias("hashtag")).distinct())
         authors = scratch.keep(_main_interests(uses, interests, scratch))

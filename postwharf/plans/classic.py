@@ -78,4 +78,5 @@ def scheduled_load_run(spark: SparkSession, data_dir: str, warehouse: Warehouse
         lambda: warehouse.table(CLASSIC_AUTHOR_DIM).start_from(STORED_AUTHORS.read(spark, data_dir)),
         lambda: warehouse.table(CLASSIC_POST_DIM).start_from(STORED_POSTS.read(spark, data_dir)),
     )
-    return run_cycle(warehouse, POST_LINES.stream(spark, data_dir), Vocabulary.of_countries(spark, data_dir))
+    lines = POST_LINES.stream(spark, data_dir, spread=True)
+    return run_cycle(warehouse, lines, Vocabulary.of_countries(spark, data_dir))

@@ -41,14 +41,15 @@ def collect_post_records(spark: SparkSession, data_dir: str, warehouse: Warehous
     Each record carries the profile that its own response lists for the author. Failed and unreadable responses
     are set aside with their id, so that they can be requested again.
     """
-    lines = publish_responses(API_RESPONSES.read(spark, data_dir), warehouse or Warehouse.fresh(spark))
+    lines = publish_responses(API_RESPONSES.read(spark, data_dir, spread=True), warehouse or Warehouse.fresh(spark))
     return lines.select(F.from_json("value", WIRE_RECORD).alias("record")).select("record.*")
 
 
 def export_post_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write every staged record as a JSON line, ready to be replayed into another landing stream."""
     folder = (warehouse or Warehouse.fresh(spark)).folder("exported_lines")
-    STAGED_POSTS.read(spark, data_dir).select(record_line().alias("value")).write.mode("overwrite").text(folder)
+    staged = STAGED_POSTS.read(spark, data_dir, spread=True)
+    staged.select(record_line().alias("value")).write.mode("overwrite").text(folder)
     written = spark.read.text(folder)
     fields = F.json_tuple("value", "tweet_id", "created_at")
     return written.select(fields, "value").toDF("tweet_id", "wire_time", "line")

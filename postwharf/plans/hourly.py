@@ -103,7 +103,7 @@ def search_backfill_run(
 ) -> DataFrame:
     """Answer a keyword search from stored pages, land the hits and carry them through to the hourly fact."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    entries = search.matching_entries(page_entries(SEARCH_PAGES.read(spark, data_dir)), keyword, language)
+    entries = search.matching_entries(page_entries(SEARCH_PAGES.read(spark, data_dir, spread=True)), keyword, language)
     hits = usable_records(post_records(entries)).where(search.in_range(F.col("created_at"), F.lit(run_date)))
 
     staging = warehouse.table(BACKFILL_STAGING)

@@ -41,7 +41,8 @@ def classic_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_token_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mentions that the classic fact counts: per stored text of a post, the countries between spaces."""
-    mentions = classic.token_mentions(STORED_POSTS.read(spark, data_dir), Vocabulary.of_countries(spark, data_dir))
+    posts = STORED_POSTS.read(spark, data_dir, spread=True)
+    mentions = classic.token_mentions(posts, Vocabulary.of_countries(spark, data_dir))
     num_countries = F.count("*").over(Window.partitionBy(*HOUR_KEY, "tweet_id", "text_digest")).cast("int")
     return mentions.select("tweet_id", "country", num_countries.alias("num_countries"), *HOUR_KEY)
 
@@ -49,7 +50,7 @@ def post_token_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_match_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per country how many stored posts the classic split at spaces finds, and how many it misses."""
     countries = Vocabulary.of_countries(spark, data_dir)
-    texts = STORED_POSTS.read(spark, data_dir).select("tweet_id", "text").dropna()
+    texts = STORED_POSTS.read(spark, data_dir, spread=True).select("tweet_id", "text").dropna()
     by_token = countries.token_matches(texts).withColumn("is_token", F.lit(True))
     by_phrase = countries.phrase_matches(texts).withColumn("is_token", F.lit(False))
     counts = (

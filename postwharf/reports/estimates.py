@@ -77,7 +77,7 @@ def approx_heavy_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     min_share = 0.0045
     most_that_fit = int(1 / min_share) + 1
-    uses = STAGED_POSTS.read(spark, data_dir).select(F.explode(hashtags("text")).alias("hashtag"))
+    uses = STAGED_POSTS.read(spark, data_dir, spread=True).select(F.explode(hashtags("text")).alias("hashtag"))
     sketch = F.expr(f"approx_top_k_accumulate(hashtag, {_TRACKED_HASHTAGS})")
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_HASHTAGS}), {most_that_fit})")
     return (
@@ -97,7 +97,7 @@ def approx_country_audience_overlap(spark: SparkSession, data_dir: str) -> DataF
 
     Each country's authors are reduced to one sketch. Only these are paired, never posts or authors.
     """
-    records = STAGED_POSTS.read(spark, data_dir).select("author_id", "text").dropna()
+    records = STAGED_POSTS.read(spark, data_dir, spread=True).select("author_id", "text").dropna()
     audiences = materialize(
         _in_merge_groups(Vocabulary.of_countries(spark, data_dir).phrase_matches(records))
         .groupBy("country", "merge_group")

@@ -29,7 +29,7 @@ def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = F.array_compact("data")
     orphans = F.filter(entries, lambda entry: first_with("includes.users", "id", entry["author_id"]).isNull())
     return (
-        parse_responses(API_RESPONSES.read(spark, data_dir))
+        parse_responses(API_RESPONSES.read(spark, data_dir, spread=True))
         .groupBy(utc_date("fetched_at").alias("fetch_date"), "status_code", "outcome")
         .agg(
             F.count("*").alias("responses"),
@@ -76,7 +76,8 @@ def staging_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         text, number = (value, F.lit(None)) if field.dataType == STRING else (F.lit(None), value)
         return F.struct(text.cast("string").alias("text"), number.cast("long").alias("number")).alias(field.name)
 
-    cells = STAGED_POSTS.read(spark, data_dir).select(utc_date("landed_at").alias("landing_date"), *map(cell, RECORD))
+    staged = STAGED_POSTS.read(spark, data_dir, spread=True)
+    cells = staged.select(utc_date("landed_at").alias("landing_date"), *map(cell, RECORD))
     is_null = F.isnull("text") & F.isnull("number")
     return (
         cells.unpivot("landing_date", RECORD.names, "field_name", "value")

@@ -20,7 +20,7 @@ def search_keyword_posts(
     spark: SparkSession, data_dir: str, keyword: str = search.DEFAULT_KEYWORD, language: str = search.DEFAULT_LANGUAGE
 ) -> DataFrame:
     """Find the page entries in one language that have a keyword as a whole word, in any case."""
-    entries = page_entries(SEARCH_PAGES.read(spark, data_dir), "id", "author_id", "text", "lang")
+    entries = page_entries(SEARCH_PAGES.read(spark, data_dir, spread=True), "id", "author_id", "text", "lang")
     hits = search.matching_entries(entries, keyword, language).withColumn("tweet_id", F.col("entry.id"))
     return hits.select("page_id", "entry_no", "tweet_id", "entry.author_id", "entry.text").distinct()
 

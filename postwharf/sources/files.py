@@ -3,6 +3,13 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# On a plain disk Hadoop would add a checksum file to every file. Parquet pages carry their own checksums.
+PARQUET_OPTIONS = {
+    "compression": "snappy",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def join(folder: str, *names: str) -> str:
     """``names`` below ``folder``, which may be a plain path or a URI."""
@@ -27,6 +34,12 @@ def has_content(spark: SparkSession, folder: str) -> bool:
     return any(not child.getPath().getName().startswith(("_", ".")) for child in file_system.listStatus(path))
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The full URI of ``location``. The catalog would resolve a relative path against the database's folder."""
     file_system, path = resolve(spark, location)

@@ -63,5 +63,5 @@ class Scratch:
 
 
 def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.options(**files.PARQUET_OPTIONS).parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)

@@ -72,8 +72,7 @@ class Table:
 
         Naming the ``partitions`` that were written spares a listing of the whole folder.
         """
-        # A stream's file sink keeps its own log of committed files, which Spark reads in place of the catalog.
-        if self.partition_columns and not files.exists(self.spark, files.join(self.location, "_spark_metadata")):
+        if self.partition_columns and not self._has_stream_log():
             if partitions is None or _any_null(partitions):
                 self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
             elif partitions:
@@ -88,6 +87,8 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if partitions is None:
             return reader.parquet(self.location)
+        if self._has_stream_log():
+            return reader.parquet(self.location).where(self._lies_in(partitions))
         # Hours are listed a day at a time, which takes far fewer requests.
         folders = {self._folder_of(partition[:3]) for partition in partitions}
         present = sorted(folder for folder in folders if files.exists(self.spark, folder))
@@ -136,7 +137,11 @@ class Table:
         """Start appending a stream, exactly once: readers see only the files of committed batches."""
         writer = stream_writer(self._laid_out(rows), checkpoint, every).partitionBy(*self.partition_columns)
         with overriding(self.spark, _WRITE_SETTINGS):
-            return writer.start(self.location, "parquet", compression="snappy")
+            return writer.start(self.location, "parquet", **files.PARQUET_OPTIONS)
+
+    def _has_stream_log(self) -> bool:
+        """A stream's file sink logs its committed files, and Spark goes by that log instead of catalog or listing."""
+        return files.exists(self.spark, files.join(self.location, "_spark_metadata"))
 
     def _check_location(self) -> None:
         """Two warehouses that were given the same database name must not write into each other's tables."""
@@ -145,7 +150,7 @@ class Table:
             raise ValueError(f"{self.name} lies in {details['Location']}, not in {self.location}.")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = self._laid_out(rows).write.options(compression="snappy", **options)
+        writer = self._laid_out(rows).write.options(**files.PARQUET_OPTIONS, **options)
         with overriding(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.location, mode, self.partition_columns)
 

@@ -32,16 +32,13 @@ BURSTS = TableSpec(
 )
 
 
-def update_bursts(records: DataFrame, warehouse: Warehouse) -> None:
-    """Take in a batch of records, and replace the bursts that it may have started, extended or joined.
+def update_bursts(arrived: DataFrame, warehouse: Warehouse) -> None:
+    """Take in a batch of hashtag uses, and replace the bursts that it may have started, extended or joined.
 
     Uses are cut into stretches within their day, so only the batch's days are read in full. Bursts are chains of
     stretches; of older days, only a stretch that ends close to midnight can be part of a chain that changed.
     """
     uses, stretches, bursts = (warehouse.table(spec) for spec in (USES, STRETCHES, BURSTS))
-    arrived = usable_records(records).select(
-        F.explode(hashtags("text")).alias("hashtag"), "tweet_id", "created_at", utc_date("created_at").alias("use_date")
-    )
     days = append_missing(uses, arrived)
     if not days:
         return
@@ -68,4 +65,7 @@ def stream_hashtag_bursts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of hashtag bursts: three or more uses with no pause of over 30 minutes between them."""
-    return maintain(BURSTS, STAGED_POSTS.stream(spark, data_dir), update_bursts, warehouse, every)
+    uses = usable_records(STAGED_POSTS.stream(spark, data_dir, spread=True)).select(
+        F.explode(hashtags("text")).alias("hashtag"), "tweet_id", "created_at", utc_date("created_at").alias("use_date")
+    )
+    return maintain(BURSTS, uses, update_bursts, warehouse, every)

@@ -87,7 +87,8 @@ def stream_live_counters(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the distinct posts, authors and verified posts of each five minutes current as lines arrive."""
-    return maintain(LIVE_COUNTERS, POST_LINES.stream(spark, data_dir), update_live_counters, warehouse, every)
+    lines = POST_LINES.stream(spark, data_dir, spread=True)
+    return maintain(LIVE_COUNTERS, lines, update_live_counters, warehouse, every)
 
 
 def stream_sliding_country_counts(
@@ -95,7 +96,7 @@ def stream_sliding_country_counts(
 ) -> DataFrame:
     """Keep the number of distinct posts that named each country within an hour, for an hour from every five minutes."""
     step = partial(update_sliding_counts, countries=Vocabulary.of_countries(spark, data_dir))
-    return maintain(SLIDING_COUNTS, POST_LINES.stream(spark, data_dir), step, warehouse, every)
+    return maintain(SLIDING_COUNTS, POST_LINES.stream(spark, data_dir, spread=True), step, warehouse, every)
 
 
 def _window_bits(events: DataFrame, window_steps: int) -> DataFrame:

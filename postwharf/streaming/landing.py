@@ -63,7 +63,7 @@ def land_post_stream(
     checkpoint: str | None = None,
 ) -> DataFrame:
     """Land the stream of JSON lines as typed rows in the staging table, exactly one row per line."""
-    lines = POST_LINES.stream(spark, data_dir)
+    lines = POST_LINES.stream(spark, data_dir, spread=True)
     return catch_up_landing(lines, warehouse or Warehouse.fresh(spark), every, checkpoint).read()
 
 
@@ -75,7 +75,7 @@ def landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.fresh(spark)
     inbox = warehouse.folder("inbox")
-    deliveries = split_evenly(POST_LINES.read(spark, data_dir), "received_at", 2)
+    deliveries = split_evenly(POST_LINES.read(spark, data_dir, spread=True), "received_at", 2)
     replay(deliveries, inbox, lambda lines: start_landing(lines, warehouse))
     landed = catch_up_landing(stream_folder(spark, inbox, POST_LINES.schema), warehouse).read().groupBy(*HOUR_KEY)
     return landed.agg(F.count("*").alias("landed_rows"), F.count_distinct("tweet_id").alias("num_tweets"))
@@ -87,7 +87,7 @@ def land_posts_validated(
     """Land the lines that have a post id and a readable time, quarantine the others, and list each line's outcome."""
     warehouse = warehouse or Warehouse.fresh(spark)
     landed, quarantine = warehouse.table(VALIDATED_STAGING), warehouse.table(QUARANTINE)
-    lines = POST_LINES.stream(spark, data_dir)
+    lines = POST_LINES.stream(spark, data_dir, spread=True)
     rejected = parse_lines(lines, "tweet_id").where(F.col("outcome") != LANDED).withColumnRenamed("outcome", "reason")
     drain(
         landed.append_stream(valid_records(lines), warehouse.checkpoint(VALIDATED_STAGING.name), every),

@@ -62,7 +62,7 @@ def stream_batch_ledger(
 ) -> DataFrame:
     """Keep one ledger row per transfer of the sender: its lines, valid lines, bytes and the span of its posts."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    writer = stream_writer(POST_LINES.stream(spark, data_dir), warehouse.checkpoint(LEDGER.name), every)
+    writer = stream_writer(POST_LINES.stream(spark, data_dir, spread=True), warehouse.checkpoint(LEDGER.name), every)
     drain(writer.foreachBatch(lambda lines, number: record_transfers(lines, number, warehouse)).start())
     return warehouse.table(LEDGER).read().select(*_ENTRY.names)
 

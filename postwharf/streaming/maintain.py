@@ -13,7 +13,10 @@ BatchStep = Callable[[DataFrame, Warehouse], None]
 def maintain(
     spec: TableSpec, stream: DataFrame, step: BatchStep, warehouse: Warehouse | None, every: str | None
 ) -> DataFrame:
-    """Apply ``step`` to each batch of ``stream``, then return the data columns of the table that it maintains."""
+    """Apply ``step`` to each batch of ``stream``, then return the data columns of the table that it maintains.
+
+    Columns that a step ignores are still read, so ``stream`` should have only those that are needed.
+    """
     warehouse = warehouse or Warehouse.fresh(stream.sparkSession)
     drain(for_each_batch(stream, lambda batch: step(batch, warehouse), warehouse.checkpoint(spec.name), every))
     return warehouse.table(spec).read().select(*spec.columns.names)

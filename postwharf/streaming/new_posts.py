@@ -37,4 +37,4 @@ def stream_new_posts(
 ) -> DataFrame:
     """Pass on each post when it first arrives and never again, unless the post dimension holds it already."""
     step = partial(pass_on_new_posts, stored_posts=STORED_POSTS.read(spark, data_dir))
-    return maintain(NEW_POSTS, POST_LINES.stream(spark, data_dir), step, warehouse, every)
+    return maintain(NEW_POSTS, POST_LINES.stream(spark, data_dir, spread=True), step, warehouse, every)

@@ -52,8 +52,8 @@ def stream_author_profiles(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each author's latest known value of every profile field; a missing value never erases a known one."""
-    profiles = maintain(PROFILES, STAGED_POSTS.stream(spark, data_dir), update_profiles, warehouse, every)
-    return profiles.drop(*_AS_OF.values())
+    records = STAGED_POSTS.stream(spark, data_dir).select("author_id", "landed_at", *_FIELDS.names)
+    return maintain(PROFILES, records, update_profiles, warehouse, every).drop(*_AS_OF.values())
 
 
 def _newest_values(profiles: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def live_warehouse_run(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Carry JSON lines all the way to the hourly fact: land them, and refresh the hours that each batch concerns."""
-    lines, countries = POST_LINES.stream(spark, data_dir), Vocabulary.of_countries(spark, data_dir)
+    lines, countries = POST_LINES.stream(spark, data_dir, spread=True), Vocabulary.of_countries(spark, data_dir)
     return follow_lines(lines, warehouse or Warehouse.fresh(spark), countries, every).report()
 
 

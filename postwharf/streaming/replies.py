@@ -23,18 +23,13 @@ ARRIVALS = TableSpec("reply_arrivals", struct(tweet_id=STRING, created_at=TIMEST
 REPLY_PAIRS = TableSpec("reply_pairs", struct(reply_id=STRING, parent_id=STRING, delay_ms=LONG), _DAY)
 
 
-def match_replies(pages: DataFrame, warehouse: Warehouse) -> None:
+def match_replies(posts: DataFrame, warehouse: Warehouse) -> None:
     """Remember the posts of a batch, and append the pairs that they complete.
 
     Partners were created at most a day apart, so only the days next to the batch's are searched, however long
     ago these arrived.
     """
     arrivals = warehouse.table(ARRIVALS)
-    posts = page_entries(pages, "id", "created_at", "referenced_tweets").select(
-        F.col("entry.id").alias("tweet_id"),
-        entry_time().alias("created_at"),
-        F.explode_outer(entry_parent_ids()).alias("parent_id"),
-    )
     with Scratch(warehouse.spark) as scratch:
         batch = scratch.keep(usable_records(posts).distinct().withColumn("post_date", utc_date("created_at")))
         near_days = F.array(*(F.date_add("post_date", days) for days in (-1, 0, 1)))
@@ -53,7 +48,12 @@ def stream_reply_matching(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Pair each reply with the post that it answered within 24 hours, and measure the delay."""
-    pairs = maintain(REPLY_PAIRS, SEARCH_PAGES.stream(spark, data_dir), match_replies, warehouse, every)
+    posts = page_entries(SEARCH_PAGES.stream(spark, data_dir), "id", "created_at", "referenced_tweets").select(
+        F.col("entry.id").alias("tweet_id"),
+        entry_time().alias("created_at"),
+        F.explode_outer(entry_parent_ids()).alias("parent_id"),
+    )
+    pairs = maintain(REPLY_PAIRS, posts, match_replies, warehouse, every)
     # Pairs are filed under the reply's date, and copies of two posts may be dated differently by the same amount.
     return pairs.distinct()
 

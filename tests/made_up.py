@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from postwharf import schemas
 from postwharf.sources import inputs
 
-INPUTS = {table.name: table for table in vars(inputs).values() if isinstance(table, inputs.Input)}
+INPUTS = {table.name: table for table in inputs.INPUTS}
 
 COUNTRIES = ["France", "India", "Japan", "New Zealand", "Oman", "Peru", "Peru", "South Sudan", "Sudan"]
 

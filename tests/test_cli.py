@@ -34,3 +34,12 @@ def test_following_text_files_fills_a_queryable_warehouse(spark, odd_folder, odd
     assert spark.table("followed.staging").count() == len(odd_tables["post_lines"])
     fact = spark.table("followed.hourly_fact").select(*HOURLY_REPORT_COLUMNS)
     assert_matches_statement(fact, "live_warehouse_run", odd_folder)
+
+
+def test_sql_sees_the_warehouse_of_an_earlier_run_and_the_inputs(spark, odd_folder, tmp_path):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    cli.main(["totals_fact", odd_folder, *warehouse, "--database", "earlier_run"])
+    posts = "SELECT count(DISTINCT tweet_id) FROM staged_posts WHERE created_at IS NOT NULL"
+    options = ["--database", "later_run", "--data-dir", odd_folder, "--output", str(tmp_path / "answer")]
+    cli.main(["sql", f"SELECT num_tweets = ({posts}) AS agrees FROM totals_fact", *warehouse, *options])
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(True,)]

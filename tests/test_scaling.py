@@ -10,7 +10,7 @@ from postwharf.jobs import all_jobs
 from postwharf.operators import joins, ordered
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.session import overriding
-from postwharf.sources.inputs import SEARCH_RULES, STAGED_POSTS
+from postwharf.sources.inputs import POST_LINES, SEARCH_RULES, STAGED_POSTS
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame
 
@@ -88,6 +88,15 @@ def test_reports_that_need_no_text_read_none(spark, final_plan, odd_folder, name
     assert "text:string" not in final_plan(all_jobs()[name](spark, odd_folder))
 
 
+def test_only_a_table_with_few_row_groups_is_dealt_out(spark, final_plan, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, parts in (("one", 1), ("many", cores)):
+        lines = spark.range(80_000, numPartitions=parts).selectExpr("id AS line_id", "md5(string(id)) AS value")
+        lines.write.parquet(str(tmp_path / name / "post_lines.parquet"))
+        plan = final_plan(POST_LINES.read(spark, str(tmp_path / name), spread=True))
+        assert ("RoundRobin" in plan) == (2 * parts < cores)
+
+
 def test_id_ranges_reach_the_scan(spark, final_plan, odd_folder):
     staged = STAGED_POSTS.read(spark, odd_folder).select("tweet_id")
     found = joins.with_ids_of(staged, frame(spark, [("7",), ("100",), ("120",)], "tweet_id string"), "tweet_id")
