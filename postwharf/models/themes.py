@@ -1,7 +1,7 @@
 """Discovering what is being discussed, from hashtags and from words."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwharf.functions.clock import hour_start
@@ -89,20 +89,20 @@ def _usage_graph(sets: DataFrame) -> DataFrame:
 
     The hashtags of a post that has many are tied to one extra node that stands for the post, in place of each other.
     """
-
-    def edge(source: Column, target: Column, weight: Column) -> Column:
-        return F.struct(source.alias("source"), target.alias("target"), weight.cast("double").alias("weight"))
-
-    tag, posts, size = F.col("tag"), F.col("posts"), F.size("tags")
-    direct = F.transform(F.array_remove("tags", tag), lambda other: edge(tag, other, posts / (size - 1)))
-    through_hub = F.array(edge(tag, F.col("hub"), posts), edge(F.col("hub"), tag, posts))
-    return (
-        sets.withColumn("hub", F.when(size > _DIRECTLY_LINKED_HASHTAGS, F.concat(F.lit("post "), F.xxhash64("tags"))))
-        .withColumn("tag", F.explode("tags"))
-        .select(F.inline(F.when(F.isnull("hub"), direct).otherwise(through_hub)))
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"))
+    size = F.size("tags")
+    direct = (
+        sets.where(size.between(2, _DIRECTLY_LINKED_HASHTAGS))
+        .withColumn("source", F.explode("tags"))
+        .select("source", F.explode("tags").alias("target"), (F.col("posts") / (size - 1)).alias("weight"))
+        .where(F.col("source") != F.col("target"))
+    )
+    spokes = (
+        sets.where(size > _DIRECTLY_LINKED_HASHTAGS)
+        .withColumn("hub", F.concat(F.lit("post "), F.xxhash64("tags")))
+        .select("hub", F.explode("tags").alias("tag"), "posts")
     )
+    edges = direct.union(spokes).union(spokes.select("tag", "hub", "posts"))
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _telling_words(posts: DataFrame) -> list[str]:

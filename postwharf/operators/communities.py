@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postwharf.operators.graph import relabelled
 from postwharf.operators.joins import lookup
 from postwharf.sources.scratch import Scratch
 
@@ -26,11 +27,11 @@ def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
         for sweep in range(_SWEEPS_PER_LEVEL):
             labels = scratch.keep(_move_nodes(graph, labels, total_weight, sweep))
 
-        merged = _relabelled(_relabelled(graph, "source", labels), "target", labels)
+        merged = relabelled(relabelled(graph, "source", labels, "community"), "target", labels, "community")
         graph = scratch.keep(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
         gain = _modularity(graph, total_weight) - modularity
         if gain >= 0:
-            members = _relabelled(members, "community", labels)
+            members = relabelled(members, "community", labels, "community")
         if gain < _MIN_MODULARITY_GAIN:
             break
         modularity += gain
@@ -44,7 +45,7 @@ def _move_nodes(graph: DataFrame, labels: DataFrame, total_weight: float, sweep:
     to a smaller community only after the first sweep, by every other node.
     """
     volumes = labels.groupBy(F.col("community").alias("offer")).agg(F.sum("degree").alias("volume"))
-    neighbours = _relabelled(graph.where(F.col("source") != F.col("target")), "target", labels)
+    neighbours = relabelled(graph.where(F.col("source") != F.col("target")), "target", labels, "community")
     offers = (
         neighbours.select(F.col("source").alias("node"), F.col("target").alias("offer"), "weight")
         .union(labels.select("node", "community", F.lit(0.0)))
@@ -66,11 +67,6 @@ def _move_nodes(graph: DataFrame, labels: DataFrame, total_weight: float, sweep:
     return choices.select("node", "degree", community.alias("community"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    found = lookup(rows, labels.select(F.col("node").alias(column), F.col("community").alias("_label")), [column])
-    return found.withColumn(column, F.col("_label")).drop("_label")
-
-
 def _modularity(merged: DataFrame, total_weight: float) -> float:
     """The modularity of the split whose communities are the nodes of ``merged``."""
     share = F.col("weight") / total_weight

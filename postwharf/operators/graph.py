@@ -5,6 +5,7 @@ handled by map-side aggregation and by ``lookup``. The number of passes grows wi
 """
 
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +47,22 @@ def reachable(edges: DataFrame, start: str) -> DataFrame:
     """Every ``node`` other than ``start`` to which a path of ``source``-``target`` edges leads from ``start``.
 
     A node that has a single predecessor is reachable exactly if that one is, so whole chains of them collapse into
-    their first node in one go. Only forks that join again need a further collapse.
+    their first node in one go. Where paths join, every other pass also tries the edge with the lowest ``order`` into
+    each node, and keeps the tries that lead back to the start. The order affects only the number of passes.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(_useful_edges(edges, start))
         merged_into = edges.select(F.col("target").alias("node")).distinct().withColumn("head", F.col("node"))
-        while not edges.where(F.col("source") == start).isEmpty():
-            only_way_in = F.when(F.bool_or(F.col("source") == start), start).when(F.count("*") == 1, F.min("source"))
-            links = edges.groupBy(F.col("target").alias("node")).agg(only_way_in.alias("parent")).dropna()
-            roots = forest_roots(links, scratch).dropna()
-            merged_into = scratch.keep(_relabelled(merged_into, "head", roots))
-            collapsed = _relabelled(_relabelled(edges, "source", roots), "target", roots)
+        from_start = F.col("source") == start
+        for trying in cycle([F.lit(False), F.lit(True)]):
+            if edges.where(from_start).isEmpty():
+                break
+            first_way_in = F.when(trying | (F.count("*") == 1), F.min_by("source", "order"))
+            way_in = F.when(F.bool_or(from_start), start).otherwise(first_way_in)
+            links = edges.groupBy(F.col("target").alias("node")).agg(way_in.alias("parent")).dropna()
+            roots = forest_roots(links, scratch).dropna().where(~trying | (F.col("root") == start))
+            merged_into = scratch.keep(relabelled(merged_into, "head", roots, "root"))
+            collapsed = relabelled(relabelled(edges, "source", roots, "root"), "target", roots, "root")
             edges = scratch.keep(_useful_edges(collapsed, start))
         return materialize(merged_into.where(F.col("head") == start).select("node"))
 
@@ -101,18 +107,19 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         return materialize(all_flows.groupBy("node").agg(F.sum(weight * F.col("flow")).alias("rank")))
 
 
+def relabelled(rows: DataFrame, column: str, labels: DataFrame, label: str) -> DataFrame:
+    """Replace each node in ``column`` by the ``label`` that ``labels`` has for that ``node``, if it has one."""
+    found = lookup(rows, labels.select(F.col("node").alias(column), F.col(label).alias("_label")), [column])
+    return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
 def _union(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
 def _useful_edges(edges: DataFrame, start: str) -> DataFrame:
     leads_on = (F.col("source") != F.col("target")) & (F.col("target") != start)
-    return edges.where(leads_on).select("source", "target").distinct()
-
-
-def _relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    found = lookup(rows, roots.select(F.col("node").alias(column), "root"), [column])
-    return found.withColumn(column, F.coalesce("root", column)).drop("root")
+    return edges.where(leads_on).groupBy("source", "target").agg(F.min("order").alias("order"))
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

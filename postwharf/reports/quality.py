@@ -51,7 +51,7 @@ def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pages = SEARCH_PAGES.read(spark, data_dir).select("page_id", "run_id", "request_token", "meta.next_token")
     source = F.coalesce(node("request_token"), F.lit(_FIRST_REQUEST))
-    edges = pages.distinct().withColumns({"source": source, "target": node("next_token")})
+    edges = pages.distinct().withColumns({"source": source, "target": node("next_token"), "order": F.col("page_id")})
     offered = reachable(edges, _FIRST_REQUEST).select(F.col("node").alias("source"), F.lit(True).alias("was_offered"))
     requested = edges.select(F.col("source").alias("target"), F.lit(True).alias("was_requested")).distinct()
 

@@ -135,6 +135,8 @@ class Table:
 
     def append_stream(self, rows: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start appending a stream, exactly once: readers see only the files of committed batches."""
+        if not self.is_new() and not self._has_stream_log():
+            raise ValueError(f"A stream's log of files would hide the rows that {self.name} holds already.")
         writer = stream_writer(self._laid_out(rows), checkpoint, every).partitionBy(*self.partition_columns)
         with overriding(self.spark, _WRITE_SETTINGS):
             return writer.start(self.location, "parquet", **files.PARQUET_OPTIONS)
@@ -150,6 +152,8 @@ class Table:
             raise ValueError(f"{self.name} lies in {details['Location']}, not in {self.location}.")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        if self._has_stream_log():
+            raise ValueError(f"{self.name} belongs to a stream, whose log of files would hide these rows.")
         writer = self._laid_out(rows).write.options(**files.PARQUET_OPTIONS, **options)
         with overriding(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.location, mode, self.partition_columns)

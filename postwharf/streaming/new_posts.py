@@ -1,7 +1,5 @@
 """Passing on each post once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,5 +34,9 @@ def stream_new_posts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Pass on each post when it first arrives and never again, unless the post dimension holds it already."""
-    step = partial(pass_on_new_posts, stored_posts=STORED_POSTS.read(spark, data_dir))
+
+    def step(lines: DataFrame, target: Warehouse) -> None:
+        # The dimension is listed anew for each batch, because loads keep changing it.
+        pass_on_new_posts(lines, target, STORED_POSTS.read(spark, data_dir))
+
     return maintain(NEW_POSTS, POST_LINES.stream(spark, data_dir, spread=True), step, warehouse, every)

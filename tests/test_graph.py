@@ -37,10 +37,15 @@ def test_forest_roots_of_a_long_chain_and_of_loops(spark):
     assert found == sorted([(str(node), "0", node) for node, _ in chain] + [(node, None, None) for node, _ in loops])
 
 
-def test_reachable_through_forks_that_join_again(spark):
-    ladder = [edge for n in range(40) for side in "lr" for edge in ((n, f"{side}{n}"), (f"{side}{n}", n + 1))]
-    edges = [*ladder, (40, 0), ("x", "y"), ("y", "x"), ("y", 20), ("lost", 30), ("lost", "after")]
-    assert {node for (node,) in rows_of(graph.reachable(edge_frame(spark, edges), "0"))} == walk_from(0, edges) - {"0"}
+LADDER = [edge for n in range(40) for side in "lr" for edge in ((n, f"{side}{n}"), (f"{side}{n}", n + 1))]
+DEAD_ENDS = [("x", "y"), ("y", "x"), ("y", 20), ("lost", 30), ("lost", "after"), (40, 0)]
+TWO_WAY_CHAIN = [edge for n in range(100) for edge in ((n, n + 1), (n + 1, n))]
+
+
+@pytest.mark.parametrize("edges", [DEAD_ENDS + LADDER, TWO_WAY_CHAIN], ids=["ladder", "two-way chain"])
+def test_reachable_through_forks_that_join_again(spark, edges):
+    ordered = edge_frame(spark, edges).selectExpr("*", "monotonically_increasing_id() AS order")
+    assert {node for (node,) in rows_of(graph.reachable(ordered, "0"))} == walk_from(0, edges) - {"0"}
 
 
 @pytest.mark.parametrize("edges", [random_edges(1, 150, 110), [(n * 37 % 101, (n + 1) * 37 % 101) for n in range(99)]])

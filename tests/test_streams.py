@@ -90,6 +90,16 @@ def test_no_second_landing_stream_is_started(spark, odd_folder, odd_tables, ware
         running.stop()
 
 
+def test_a_stream_and_batch_writes_never_share_a_folder(spark, odd_folder):
+    lines, streamed, loaded = POST_LINES.stream(spark, odd_folder), Warehouse.fresh(spark), Warehouse.fresh(spark)
+    staging = landing.catch_up_landing(lines, streamed)
+    with pytest.raises(ValueError, match="would hide"):
+        staging.append(staging.read())
+    loaded.table(STAGING).append(staging.read())
+    with pytest.raises(ValueError, match="would hide"):
+        landing.start_landing(lines, loaded)
+
+
 def test_the_live_run_follows_new_lines_until_it_is_stopped(spark, tmp_path, odd_tables, warehouse):
     folder = write_folder(tmp_path)
     with ThreadPoolExecutor(1) as pool:
