@@ -40,14 +40,15 @@ def token_mentions(posts: DataFrame, countries: Vocabulary) -> DataFrame:
     return countries.token_matches(texts).distinct()
 
 
-def hourly_fact(posts: DataFrame, authors: DataFrame, countries: Vocabulary) -> DataFrame:
+def hourly_fact(posts: DataFrame, authors: DataFrame, mentions: DataFrame) -> DataFrame:
     """The hourly fact over every combination of a post row, a snapshot of its hour and a mention of its id.
 
     The combinations are never built. Snapshots and mentions are counted first and each post is weighed by the
     product, so the work stays linear even where thousands of copies meet thousands of snapshots. Posts without
     a snapshot in their hour count only in the country ranking, and hours without a mention have no row.
+
+    ``mentions`` are the ``token_mentions`` of the posts, and are read twice.
     """
-    mentions = token_mentions(posts, countries)
     mentions_per_post = (
         mentions.groupBy(*HOUR_KEY, "tweet_id", "text_digest")
         .agg(F.count("*").alias("named"))

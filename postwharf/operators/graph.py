@@ -13,29 +13,30 @@ from pyspark.sql import functions as F
 from postwharf.operators.joins import lookup
 from postwharf.sources.scratch import Scratch, materialize
 
+_JUMPS_PER_PASS = 3
 _STEPS_PER_PASS = 4
 
 
 def forest_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Follow ``links``, one per ``node`` to its non-null ``parent``, until a node without a link is reached.
 
-    Gives each ``node`` that ``root`` and its ``depth`` in links; both are null if the walk runs into a loop. Every
-    pass lets a node jump to its ancestor's ancestor. Once no node arrives during a pass none ever will, because
-    the path of a deeper node would pass through one that did.
+    Gives each ``node`` that ``root`` and its ``depth`` in links; both are null if the walk runs into a loop. In each
+    pass a node takes over the walks of a few ancestors in turn, which multiplies its reach. Once no node arrives
+    during a pass none ever will, because the path of a deeper node would pass through one that did.
     """
     walks = scratch.keep(links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")))
     walking = walks.withColumn("arrived", F.lit(False))
     arrived = []
     while True:
         ahead = _union(walking, *arrived).toDF("root", "next_root", "next_depth", "next_arrived")
-        jumped = scratch.keep(
-            lookup(walking, ahead, ["root"]).select(
+        for _ in range(_JUMPS_PER_PASS):
+            walking = lookup(walking, ahead, ["root"]).select(
                 "node",
                 F.coalesce("next_root", "root").alias("root"),
                 (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
                 F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
             )
-        )
+        jumped = scratch.keep(walking)
         walking = jumped.where(~F.col("arrived"))
         arrived.append(jumped.where("arrived"))
         some_arrived, all_arrived = jumped.agg(F.bool_or("arrived"), F.bool_and("arrived")).first()

@@ -16,12 +16,13 @@ from postwharf.sources.scratch import materialize
 
 PIECE = "_piece"
 
-_PIECE_SECONDS = 10 * MINUTE_SECONDS
-
 
 def cut_by_time(rows: DataFrame, time: str) -> DataFrame:
-    """Number the pieces of an order by time, at no cost: each is ten minutes long."""
-    return rows.withColumn(PIECE, period_number(time, _PIECE_SECONDS))
+    """Number the pieces of an order by time, at no cost: each is a minute of the clock.
+
+    With one row per key and instant, both a piece's size and a key's number of pieces are bounded by time alone.
+    """
+    return rows.withColumn(PIECE, period_number(time, MINUTE_SECONDS))
 
 
 def cut_by_size(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

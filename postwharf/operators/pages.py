@@ -87,14 +87,15 @@ def post_records(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def latest_entries(pages: DataFrame, *fields: str, **from_page: Column) -> DataFrame:
+def latest_entries(pages: DataFrame, *fields: str, **values: Column) -> DataFrame:
     """Each collected post once, by its first entry in the last page that has it.
 
-    The columns are ``tweet_id``, an ``entry`` with the given ``fields``, and the values ``from_page``, which are
-    worked out while the page's lookup lists are still at hand.
+    The columns are ``tweet_id`` and an ``entry`` with the given ``fields``. If ``values`` are given they take the
+    entry's place; they are worked out from its fields while the page's lookup lists are still at hand.
     """
     entries = page_entries(pages, "id", *fields).where(F.isnotnull("entry.id"))
-    kept = F.struct(F.col("entry").dropFields("id").alias("entry"), *(v.alias(name) for name, v in from_page.items()))
+    values = values or {"entry": F.col("entry").dropFields("id")}
+    kept = F.struct(*(value.alias(name) for name, value in values.items()))
     latest = F.max_by(kept, F.struct("page_id", -F.col("entry_no"))).alias("_latest")
     return entries.groupBy(F.col("entry.id").alias("tweet_id")).agg(latest).select("tweet_id", "_latest.*")
 

@@ -7,6 +7,7 @@ from postwharf.operators.facts import HOURLY_REPORT_COLUMNS
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.plans.layout import CLASSIC_AUTHOR_DIM, CLASSIC_HOURLY_FACT, CLASSIC_POST_DIM
 from postwharf.sources.inputs import POST_LINES, STAGED_POSTS, STORED_AUTHORS, STORED_POSTS
+from postwharf.sources.scratch import Scratch
 from postwharf.sources.tables import Table, Warehouse, side_by_side
 from postwharf.streaming.landing import catch_up_landing
 
@@ -30,7 +31,9 @@ def append_posts(warehouse: Warehouse, staged: DataFrame) -> Table:
 def rebuild_fact(warehouse: Warehouse, posts: DataFrame, authors: DataFrame, countries: Vocabulary) -> DataFrame:
     """Replace the classic fact by the one over these two dimensions, and return it."""
     fact = warehouse.table(CLASSIC_HOURLY_FACT)
-    fact.replace(classic.hourly_fact(posts, authors, countries))
+    with Scratch(warehouse.spark) as scratch:
+        mentions = scratch.keep(classic.token_mentions(posts, countries))
+        fact.replace(classic.hourly_fact(posts, authors, mentions))
     return fact.read().select(*HOURLY_REPORT_COLUMNS)
 
 

@@ -33,7 +33,7 @@ def classic_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     def by_measure(fact: DataFrame, value: str) -> DataFrame:
         return fact.select(*HOUR_KEY, *_MEASURES).distinct().unpivot(list(HOUR_KEY), _MEASURES, "measure", value)
 
-    counted = by_measure(classic.hourly_fact(posts, authors, countries), "classic_value")
+    counted = by_measure(classic.hourly_fact(posts, authors, classic.token_mentions(posts, countries)), "classic_value")
     exact = by_measure(facts.hourly_fact(current_posts(posts), best_snapshots(authors), countries), "exact_value")
     both = counted.join(exact, [*HOUR_KEY, "measure"], "full").fillna(0, ["classic_value", "exact_value"])
     return both.where(F.col("classic_value") != F.col("exact_value"))

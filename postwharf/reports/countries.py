@@ -135,9 +135,17 @@ def top_authors_per_country(
 
 def place_mention_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which countries are named in the posts from each country, going by the place a post is tagged with."""
-    pages = SEARCH_PAGES.read(spark, data_dir)
-    latest = latest_entries(pages, "author_id", "text", "geo", origin_code=entry_place()["country_code"])
-    posts = latest.select("origin_code", "entry.*").dropna(subset="origin_code")
+    origin = entry_place()["country_code"]
+    # An untagged copy may be a post's latest, so it must take part in the choice; its text need not.
+    posts = latest_entries(
+        SEARCH_PAGES.read(spark, data_dir),
+        "author_id",
+        "text",
+        "geo",
+        origin_code=origin,
+        author_id=F.col("entry.author_id"),
+        text=F.when(origin.isNotNull(), F.col("entry.text")),
+    ).dropna(subset="origin_code")
     per_origin = posts.groupBy("origin_code").agg(F.count("*").alias("origin_tweets"))
     flows = (
         Vocabulary.of_countries(spark, data_dir)

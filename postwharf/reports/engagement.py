@@ -55,9 +55,9 @@ def media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     def media_type(key: Column) -> Column:
         return F.coalesce(first_with("media", "media_key", key)["type"], F.lit("unknown"))
 
-    types = F.transform(entry_media_keys(), media_type)
-    latest = latest_entries(SEARCH_PAGES.read(spark, data_dir), "attachments", "public_metrics", types=types)
-    posts = latest.select("types", "entry.public_metrics.*")
+    values = {"types": F.transform(entry_media_keys(), media_type), "counters": F.col("entry.public_metrics")}
+    latest = latest_entries(SEARCH_PAGES.read(spark, data_dir), "attachments", "public_metrics", **values)
+    posts = latest.select("types", "counters.*")
     first_type = F.coalesce(F.get("types", 0), F.lit("none"))
     kind = F.when(F.size(F.array_distinct("types")) > 1, "mixed").otherwise(first_type)
     return posts.groupBy(kind.alias("media_kind")).agg(

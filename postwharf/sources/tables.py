@@ -65,7 +65,8 @@ class Table:
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
                 f"OPTIONS (compression 'snappy') {partitioning} LOCATION {_string_literal(self.location)}"
             )
-        self.sync()
+        if not self.is_new():
+            self.sync()
 
     def sync(self, partitions: Collection[Partition] | None = None) -> None:
         """Make the folder's partitions and files visible to queries by name.

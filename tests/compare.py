@@ -19,10 +19,13 @@ def run_statement(name: str, data_dir: Path) -> pa.Table:
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first. Times are aware, so they compare as instants."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*(column.to_pylist() for column in table.columns))
+    rows = zip(*(column.to_pylist() for column in as_table(result).columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -35,7 +38,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert row == tuple(pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in wanted_row)
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: Path) -> None:
-    actual, expected = result.toArrow(), run_statement(name, data_dir)
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir: Path) -> None:
+    actual, expected = as_table(result), run_statement(name, data_dir)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
