@@ -19,6 +19,8 @@ _SEGMENT_AXES = ("num_tweets", "followers", "following", "top_likes")
 def verified_author_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much each author resembles a verified one, from their audience, activity and engagement.
 
+    ``is_verified`` is true if any record says so, and null if none knows; such authors are scored too.
+
     Authors are split in two by a hash of their id, and each half is scored by a logistic regression that was
     trained on the other. A high score for an unverified author is thus never an echo of their own status.
     """

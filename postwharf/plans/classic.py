@@ -67,14 +67,22 @@ def post_dim_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def hourly_fact_as_written(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild the hourly fact from the stored dimensions by the classic rules, which count joined rows."""
+    """Rebuild the hourly fact from the stored dimensions by the classic rules, which count joined rows.
+
+    A post counts once per snapshot of its hour and country that it names, and not at all without such a snapshot.
+    There is one row per hour and leading country, and none for an hour without mentions.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     posts, authors = (spark.table(warehouse.attach(table, data_dir)) for table in (STORED_POSTS, STORED_AUTHORS))
     return rebuild_fact(warehouse, posts, authors, Vocabulary.of_countries(spark, data_dir))
 
 
 def scheduled_load_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run one classic cycle from the JSON lines to the hourly fact; this is the job to schedule every few minutes."""
+    """Run one classic cycle from the JSON lines to the hourly fact; this is the job to schedule every few minutes.
+
+    New dimensions start from the stored ones. Each cycle loads all of staging, so rows without an id and the
+    snapshots of incomplete authors are appended every time.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     side_by_side(
         spark,

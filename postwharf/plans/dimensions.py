@@ -43,7 +43,11 @@ def prepare_author_merge(authors: Table, records: DataFrame, scratch: Scratch) -
 
 
 def author_dim_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge staged profiles into the author dimension, which keeps the best snapshot per author and hour."""
+    """Merge staged profiles into the author dimension, which keeps the best snapshot per author and hour.
+
+    A new dimension starts from the stored authors. A known author gains a row for each new hour, so that none of
+    their posts loses its profile.
+    """
     authors = (warehouse or Warehouse.fresh(spark)).table(AUTHOR_DIM)
     authors.start_from(best_snapshots(STORED_AUTHORS.read(spark, data_dir)))
     with Scratch(spark) as scratch:
@@ -66,14 +70,20 @@ def post_dim_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def place_dim_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the place dimension: each distinct description of a place, per hour in which a post was tagged with it."""
+    """Load the place dimension: each distinct description of a place, per hour in which a post was tagged with it.
+
+    A place is known only from the page of the post itself; a post whose page omits it gives no row.
+    """
     places = (warehouse or Warehouse.fresh(spark)).table(PLACE_DIM)
     append_missing(places, tagged_places(SEARCH_PAGES.read(spark, data_dir)))
     return places.read()
 
 
 def media_dim_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the media dimension: each distinct attachment of each post."""
+    """Load the media dimension: each distinct attachment of each post.
+
+    An attachment that its page does not describe is kept, without type and url.
+    """
     media = (warehouse or Warehouse.fresh(spark)).table(MEDIA_DIM)
     append_missing(media, attachments(SEARCH_PAGES.read(spark, data_dir)))
     return media.read()

@@ -69,7 +69,11 @@ class HourlyMart:
 
 
 def hourly_fact_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build both dimensions and the hourly fact from staging, counting each post once."""
+    """Build both dimensions and the hourly fact from staging, counting each post once.
+
+    There is one row per hour with posts and leading country, which is null if no post names one. Tied countries
+    repeat the hour's measures, so these must not be summed over rows.
+    """
     mart = HourlyMart(warehouse or Warehouse.fresh(spark), Vocabulary.of_countries(spark, data_dir))
     mart.rebuild(STAGED_POSTS.read(spark, data_dir))
     return mart.report()
@@ -101,7 +105,11 @@ def search_backfill_run(
     language: str = search.DEFAULT_LANGUAGE,
     run_date: date = date(2024, 1, 5),
 ) -> DataFrame:
-    """Answer a keyword search from stored pages, land the hits and carry them through to the hourly fact."""
+    """Answer a keyword search from stored pages, land the hits and carry them through to the hourly fact.
+
+    The search covers the 115 hours up to 18:00 UTC on the day before ``run_date``. Hits are merged into the
+    warehouse, so repeating a backfill, or running one that overlaps, counts nothing twice.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     entries = search.matching_entries(page_entries(SEARCH_PAGES.read(spark, data_dir, spread=True)), keyword, language)
     hits = usable_records(post_records(entries)).where(search.in_range(F.col("created_at"), F.lit(run_date)))

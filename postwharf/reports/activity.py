@@ -18,20 +18,31 @@ __all__ = ["activity_rollup", "hourly_post_sample", "hourly_volume_series", "lan
 
 
 def activity_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Give posts, distinct authors and engagement per hour, day, month and year and in total, for drilling down."""
+    """Give posts, distinct authors and engagement per hour, day, month and year and in total, for drilling down.
+
+    ``grain`` names the length of the period, and the columns finer than it are null. Authors are counted exactly at
+    every grain, so unlike the other figures they do not add up.
+    """
     grains = {name: HOUR_KEY[: depth + 1] for depth, name in enumerate(HOUR_KEY)}
     return subtotals(read_posts(spark, data_dir, warehouse), grains, engagement=engagement())
 
 
 def language_source_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break posts, authors and replies down by language and posting app, with subtotals for each and a total."""
+    """Break posts, authors and replies down by language and posting app, with subtotals for each and a total.
+
+    ``grain`` names the columns that a row is grouped by, which tells a subtotal from a missing language or app.
+    """
     posts = latest_entries(SEARCH_PAGES.read(spark, data_dir), "lang", "source", "author_id", "in_reply_to_user_id")
     grains = {"lang": ["lang"], "lang_source": ["lang", "source"], "source": ["source"]}
     return subtotals(posts.select("entry.*"), grains, num_replies=F.isnotnull("in_reply_to_user_id").cast("int"))
 
 
 def hourly_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the posts per hour as a series without gaps, with a 24-hour average and the change from the day before."""
+    """Give the posts per hour as a series without gaps, with a 24-hour average and the change from the day before.
+
+    The series runs from the hour of the first post to that of the last. A post whose copies disagree about its time
+    counts at the earliest.
+    """
     hour = period_number("created_at", HOUR_SECONDS)
     counts = _first_times(spark, data_dir).groupBy(hour.alias("busy_hour")).agg(F.count("*").alias("posts"))
 

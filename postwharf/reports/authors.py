@@ -39,7 +39,11 @@ PROFILE_HISTORY = TableSpec(
 
 
 def author_profile_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Write the history of each author's username and verified status, as periods without gaps or overlaps."""
+    """Write the history of each author's username and verified status, as periods without gaps or overlaps.
+
+    A period starts when a record with other values lands, a change of case or a return to an earlier name included.
+    The current period has no end.
+    """
     identity = ["verified", "author_username"]
     complete = STAGED_POSTS.read(spark, data_dir).dropna(subset=["author_id", *identity])
     # Most authors never change, and then their first observation says it all.
@@ -61,6 +65,8 @@ def author_profile_history(spark: SparkSession, data_dir: str, warehouse: Wareho
 def post_profile_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each stored post its author's best snapshot from the latest hour at or before the post's own.
 
+    ``match_kind`` is same_hour, earlier or none.
+
     Snapshots are carried forward on a timeline of one row per author and hour, which the posts then look up.
     """
     posts = STORED_POSTS.read(spark, data_dir).select("tweet_id", *AUTHOR_HOUR).dropna(subset=["tweet_id", *HOUR_KEY])
@@ -79,7 +85,11 @@ def post_profile_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each author's audience from day to day, carrying the last known count over days without a sighting."""
+    """Follow each author's audience from day to day, carrying the last known count over days without a sighting.
+
+    An author has a row for every date from their first sighting to their last. ``observed`` tells whether a record
+    landed on that date; if several did, the last one counts.
+    """
     observations = STAGED_POSTS.read(spark, data_dir).select(
         "author_id", utc_date("landed_at").alias("day"), "landed_at", F.col("author_followers_count").alias("followers")
     )
@@ -113,7 +123,11 @@ def author_posting_sessions(
 
 
 def author_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of the authors who first posted on a day come back on each later day."""
+    """Show how many of the authors who first posted on a day come back on each later day.
+
+    ``retention`` is the share of the cohort that posted ``days_later`` days after its first day. Days on which none
+    did have no row.
+    """
     records = STAGED_POSTS.read(spark, data_dir).dropna(subset=["tweet_id", "author_id", "created_at"])
     active_days = records.select("author_id", utc_date("created_at").alias("day")).distinct()
     counts = (
@@ -126,7 +140,10 @@ def author_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all authors by their number of posts, to show how much of the conversation the first few make up."""
+    """Rank all authors by their number of posts, to show how much of the conversation the first few make up.
+
+    ``cumulative_share`` is the part of all posts made by this author and those ranked above. Ties go by id.
+    """
     volumes = (
         STAGED_POSTS.read(spark, data_dir)
         .dropna(subset=["tweet_id", "author_id"])

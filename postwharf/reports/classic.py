@@ -83,6 +83,9 @@ def hashtag_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_author_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per hour which stored posts the classic fact's join to author snapshots drops or multiplies.
 
+    A row is dropped if its author is unknown or has snapshots only in other hours, and multiplied if it matches
+    several. ``joined_rows`` is the size that the join has.
+
     Both sides are only counted, per author and hour; the join that is being audited is never made.
     """
     posts = STORED_POSTS.read(spark, data_dir).select(*AUTHOR_HOUR, F.lit(True).alias("is_post"))

@@ -24,7 +24,10 @@ _LINK_COUNTS = {"replied_to": "replies", "quoted": "quotes", "retweeted": "repos
 
 
 def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each conversation: its posts, participants and likes, when it ran and who opened it."""
+    """Sum up each conversation: its posts, participants and likes, when it ran and who opened it.
+
+    The opener is the author of the post whose id the conversation bears, and null if that post was not collected.
+    """
     pages = SEARCH_PAGES.read(spark, data_dir)
     posts = latest_entries(pages, "conversation_id", "author_id", "public_metrics", "created_at").select(
         "tweet_id",
@@ -48,7 +51,11 @@ def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the collected replies, quotes and reposts that point at each post, and show which originals are missing."""
+    """Count the collected replies, quotes and reposts that point at each post, and show which originals are missing.
+
+    ``responders`` are the distinct authors of the posts that point at it. An original that is not ``collected`` is
+    a candidate for a backfill.
+    """
     pages = SEARCH_PAGES.read(spark, data_dir)
     posts = latest_entries(pages, "author_id", "referenced_tweets").select("tweet_id", "entry.*")
     counts = (
@@ -99,14 +106,20 @@ def author_reply_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_influence_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Score authors by weighted PageRank over replies: who is answered by authors who are answered themselves."""
+    """Score authors by weighted PageRank over replies: who is answered by authors who are answered themselves.
+
+    The scores add up to 1. Replies to oneself do not count.
+    """
     replies = _replies(spark, data_dir).where(F.col("source") != F.col("target"))
     edges = replies.groupBy("source", "target").agg(F.count("*").alias("weight"))
     return page_rank(edges, damping, iterations).toDF("author_id", "influence")
 
 
 def author_reply_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split authors into the groups that replies connect, to tell the main debate from separate circles."""
+    """Split authors into the groups that replies connect, to tell the main debate from separate circles.
+
+    A group is named after its least author id. An author who neither replies nor is answered is a group of one.
+    """
     links = materialize(_replies(spark, data_dir).distinct())
     authors = links.select(F.explode(F.array("source", "target")).alias("node")).dropna().distinct()
     joined_to_least = connected_components(links.dropna())

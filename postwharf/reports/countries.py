@@ -134,7 +134,10 @@ def top_authors_per_country(
 
 
 def place_mention_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which countries are named in the posts from each country, going by the place a post is tagged with."""
+    """Count which countries are named in the posts from each country, going by the place a post is tagged with.
+
+    ``origin_share`` is the part of all posts from that origin that name the country.
+    """
     origin = entry_place()["country_code"]
     # An untagged copy may be a post's latest, so it must take part in the choice; its text need not.
     posts = latest_entries(

@@ -27,7 +27,11 @@ def daily_top_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def engagement_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the mean and the exact median engagement by verified status and by followers, in powers of ten."""
+    """Compare the mean and the exact median engagement by verified status and by followers, in powers of ten.
+
+    ``follower_band`` is the greatest power of ten that the followers reach, or 0. ``silent_tweets`` got no
+    reaction. The median is there because a few viral posts dominate the mean.
+    """
     records = STAGED_POSTS.read(spark, data_dir).where(F.isnotnull("tweet_id"))
     posts = greatest_per_key(records, ["tweet_id"], [*COUNTERS.names, "author_followers_count", "verified"])
     followers = F.col("author_followers_count")
@@ -68,7 +72,11 @@ def media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how the engagement of a post grew, and how often it fell, between the times it was collected."""
+    """Measure how the engagement of a post grew, and how often it fell, between the times it was collected.
+
+    A sighting is a moment at which copies of the post landed, with the highest engagement among them. Posts that
+    were seen once are left out.
+    """
     sightings = (
         STAGED_POSTS.read(spark, data_dir)
         .where(F.isnotnull("tweet_id"))

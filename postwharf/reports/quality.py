@@ -93,7 +93,11 @@ def staging_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hour of arrival how late records land, in seconds, and how many hour partitions they touch."""
+    """Measure per hour of arrival how late records land, in seconds, and how many hour partitions they touch.
+
+    A record is late if it was created before the hour in which it landed. The median and the 95th percentile are
+    exact. ``hours_touched`` is what a refresh of that hour's arrivals has to rewrite.
+    """
     arrivals = (
         STAGED_POSTS.read(spark, data_dir)
         .where(F.isnotnull("created_at"))
@@ -122,7 +126,11 @@ def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_dimension_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the posts whose versions in staging differ from those in the stored post dimension."""
+    """List the posts whose versions in staging differ from those in the stored post dimension.
+
+    ``status`` is not_stored, not_staged or different. The counts are of distinct versions, so mere repeats are no
+    difference.
+    """
     staged = STAGED_POSTS.read(spark, data_dir).select(*POST.names, F.lit(False).alias("is_stored"))
     stored = STORED_POSTS.read(spark, data_dir).select(*POST.names, F.lit(True).alias("is_stored"))
     versions = (

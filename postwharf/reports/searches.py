@@ -26,7 +26,10 @@ def search_keyword_posts(
 
 
 def search_time_range(spark: SparkSession, data_dir: str, run_at: datetime | None = None) -> DataFrame:
-    """Extract the staged records in the 115-hour range of a search, by default one run when the last record landed."""
+    """Extract the staged records in the 115-hour range of a search, by default one run when the last record landed.
+
+    ``range_hour`` counts the whole hours from the start of the range.
+    """
     staged = STAGED_POSTS.read(spark, data_dir)
     run_time = F.lit(run_at) if run_at else F.max("landed_at")
     # As a literal, the range reaches the Parquet scan.
@@ -37,7 +40,11 @@ def search_time_range(spark: SparkSession, data_dir: str, run_at: datetime | Non
 
 
 def search_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all saved searches in one pass over the posts, and count the posts and authors that each one finds."""
+    """Run all saved searches in one pass over the posts, and count the posts and authors that each one finds.
+
+    A rule matches a post in its language, or in any if it names none, that has the keyword's words in a row. Rules
+    without hits have a row too.
+    """
     rules = SEARCH_RULES.read(spark, data_dir).select(
         "rule_id", folded("keyword").alias("phrase"), F.col("lang").alias("wanted_lang")
     )

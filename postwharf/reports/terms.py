@@ -49,7 +49,10 @@ def related_hashtags(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def daily_top_tokens(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, k: int = 100) -> DataFrame:
-    """List the tokens that most posts of each day use, for a word cloud and for choosing new keywords."""
+    """List the tokens that most posts of each day use, for a word cloud and for choosing new keywords.
+
+    A token is whatever stands between two spaces, lower-cased, with its punctuation. No stop words are removed.
+    """
     posts = read_posts(spark, data_dir, warehouse)
     split = posts.select(utc_date("created_at").alias("post_date"), F.sort_array(tokens("text")).alias("tokens"))
     # Sorted, a post's repeats are neighbours, so posts are counted without shuffling their ids.

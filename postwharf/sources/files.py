@@ -40,6 +40,12 @@ def size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def file_count(spark: SparkSession, location: str) -> int:
+    """How many files a folder and its subfolders hold; 1 for a file."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getFileCount()
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The full URI of ``location``. The catalog would resolve a relative path against the database's folder."""
     file_system, path = resolve(spark, location)

@@ -39,11 +39,14 @@ class Input:
         rows = spark.read.load(*self.find(spark, data_dir), self.schema)
         return self._spread(rows, data_dir) if spread else rows
 
-    def stream(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, data_dir: str, spread: bool = False, batch_bytes: int = BATCH_BYTES
+    ) -> DataFrame:
         """The table's files as a stream, read where they lie; files that are added later are picked up."""
         _, file_format = self.find(spark, data_dir)
         # A stream cannot be opened on a single file, but it can on a pattern that matches one.
-        rows = stream_folder(spark, files.join(data_dir, f"{self.name}.{{{file_format}}}"), self.schema, file_format)
+        pattern = files.join(data_dir, f"{self.name}.{{{file_format}}}")
+        rows = stream_folder(spark, pattern, self.schema, file_format, batch_bytes)
         return self._spread(rows, data_dir) if spread else rows
 
     def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
@@ -77,9 +80,11 @@ INPUTS = (
 )
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def stream_folder(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The files that are in ``folder`` or arrive there, as a stream."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).load(folder, file_format)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).load(folder, file_format)
 
 
 def stream_lines(spark: SparkSession, source: str = "text", **options: str) -> DataFrame:

@@ -8,7 +8,7 @@ from postwharf.functions.text import hashtags
 from postwharf.operators.dimensions import usable_records
 from postwharf.operators.merging import Rewrite, append_missing
 from postwharf.operators.sessions import join_spans, sessions
-from postwharf.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, struct
+from postwharf.schemas import DATE, INT, LONG, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import STAGED_POSTS
 from postwharf.sources.scratch import Scratch
 from postwharf.sources.tables import TableSpec, Warehouse
@@ -22,8 +22,8 @@ MIN_BURST_USES = 3
 USES = TableSpec("hashtag_uses", struct(hashtag=STRING, tweet_id=STRING, created_at=TIMESTAMP), struct(use_date=DATE))
 STRETCHES = TableSpec(
     "hashtag_stretches",
-    struct(hashtag=STRING, start=TIMESTAMP, end=TIMESTAMP, uses=LONG, nears_midnight=BOOLEAN),
-    struct(use_date=DATE),
+    struct(hashtag=STRING, start=TIMESTAMP, end=TIMESTAMP, uses=LONG),
+    struct(use_date=DATE, nears_midnight=INT),
 )
 BURSTS = TableSpec(
     "hashtag_bursts",
@@ -42,23 +42,15 @@ def update_bursts(arrived: DataFrame, warehouse: Warehouse) -> None:
     days = append_missing(uses, arrived)
     if not days:
         return
-
-    counted = uses.read(days).withColumn("uses", F.lit(1))
-    daily = sessions(counted, ["hashtag", "use_date"], "created_at", BURST_GAP_SECONDS, ["uses"])
-    nears_midnight = F.pmod(F.unix_seconds("end"), F.lit(DAY_SECONDS)) >= DAY_SECONDS - BURST_GAP_SECONDS
-    stretches.replace_partitions(daily.withColumn("nears_midnight", nears_midnight), days)
-
-    since = F.date_sub(F.lit(min(days)[0]), 1)
-    links = stretches.read().where((F.col("use_date") >= since) | F.col("nears_midnight"))
-    current = (
-        join_spans(links, ["hashtag"], BURST_GAP_SECONDS, ["uses"])
-        .withColumn("end_date", utc_date("end"))
-        .where((F.col("uses") >= MIN_BURST_USES) & (F.col("end_date") >= since))
-        .withColumnsRenamed({"start": "burst_start", "end": "burst_end"})
-    )
     with Scratch(warehouse.spark) as scratch:
-        outdated = bursts.partitions_of(bursts.read().where(F.col("end_date") >= since))
-        Rewrite(bursts, outdated, scratch.keep(current)).apply()
+        daily = scratch.keep(_daily_stretches(uses.read(days)))
+        Rewrite(stretches, stretches.partitions_of(stretches.read(days)), daily).apply()
+
+        since = F.date_sub(F.lit(min(days)[0]), 1)
+        links = stretches.read().where((F.col("use_date") >= since) | (F.col("nears_midnight") == 1))
+        may_have_changed = F.col("end_date") >= since
+        current = scratch.keep(_bursts(links).where(may_have_changed))
+        Rewrite(bursts, bursts.partitions_of(bursts.read().where(may_have_changed)), current).apply()
 
 
 def stream_hashtag_bursts(
@@ -69,3 +61,19 @@ def stream_hashtag_bursts(
         F.explode(hashtags("text")).alias("hashtag"), "tweet_id", "created_at", utc_date("created_at").alias("use_date")
     )
     return maintain(BURSTS, uses, update_bursts, warehouse, every)
+
+
+def _daily_stretches(uses: DataFrame) -> DataFrame:
+    counted = uses.withColumn("uses", F.lit(1))
+    daily = sessions(counted, ["hashtag", "use_date"], "created_at", BURST_GAP_SECONDS, ["uses"])
+    nears_midnight = F.pmod(F.unix_seconds("end"), F.lit(DAY_SECONDS)) >= DAY_SECONDS - BURST_GAP_SECONDS
+    return daily.withColumn("nears_midnight", nears_midnight.cast("int"))
+
+
+def _bursts(stretches: DataFrame) -> DataFrame:
+    return (
+        join_spans(stretches, ["hashtag"], BURST_GAP_SECONDS, ["uses"])
+        .where(F.col("uses") >= MIN_BURST_USES)
+        .withColumn("end_date", utc_date("end"))
+        .withColumnsRenamed({"start": "burst_start", "end": "burst_end"})
+    )

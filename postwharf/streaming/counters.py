@@ -86,7 +86,10 @@ def update_sliding_counts(lines: DataFrame, warehouse: Warehouse, countries: Voc
 def stream_live_counters(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the distinct posts, authors and verified posts of each five minutes current as lines arrive."""
+    """Keep the distinct posts, authors and verified posts of each five minutes current as lines arrive.
+
+    Windows go by the time of the post, so a late line corrects an old window, and a repeated one changes nothing.
+    """
     lines = POST_LINES.stream(spark, data_dir, spread=True)
     return maintain(LIVE_COUNTERS, lines, update_live_counters, warehouse, every)
 

@@ -62,7 +62,11 @@ def land_post_stream(
     every: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Land the stream of JSON lines as typed rows in the staging table, exactly one row per line."""
+    """Land the stream of JSON lines as typed rows in the staging table, exactly one row per line.
+
+    Repeats and late lines are kept. A line that is not one JSON object lands as nulls, and a missing or wrongly
+    typed field as a null field.
+    """
     lines = POST_LINES.stream(spark, data_dir, spread=True)
     return catch_up_landing(lines, warehouse or Warehouse.fresh(spark), every, checkpoint).read()
 
@@ -84,7 +88,11 @@ def landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_posts_validated(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Land the lines that have a post id and a readable time, quarantine the others, and list each line's outcome."""
+    """Land the lines that have a post id and a readable time, quarantine the others, and list each line's outcome.
+
+    The quarantine keeps the raw line and the first reason that applies: not_json, no_id or no_time. Each output has
+    its own checkpoint, so neither loses or repeats a line after a restart.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     landed, quarantine = warehouse.table(VALIDATED_STAGING), warehouse.table(QUARANTINE)
     lines = POST_LINES.stream(spark, data_dir, spread=True)

@@ -60,7 +60,11 @@ def record_transfers(lines: DataFrame, stream_batch: int, warehouse: Warehouse)
 def stream_batch_ledger(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep one ledger row per transfer of the sender: its lines, valid lines, bytes and the span of its posts."""
+    """Keep one ledger row per transfer of the sender: its lines, valid lines, bytes and the span of its posts.
+
+    A line is valid if it has a post id and a readable time. A transfer has one row even if it arrives over several
+    batches of the stream.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     writer = stream_writer(POST_LINES.stream(spark, data_dir, spread=True), warehouse.checkpoint(LEDGER.name), every)
     drain(writer.foreachBatch(lambda lines, number: record_transfers(lines, number, warehouse)).start())

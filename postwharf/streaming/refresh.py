@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.plans.hourly import HourlyMart
 from postwharf.plans.layout import HOURLY_FACT, STAGING
+from postwharf.sources import files
 from postwharf.sources.deliveries import replay, split_evenly
-from postwharf.sources.inputs import POST_LINES, STAGED_POSTS, stream_folder
+from postwharf.sources.inputs import BATCH_BYTES, POST_LINES, STAGED_POSTS, stream_folder
 from postwharf.sources.scratch import Scratch
 from postwharf.sources.streams import drain, for_each_batch
 from postwharf.sources.tables import Warehouse
@@ -56,23 +57,22 @@ def live_warehouse_run(
 
 
 def stream_warehouse_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    deliveries: int = 3,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Update both dimensions and the hourly fact after each batch of staged records, in the affected hours only.
 
-    With an interval it follows the staging files as they appear. Without one it replays the staged records in
-    their order of arrival, in several deliveries, and resumes from its checkpoint for each.
+    With an interval it follows the staging files as they appear. Without one it works off what is there in about
+    ``batches`` batches. A batch consists of whole files, so a table with too few of them is first cut up by arrival.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     mart = HourlyMart(warehouse, Vocabulary.of_countries(spark, data_dir))
-    if every:
-        drain(start_refresh(STAGED_POSTS.stream(spark, data_dir), mart, warehouse.checkpoint(HOURLY_FACT.name), every))
+    location, _ = STAGED_POSTS.find(spark, data_dir)
+    if every or files.file_count(spark, location) > batches:
+        batch_bytes = BATCH_BYTES if every else files.size(spark, location) // batches + 1
+        records = STAGED_POSTS.stream(spark, data_dir, batch_bytes=batch_bytes)
+        drain(start_refresh(records, mart, warehouse.checkpoint(HOURLY_FACT.name), every))
     else:
-        arrivals = split_evenly(STAGED_POSTS.read(spark, data_dir), "landed_at", deliveries)
+        arrivals = split_evenly(STAGED_POSTS.read(spark, data_dir), "landed_at", batches)
         checkpoint = warehouse.checkpoint("replayed_records")
         replay(arrivals, warehouse.folder("replayed_records"), lambda records: start_refresh(records, mart, checkpoint))
     return mart.report()

@@ -47,7 +47,10 @@ def match_replies(posts: DataFrame, warehouse: Warehouse) -> None:
 def stream_reply_matching(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Pair each reply with the post that it answered within 24 hours, and measure the delay."""
+    """Pair each reply with the post that it answered within 24 hours, and measure the delay.
+
+    Either post may arrive first, by any length of time. A reply whose parent never arrives gives no row.
+    """
     posts = page_entries(SEARCH_PAGES.stream(spark, data_dir), "id", "created_at", "referenced_tweets").select(
         F.col("entry.id").alias("tweet_id"),
         entry_time().alias("created_at"),

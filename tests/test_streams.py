@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from postwharf.jobs import all_jobs
 from postwharf.plans.layout import HOURLY_FACT, STAGING
+from postwharf.sources import files
 from postwharf.sources.inputs import POST_LINES
 from postwharf.sources.scratch import unique_name
 from postwharf.sources.tables import Warehouse
@@ -51,6 +52,16 @@ def test_three_batches_with_restarts_and_a_replay(spark, tmp_path, warehouse, od
     assert_matches_statement(result, name, folder)
 
 
+def test_staging_with_many_files_is_streamed_in_place_in_batches(spark, tmp_path, odd_tables, warehouse):
+    folder = write_folder(tmp_path)
+    for part in range(6):
+        add_file(tmp_path, "staged_posts", odd_tables["staged_posts"][part::6])
+    fact = refresh.stream_warehouse_refresh(spark, folder, warehouse, batches=2)
+    assert_matches_statement(fact, "stream_warehouse_refresh", folder)
+    assert files.exists(spark, files.join(warehouse.checkpoint(HOURLY_FACT.name), "commits", "1"))
+    assert not files.exists(spark, warehouse.folder("replayed_records"))
+
+
 def test_a_late_use_joins_two_bursts_across_midnight(spark, tmp_path, warehouse):
     evening = [record(f"e{minute}", at(1, 23, minute), "#tag") for minute in (10, 20, 30)]
     night = [record(f"n{minute}", at(2, 0, minute), "#tag") for minute in (30, 40, 50)]
