@@ -19,7 +19,7 @@ from postwharf.sources.tables import Partition, Table, Warehouse
 
 __all__ = ["landing_compaction", "staging_table_register"]
 
-TARGET_FILE_BYTES = 256 * 1024**2
+TARGET_FILE_BYTES = 128 * 1024**2
 
 
 def compact(source: Table, target: Table, target_file_bytes: int, hours: Collection[Partition] | None = None) -> None:

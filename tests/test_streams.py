@@ -121,6 +121,8 @@ def test_the_live_run_follows_new_lines_until_it_is_stopped(spark, tmp_path, odd
                 time.sleep(0.1)
             add_file(tmp_path, "post_lines", odd_tables["post_lines"][100:])
             for query in sorted(spark.streams.active, key=lambda query: not query.name.endswith(STAGING.name)):
+                # The first wait may be ended by a trigger that had listed its source before the new file came.
+                query.processAllAvailable()
                 query.processAllAvailable()
         finally:
             for query in spark.streams.active:
