@@ -19,14 +19,17 @@ _SMOOTHING = 0.1
 
 
 class TopicMixture:
-    """A fitted model over ``documents``, which have an array ``words`` and a random but repeatable number ``lot``."""
+    """A model that is fitted to ``documents``, which have an array ``words``."""
 
-    def __init__(self, documents: DataFrame, vocabulary: list[str], topics: int, passes: int, scratch: Scratch) -> None:
+    def __init__(
+        self, documents: DataFrame, vocabulary: list[str], topics: int, passes: int, seed: int, scratch: Scratch
+    ) -> None:
         self._vocabulary = vocabulary
         self._topics = topics
         encoded = documents.withColumn("words", _word_numbers(vocabulary)("words"))
         self._documents = scratch.keep(encoded.withColumn("words", F.array_compact("words")))
-        self._counts = None
+        # Topics start from random word weights. Random groups of documents would look ever more alike as they grow.
+        self._counts = np.random.default_rng(seed).gamma(100.0, size=(len(vocabulary), topics))
         for _ in range(passes):
             self._counts = self._expected_counts()
 
@@ -42,21 +45,18 @@ class TopicMixture:
         memberships = self._memberships()
 
         @F.arrow_udf("int")
-        def likeliest(words: pa.Array, lots: pa.Array) -> pa.Array:
+        def likeliest(words: pa.Array) -> pa.Array:
             is_empty = np.diff(words.offsets) == 0
-            return pa.array(memberships(words, lots).argmax(axis=0), pa.int32(), mask=is_empty)
+            return pa.array(memberships(words).argmax(axis=0), pa.int32(), mask=is_empty)
 
-        return self._documents.withColumn("topic", likeliest("words", "lot"))
+        return self._documents.withColumn("topic", likeliest("words"))
 
-    def _memberships(self) -> Callable[[pa.Array, pa.Array], np.ndarray]:
+    def _memberships(self) -> Callable[[pa.Array], np.ndarray]:
         """A self-contained function from a batch of documents to their probabilities, as topics by documents."""
-        topics = self._topics
-        if self._counts is None:
-            return lambda words, lots: np.eye(topics)[:, lots.to_numpy() % topics]
         sizes = self._counts.sum(axis=0)
         log_words, log_sizes = np.log(self._counts / sizes).T.copy(), np.log(sizes)[:, None]
 
-        def memberships(words: pa.Array, lots: pa.Array) -> np.ndarray:
+        def memberships(words: pa.Array) -> np.ndarray:
             numbers, owners = words.flatten().to_numpy(), np.repeat(np.arange(len(words)), np.diff(words.offsets))
             fits = log_sizes + [np.bincount(owners, topic[numbers], len(words)) for topic in log_words]
             odds = np.exp(fits - fits.max(axis=0))
@@ -73,13 +73,13 @@ class TopicMixture:
             for batch in batches:
                 words = batch["words"]
                 numbers, lengths = words.flatten().to_numpy(), np.diff(words.offsets)
-                for topic, probabilities in enumerate(memberships(words, batch["lot"])):
+                for topic, probabilities in enumerate(memberships(words)):
                     counts[topic] += np.bincount(numbers, probabilities.repeat(lengths), size)
             seen = np.flatnonzero(counts.any(axis=0))
             yield pa.record_batch([seen, *counts[:, seen]], ["word", *columns])
 
         schema = ", ".join(["word long", *(f"{name} double" for name in columns)])
-        per_task = self._documents.select("words", "lot").mapInArrow(count, schema)
+        per_task = self._documents.select("words").mapInArrow(count, schema)
         summed = per_task.groupBy("word").sum(*columns).toArrow()
         counts = np.full((size, self._topics), _SMOOTHING)
         counts[summed["word"].to_numpy()] += np.column_stack([column.to_numpy() for column in summed.columns[1:]])

@@ -66,14 +66,12 @@ def post_topics(
     with Scratch(spark) as scratch:
         posts = scratch.keep(
             read_posts(spark, data_dir, warehouse).select(
-                hour_start("created_at").alias("hour_start"),
-                F.array_distinct(words(content)).alias("words"),
-                F.hash(F.lit(seed), "tweet_id").alias("lot"),
+                hour_start("created_at").alias("hour_start"), F.array_distinct(words(content)).alias("words")
             )
         )
         labelled, typical_words = posts.withColumn("topic", F.lit(None).cast("int")), []
         if vocabulary := _telling_words(posts):
-            model = TopicMixture(posts, vocabulary, topics, passes, scratch)
+            model = TopicMixture(posts, vocabulary, topics, passes, seed, scratch)
             labelled = model.labelled()
             typical_words = [" ".join(topic) for topic in model.typical_words(_TYPICAL_WORDS)]
         counts = materialize(labelled.groupBy("hour_start", "topic").agg(F.count("*").alias("num_tweets")))
