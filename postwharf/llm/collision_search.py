@@ -30,8 +30,8 @@ class SearchSettings:
 
     projections: int = 128
     window: float = 1.2
-    growth: float = 1.5
-    caution: float = 1.5
+    growth: float = 1.2
+    caution: float = 1.0
     block_size: int = 16_384
     query_block_size: int = 8192
 
