@@ -76,11 +76,15 @@ def labelled_tokens(
     texts = sample_per_group(documents.select(text_or_empty(text_column).alias("text")), F.lit(0), max_documents)
     word = f"(?<!{TOKEN_CHARACTER})[A-Za-z][a-z]{{1,30}}(?!{TOKEN_CHARACTER})"
     found = F.regexp_extract_all("text", F.lit(word), 0)
-    phrases = let(found, lambda words: F.transform(words, lambda _, index: F.slice(words, index + 1, 3)))
-    every_third = F.filter(phrases, lambda _, index: index % 3 == 0)
+
+    def in_threes(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words), F.lit(3))
+        return F.transform(starts, lambda start: F.array(*(F.get(words, start + turn) for turn in range(3))))
+
     vocabulary = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     picked = F.array(*(vocabulary[F.pmod(F.hash("id", F.lit(turn)), F.lit(len(CODE_WORDS)))] for turn in range(3)))
-    phrases = texts.select(F.explode(every_third)).union(spark.range(generated).select(picked)).toDF("words")
+    phrases = texts.select(F.explode(let(found, in_threes))).union(spark.range(generated).select(picked))
+    phrases = phrases.toDF("words")
     ordinary = phrases.select(_identifier(F.col("words")).alias("token"), F.lit(False).alias("is_random"))
     return ordinary.union(_random_strings(spark, generated).withColumn("is_random", F.lit(True)))
 

@@ -97,11 +97,11 @@ def _spans(text: Column, kind: int, pattern: str, secret_length: Callable[[Colum
 
 
 def _mask(text: Column, spans: Column, mask: str) -> Column:
-    """The text is taken apart into characters because ``substring`` would scan it from the start for every span."""
+    """Characters are picked one by one, because ``substring`` and ``slice`` would pass over all for every span."""
 
     def rebuilt(characters: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.array_join(F.transform(F.sequence(start, end), lambda at: F.when(at < end, characters[at])), "")
 
         def up_to(span: Column, index: Column) -> Column:
             done = F.coalesce(F.get(covered, index - 1), F.lit(0))
