@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postwharf.llm.arrays import as_lists, slices
 from postwharf.llm.frames import text_or_empty
+from postwharf.sources.tables import quoted
 
 # The split pattern that goes with the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,21 +38,23 @@ def encode_texts(
     its own, repeated or not, and an empty table stays empty.
     """
     encodings = _encodings(documents.sparkSession, rank_file)
-    added = ["token_ids", "decoded"] if with_decoded else ["token_ids"]
-    texts = documents.withColumn(text_column, text_or_empty(text_column)).drop(*added)
-    fields = {"token_ids": F.lit(None).cast("array<int>"), "decoded": F.lit(None).cast("binary")}
-    schema = texts.drop(text_column).withColumns({name: fields[name] for name in added}).schema
+    added = {"token_ids": "array<int>", "n_tokens": "long", **({"decoded": "binary"} if with_decoded else {})}
+    others = documents.drop(text_column, *added).columns
+    # Columns are passed by position, since mapInArrow does not accept every name.
+    texts = documents.select(text_or_empty(text_column), *map(quoted, others)).toDF(*map(str, range(len(others) + 1)))
+    schema = texts.drop("0").withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitting, whole = encodings.value
         for batch in batches:
-            for part in slices(batch[text_column], _SLICE_BYTES):
-                rows = [_encode(text, splitting, whole) for text in batch[text_column][part].to_pylist()]
-                ids = as_lists(np.concatenate(rows).view(np.int32), np.array([len(row) for row in rows]))
-                encoded = batch[part].append_column("token_ids", ids).drop_columns([text_column])
-                yield encoded.append_column("decoded", _decode(ids, splitting)) if with_decoded else encoded
-
-    return texts.mapInArrow(encode, schema).withColumn("n_tokens", F.size("token_ids").cast("long"))
+            for part in slices(batch[0], _SLICE_BYTES):
+                rows = [_encode(text, splitting, whole) for text in batch[0][part].to_pylist()]
+                lengths = np.array([len(row) for row in rows])
+                ids = as_lists(np.concatenate(rows).view(np.int32), lengths)
+                decoded = [_decode(ids, splitting)] if with_decoded else []
+                yield pa.record_batch([*batch[part].columns[1:], ids, lengths, *decoded], schema.names)
+
+    return texts.mapInArrow(encode, schema).toDF(*others, *added)
 
 
 def decode_tokens(rows: DataFrame, rank_file: str, ids_column: str = "token_ids") -> DataFrame:
