@@ -1,8 +1,8 @@
 """A mixture of unigrams (Nigam et al., 2000): the topic model for texts so short that each has a single topic.
 
 It is fitted by expectation maximization. Every pass reads all documents; a task turns its documents into one table
-of expected word counts per topic, and Spark adds these up. Only that table, whose size is fixed by the vocabulary,
-leaves the cluster.
+of expected word counts per topic, and Spark adds these up. Only that table leaves the cluster. All words take part,
+and hashing them bounds its size.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,38 +10,45 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwharf.sources.scratch import Scratch
 
+_BUCKETS = 2**19
 _SMOOTHING = 0.1
+_SETTLED_SHARE = 0.01
 
 
 class TopicMixture:
-    """A model that is fitted to ``documents``, which have an array ``words``."""
+    """A model that is fitted to ``documents``, which have an array ``words``.
+
+    ``emphasis`` gives each word a weight of up to 1. It is lowered further for words that few documents have, which
+    can only confirm themselves, and for those that most have. Passes go on until one hardly moves any counts.
+    """
 
     def __init__(
-        self, documents: DataFrame, vocabulary: list[str], topics: int, passes: int, seed: int, scratch: Scratch
+        self, documents: DataFrame, emphasis: Callable[[Column], Column], topics: int, seed: int, scratch: Scratch
     ) -> None:
-        self._vocabulary = vocabulary
+        uses = documents.select(F.explode("words").alias("word")).groupBy(_bucket(F.col("word")).alias("bucket"))
+        seen = uses.agg(F.count("*"), F.max(emphasis(F.col("word")))).toArrow().sort_by("bucket")
+        buckets, usage, weights = (column.to_numpy() for column in seen.columns)
+        rarity = np.maximum(1 - usage / (documents.count() + 1), 0.1)
+        self._weights = weights * usage / (usage + 1) * rarity**2
         self._topics = topics
-        encoded = documents.withColumn("words", _word_numbers(vocabulary)("words"))
-        self._documents = scratch.keep(encoded.withColumn("words", F.array_compact("words")))
+        numbers = _word_numbers(buckets)(F.transform("words", _bucket))
+        self._documents = scratch.keep(documents.withColumn("numbers", numbers))
         # Topics start from random word weights. Random groups of documents would look ever more alike as they grow.
-        self._counts = np.random.default_rng(seed).gamma(100.0, size=(len(vocabulary), topics))
-        for _ in range(passes):
-            self._counts = self._expected_counts()
-
-    def typical_words(self, count: int) -> list[list[str]]:
-        """Per topic, the words that do most to set it apart from the whole collection."""
-        within = self._counts / self._counts.sum(axis=0)
-        overall = self._counts.sum(axis=1, keepdims=True) / self._counts.sum()
-        ranked = np.argsort(-within * np.log(within / overall), axis=0, kind="stable")[:count]
-        return [[self._vocabulary[number] for number in topic] for topic in ranked.T]
+        self._counts = np.random.default_rng(seed).gamma(100.0, size=(len(buckets), topics))
+        moved = np.inf
+        while len(buckets) and moved > _SETTLED_SHARE * (usage @ self._weights):
+            before, self._counts = self._counts, self._expected_counts()
+            moved = np.abs(self._counts - before).sum() / 2
 
     def labelled(self) -> DataFrame:
-        """The documents with their most likely ``topic``; null for those without a word of the vocabulary."""
+        """The documents with their most likely ``topic``; null for those without a word."""
+        if not len(self._counts):
+            return self._documents.withColumn("topic", F.lit(None).cast("int"))
         memberships = self._memberships()
 
         @F.arrow_udf("int")
@@ -49,12 +56,12 @@ class TopicMixture:
             is_empty = np.diff(words.offsets) == 0
             return pa.array(memberships(words).argmax(axis=0), pa.int32(), mask=is_empty)
 
-        return self._documents.withColumn("topic", likeliest("words"))
+        return self._documents.withColumn("topic", likeliest("numbers"))
 
     def _memberships(self) -> Callable[[pa.Array], np.ndarray]:
         """A self-contained function from a batch of documents to their probabilities, as topics by documents."""
         sizes = self._counts.sum(axis=0)
-        log_words, log_sizes = np.log(self._counts / sizes).T.copy(), np.log(sizes)[:, None]
+        log_words, log_sizes = np.log(self._counts / sizes).T.copy() * self._weights, np.log(sizes)[:, None]
 
         def memberships(words: pa.Array) -> np.ndarray:
             numbers, owners = words.flatten().to_numpy(), np.repeat(np.arange(len(words)), np.diff(words.offsets))
@@ -65,13 +72,13 @@ class TopicMixture:
         return memberships
 
     def _expected_counts(self) -> np.ndarray:
-        memberships, size = self._memberships(), len(self._vocabulary)
+        memberships, size = self._memberships(), len(self._weights)
         columns = [f"topic_{number}" for number in range(self._topics)]
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((len(columns), size))
             for batch in batches:
-                words = batch["words"]
+                words = batch["numbers"]
                 numbers, lengths = words.flatten().to_numpy(), np.diff(words.offsets)
                 for topic, probabilities in enumerate(memberships(words)):
                     counts[topic] += np.bincount(numbers, probabilities.repeat(lengths), size)
@@ -79,18 +86,22 @@ class TopicMixture:
             yield pa.record_batch([seen, *counts[:, seen]], ["word", *columns])
 
         schema = ", ".join(["word long", *(f"{name} double" for name in columns)])
-        per_task = self._documents.select("words").mapInArrow(count, schema)
+        per_task = self._documents.select("numbers").mapInArrow(count, schema)
         summed = per_task.groupBy("word").sum(*columns).toArrow()
-        counts = np.full((size, self._topics), _SMOOTHING)
-        counts[summed["word"].to_numpy()] += np.column_stack([column.to_numpy() for column in summed.columns[1:]])
-        return counts
+        counts = np.zeros((size, self._topics))
+        counts[summed["word"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
+        return counts * self._weights[:, None] + _SMOOTHING
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_BUCKETS))
 
 
-def _word_numbers(vocabulary: list[str]) -> Callable:
-    """A UDF that replaces each word of an array by its place in the vocabulary, or by null."""
+def _word_numbers(buckets: np.ndarray) -> Callable:
+    """A UDF that replaces each bucket of an array by its place among the ``buckets`` that are in use."""
 
     @F.arrow_udf("array<int>")
     def word_numbers(words: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(words.offsets, pc.index_in(words.values, pa.array(vocabulary)))
+        return pa.ListArray.from_arrays(words.offsets, pc.index_in(words.values, pa.array(buckets)))
 
     return word_numbers

@@ -1,9 +1,8 @@
 """Suggesting hashtags to authors."""
 
-import math
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwharf.functions.text import hashtags
@@ -16,87 +15,58 @@ from postwharf.sources.scratch import Scratch, materialize
 
 __all__ = ["hashtag_suggestions"]
 
-# An interest's use of hashtags is blended with this many uses by the general public.
-_PRIOR_USES = 20.0
-# The group of all authors. Interests are numbered from 1.
-_EVERYONE = 0
+# Each use is paired with this many that follow it in a random order of its author's hashtags, so pairs grow with uses.
+_PAIRS_PER_USE = 6
+_USES_PER_TASK = 100_000
 
 
 def hashtag_suggestions(
-    spark: SparkSession,
-    data_dir: str,
-    until: datetime = datetime(2024, 1, 4, tzinfo=UTC),
-    k: int = 5,
-    interests: int = 32,
+    spark: SparkSession, data_dir: str, until: datetime = datetime(2024, 1, 4, tzinfo=UTC), k: int = 5
 ) -> DataFrame:
-    """Suggest to each author the hashtags that they have not used and that most authors with their interest have.
+    """Suggest to each author the new hashtags that most often go with their own among other authors.
 
-    Only posts before ``until`` are learned from. If an interest has too few hashtags to offer, those that are most
-    popular overall fill the list.
+    Every author and hashtag of the posts before ``until`` is learned from, so a niche gets suggestions from within
+    the niche. Where an author's hashtags have too few companions, those that are most popular overall fill the list.
     """
-    staged = STAGED_POSTS.read(spark, data_dir, spread=True)
-    records = staged.where(F.isnotnull("author_id") & (F.col("created_at") < F.lit(until)))
+    records = STAGED_POSTS.read(spark, data_dir).where(F.isnotnull("author_id") & (F.col("created_at") < F.lit(until)))
     with Scratch(spark) as scratch:
         uses = scratch.keep(records.select("author_id", F.explode(hashtags("text")).alias("hashtag")).distinct())
-        authors = scratch.keep(_main_interests(uses, interests, scratch))
-        groups = F.posexplode(F.array("interest", F.lit(_EVERYONE))).alias("tier", "group")
-        popularity = (
-            lookup(uses, authors, ["author_id"])
-            .select("hashtag", groups)
-            .groupBy("group", "hashtag")
-            .agg(F.count("*").alias("authors"), F.lit(1).alias("places"))
-        )
-        charts = with_running_totals(popularity, ["group"], [F.desc("authors"), "hashtag"], ["places"])
+        authors = scratch.keep(uses.groupBy("author_id").agg(F.count("*").alias("used")))
+        # About half of a hashtag's closest companions are ones that its users have already.
+        closest = top_per_key(_companions(uses, authors), ["hashtag"], [F.desc("share"), "companion"], 2 * k, "place")
+        votes = lookup(uses, closest, ["hashtag"], "inner").groupBy("author_id", F.col("companion").alias("hashtag"))
+        voted = scratch.keep(_unused(votes.agg(F.sum("share").alias("score")), uses))
 
-        # A chart's first used + k places hold its best k hashtags that are new to the author.
-        depth = F.col("used") + k
-        lengths = charts.groupBy(F.col("group").alias("interest")).agg(F.count("*").alias("chart_length"))
-        needed = lookup(authors, lengths, ["interest"]).select("*", groups)
-        needed = needed.where((F.col("group") == F.col("interest")) | (F.col("chart_length") < depth))
-        places = numbered_copies(needed.select("author_id", "used", "tier", "group"), depth, "running_places")
-        offers = (
-            lookup(places, charts, ["group", "running_places"], "inner")
-            .join(uses, ["author_id", "hashtag"], "left_anti")
-            .groupBy("author_id", "hashtag")
-            .agg(F.min(F.struct("tier", "running_places")).alias("standing"))
-        )
-        best = top_per_key(offers, ["author_id"], ["standing"], k, "suggestion_rank")
+        served = voted.groupBy("author_id").count().where(F.col("count") >= k)
+        fillers = _chart_leaders(uses, authors.join(served, "author_id", "left_anti"), k)
+        offers = voted.unionByName(_unused(fillers, uses))
+        scores = offers.groupBy("author_id", "hashtag").agg(F.max("score").alias("score"))
+        best = top_per_key(scores, ["author_id"], [F.desc(F.round("score", 9)), "hashtag"], k, "suggestion_rank")
         return materialize(best.select("author_id", "suggestion_rank", "hashtag"))
 
 
-def _main_interests(uses: DataFrame, interests: int, scratch: Scratch) -> DataFrame:
-    """Per author, the number of hashtags ``used`` and the ``interest`` under which these are most likely.
+def _companions(uses: DataFrame, authors: DataFrame) -> DataFrame:
+    """For each ``hashtag``, the ``share`` that each ``companion`` has among the other hashtags of its users."""
+    draw = F.xxhash64("author_id", "hashtag")
+    shuffled = Window.partitionBy("author_id", F.pmod(draw, F.ceil(F.col("used") / _USES_PER_TASK))).orderBy(draw)
+    following = F.array(*(F.lead("hashtag", ahead + 1).over(shuffled) for ahead in range(_PAIRS_PER_USE)))
+    # Authors who use everything say little about any two hashtags.
+    paired = lookup(uses, authors, ["author_id"]).withColumns({"following": following, "voice": 1 / F.sqrt("used")})
+    pairs = paired.select("hashtag", F.explode(F.array_compact("following")).alias("companion"), "voice")
+    both_ways = pairs.union(pairs.select("companion", "hashtag", "voice"))
+    weights = both_ways.groupBy("hashtag", "companion").agg(F.sum("voice").alias("weight"))
+    totals = weights.groupBy("hashtag").agg(F.sum("weight").alias("total"))
+    share = F.round(F.col("weight") / F.col("total"), 9).alias("share")
+    return lookup(weights, totals, ["hashtag"]).select("hashtag", "companion", share)
 
-    Each of the most widely used hashtags founds an interest, whose taste is what its users use. The likelihood is
-    that of a smoothed multinomial, as in naive Bayes.
-    """
-    reach = uses.groupBy("hashtag").count()
-    founders = [row.hashtag for row in reach.orderBy(F.desc("count"), "hashtag").limit(interests).collect()]
-    columns = [f"interest_{number}" for number in range(len(founders))]
-    authors = uses.groupBy("author_id").agg(
-        F.count("*").alias("used"),
-        F.collect_list(F.when(F.col("hashtag").isin(founders), F.col("hashtag"))).alias("founders"),
-    )
-    if not founders:
-        return authors.withColumn("interest", F.lit(_EVERYONE))
 
-    # Authors who use everything say little about any one interest.
-    voice = 1 / (F.size("founders") * F.sqrt("used"))
-    votes = (F.sum(F.when(F.array_contains("founders", founder), voice).otherwise(0)) for founder in founders)
-    tastes = scratch.keep(
-        lookup(uses, authors, ["author_id"])
-        .groupBy("hashtag")
-        .agg(F.count("*").alias("reach"), *(vote.alias(name) for vote, name in zip(votes, columns)))
-    )
-    all_uses, *sizes = tastes.agg(*map(F.sum, ["reach", *columns])).first()
+def _chart_leaders(uses: DataFrame, authors: DataFrame, k: int) -> DataFrame:
+    """For each of the ``authors``, as many of the most used hashtags as hold ``k`` new ones, with negative scores."""
+    popularity = uses.groupBy("hashtag").agg(F.count("*").alias("authors"), F.lit(1).alias("places"))
+    chart = with_running_totals(popularity, [], [F.desc("authors"), "hashtag"], ["places"])
+    places = lookup(numbered_copies(authors, F.col("used") + k, "running_places"), chart, ["running_places"], "inner")
+    return places.select("author_id", "hashtag", (-F.col("running_places")).alias("score"))
+
 
-    prior = F.col("reach") * (_PRIOR_USES / all_uses)
-    likelihoods = F.array(
-        *(
-            F.sum(F.log((F.col(name) + prior) / (size + _PRIOR_USES))) + math.log(size)
-            for name, size in zip(columns, sizes)
-        )
-    )
-    evidence = lookup(uses, tastes, ["hashtag"])
-    fits = evidence.groupBy("author_id").agg(F.count("*").alias("used"), likelihoods.alias("fit"))
-    return fits.select("author_id", "used", F.array_position("fit", F.array_max("fit")).alias("interest"))
+def _unused(offers: DataFrame, uses: DataFrame) -> DataFrame:
+    return offers.join(uses, ["author_id", "hashtag"], "left_anti")

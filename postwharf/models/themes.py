@@ -1,7 +1,7 @@
 """Discovering what is being discussed, from hashtags and from words."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwharf.functions.clock import hour_start
@@ -9,19 +9,15 @@ from postwharf.functions.text import hashtags, words
 from postwharf.models.mixture import TopicMixture
 from postwharf.operators.communities import find_communities
 from postwharf.operators.joins import lookup
+from postwharf.operators.picking import top_per_key
 from postwharf.reports.posts import read_posts
 from postwharf.sources.scratch import Scratch, materialize
 from postwharf.sources.tables import Warehouse
 
 __all__ = ["hashtag_communities", "post_topics"]
 
-_DIRECTLY_LINKED_HASHTAGS = 8
-
 _LINKS_AND_HANDLES = r"https?://\S+|@\w+"
-_VOCABULARY_SIZE = 20_000
-_MIN_POSTS_PER_WORD = 3
-_MAX_POST_SHARE_PER_WORD = 0.5
-_WORD_BYTES = (3, 100)
+_FILLER_WEIGHT = 0.05
 _TYPICAL_WORDS = 10
 
 
@@ -31,14 +27,14 @@ def hashtag_communities(spark: SparkSession, data_dir: str, warehouse: Warehouse
     One row per hashtag. A theme is named after its most used hashtag, and a hashtag that is never used with
     another is a theme of its own.
     """
-    tags = F.array_sort(F.array_distinct(hashtags("text"))).alias("tags")
+    tags = F.array_distinct(hashtags("text")).alias("tags")
     with Scratch(spark) as scratch:
-        sets = scratch.keep(read_posts(spark, data_dir, warehouse).groupBy(tags).agg(F.count("*").alias("posts")))
-        found = find_communities(_usage_graph(sets), scratch).toDF("hashtag", "community")
+        posts = scratch.keep(read_posts(spark, data_dir, warehouse).select("tweet_id", tags))
+        found = find_communities(_usage_graph(posts), scratch).toDF("hashtag", "community")
         members = scratch.keep(
-            sets.select(F.explode("tags").alias("hashtag"), "posts")
+            posts.select(F.explode("tags").alias("hashtag"))
             .groupBy("hashtag")
-            .agg(F.sum("posts").alias("num_tweets"))
+            .agg(F.count("*").alias("num_tweets"))
             .join(found, "hashtag", "left")
             .withColumn("community", F.coalesce("community", "hashtag"))
         )
@@ -50,17 +46,12 @@ def hashtag_communities(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def post_topics(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    topics: int = 16,
-    passes: int = 10,
-    seed: int = 1,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topics: int = 16, seed: int = 1
 ) -> DataFrame:
     """Discover the topics of the posts, and give each topic's typical words and its share of each hour's posts.
 
-    Every post counts under its most likely topic. Posts without a telling word count under a null topic, so that
-    the shares of an hour add up to 1.
+    Every post counts under its most likely topic. All words take part, with little weight for stop words, numbers
+    and what most posts have. Posts without a word count under a null topic, so that an hour's shares add up to 1.
     """
     content = F.regexp_replace(F.coalesce("text", F.lit("")), _LINKS_AND_HANDLES, " ")
     with Scratch(spark) as scratch:
@@ -69,48 +60,41 @@ def post_topics(
                 hour_start("created_at").alias("hour_start"), F.array_distinct(words(content)).alias("words")
             )
         )
-        labelled, typical_words = posts.withColumn("topic", F.lit(None).cast("int")), []
-        if vocabulary := _telling_words(posts):
-            model = TopicMixture(posts, vocabulary, topics, passes, seed, scratch)
-            labelled = model.labelled()
-            typical_words = [" ".join(topic) for topic in model.typical_words(_TYPICAL_WORDS)]
-        counts = materialize(labelled.groupBy("hour_start", "topic").agg(F.count("*").alias("num_tweets")))
-    share = F.col("num_tweets") / F.sum("num_tweets").over(Window.partitionBy("hour_start"))
-    described = F.get(F.lit(typical_words).cast("array<string>"), "topic")
-    return counts.select(
-        "hour_start", "topic", described.alias("typical_words"), "num_tweets", share.alias("post_share")
-    )
-
-
-def _usage_graph(sets: DataFrame) -> DataFrame:
+        labelled = scratch.keep(TopicMixture(posts, _emphasis, topics, seed, scratch).labelled().drop("numbers"))
+        counts = labelled.groupBy("hour_start", "topic").agg(F.count("*").alias("num_tweets"))
+        share = F.col("num_tweets") / F.sum("num_tweets").over(Window.partitionBy("hour_start"))
+        described = counts.join(_typical_words(labelled, scratch), "topic", "left").withColumn("post_share", share)
+        return materialize(described.select("hour_start", "topic", "typical_words", "num_tweets", "post_share"))
+
+
+def _usage_graph(posts: DataFrame) -> DataFrame:
     """Weighted edges in which every post gives each of its hashtags one unit to spread over the others.
 
-    The hashtags of a post that has many are tied to one extra node that stands for the post, in place of each other.
+    Each post ties its hashtags into a ring, in a random order of its own. That takes two edges per hashtag however
+    many it has, and on average weighs every two of them as tying all to all would.
     """
-    size = F.size("tags")
-    direct = (
-        sets.where(size.between(2, _DIRECTLY_LINKED_HASHTAGS))
-        .withColumn("source", F.explode("tags"))
-        .select("source", F.explode("tags").alias("target"), (F.col("posts") / (size - 1)).alias("weight"))
-        .where(F.col("source") != F.col("target"))
-    )
-    spokes = (
-        sets.where(size > _DIRECTLY_LINKED_HASHTAGS)
-        .withColumn("hub", F.concat(F.lit("post "), F.xxhash64("tags")))
-        .select("hub", F.explode("tags").alias("tag"), "posts")
-    )
-    edges = direct.union(spokes).union(spokes.select("tag", "hub", "posts"))
-    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
-def _telling_words(posts: DataFrame) -> list[str]:
-    """The most common words, without stop words, numbers and what most posts have, such as the search keyword."""
-    word, usage = F.col("word"), F.col("posts")
-    counts = posts.select(F.explode("words").alias("word")).groupBy(word).agg(F.count("*").alias("posts"))
-    telling = counts.where(
-        usage.between(_MIN_POSTS_PER_WORD, _MAX_POST_SHARE_PER_WORD * posts.count())
-        & F.octet_length(word).between(*_WORD_BYTES)
-        & word.rlike(r"\p{L}")
-        & ~word.isin(StopWordsRemover.loadDefaultStopWords("english"))
-    )
-    return [row.word for row in telling.orderBy(usage.desc(), word).limit(_VOCABULARY_SIZE).collect()]
+    drawn = F.array_sort(F.transform("tags", lambda tag: F.struct(F.xxhash64("tweet_id", tag), tag.alias("tag"))))
+    rings = posts.where(F.size("tags") > 1).select(drawn["tag"].alias("ring"))
+    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
+    ties = rings.select(F.inline(F.arrays_zip("ring", following)).alias("source", "target"))
+    both_ways = ties.union(ties.select("target", "source"))
+    return both_ways.groupBy("source", "target").agg((F.count("*") / 2).alias("weight"))
+
+
+def _emphasis(word: Column) -> Column:
+    is_filler = word.isin(StopWordsRemover.loadDefaultStopWords("english")) | ~word.rlike(r"\p{L}")
+    return F.when(is_filler | (F.octet_length(word) < 3), _FILLER_WEIGHT).otherwise(1.0)
+
+
+def _typical_words(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per topic, the words that do most to set it apart from the whole collection."""
+    uses = labelled.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    uses = scratch.keep(uses)
+    per_topic = uses.groupBy("topic").agg(F.sum("count").alias("in_topic"))
+    per_word = uses.groupBy("word").agg(F.sum("count").alias("of_word"))
+    lift = F.col("count") / F.col("in_topic") * (uses.agg(F.sum("count")).first()[0] or 0) / F.col("of_word")
+    weighed = lookup(lookup(uses, per_word, ["word"]), per_topic, ["topic"])
+    weighed = weighed.withColumn("weight", _emphasis(F.col("word")) * F.col("count") * F.log(lift))
+    best = top_per_key(weighed, ["topic"], [F.desc("weight"), "word"], _TYPICAL_WORDS, "place")
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("typical_words"))

@@ -1,5 +1,7 @@
 """Dense groups in a weighted graph, by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,39 +9,40 @@ from postwharf.operators.graph import relabelled
 from postwharf.operators.joins import lookup
 from postwharf.sources.scratch import Scratch
 
-_SWEEPS_PER_LEVEL = 3
-_MIN_MODULARITY_GAIN = 0.02
+# Modularity lies between -0.5 and 1. A sweep that raises it by less than this has converged.
+_TOLERANCE = 0.001
 
 
 def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``community`` of each ``node``; ``edges`` has a ``weight`` per ``source`` and ``target``, in both directions.
 
-    Nodes move to the neighbouring community that raises modularity most. The communities then become the nodes
-    of a smaller graph, until that stops paying.
+    Nodes move to the neighbouring community that raises modularity most, for as long as that pays. The communities
+    then become the nodes of a smaller graph, until no move pays there either.
     """
     graph = scratch.keep(edges)
     total_weight = graph.agg(F.sum("weight")).first()[0]
     members = graph.select(F.col("source").alias("node"), F.col("source").alias("community")).distinct()
-    modularity = 0.0
-    while total_weight:
-        degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        labels = degrees.withColumn("community", F.col("node"))
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            labels = scratch.keep(_move_nodes(graph, labels, total_weight, sweep))
-
+    while total_weight and (labels := _settled_labels(graph, total_weight, scratch)) is not None:
+        members = relabelled(members, "community", labels, "community")
         merged = relabelled(relabelled(graph, "source", labels, "community"), "target", labels, "community")
         graph = scratch.keep(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        gain = _modularity(graph, total_weight) - modularity
-        if gain >= 0:
-            members = relabelled(members, "community", labels, "community")
-        if gain < _MIN_MODULARITY_GAIN:
-            break
-        modularity += gain
     return members
 
 
+def _settled_labels(graph: DataFrame, total_weight: float, scratch: Scratch) -> DataFrame | None:
+    """The nodes' communities after the last sweep that raised modularity; none if not even the first one did."""
+    degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    labels, best, best_quality = degrees.withColumn("community", F.col("node")), None, float("-inf")
+    for sweep in count():
+        moved = scratch.keep(_move_nodes(graph, labels, total_weight, sweep))
+        quality = moved.agg(F.sum("quality_before")).first()[0]
+        if quality < best_quality + _TOLERANCE:
+            return best
+        labels, best, best_quality = moved.drop("quality_before"), labels if sweep else None, quality
+
+
 def _move_nodes(graph: DataFrame, labels: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Move all nodes at once.
+    """Move all nodes at once. ``quality_before`` adds up to the modularity before the moves, but for a constant.
 
     Two neighbours that both move would only swap places. So a move to a larger community is always made, and one
     to a smaller community only after the first sweep, by every other node.
@@ -59,16 +62,13 @@ def _move_nodes(graph: DataFrame, labels: DataFrame, total_weight: float, sweep:
     choices = (
         lookup(lookup(offers, volumes, ["offer"]), labels, ["node"])
         .groupBy(*labels.columns)
-        .agg(F.max_by(size, F.struct(gain, stays, size)).alias("best"), F.max(F.when(stays, size)).alias("own"))
+        .agg(
+            F.max_by(size, F.struct(gain, stays, size)).alias("best"),
+            F.max(F.when(stays, size)).alias("own"),
+            F.sum(F.when(stays, gain / total_weight)).alias("quality_before"),
+        )
     )
     has_turn = (F.pmod(F.hash("node", F.lit(sweep)), F.lit(2)) == 0) & F.lit(sweep > 0)
     moves = (F.col("best") > F.col("own")) | has_turn
     community = F.when(moves, F.col("best.offer")).otherwise(F.col("community"))
-    return choices.select("node", "degree", community.alias("community"))
-
-
-def _modularity(merged: DataFrame, total_weight: float) -> float:
-    """The modularity of the split whose communities are the nodes of ``merged``."""
-    share = F.col("weight") / total_weight
-    inner = F.sum(F.when(F.col("source") == F.col("target"), share).otherwise(0))
-    return merged.groupBy("source").agg((inner - F.sum(share) ** 2).alias("part")).agg(F.sum("part")).first()[0]
+    return choices.select("node", "degree", community.alias("community"), "quality_before")

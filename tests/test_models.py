@@ -15,11 +15,11 @@ from postwharf.models.authors import author_segments, verified_author_model
 from postwharf.models.engagement import engagement_model
 from postwharf.models.forecast import country_volume_forecast
 from postwharf.models.suggestions import hashtag_suggestions
-from postwharf.models.themes import hashtag_communities, post_topics
+from postwharf.models.themes import _usage_graph, hashtag_communities, post_topics
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.sources.inputs import STAGED_POSTS
 from tests.compare import rows_of
-from tests.made_up import COUNTRIES, at, record, write_folder
+from tests.made_up import COUNTRIES, at, frame, record, write_folder
 
 FORECAST_ROWS = 24 * len(set(COUNTRIES))
 
@@ -142,6 +142,14 @@ def test_suggestions_run_short_only_when_hashtags_do(spark, tmp_path):
     assert checked_suggestions(spark, folder, hashtags_by_author(spark, folder)[0])["all"] == ["z"]
 
 
+def test_a_niche_without_any_popular_hashtag_is_served_from_within(spark, tmp_path):
+    crowd = [" ".join(f"#big{(author + step) % 60}" for step in range(20)) for author in range(100)]
+    texts = [*crowd, "#moss #fern", "#moss #fern", "#moss #fern #lichen", "#moss"]
+    posts = [record(str(number), at(1), text, author_id=str(number)) for number, text in enumerate(texts)]
+    folder = write_folder(tmp_path, staged_posts=posts)
+    assert checked_suggestions(spark, folder, hashtags_by_author(spark, folder)[0])["103"][:2] == ["fern", "lichen"]
+
+
 @pytest.fixture(scope="module")
 def three_subjects(tmp_path_factory):
     """Made-up posts on three subjects, each with its own hour, words and hashtags."""
@@ -168,12 +176,27 @@ def test_hashtag_themes_are_the_planted_subjects(spark, three_subjects):
 def test_topics_keep_the_planted_subjects_apart(spark, three_subjects):
     found = rows_of(post_topics(spark, three_subjects, topics=6))
     assert sum(row[3] for row in found) == 456
-    assert found[-1] == (at(1, 3), None, None, 2, 1.0)
+    assert [row for row in found if row[1] is None] == [(at(1, 3), None, None, 1, 0.5)]
     for hour, subject in enumerate(("ball", "food", "rain")):
         fitting = [row for row in found if row[0] == at(1, hour) and row[2].startswith(subject)]
         assert sum(row[4] for row in fitting) > 0.95
 
 
+def test_a_topic_of_words_that_rank_below_20000_is_found(spark, tmp_path):
+    common, rare = " ".join(f"common{n}" for n in range(21_000)), " ".join(f"rare{n}" for n in range(10))
+    texts = [(0, common)] * 6 + [(1, rare)] * 5
+    posts = [record(str(number), at(1, hour), text) for number, (hour, text) in enumerate(texts)]
+    *usual, planted = rows_of(post_topics(spark, write_folder(tmp_path, staged_posts=posts), topics=4))
+    assert planted[2:] == (rare, 5, 1.0) and planted[1] not in {row[1] for row in usual}
+
+
+@pytest.mark.parametrize("size", [8, 9, 500])
+def test_a_post_ties_its_hashtags_by_one_rule_however_many_it_has(spark, size):
+    tags = [f"tag{number}" for number in range(size)]
+    edges = rows_of(_usage_graph(frame(spark, [("1", tags)], "tweet_id string, tags array<string>")))
+    assert Counter((source, weight) for source, _, weight in edges) == {(tag, 0.5): 2 for tag in tags}
+
+
 @pytest.mark.parametrize("name", ROWS_WITHOUT_EVIDENCE)
 def test_nothing_to_learn_from(spark, tmp_path, empty_folder, name):
     bare = {"tweet_id": "1", "author_id": "a", "created_at": at(5), "landed_at": at(5)}
