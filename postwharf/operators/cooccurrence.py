@@ -1,10 +1,11 @@
 """Exactly the most similar partners of each item, by the baskets that they share, without pairing all items."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwharf.functions.measures import or_zero
 from postwharf.operators.joins import lookup
+from postwharf.operators.ordered import with_running_totals
 from postwharf.operators.picking import top_per_key
 from postwharf.session import shuffle_partitions
 from postwharf.sources.scratch import Scratch, materialize
@@ -12,6 +13,8 @@ from postwharf.sources.scratch import Scratch, materialize
 NARROW_BASKET = 32
 
 _TILES_PER_SIDE = 8
+# Keeps a bound on the safe side of rounding.
+_SLACK = 1 - 1e-9
 
 
 def closest_partners(baskets: DataFrame, k: int, narrow_basket: int = NARROW_BASKET) -> DataFrame:
@@ -20,7 +23,7 @@ def closest_partners(baskets: DataFrame, k: int, narrow_basket: int = NARROW_BAS
     ``baskets`` has an array ``items``. The result has ``item``, ``rank``, ``partner``, ``shared`` and ``similarity``.
 
     Equal baskets are counted once, with a weight. In a basket of up to ``narrow_basket`` items, each item meets a
-    bounded number of others. Wider baskets are not expanded item by item: see ``_WideBaskets``.
+    bounded number of others. Wider baskets are not expanded into pairs: see ``_WideBaskets``.
     """
     with Scratch(baskets.sparkSession) as scratch:
         distinct = baskets.select(F.array_sort(F.array_distinct("items")).alias("items"))
@@ -31,13 +34,18 @@ def closest_partners(baskets: DataFrame, k: int, narrow_basket: int = NARROW_BAS
         is_wide = F.size("items") > narrow_basket
         candidates = _narrow_overlaps(weighted.where(~is_wide))
         if not weighted.where(is_wide).isEmpty():
-            candidates = _WideBaskets(weighted.where(is_wide), scratch).add_to(candidates, sizes, k)
+            wide = _WideBaskets(weighted.where(is_wide), sizes, k, scratch)
+            so_far = scratch.keep(_best(wide.completed(candidates.unionByName(wide.likely_pairs())), sizes, k))
+            candidates = so_far.select(*candidates.columns).unionByName(wide.completed(wide.challengers(so_far)))
+            candidates = candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+        return materialize(_best(candidates, sizes, k).select("item", "rank", "partner", "shared", "similarity"))
 
-        sized = lookup(lookup(candidates, sizes, ["item"]), sizes.toDF("partner", "partner_size"), ["partner"])
-        with_either = F.col("size") + F.col("partner_size") - F.col("shared")
-        scored = sized.withColumn("similarity", F.col("shared") / with_either)
-        best = top_per_key(scored, ["item"], [F.desc("similarity"), "partner"], k, "rank")
-        return materialize(best.select("item", "rank", "partner", "shared", "similarity"))
+
+def _best(pairs: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    sized = lookup(lookup(pairs, sizes, ["item"]), sizes.toDF("partner", "partner_size"), ["partner"])
+    with_either = F.col("size") + F.col("partner_size") - F.col("shared")
+    scored = sized.withColumn("similarity", F.col("shared") / with_either)
+    return top_per_key(scored, ["item"], [F.desc("similarity"), "partner"], k, "rank")
 
 
 def _narrow_overlaps(baskets: DataFrame) -> DataFrame:
@@ -48,48 +56,76 @@ def _narrow_overlaps(baskets: DataFrame) -> DataFrame:
 class _WideBaskets:
     """Overlaps in wide baskets, computed between families: the items that lie in exactly the same wide baskets.
 
-    A basket of a thousand items that meet in no other wide basket is one family and costs one row, not a million.
+    Of partners with the same overlap the rarer is more similar. So only the ``k`` rarest items of a family count, and
+    of those that share just one wide basket with an item, only that basket's ``k`` rarest. (One more is kept of each,
+    since the item itself may be among them.) These likely pairs give each item a bound: its k-th best similarity so
+    far. Only families that share at least two baskets and could reach that bound are then paired.
     """
 
-    def __init__(self, baskets: DataFrame, scratch: Scratch) -> None:
+    def __init__(self, baskets: DataFrame, sizes: DataFrame, k: int, scratch: Scratch) -> None:
         numbered = scratch.keep(baskets.withColumn("basket", F.monotonically_increasing_id()))
         members = numbered.select("basket", "weight", F.explode("items").alias("item"))
         # Two independent 64-bit digests name a set of baskets without collecting it.
         digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(seed) for seed in ("first", "second"))
         self._families = scratch.keep(members.groupBy("item").agg(F.struct(*digests).alias("family")))
-        present = scratch.keep(lookup(members, self._families, ["item"]).drop("item").distinct())
-        self._overlaps = scratch.keep(self._family_overlaps(present))
-
-    def add_to(self, narrow: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-        """Complete the counts of the ``narrow`` pairs, and add every other pair that could be among the first ``k``."""
-        placed = lookup(lookup(narrow, self._families, ["item"]), self._families.toDF("partner", "other"), ["partner"])
-        completed = lookup(placed, self._overlaps, ["family", "other"]).select(
-            "item", "partner", (F.col("shared") + or_zero("wide")).alias("shared")
+        members = scratch.keep(lookup(members, self._families.join(sizes, "item"), ["item"]))
+        self._present = scratch.keep(members.groupBy("family", "basket", "weight").agg(F.min("size").alias("size")))
+        self._rarest_of_basket, self._rarest_of_family = (
+            top_per_key(members.select(group, "item", "size").distinct(), [group], ["size", "item"], k + 1, "place")
+            .withColumnRenamed("item", "partner")
+            .select(group, "partner")
+            for group in ("basket", "family")
         )
-        both = completed.unionByName(self._contenders(sizes, k))
-        return both.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+        self._k, self._scratch = k, scratch
+
+    def likely_pairs(self) -> DataFrame:
+        """Each item with the rarest items of its family and of its baskets."""
+        offers = lookup(self._present, self._rarest_of_basket, ["basket"]).select("family", "partner")
+        return self._offered_to_items(offers.union(self._rarest_of_family).distinct())
 
-    def _contenders(self, sizes: DataFrame, k: int) -> DataFrame:
-        """Among partners with the same overlap the rarer is more similar, so all but the ``k`` rarest are beaten.
+    def challengers(self, so_far: DataFrame) -> DataFrame:
+        """The pairs that could still enter the lists ``so_far``.
 
-        One more is kept, since the item itself may be among them.
+        Baskets are ordered from the smallest. Two families share at most what both have left from their first common
+        basket on, so a family asks only in its first baskets, and never in its last.
         """
-        rarest_first = ["size", "partner"]
-        partners = self._families.join(sizes, "item").toDF("partner", "other", "size")
-        leaders = top_per_key(partners, ["other"], rarest_first, k + 1, "rank")
-        offered = lookup(self._overlaps, leaders, ["other"], "inner")
-        contenders = top_per_key(offered, ["family", "wide"], rarest_first, k + 1, "rank")
-        pairs = lookup(self._families, contenders, ["family"], "inner").where(F.col("item") != F.col("partner"))
-        return pairs.select("item", "partner", F.col("wide").alias("shared"))
-
-    @staticmethod
-    def _family_overlaps(present: DataFrame) -> DataFrame:
-        """The weight that two families share. Each basket is cut into tiles, so that no task gets a whole one."""
-        own_tile = F.pmod(F.hash("family"), F.lit(_TILES_PER_SIDE))
-        every_tile = F.explode(F.sequence(F.lit(0), F.lit(_TILES_PER_SIDE - 1)))
-        tile = ["basket", "tile_row", "tile_column"]
-        tasks = shuffle_partitions(present.sparkSession)
-        rows = present.select("basket", own_tile, every_tile, "family", "weight").toDF(*tile, "family", "weight")
-        columns = present.select("basket", every_tile, own_tile, "family").toDF(*tile, "other")
-        met = rows.repartition(tasks, *tile).join(columns, tile)
-        return met.groupBy("family", "other").agg(F.sum("weight").alias("wide"))
+        bound = _SLACK * F.when(F.count("*") == self._k, F.min("similarity")).otherwise(0)
+        bounds = so_far.groupBy("item", "size").agg(bound.alias("bound")).join(self._families, "item").groupBy("family")
+        needs = bounds.agg(F.min("bound").alias("bound"), F.min(F.col("bound") * F.col("size")).alias("need"))
+
+        crowds = self._present.groupBy("basket").agg(F.count("*").alias("crowd"))
+        from_last = [F.desc("crowd"), "basket"]
+        ordered = with_running_totals(lookup(self._present, crowds, ["basket"]), ["family"], from_last, ["weight"])
+        listed = ordered.withColumnRenamed("running_weight", "left").where(F.col("left") > F.col("weight"))
+        asking = lookup(listed, needs, ["family"]).where(F.col("left") >= F.col("need"))
+        answering = listed.select("basket", "family", "left", "size")
+        answering = answering.toDF("basket", "other", "other_left", "other_size")
+
+        most_shared = F.least("left", "other_left")
+        could_reach = most_shared * (1 + F.col("bound")) >= F.col("bound") * (F.col("size") + F.col("other_size"))
+        met = _meet_in_tiles(asking, answering, could_reach).select("family", "other").distinct()
+        return self._offered_to_items(lookup(met, self._rarest_of_family.toDF("other", "partner"), ["other"]))
+
+    def completed(self, pairs: DataFrame) -> DataFrame:
+        """Each distinct pair, with what it shares in wide baskets added to its count from narrow ones."""
+        pairs = pairs.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+        placed = lookup(lookup(pairs, self._families, ["item"]), self._families.toDF("partner", "other"), ["partner"])
+        placed = self._scratch.keep(placed)
+        visits = lookup(placed.select("family", "other").dropna().distinct(), self._present, ["family"], "inner")
+        met = visits.join(self._present.withColumnRenamed("family", "other"), ["other", "basket"], "left_semi")
+        overlaps = met.groupBy("family", "other").agg(F.sum("weight").alias("wide"))
+        shared = F.col("shared") + or_zero("wide")
+        return lookup(placed, overlaps, ["family", "other"]).select("item", "partner", shared.alias("shared"))
+
+    def _offered_to_items(self, offers: DataFrame) -> DataFrame:
+        pairs = lookup(self._families, offers, ["family"], "inner").where(F.col("item") != F.col("partner"))
+        return pairs.select("item", "partner", F.lit(0).alias("shared"))
+
+
+def _meet_in_tiles(asking: DataFrame, answering: DataFrame, condition: Column) -> DataFrame:
+    """Join by basket. Each basket is cut into tiles, so that no task gets a whole one."""
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(_TILES_PER_SIDE - 1)))
+    rows = asking.withColumns({"row": F.pmod(F.hash("family"), F.lit(_TILES_PER_SIDE)), "column": every_tile})
+    columns = answering.withColumns({"row": every_tile, "column": F.pmod(F.hash("other"), F.lit(_TILES_PER_SIDE))})
+    tile = ["basket", "row", "column"]
+    return rows.repartition(shuffle_partitions(asking.sparkSession), *tile).join(columns, tile).where(condition)

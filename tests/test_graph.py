@@ -5,7 +5,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from postwharf.operators import graph
+from postwharf.operators import cooccurrence, graph
 from postwharf.operators.communities import find_communities
 from postwharf.operators.cooccurrence import closest_partners
 from postwharf.sources.scratch import Scratch
@@ -107,6 +107,16 @@ def test_closest_partners_are_exact_however_baskets_are_classed(spark, narrow_ba
     assert rows_of(found) == brute_force_partners(baskets, 3)
 
 
+def test_overlapping_wide_baskets_cost_a_small_share_of_all_pairs(spark, monkeypatch):
+    paired, meet = [], cooccurrence._meet_in_tiles
+    monkeypatch.setattr(cooccurrence, "_meet_in_tiles", lambda *given: paired.append(meet(*given).count()) or meet(*given))
+    windows = [[f"{n:03}" for n in range(start, start + 40)] for start in range(0, 561, 4)]
+    baskets = [*windows, [f"{n:03}" for n in range(600)]]
+    found = closest_partners(frame(spark, [(basket,) for basket in baskets], "items array<string>"), 3)
+    assert rows_of(found) == brute_force_partners(baskets, 3)
+    assert sum(paired) < 600
+
+
 def test_a_huge_basket_is_not_unfolded_into_pairs(spark):
     items = [f"{number:05}" for number in range(50_000)]
     found = closest_partners(frame(spark, [(items,), (items[:25_000],)], "items array<string>"), 2)
