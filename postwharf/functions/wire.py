@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from postwharf.functions.clock import format_wire_time
-from postwharf.schemas import BOOLEAN, RECORD, struct
+from postwharf.schemas import LONG, RECORD, struct
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_document"
@@ -19,11 +19,12 @@ def is_json_object(document: Column) -> Column:
 
     ``from_json`` alone cannot tell: it ignores whatever follows the first object and reads on past damage
     inside a field. So the document is skipped over as the first item of a list, and is whole if the parser
-    then arrives at an end mark.
+    then arrives at an end mark. The mark is the document's own hash, which the document cannot contain.
     """
-    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":true}}]'))
-    marks = F.from_json(marked, ArrayType(struct(**{_END_MARK: BOOLEAN})), _STRICT_JSON)[_END_MARK]
-    return document.rlike(r"\A\s*\{") & marks.eqNullSafe(F.array(F.lit(None), F.lit(True)))
+    mark = F.xxhash64(document)
+    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    marks = F.from_json(marked, ArrayType(struct(**{_END_MARK: LONG})), _STRICT_JSON)[_END_MARK]
+    return document.rlike(r"\A\s*\{") & F.slice(marks, 2, 2).eqNullSafe(F.array(mark))
 
 
 def parse_object(document: Column, schema: StructType) -> Column:
@@ -35,6 +36,18 @@ def parse_object(document: Column, schema: StructType) -> Column:
     return F.explode(F.array(F.when(is_json_object(document), F.from_json(document, schema, _STRICT_JSON))))
 
 
+def parse_items(items: Column, schema: StructType) -> Column:
+    """Parse the JSON texts of a list's items one by one, so that a malformed one cannot spoil the others.
+
+    A null stays null, and any other item that is not an object has all its fields null.
+    """
+
+    def parse(item: Column) -> Column:
+        return F.from_json(F.when(~item.startswith("{"), "{}").otherwise(item), schema, _STRICT_JSON)
+
+    return F.transform(items, parse)
+
+
 def record_line() -> Column:
     """The twelve record columns as one JSON line, in their declared order and with nulls written out."""
     fields = [format_wire_time(name).alias(name) if name == "created_at" else name for name in RECORD.names]

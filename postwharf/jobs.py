@@ -7,7 +7,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from postwharf.sources import files
+from postwharf.sources.journal import Journal, JournalSpec
 from postwharf.sources.tables import TableSpec, Warehouse
 
 Job = Callable[..., DataFrame]
@@ -24,8 +24,10 @@ def register_tables(warehouse: Warehouse) -> None:
     """Make every table that earlier runs wrote queryable by name, for a session whose catalog does not know them."""
     for module in _job_modules():
         for spec in vars(module).values():
-            if isinstance(spec, TableSpec) and files.exists(warehouse.spark, warehouse.folder(spec.name)):
+            if isinstance(spec, TableSpec) and warehouse.has(spec.name):
                 warehouse.table(spec)
+            elif isinstance(spec, JournalSpec) and warehouse.has(spec.name):
+                Journal(warehouse, spec).publish()
 
 
 def _job_modules() -> Iterator[ModuleType]:

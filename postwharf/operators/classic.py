@@ -19,19 +19,28 @@ from postwharf.operators.vocabulary import Vocabulary
 from postwharf.schemas import HOUR_KEY, POST
 
 
-def authors_to_append(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each distinct staged snapshot: once if its author is unknown, else once per incomplete stored row of theirs."""
+def author_candidates(staged: DataFrame) -> DataFrame:
+    """The distinct staged snapshots."""
+    return author_snapshots(staged).distinct()
+
+
+def post_candidates(staged: DataFrame) -> DataFrame:
+    """The distinct staged versions of posts, with their hour."""
+    return staged.select(*POST.names).distinct().select("*", *hour_key())
+
+
+def authors_to_append(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each of the ``author_candidates``: once if its author is unknown, else once per incomplete row of theirs."""
     incomplete = stored.groupBy("author_id").agg(F.count_if(~profile_is_complete()).alias("copies"))
-    candidates = lookup(author_snapshots(staged).distinct(), incomplete, ["author_id"])
-    return numbered_copies(candidates, F.coalesce("copies", F.lit(1)), "copy").drop("copies", "copy")
+    compared = lookup(candidates, incomplete, ["author_id"])
+    return numbered_copies(compared, F.coalesce("copies", F.lit(1)), "copy").drop("copies", "copy")
 
 
 def posts_to_append(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each distinct staged version of the posts whose id is null or not stored yet."""
+    """The ``post_candidates`` whose id is null or not stored yet."""
     known = stored.select("tweet_id", F.lit(True).alias("is_stored")).distinct()
     # Staging keeps all history, so most of it is stored already and need not be made distinct.
-    unknown = lookup(staged.select(*POST.names), known, ["tweet_id"]).where(F.isnull("is_stored"))
-    return unknown.select(*POST.names).distinct().select("*", *hour_key())
+    return post_candidates(lookup(staged.select(*POST.names), known, ["tweet_id"]).where(F.isnull("is_stored")))
 
 
 def token_mentions(posts: DataFrame, countries: Vocabulary) -> DataFrame:

@@ -27,20 +27,6 @@ def current_posts(records: DataFrame) -> DataFrame:
     return greatest_per_key(usable_records(records), ["tweet_id"], VERSION_ORDER).select(*POST.names, *hour_key())
 
 
-def merge_versions(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """``current_posts`` of both inputs together, with a ``merge_action``: inserted, updated or kept."""
-    versions = (
-        usable_records(stored)
-        .select(*POST.names, F.lit(True).alias("is_stored"))
-        .unionByName(usable_records(records).select(*POST.names, F.lit(False).alias("is_stored")))
-    )
-    winners = versions.groupBy("tweet_id").agg(
-        F.max(F.struct(*VERSION_ORDER, "is_stored")).alias("winner"), F.max("is_stored").alias("was_stored")
-    )
-    action = F.when(F.col("is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return winners.select("*", "winner.*").select(*POST.names, *hour_key(), action.alias("merge_action"))
-
-
 def author_snapshots(records: DataFrame) -> DataFrame:
     """The profile that came with each record, under the hour of its post."""
     return records.select(*AUTHOR.names, *hour_key())

@@ -32,19 +32,23 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     ``rows`` are only scanned; otherwise both sides are shuffled.
     """
     keys = other.select(*key)
-    small = (keys.agg(F.sum(row_bytes(key))).first()[0] or 0) <= BROADCAST_BYTES
-    return join_null_safe(rows, F.broadcast(keys) if small else keys.distinct(), key, "left_semi")
+    return join_null_safe(rows, F.broadcast(keys) if _is_small(keys) else keys.distinct(), key, "left_semi")
 
 
-def with_ids_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """``with_keys_of`` for non-null ids that mostly grow with time, which lets the scan skip old files.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for a broadcast if they measure at most ``BROADCAST_BYTES``; they should be cheap to read."""
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def with_ids_of(rows: DataFrame, other: DataFrame, column: str, *more_key: str) -> DataFrame:
+    """``with_keys_of`` for a key that starts with a non-null id. Ids grow with time, so the scan can skip old files.
 
     The ranges of the ids in ``other`` are pushed down to Parquet, one per id length because ids are compared as text.
     """
     length = F.least(F.length(column), F.lit(_MAX_ID_RANGES))
     ranges = other.groupBy(length).agg(F.min(column), F.max(column)).collect()
     in_some_range = reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))
-    return with_keys_of(rows.where(in_some_range), other, [column])
+    return with_keys_of(rows.where(in_some_range), other, [column, *more_key])
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,3 +67,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     renamed = {name: f"_other_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return (rows.agg(F.sum(row_bytes(rows.columns))).first()[0] or 0) <= BROADCAST_BYTES

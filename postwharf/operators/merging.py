@@ -1,12 +1,12 @@
 """Idempotent writes to a table: repeating one, also after it stopped halfway, leaves the same rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postwharf.operators.joins import with_keys_of, without_keys_of
+from postwharf.operators.joins import broadcast_if_small, with_keys_of, without_keys_of
 from postwharf.sources.scratch import Scratch
 from postwharf.sources.tables import Partition, Table
 
@@ -30,24 +30,60 @@ def append_missing(table: Table, rows: DataFrame, key: Sequence[str] | None = No
     return partitions
 
 
-@dataclass(frozen=True)
-class Rewrite:
-    """``rows`` that take the place of some ``partitions`` of a table. They are computed already and cheap to read."""
+class Merge:
+    """What has to change in a table that keeps the best row of each key; nothing is written before ``apply``.
 
-    table: Table
-    partitions: set[Partition]
-    rows: DataFrame
+    ``stored`` are the table's rows for the keys of ``offered``, and ``best`` reduces rows to one per key. Repeats and
+    losing rows change nothing. A partition that only gains rows gets a new file, and only one that loses a row is
+    written again. ``changes`` has the rows to add, with ``gain`` 1, and those to remove, with a negative one.
+    """
 
-    @cached_property
-    def filled(self) -> set[Partition]:
-        """The partitions that get rows."""
-        return self.table.partitions_of(self.rows)
+    def __init__(
+        self,
+        table: Table,
+        key: Sequence[str],
+        stored: DataFrame,
+        offered: DataFrame,
+        best: Callable[[DataFrame], DataFrame],
+        scratch: Scratch,
+    ) -> None:
+        columns = table.schema.names
+        stored = scratch.keep(stored.select(*columns))
+        winners = best(stored.unionByName(offered.select(*columns))).select(*columns)
+        signed = winners.withColumn("gain", F.lit(1)).union(stored.withColumn("gain", F.lit(-1)))
+        self.changes = scratch.keep(signed.groupBy(*columns).agg(F.sum("gain").alias("gain")).where("gain != 0"))
+
+        gains = self.changes.select(*table.partition_columns, F.col("gain") > 0).distinct().collect()
+        self._gaining = {tuple(row[:-1]) for row in gains if row[-1]}
+        self._losing = {tuple(row[:-1]) for row in gains if not row[-1]}
+        self._table, self._place = table, list(dict.fromkeys([*key, *table.partition_columns]))
 
     @property
+    def partitions(self) -> set[Partition]:
+        """The partitions whose content changes."""
+        return self._gaining | self._losing
+
+    @cached_property
     def emptied(self) -> set[Partition]:
         """The partitions in which no row is left."""
-        return self.partitions - self.filled
+        shrinking = self._losing - self._gaining
+        return shrinking and shrinking - self._table.partitions_of(self.rows_after(shrinking))
+
+    def rows_after(self, partitions: Collection[Partition]) -> DataFrame:
+        """What these partitions will hold. Rows that stay are only scanned, never grouped."""
+        staying = without_keys_of(self._table.read(partitions), self._removed, self._place)
+        return staying.unionByName(self._added(partitions))
 
     def apply(self) -> None:
-        """Put the rows in place. The files of other partitions stay untouched."""
-        self.table.replace_partitions(self.rows, self.filled, self.emptied)
+        """Write the changes. A row is added to its new partition before it leaves the old one, so it is never lost."""
+        if growing := self._gaining - self._losing:
+            self._table.append(self._added(growing), growing)
+        if self._losing:
+            self._table.replace_partitions(self.rows_after(self._losing), self._losing - self.emptied, self.emptied)
+
+    @cached_property
+    def _removed(self) -> DataFrame:
+        return broadcast_if_small(self.changes.where("gain < 0").select(*self._place))
+
+    def _added(self, partitions: Collection[Partition]) -> DataFrame:
+        return self.changes.where((F.col("gain") > 0) & self._table.lies_in(partitions)).drop("gain")

@@ -4,28 +4,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from postwharf import schemas
 from postwharf.functions.clock import hour_key, parse_service_time
-from postwharf.functions.wire import parse_object
+from postwharf.functions.wire import parse_items, parse_object
 
 HTTP_OK = 200
 
+# A response with the JSON text of each entry and user, and the fields of an entry that make its record.
+_LISTS = schemas.struct(data=ArrayType(schemas.STRING), includes=schemas.struct(users=ArrayType(schemas.STRING)))
+_POST = StructType([schemas.ENTRY[name] for name in ("id", "text", "created_at", "author_id", "public_metrics")])
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``data``, ``includes`` and an ``outcome`` to raw responses: failed, unreadable, empty or ok.
+    """Add ``data``, ``users`` and an ``outcome`` to raw responses: failed, unreadable, empty or ok.
 
-    The body of a failed request is never read, even if it holds posts.
+    The body of a failed request is never read, even if it holds posts. An entry that is not an object has no fields,
+    and costs the others nothing.
     """
     succeeded = F.col("status_code") == HTTP_OK
-    parsed = responses.withColumn("_page", parse_object(F.when(succeeded, F.col("body")), schemas.RESPONSE))
+    parsed = responses.withColumn("_page", parse_object(F.when(succeeded, F.col("body")), _LISTS))
     outcome = (
         F.when(~succeeded, "failed")
         .when(F.isnull("_page"), "unreadable")
         .when(F.exists("_page.data", lambda entry: entry.isNotNull()), "ok")
         .otherwise("empty")
     )
-    return parsed.select(*responses.columns, outcome.alias("outcome"), "_page.data", "_page.includes")
+    lists = F.struct(
+        parse_items(F.col("_page.data"), _POST).alias("data"),
+        parse_items(F.col("_page.includes.users"), schemas.USER).alias("users"),
+    )
+    # As the output of a generator, the users are parsed once, and not again for each entry that looks them up.
+    return parsed.select(*responses.columns, outcome.alias("outcome"), F.inline(F.array(lists)))
 
 
 def page_entries(pages: DataFrame, *fields: str) -> DataFrame:

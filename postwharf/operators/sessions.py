@@ -9,21 +9,26 @@ from postwharf.functions.clock import MICROS_PER_SECOND, period_number
 
 
 def sessions(events: DataFrame, key: Sequence[str], time: str, gap_seconds: int, sums: Sequence[str]) -> DataFrame:
-    """One row per key and run of events at most ``gap_seconds`` apart: its ``start``, ``end`` and summed columns.
+    """One row per key and run of events at most ``gap_seconds`` apart: its ``start``, ``end`` and summed columns."""
+    return join_spans(short_spans(events, key, time, gap_seconds, sums), key, gap_seconds, sums)
 
-    Events in the same gap-long cell of the clock always share a session, so cells are aggregated first. However
-    busy a key is, only one row per cell is sorted for it.
+
+def short_spans(events: DataFrame, key: Sequence[str], time: str, gap_seconds: int, sums: Sequence[str]) -> DataFrame:
+    """One span per key and gap-long cell of the clock, whose events always share a session.
+
+    However busy a key is, only one row per cell is then left to sort for it.
     """
     cells = events.groupBy(*key, period_number(time, gap_seconds)).agg(
         F.min(time).alias("start"), F.max(time).alias("end"), *(F.sum(name).alias(name) for name in sums)
     )
-    return join_spans(cells, key, gap_seconds, sums)
+    return cells.select(*key, "start", "end", *sums)
 
 
 def join_spans(spans: DataFrame, key: Sequence[str], gap_seconds: int, sums: Sequence[str]) -> DataFrame:
-    """Join each key's non-overlapping spans wherever one starts at most ``gap_seconds`` after the last one's end."""
+    """Join each key's spans wherever one starts at most ``gap_seconds`` after the earlier ones have ended."""
     in_order = Window.partitionBy(*key).orderBy("start")
-    pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_order))
+    latest_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("start") - F.unix_micros(latest_end)
     numbered = spans.withColumn("_opens", pause > gap_seconds * MICROS_PER_SECOND).withColumn(
         "_session", F.count_if("_opens").over(in_order)
     )

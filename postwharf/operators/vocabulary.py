@@ -11,13 +11,64 @@ from postwharf.sources.inputs import COUNTRY_WORDS
 
 # The country names that are looked for when no table of names is given. The search keyword is left out on purpose,
 # because nearly every post has it.
-DEFAULT_COUNTRIES = """
-    Algeria, Argentina, Australia, Austria, Brazil, Canada, China, Colombia, Denmark, Ethiopia, Finland, France,
-    Germany, Greece, India, Indonesia, Iran, Iraq, Ireland, Italy, Japan, Kenya, Kuwait, Lebanon, Libya, Mexico,
-    Morocco, Netherlands, New Zealand, Nigeria, Norway, Oman, Pakistan, Palestine, Peru, Philippines, Poland,
-    Portugal, Qatar, Russia, Saudi Arabia, Somalia, South Africa, South Korea, Spain, Sudan, Syria, Tunisia, Turkey,
-    Ukraine, United Arab Emirates, United Kingdom, United States, Venezuela, Vietnam, Yemen
-"""
+DEFAULT_COUNTRIES = (
+    "Algeria",
+    "Argentina",
+    "Australia",
+    "Austria",
+    "Brazil",
+    "Canada",
+    "China",
+    "Colombia",
+    "Denmark",
+    "Ethiopia",
+    "Finland",
+    "France",
+    "Germany",
+    "Greece",
+    "India",
+    "Indonesia",
+    "Iran",
+    "Iraq",
+    "Ireland",
+    "Italy",
+    "Japan",
+    "Kenya",
+    "Kuwait",
+    "Lebanon",
+    "Libya",
+    "Mexico",
+    "Morocco",
+    "Netherlands",
+    "New Zealand",
+    "Nigeria",
+    "Norway",
+    "Oman",
+    "Pakistan",
+    "Palestine",
+    "Peru",
+    "Philippines",
+    "Poland",
+    "Portugal",
+    "Qatar",
+    "Russia",
+    "Saudi Arabia",
+    "Somalia",
+    "South Africa",
+    "South Korea",
+    "Spain",
+    "Sudan",
+    "Syria",
+    "Tunisia",
+    "Turkey",
+    "Ukraine",
+    "United Arab Emirates",
+    "United Kingdom",
+    "United States",
+    "Venezuela",
+    "Vietnam",
+    "Yemen",
+)
 
 
 class Vocabulary:
@@ -40,7 +91,7 @@ class Vocabulary:
         if data_dir:
             names = COUNTRY_WORDS.read(spark, data_dir)
         else:
-            names = spark.tvf.explode(F.lit([name.strip() for name in DEFAULT_COUNTRIES.split(",")]))
+            names = spark.tvf.explode(F.lit(list(DEFAULT_COUNTRIES)))
         return cls(names.select(F.lower(names[0]).alias("country")), "country")
 
     @property

@@ -1,29 +1,55 @@
 """The classic load cycle: land the lines, append to both dimensions, then rebuild the whole hourly fact."""
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwharf.operators import classic
 from postwharf.operators.facts import HOURLY_REPORT_COLUMNS
 from postwharf.operators.vocabulary import Vocabulary
-from postwharf.plans.layout import CLASSIC_AUTHOR_DIM, CLASSIC_HOURLY_FACT, CLASSIC_POST_DIM
+from postwharf.plans.layout import CLASSIC_AUTHOR_DIM, CLASSIC_HOURLY_FACT, CLASSIC_POST_DIM, STAGING
+from postwharf.schemas import HOUR_KEY
+from postwharf.session import sibling_session
+from postwharf.sources.deliveries import split_at
 from postwharf.sources.inputs import POST_LINES, STAGED_POSTS, STORED_AUTHORS, STORED_POSTS
-from postwharf.sources.scratch import Scratch
+from postwharf.sources.scratch import Scratch, materialize
+from postwharf.sources.streams import await_arrivals
 from postwharf.sources.tables import Table, Warehouse, side_by_side
-from postwharf.streaming.landing import catch_up_landing
+from postwharf.streaming.landing import LineInbox, catch_up_landing, running_landing
+
+__all__ = [
+    "author_dim_append",
+    "hourly_fact_as_written",
+    "post_dim_append",
+    "recurring_load_cycles",
+    "scheduled_load_run",
+]
+
+# The temporary views in which the session's latest loads show their candidates.
+AUTHOR_CANDIDATES, POST_CANDIDATES = "author_candidates", "post_candidates"
 
-__all__ = ["author_dim_append", "hourly_fact_as_written", "post_dim_append", "scheduled_load_run"]
+_COUNTED_TABLES = {
+    "staged_rows": STAGING,
+    "author_rows": CLASSIC_AUTHOR_DIM,
+    "post_rows": CLASSIC_POST_DIM,
+    "fact_rows": CLASSIC_HOURLY_FACT,
+}
 
 
 def append_authors(warehouse: Warehouse, staged: DataFrame) -> Table:
     """Append the snapshots of authors who are unknown or stored with an incomplete profile."""
     authors = warehouse.table(CLASSIC_AUTHOR_DIM)
-    authors.append(classic.authors_to_append(staged, authors.read()))
+    classic.author_candidates(staged).createOrReplaceTempView(AUTHOR_CANDIDATES)
+    authors.append(classic.authors_to_append(staged.sparkSession.table(AUTHOR_CANDIDATES), authors.read()))
     return authors
 
 
 def append_posts(warehouse: Warehouse, staged: DataFrame) -> Table:
     """Append every distinct version of the posts that are not stored yet."""
     posts = warehouse.table(CLASSIC_POST_DIM)
+    classic.post_candidates(staged).createOrReplaceTempView(POST_CANDIDATES)
     posts.append(classic.posts_to_append(staged, posts.read()))
     return posts
 
@@ -81,13 +107,50 @@ def scheduled_load_run(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Run one classic cycle from the JSON lines to the hourly fact; this is the job to schedule every few minutes.
 
     New dimensions start from the stored ones. Each cycle loads all of staging, so rows without an id and the
-    snapshots of incomplete authors are appended every time.
+    snapshots of incomplete authors are appended every time. If the landing stream runs anywhere else, the cycle
+    loads what that has landed; otherwise it first resumes the stream until the waiting lines are landed.
+    """
+    warehouse = warehouse or Warehouse.fresh(spark)
+    _start_dimensions(warehouse, data_dir)
+    return run_cycle(warehouse, POST_LINES.stream(spark, data_dir), Vocabulary.of_countries(spark, data_dir))
+
+
+def recurring_load_cycles(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    second_cycle_from: datetime = datetime(2024, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Run three classic cycles, each from a new session, beside one landing stream that never stops.
+
+    The first sees the lines received before a given moment, the second all lines, and the third nothing new. After
+    each, the rows of staging, of both dimensions and of the fact are counted per hour, which shows what keeps growing.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
+    _start_dimensions(warehouse, data_dir)
+    inbox, counts = LineInbox(warehouse), []
+    deliveries = split_at(POST_LINES.read(spark, data_dir), "received_at", second_cycle_from)
+    with running_landing(inbox.stream(), warehouse, every="200 milliseconds") as landing:
+        for cycle, lines in enumerate([*deliveries, None], start=1):
+            if lines is not None:
+                inbox.deliver(f"cycle_{cycle}", lines)
+                await_arrivals(landing)
+            loader = Warehouse(sibling_session(spark), warehouse.root, warehouse.database)
+            run_cycle(loader, LineInbox(loader).stream(), Vocabulary.of_countries(loader.spark, data_dir))
+            counts.append(materialize(_rows_per_hour(warehouse).select(F.lit(cycle).alias("cycle"), "*")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _start_dimensions(warehouse: Warehouse, data_dir: str) -> None:
     side_by_side(
-        spark,
-        lambda: warehouse.table(CLASSIC_AUTHOR_DIM).start_from(STORED_AUTHORS.read(spark, data_dir)),
-        lambda: warehouse.table(CLASSIC_POST_DIM).start_from(STORED_POSTS.read(spark, data_dir)),
+        warehouse.spark,
+        lambda: warehouse.table(CLASSIC_AUTHOR_DIM).start_from(STORED_AUTHORS.read(warehouse.spark, data_dir)),
+        lambda: warehouse.table(CLASSIC_POST_DIM).start_from(STORED_POSTS.read(warehouse.spark, data_dir)),
     )
-    lines = POST_LINES.stream(spark, data_dir, spread=True)
-    return run_cycle(warehouse, lines, Vocabulary.of_countries(spark, data_dir))
+
+
+def _rows_per_hour(warehouse: Warehouse) -> DataFrame:
+    tagged = (warehouse.table(spec).read().withColumn("table", F.lit(name)) for name, spec in _COUNTED_TABLES.items())
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in _COUNTED_TABLES)
+    return rows.groupBy(*HOUR_KEY).agg(*counts, F.max("num_tweets").alias("num_tweets"))

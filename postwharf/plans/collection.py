@@ -16,39 +16,40 @@ RECORDS = "records"
 REJECTED = "rejected"
 
 
-def publish_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace ``collected_lines``: a line per post in ``kind=records``, one per bad response in ``kind=rejected``.
+def write_lines(responses: DataFrame, folder: str) -> None:
+    """Fill ``folder`` with a line per post in ``kind=records``, and one per bad response in ``kind=rejected``.
 
-    Both come from a single pass over the bodies. Returns the written record lines.
+    Both come from a single pass over the bodies.
     """
     rejected = F.col("outcome").isin("failed", "unreadable")
     marked = parse_responses(responses).withColumn(
         "rejection", F.when(rejected, json_line(F.struct(*RAW_RESPONSE.names, "outcome")))
     )
-    entries = marked.select("rejection", "includes.users", F.explode_outer("data").alias("entry"))
+    entries = marked.select("rejection", "users", F.explode_outer("data").alias("entry"))
     lines = post_records(entries.dropna("all", subset=["rejection", "entry"]), keep=["rejection"]).select(
         F.coalesce("rejection", record_line()).alias("value"),
         F.when(F.isnull("rejection"), RECORDS).otherwise(REJECTED).alias("kind"),
     )
-    spark, folder = warehouse.spark, warehouse.folder("collected_lines")
     lines.write.partitionBy("kind").mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
-    return spark.read.text(files.make_folder(spark, files.join(folder, f"kind={RECORDS}")))
 
 
 def collect_post_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Flatten raw search responses into post records and publish them as JSON lines.
 
     Each record carries the profile that its own response lists for the author. Failed and unreadable responses
-    are set aside with their id, so that they can be requested again.
+    are set aside with their id, so that they can be requested again. Each run replaces the lines of the last; to
+    keep adding to them, use ``response_feed_run``.
     """
-    lines = publish_responses(API_RESPONSES.read(spark, data_dir, spread=True), warehouse or Warehouse.fresh(spark))
+    folder = (warehouse or Warehouse.fresh(spark)).folder("collected_lines")
+    write_lines(API_RESPONSES.read(spark, data_dir), folder)
+    lines = spark.read.text(files.make_folder(spark, files.join(folder, f"kind={RECORDS}")))
     return lines.select(F.from_json("value", WIRE_RECORD).alias("record")).select("record.*")
 
 
 def export_post_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write every staged record as a JSON line, ready to be replayed into another landing stream."""
     folder = (warehouse or Warehouse.fresh(spark)).folder("exported_lines")
-    staged = STAGED_POSTS.read(spark, data_dir, spread=True)
+    staged = STAGED_POSTS.read(spark, data_dir)
     staged.select(record_line().alias("value")).write.mode("overwrite").text(folder)
     written = spark.read.text(folder)
     fields = F.json_tuple("value", "tweet_id", "created_at")

@@ -1,45 +1,54 @@
-"""Loading the four dimensions. Every load can be repeated, and rewrites only the hours that its input concerns."""
+"""Loading the four dimensions. Every load can be repeated, and touches only the hours that it changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwharf.functions.clock import hour_key
-from postwharf.operators.dimensions import (
-    author_snapshots,
-    best_snapshots,
-    current_posts,
-    merge_versions,
-    usable_records,
-)
-from postwharf.operators.joins import with_ids_of
-from postwharf.operators.merging import Rewrite, append_missing
+from postwharf.operators.dimensions import AUTHOR_HOUR, best_snapshots, current_authors, current_posts
+from postwharf.operators.joins import with_ids_of, with_keys_of, without_keys_of
+from postwharf.operators.merging import Merge, append_missing
 from postwharf.operators.pages import attachments, tagged_places
-from postwharf.plans.layout import AUTHOR_DIM, MEDIA_DIM, PLACE_DIM, POST_DIM
+from postwharf.plans.layout import AUTHOR_DIM, MEDIA_DIM, PLACE_DIM, POST_DIM, POST_HOURS, POST_MERGES
 from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS, STORED_AUTHORS, STORED_POSTS
-from postwharf.sources.scratch import Scratch, materialize
-from postwharf.sources.tables import Table, Warehouse
+from postwharf.sources.journal import Journal
+from postwharf.sources.scratch import Scratch
+from postwharf.sources.tables import Warehouse
 
 __all__ = ["author_dim_upsert", "media_dim_load", "place_dim_load", "post_dim_upsert"]
 
 
-def prepare_post_merge(posts: Table, records: DataFrame, scratch: Scratch) -> Rewrite:
-    """Work out the hours of the post dimension that ``records`` concern, and their content after the merge.
+def prepare_post_merge(warehouse: Warehouse, records: DataFrame, scratch: Scratch) -> Merge:
+    """Work out which versions of posts the ``records`` add to the post dimension, and which they displace.
 
-    Versions of a post may disagree about its time, so the hours that hold the post now are included: the
-    winner may move it.
+    Versions of a post may disagree about its time, so its stored one is found through a narrow index from ids to
+    hours, without listing the dimension. The first merge that changes anything builds that index. It may name more
+    hours than hold the post, and so it is brought up to date here, before the dimension changes.
     """
-    records = usable_records(records)
-    hours = posts.partitions_of(records.select(*hour_key()))
-    if not posts.is_new():
-        hours |= posts.partitions_of(with_ids_of(posts.read(), records, "tweet_id"))
-    return Rewrite(posts, hours, scratch.keep(merge_versions(posts.read(hours), records)))
-
-
-def prepare_author_merge(authors: Table, records: DataFrame, scratch: Scratch) -> Rewrite:
-    """Work out the hours of the author dimension that ``records`` concern, and their content after the merge."""
-    snapshots = author_snapshots(usable_records(records)).where(F.isnotnull("author_id"))
-    hours = authors.partitions_of(snapshots)
-    return Rewrite(authors, hours, scratch.keep(best_snapshots(authors.read(hours).unionByName(snapshots))))
+    posts, index = warehouse.table(POST_DIM), Journal(warehouse, POST_HOURS)
+    offered, batch, indexed = scratch.keep(current_posts(records)), index.next_batch(), not index.is_new()
+    known = index.look_up(batch, offered, ["tweet_id"]) if indexed else with_ids_of(posts.read(), offered, "tweet_id")
+    known = scratch.keep(known.select(*POST_HOURS.key.names))
+    stored = with_keys_of(posts.read(posts.partitions_of(known)), known, ["tweet_id"])
+    merge = Merge(posts, ["tweet_id"], stored, offered, current_posts, scratch)
+    if merge.partitions:
+        places = without_keys_of(merge.changes.select(*known.columns), known, known.columns)
+        index.record(batch, places if indexed else places.union(posts.read().select(*known.columns)))
+    return merge
+
+
+def prepare_author_merge(warehouse: Warehouse, records: DataFrame, scratch: Scratch) -> Merge:
+    """Work out which snapshots the ``records`` add to the author dimension, and which they displace."""
+    authors, offered = warehouse.table(AUTHOR_DIM), scratch.keep(current_authors(records))
+    stored = with_keys_of(authors.read(authors.partitions_of(offered)), offered, AUTHOR_HOUR)
+    return Merge(authors, AUTHOR_HOUR, stored, offered, best_snapshots, scratch)
+
+
+def replace_posts(warehouse: Warehouse, records: DataFrame) -> None:
+    """Make the post dimension that of ``records`` alone. An index that earlier merges built learns of them first."""
+    posts = current_posts(records)
+    if warehouse.has(POST_HOURS.name):
+        index = Journal(warehouse, POST_HOURS)
+        index.record(index.next_batch(), posts)
+    warehouse.table(POST_DIM).replace(posts)
 
 
 def author_dim_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -48,25 +57,32 @@ def author_dim_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     A new dimension starts from the stored authors. A known author gains a row for each new hour, so that none of
     their posts loses its profile.
     """
-    authors = (warehouse or Warehouse.fresh(spark)).table(AUTHOR_DIM)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    authors = warehouse.table(AUTHOR_DIM)
     authors.start_from(best_snapshots(STORED_AUTHORS.read(spark, data_dir)))
     with Scratch(spark) as scratch:
-        prepare_author_merge(authors, STAGED_POSTS.read(spark, data_dir), scratch).apply()
+        prepare_author_merge(warehouse, STAGED_POSTS.read(spark, data_dir), scratch).apply()
     return authors.read()
 
 
 def post_dim_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge staged posts into the post dimension, which keeps each post's version with the highest counters.
 
-    ``merge_action`` tells whether this merge inserted, updated or kept the row.
+    ``merge_action`` tells whether this load inserted, updated or kept the row. The actions are stored under a digest
+    of the staged rows before they are applied, so a load that is repeated or retried reports those of its first time.
     """
-    posts = (warehouse or Warehouse.fresh(spark)).table(POST_DIM)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    posts, actions, staged = warehouse.table(POST_DIM), warehouse.table(POST_MERGES), STAGED_POSTS.read(spark, data_dir)
     posts.start_from(current_posts(STORED_POSTS.read(spark, data_dir)))
+    (load,) = staged.agg(F.xxhash64(F.sum(F.xxhash64("*").cast("decimal(38, 0)")))).first()
     with Scratch(spark) as scratch:
-        merge = prepare_post_merge(posts, STAGED_POSTS.read(spark, data_dir), scratch)
-        changes = materialize(merge.rows.where(F.col("merge_action") != "kept").select("tweet_id", "merge_action"))
+        merge = prepare_post_merge(warehouse, staged, scratch)
+        if merge.partitions and not actions.read([(load,)]).inputFiles():
+            action = F.when(F.min("gain") < 0, "updated").otherwise("inserted").alias("merge_action")
+            taken = merge.changes.groupBy("tweet_id").agg(action)
+            actions.replace_partitions(taken.withColumn("load", F.lit(load)), [(load,)])
         merge.apply()
-    return posts.read().join(changes, "tweet_id", "left").fillna("kept", "merge_action")
+    return posts.read().join(actions.read([(load,)]).drop("load"), "tweet_id", "left").fillna("kept", "merge_action")
 
 
 def place_dim_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

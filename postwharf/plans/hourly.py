@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from postwharf.functions.clock import hour_key
 from postwharf.operators import search
-from postwharf.operators.dimensions import current_authors, current_posts, usable_records
+from postwharf.operators.dimensions import current_authors, usable_records
 from postwharf.operators.facts import HOURLY_REPORT_COLUMNS, hourly_fact
 from postwharf.operators.merging import append_missing
 from postwharf.operators.pages import page_entries, post_records
 from postwharf.operators.vocabulary import Vocabulary
-from postwharf.plans.dimensions import prepare_author_merge, prepare_post_merge
+from postwharf.plans.dimensions import prepare_author_merge, prepare_post_merge, replace_posts
 from postwharf.plans.layout import AUTHOR_DIM, BACKFILL_STAGING, HOURLY_FACT, POST_DIM
 from postwharf.sources.deliveries import split_at
 from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS
@@ -30,22 +30,24 @@ class HourlyMart:
         self.authors = warehouse.table(AUTHOR_DIM)
         self.fact = warehouse.table(HOURLY_FACT)
         self._countries = countries
+        self._warehouse = warehouse
         self._spark = warehouse.spark
 
     def rebuild(self, records: DataFrame) -> None:
         """Replace all three tables by those of ``records``."""
         side_by_side(
             self._spark,
-            lambda: self.posts.replace(current_posts(records)),
+            lambda: replace_posts(self._warehouse, records),
             lambda: self.authors.replace(current_authors(records)),
         )
-        self.fact.replace(hourly_fact(self.posts.read(), self.authors.read(), self._countries))
+        self._rebuild_fact()
 
     def refresh(self, records: DataFrame) -> None:
-        """Merge in new records, however late, rewriting only the hours that they concern.
+        """Merge in new records, however late, touching only the hours in which a post or a snapshot changes.
 
-        The post dimension is written last. It is what tells which hours a post has left, so until it changes, a
-        retry finds the same hours again.
+        The fact is written first. What changes is found by comparing the records with the dimensions, so until these
+        are written, a retry finds the same hours again. A mart without a fact may be the remains of a failed first
+        load, and gets the fact of all its hours.
         """
         if self.posts.is_new() and self.authors.is_new():
             self.rebuild(records)
@@ -53,20 +55,24 @@ class HourlyMart:
         with Scratch(self._spark) as scratch:
             posts, authors = side_by_side(
                 self._spark,
-                lambda: prepare_post_merge(self.posts, records, scratch),
-                lambda: prepare_author_merge(self.authors, records, scratch),
-            )
-            profiles = authors.rows.unionByName(self.authors.read(posts.partitions - authors.partitions))
-            fact = hourly_fact(posts.rows, profiles, self._countries)
-            side_by_side(
-                self._spark, lambda: self.fact.replace_partitions(fact, posts.filled, posts.emptied), authors.apply
+                lambda: prepare_post_merge(self._warehouse, records, scratch),
+                lambda: prepare_author_merge(self._warehouse, records, scratch),
             )
-            posts.apply()
+            hours = posts.partitions | authors.partitions
+            if hours and not self.fact.is_new():
+                fact = scratch.keep(hourly_fact(posts.rows_after(hours), authors.rows_after(hours), self._countries))
+                self.fact.replace_partitions(fact, self.fact.partitions_of(fact), posts.emptied)
+            side_by_side(self._spark, posts.apply, authors.apply)
+        if self.fact.is_new():
+            self._rebuild_fact()
 
     def report(self) -> DataFrame:
         """The written fact, hour columns first."""
         return self.fact.read().select(*HOURLY_REPORT_COLUMNS)
 
+    def _rebuild_fact(self) -> None:
+        self.fact.replace(hourly_fact(self.posts.read(), self.authors.read(), self._countries))
+
 
 def hourly_fact_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build both dimensions and the hourly fact from staging, counting each post once.
@@ -111,7 +117,7 @@ def search_backfill_run(
     warehouse, so repeating a backfill, or running one that overlaps, counts nothing twice.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    entries = search.matching_entries(page_entries(SEARCH_PAGES.read(spark, data_dir, spread=True)), keyword, language)
+    entries = search.matching_entries(page_entries(SEARCH_PAGES.read(spark, data_dir)), keyword, language)
     hits = usable_records(post_records(entries)).where(search.in_range(F.col("created_at"), F.lit(run_date)))
 
     staging = warehouse.table(BACKFILL_STAGING)

@@ -1,11 +1,13 @@
 """How much is posted, when, in which language and from which app."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwharf.functions.clock import HOUR_SECONDS, hour_start, period_number, period_start
-from postwharf.functions.measures import engagement
+from postwharf.functions.measures import engagement, or_zero
+from postwharf.operators.copies import numbered_copies
 from postwharf.operators.dimensions import usable_records
+from postwharf.operators.ordered import with_neighbours, with_running_totals
 from postwharf.operators.pages import latest_entries
 from postwharf.operators.picking import top_per_key
 from postwharf.operators.subtotals import subtotals
@@ -45,21 +47,27 @@ def hourly_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hour = period_number("created_at", HOUR_SECONDS)
     counts = _first_times(spark, data_dir).groupBy(hour.alias("busy_hour")).agg(F.count("*").alias("posts"))
-
-    # From here on there is one row per hour, so the series fits one task whatever the number of posts.
-    until = F.coalesce(F.lead("busy_hour").over(Window.orderBy("busy_hour")) - 1, "busy_hour")
-    series = (
-        counts.withColumn("until", until)
-        .withColumn("hour_number", F.explode(F.sequence("busy_hour", "until")))
-        .withColumn("num_tweets", F.when(F.col("hour_number") == F.col("busy_hour"), F.col("posts")).otherwise(0))
+    hours = with_running_totals(counts, [], ["busy_hour"], ["posts"]).withColumn("series", F.lit(0))
+    # Each busy hour stands for the quiet ones up to the next. A stray date makes millions, which are dealt out.
+    gaps = with_neighbours(hours, ["series"], "busy_hour", F.col("busy_hour"))
+    series = numbered_copies(gaps, F.coalesce(F.col("following") - F.col("busy_hour"), F.lit(1)), "offset")
+    series = series.select((F.col("busy_hour") + F.col("offset") - 1).alias("hour_number"), "running_posts")
+
+    def posts_of(ages: Column) -> Column:
+        return F.sum(F.when(ages, F.col("posts")))
+
+    age = F.col("age")
+    echoes = hours.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(24))))
+    recent = echoes.groupBy((F.col("busy_hour") + age).alias("hour_number")).agg(
+        posts_of(age == 0).alias("now"), posts_of(age < 24).alias("last_day"), posts_of(age == 24).alias("day_before")
     )
-    in_order = Window.orderBy("hour_number")
-    return series.select(
+    position = F.col("hour_number") - (hours.agg(F.min("busy_hour")).first()[0] or 0) + 1
+    return series.join(recent, "hour_number", "left").select(
         period_start(F.col("hour_number"), HOUR_SECONDS).alias("hour_start"),
-        "num_tweets",
-        F.sum("num_tweets").over(in_order).alias("running_total"),
-        F.avg("num_tweets").over(in_order.rowsBetween(-23, 0)).alias("moving_average"),
-        (F.col("num_tweets") - F.lag("num_tweets", 24).over(in_order)).alias("day_change"),
+        or_zero("now").alias("num_tweets"),
+        F.col("running_posts").alias("running_total"),
+        (or_zero("last_day") / F.least(position, F.lit(24))).alias("moving_average"),
+        F.when(position > 24, or_zero("now") - or_zero("day_before")).alias("day_change"),
     )
 
 

@@ -10,6 +10,7 @@ from postwharf.operators.dimensions import AUTHOR_HOUR, best_snapshots, current_
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.schemas import HOUR_KEY, HOURLY_FACT, LONG
 from postwharf.sources.inputs import STORED_AUTHORS, STORED_POSTS
+from postwharf.sources.scratch import materialize
 
 __all__ = [
     "classic_fact_drift",
@@ -33,7 +34,8 @@ def classic_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     def by_measure(fact: DataFrame, value: str) -> DataFrame:
         return fact.select(*HOUR_KEY, *_MEASURES).distinct().unpivot(list(HOUR_KEY), _MEASURES, "measure", value)
 
-    counted = by_measure(classic.hourly_fact(posts, authors, classic.token_mentions(posts, countries)), "classic_value")
+    mentions = materialize(classic.token_mentions(posts, countries))
+    counted = by_measure(classic.hourly_fact(posts, authors, mentions), "classic_value")
     exact = by_measure(facts.hourly_fact(current_posts(posts), best_snapshots(authors), countries), "exact_value")
     both = counted.join(exact, [*HOUR_KEY, "measure"], "full").fillna(0, ["classic_value", "exact_value"])
     return both.where(F.col("classic_value") != F.col("exact_value"))
@@ -41,7 +43,7 @@ def classic_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_token_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mentions that the classic fact counts: per stored text of a post, the countries between spaces."""
-    posts = STORED_POSTS.read(spark, data_dir, spread=True)
+    posts = STORED_POSTS.read(spark, data_dir)
     mentions = classic.token_mentions(posts, Vocabulary.of_countries(spark, data_dir))
     num_countries = F.count("*").over(Window.partitionBy(*HOUR_KEY, "tweet_id", "text_digest")).cast("int")
     return mentions.select("tweet_id", "country", num_countries.alias("num_countries"), *HOUR_KEY)
@@ -50,7 +52,7 @@ def post_token_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_match_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per country how many stored posts the classic split at spaces finds, and how many it misses."""
     countries = Vocabulary.of_countries(spark, data_dir)
-    texts = STORED_POSTS.read(spark, data_dir, spread=True).select("tweet_id", "text").dropna()
+    texts = STORED_POSTS.read(spark, data_dir).select("tweet_id", "text").dropna()
     by_token = countries.token_matches(texts).withColumn("is_token", F.lit(True))
     by_phrase = countries.phrase_matches(texts).withColumn("is_token", F.lit(False))
     counts = (

@@ -13,4 +13,8 @@ def read_posts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None)
 
     The dimension saves a report its largest shuffle, the one that brings the copies of each post together.
     """
-    return warehouse.table(POST_DIM).read() if warehouse else current_posts(STAGED_POSTS.read(spark, data_dir))
+    if not warehouse:
+        return current_posts(STAGED_POSTS.read(spark, data_dir))
+    if not warehouse.has(POST_DIM.name):
+        raise ValueError(f"{warehouse.root} has no {POST_DIM.name}. Run hourly_fact_build first, or give no warehouse.")
+    return warehouse.table(POST_DIM).read()

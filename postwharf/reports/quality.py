@@ -27,9 +27,9 @@ _FIRST_REQUEST = "start"
 def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's failed, unreadable, empty and good responses, and the posts that came without their author."""
     entries = F.array_compact("data")
-    orphans = F.filter(entries, lambda entry: first_with("includes.users", "id", entry["author_id"]).isNull())
+    orphans = F.filter(entries, lambda entry: first_with("users", "id", entry["author_id"]).isNull())
     return (
-        parse_responses(API_RESPONSES.read(spark, data_dir, spread=True))
+        parse_responses(API_RESPONSES.read(spark, data_dir))
         .groupBy(utc_date("fetched_at").alias("fetch_date"), "status_code", "outcome")
         .agg(
             F.count("*").alias("responses"),
@@ -76,7 +76,7 @@ def staging_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         text, number = (value, F.lit(None)) if field.dataType == STRING else (F.lit(None), value)
         return F.struct(text.cast("string").alias("text"), number.cast("long").alias("number")).alias(field.name)
 
-    staged = STAGED_POSTS.read(spark, data_dir, spread=True)
+    staged = STAGED_POSTS.read(spark, data_dir)
     cells = staged.select(utc_date("landed_at").alias("landing_date"), *map(cell, RECORD))
     is_null = F.isnull("text") & F.isnull("number")
     return (

@@ -25,6 +25,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog and settings, but with streams and temporary views of its own."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants a shuffle to feed."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

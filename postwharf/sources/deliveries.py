@@ -1,14 +1,14 @@
-"""Replaying a stored table in the order in which it arrived, as a series of deliveries."""
+"""Cutting rows into deliveries by the time of their arrival, and handing each over to a stream exactly once."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from postwharf.sources.inputs import stream_folder
-from postwharf.sources.streams import drain
+from postwharf.functions.clock import DAY_SECONDS, MICROS_PER_SECOND
+from postwharf.sources import files
 
 
 def split_at(rows: DataFrame, arrival: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
@@ -17,16 +17,36 @@ def split_at(rows: DataFrame, arrival: str, moment: datetime) -> tuple[DataFrame
     return rows.where(earlier), rows.where(~earlier)
 
 
-def split_evenly(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """All rows, cut into ``parts`` deliveries that cover equally long stretches of the non-null ``arrival`` time."""
+def split_evenly(rows: DataFrame, arrival: str, parts: int, min_seconds: int = 0) -> list[DataFrame]:
+    """All rows, cut into ``parts`` deliveries that cover equally long stretches of the non-null ``arrival`` time.
+
+    There are fewer if stretches of ``min_seconds`` suffice.
+    """
     micros = F.unix_micros(arrival)
     first, last = rows.agg(F.coalesce(F.min(micros), F.lit(0)), F.coalesce(F.max(micros), F.lit(0))).first()
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // parts)) for part in range(parts + 1)]
+    span = last + 1 - first
+    parts = min(parts, math.ceil(span / MICROS_PER_SECOND / min_seconds)) if min_seconds else parts
+    cuts = [F.timestamp_micros(F.lit(first + span * part // parts)) for part in range(parts + 1)]
     return [rows.where((F.col(arrival) >= start) & (F.col(arrival) < end)) for start, end in zip(cuts, cuts[1:])]
 
 
-def replay(deliveries: Iterable[DataFrame], inbox: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Drop each delivery into ``inbox``, then let the stream that ``start`` opens catch up and stop again."""
-    for delivery in deliveries:
-        delivery.write.parquet(inbox, mode="append")
-        drain(start(stream_folder(delivery.sparkSession, inbox, delivery.schema)))
+def split_backlog(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """What arrived within a day as one batch, and a backlog of days as up to ``batches``, oldest first.
+
+    A file stream takes whole files only, however long a time they cover.
+    """
+    return split_evenly(rows, arrival, batches, DAY_SECONDS)
+
+
+def deliver_once(spark: SparkSession, inbox: str, name: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a folder, which then appears whole as ``name`` in ``inbox``, unless it is there already."""
+    target = files.join(files.make_folder(spark, inbox), name)
+    if not files.exists(spark, target):
+        draft = files.join(f"{inbox}.drafts", name)
+        write(draft)
+        files.rename(spark, draft, target)
+
+
+def deliveries_in(inbox: str) -> str:
+    """The pattern by which a reader or a stream finds all deliveries."""
+    return files.join(inbox, "*")

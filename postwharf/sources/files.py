@@ -1,5 +1,7 @@
 """Path helpers that work on whatever file system the cluster uses."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``."""
+    file_system, path = resolve(spark, folder)
+    return [child.getPath().getName() for child in file_system.listStatus(path)]
+
+
 def has_content(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds anything but hidden files and the leftovers of unfinished writes."""
     file_system, path = resolve(spark, folder)
@@ -40,10 +48,18 @@ def size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def file_count(spark: SparkSession, location: str) -> int:
-    """How many files a folder and its subfolders hold; 1 for a file."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
     file_system, path = resolve(spark, location)
-    return file_system.getContentSummary(path).getFileCount()
+    with closing(file_system.create(path, True)) as output:
+        output.write(text.encode())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet, so that it appears there all at once."""
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"Cannot rename {source} to {target}.")
 
 
 def absolute(spark: SparkSession, location: str) -> str:

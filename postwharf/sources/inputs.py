@@ -12,9 +12,6 @@ from postwharf.sources import files
 # A backlog of files is worked off in stream batches of about this size.
 BATCH_BYTES = 64 * 1024**3
 
-_SPREAD_FROM_BYTES = 2 * 1024**2
-_SPREAD_UP_TO_BYTES_PER_CORE = 128 * 1024**2
-
 
 @dataclass(frozen=True)
 class Input:
@@ -30,33 +27,16 @@ class Input:
             return json, "json"
         return parquet, "parquet"
 
-    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-        """All rows of the table.
-
-        ``spread`` is for work that costs more per row than a shuffle, such as parsing. A row group cannot be split,
-        so a table with too few of them to keep the cores busy is then dealt out to all. A large one never is.
-        """
-        rows = spark.read.load(*self.find(spark, data_dir), self.schema)
-        return self._spread(rows, data_dir) if spread else rows
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows of the table."""
+        return spark.read.load(*self.find(spark, data_dir), self.schema)
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, spread: bool = False, batch_bytes: int = BATCH_BYTES
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table's files as a stream, read where they lie; files that are added later are picked up."""
         _, file_format = self.find(spark, data_dir)
         # A stream cannot be opened on a single file, but it can on a pattern that matches one.
         pattern = files.join(data_dir, f"{self.name}.{{{file_format}}}")
-        rows = stream_folder(spark, pattern, self.schema, file_format, batch_bytes)
-        return self._spread(rows, data_dir) if spread else rows
-
-    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        location, _ = self.find(spark, data_dir)
-        if not _SPREAD_FROM_BYTES <= files.size(spark, location) <= cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-            return rows
-        busy_tasks = self.read(spark, data_dir).select(F.spark_partition_id()).distinct().count()
-        return rows.repartition(cores) if 2 * busy_tasks < cores else rows
+        return stream_folder(spark, pattern, self.schema, file_format, batch_bytes)
 
 
 API_RESPONSES = Input("api_responses", schemas.RAW_RESPONSE)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,9 @@ from postwharf.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The names that were made up inside each open ``temporary_results`` block.
+_open_blocks: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one and use a temporary folder."""
@@ -30,7 +35,25 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder of this run's own, inside the shared folder."""
-    return files.join(shared_folder(spark), unique_name(label))
+    name = unique_name(label)
+    for made in _open_blocks[-1:]:
+        made.append(name)
+    return files.join(shared_folder(spark), name)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the results and the fresh warehouses that this process made inside it.
+
+    Jobs return their results lazily, so these otherwise stay in the shared folder. Use them before the block ends.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for name in _open_blocks.pop():
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+            _remove(spark, files.join(shared_folder(spark), name))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,7 +66,7 @@ class Scratch:
 
     Written tables are used in place of ``DataFrame.checkpoint`` because they cut the lineage just as well, and
     also give the planner true sizes and let it read single columns. The block's folder is made here under a
-    new name, and is the only thing that the library ever removes.
+    new name, and is removed at its end.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -54,14 +77,18 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, path = files.resolve(self._spark, self._folder)
-        file_system.delete(path, True)
+        _remove(self._spark, self._folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once; the returned frame can be read until the block ends."""
         return _write_and_read(rows, files.join(self._folder, uuid.uuid4().hex), self._spark)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = files.resolve(spark, own_folder)
+    file_system.delete(path, True)
+
+
 def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.options(**files.PARQUET_OPTIONS).parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)

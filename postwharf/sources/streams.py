@@ -2,29 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
-    """A writer that runs a batch at each interval ``every``, or without one stops when the source is drained.
-
-    The query is named after its checkpoint, which is how ``running_stream`` finds it.
-    """
+    """A writer that runs a batch at each interval ``every``, or without one stops when the source is drained."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return rows.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def for_each_batch(
-    rows: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, every: str | None = None
+    rows: DataFrame, apply: Callable[[DataFrame, int], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start handing each batch to ``apply``, which must be idempotent: a batch comes again after a failure."""
-    return stream_writer(rows, checkpoint, every).foreachBatch(lambda batch, _: apply(batch)).start()
+    """Start handing each batch and its number to ``apply``. After a failure, a batch comes again with that number."""
+    return stream_writer(rows, checkpoint, every).foreachBatch(apply).start()
 
 
-def running_stream(spark: SparkSession, checkpoint: str) -> StreamingQuery | None:
-    """The session's active stream that uses ``checkpoint``, if there is one."""
-    return next((query for query in spark.streams.active if query.name == checkpoint), None)
+def await_arrivals(query: StreamingQuery) -> None:
+    """Wait until a running stream has worked off everything that has arrived by now."""
+    # The first wait may be ended by a trigger that had listed its source before the latest files came.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 def drain(*queries: StreamingQuery) -> None:

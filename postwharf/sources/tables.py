@@ -21,6 +21,7 @@ Partition = tuple[object, ...]
 Result = TypeVar("Result")
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_SWITCH_BEGUN, _SWITCH_DONE = "_switch_begun", "_switch_done"
 
 # A small write may still open hundreds of files, so it is spread over all cores however few bytes it has.
 _WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
@@ -34,7 +35,7 @@ class TableSpec:
     """A table's name, its data columns and its partition columns, which are numbers or dates.
 
     ``rebalance`` shuffles rows to their partition before each write. A table that is written one partition at a
-    time can do without.
+    time, or whose rows come grouped by partition, can do without.
     """
 
     name: str
@@ -51,20 +52,17 @@ class Table:
 
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec, location: str) -> None:
         self.spark = spark
-        self.name = f"{_quoted(database)}.{_quoted(spec.name)}"
+        self.name = f"{quoted(database)}.{quoted(spec.name)}"
         self.location = files.make_folder(spark, location)
         self.schema = schemas.struct(spec.columns, spec.partition_by)
         self.data_columns = spec.columns.names
         self.partition_columns = spec.partition_by.names
         self._rebalance = spec.rebalance and bool(self.partition_columns)
+        self._next_version = f"{self.location}.next"
         if spark.catalog.tableExists(self.name):
             self._check_location()
         else:
-            partitioning = f"PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else ""
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-                f"OPTIONS (compression 'snappy') {partitioning} LOCATION {_string_literal(self.location)}"
-            )
+            self._declare()
         if not self.is_new():
             self.sync()
 
@@ -73,7 +71,7 @@ class Table:
 
         Naming the ``partitions`` that were written spares a listing of the whole folder.
         """
-        if self.partition_columns and not self._has_stream_log():
+        if self.partition_columns:
             if partitions is None or _any_null(partitions):
                 self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
             elif partitions:
@@ -86,25 +84,33 @@ class Table:
         The partitions may also all be given by their leading values alone.
         """
         reader = self.spark.read.schema(self.schema)
+        location = self._next_version if self._is_switching() else self.location
         if partitions is None:
-            return reader.parquet(self.location)
-        if self._has_stream_log():
-            return reader.parquet(self.location).where(self._lies_in(partitions))
+            return reader.parquet(location)
+        if location != self.location or self._has_stream_log():
+            return reader.parquet(location).where(self.lies_in(partitions))
         # Hours are listed a day at a time, which takes far fewer requests.
         folders = {self._folder_of(partition[:3]) for partition in partitions}
         present = sorted(folder for folder in folders if files.exists(self.spark, folder))
-        return reader.option("basePath", self.location).parquet(*present).where(self._lies_in(partitions))
+        return reader.option("basePath", self.location).parquet(*present).where(self.lies_in(partitions))
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not files.has_content(self.spark, self.location)
+        return not files.has_content(self.spark, self.location) and not self._is_switching()
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong. They are as many as there are folders, whatever the row count."""
         return {tuple(row) for row in rows.select(*self.partition_columns).distinct().collect()}
 
+    def lies_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs in one of the ``partitions``."""
+        given = self.partition_columns[: max(map(len, partitions), default=0)]
+        values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in given]
+        return F.concat_ws("/", *values).isin(["/".join(_folder_values(partition)) for partition in partitions])
+
     def deliver(self, rows: DataFrame) -> None:
         """Put ``rows`` into the folder as new files, as an outside writer would: the catalog is not told."""
+        self._prepare_write()
         self._write(rows, "append")
 
     def append(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
@@ -118,9 +124,19 @@ class Table:
             self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-        self.sync()
+        """Make ``rows`` the table's whole content. Whenever this fails, the old or the new version is left whole.
+
+        The new version is written beside the old one. Only then is the table marked as switching, and until its own
+        folder has been filled again, ``read`` goes to the new version.
+        """
+        self._prepare_write()
+        if self.is_new():
+            self._write(rows, "overwrite", partitionOverwriteMode="static")
+            self.sync()
+        else:
+            self._typed(rows).write.options(**files.PARQUET_OPTIONS).parquet(self._next_version, "overwrite")
+            files.write_text(self.spark, files.join(self._next_version, _SWITCH_BEGUN), "")
+            self._finish_switch()
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition] | None = None, emptied: Collection[Partition] = ()
@@ -128,6 +144,7 @@ class Table:
         """Replace the ``partitions`` that ``rows`` belong in, and leave those in ``emptied`` without rows."""
         if _any_null(emptied):
             raise ValueError("Spark cannot overwrite a partition with a null value by an empty one.")
+        self._prepare_write()
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         self.sync(partitions)
         nothing = f"SELECT {', '.join('NULL' for _ in self.data_columns)} WHERE false"
@@ -142,6 +159,32 @@ class Table:
         with overriding(self.spark, _WRITE_SETTINGS):
             return writer.start(self.location, "parquet", **files.PARQUET_OPTIONS)
 
+    def _declare(self) -> None:
+        """Spark would drop the partition columns of a table over a stream's folder, so it gets that folder later."""
+        first_location = f"{self.location}.undeclared" if self._has_stream_log() else self.location
+        partitioning = f"PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
+            f"OPTIONS (compression 'snappy') {partitioning} LOCATION {_string_literal(first_location)}"
+        )
+        if first_location != self.location:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_string_literal(self.location)}")
+
+    def _is_switching(self) -> bool:
+        begun, done = (files.join(self._next_version, mark) for mark in (_SWITCH_BEGUN, _SWITCH_DONE))
+        return files.exists(self.spark, begun) and not files.exists(self.spark, done)
+
+    def _prepare_write(self) -> None:
+        if self._has_stream_log():
+            raise ValueError(f"{self.name} belongs to a stream, whose log of files would hide these rows.")
+        self._finish_switch()
+
+    def _finish_switch(self) -> None:
+        if self._is_switching():
+            self._write(self.read(), "overwrite", partitionOverwriteMode="static")
+            files.write_text(self.spark, files.join(self._next_version, _SWITCH_DONE), "")
+            self.sync()
+
     def _has_stream_log(self) -> bool:
         """A stream's file sink logs its committed files, and Spark goes by that log instead of catalog or listing."""
         return files.exists(self.spark, files.join(self.location, "_spark_metadata"))
@@ -153,25 +196,21 @@ class Table:
             raise ValueError(f"{self.name} lies in {details['Location']}, not in {self.location}.")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        if self._has_stream_log():
-            raise ValueError(f"{self.name} belongs to a stream, whose log of files would hide these rows.")
         writer = self._laid_out(rows).write.options(**files.PARQUET_OPTIONS, **options)
         with overriding(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.location, mode, self.partition_columns)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a quiet partition into one file, and splits a busy one over many tasks."""
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = self._typed(rows)
         if not self._rebalance:
             return rows
         buckets = max(_MIN_WRITE_BUCKETS, shuffle_partitions(self.spark))
         return rows.hint("rebalance", buckets, *self.partition_columns)
 
-    def _lies_in(self, partitions: Collection[Partition]) -> Column:
-        given = self.partition_columns[: max(map(len, partitions), default=0)]
-        values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in given]
-        return F.concat_ws("/", *values).isin(["/".join(_folder_values(partition)) for partition in partitions])
-
     def _clause(self, partition: Partition) -> str:
         values = (f"{name} = '{value}'" for name, value in zip(self.partition_columns, partition))
         return f"PARTITION ({', '.join(values)})"
@@ -189,13 +228,13 @@ class Warehouse:
         self.root = files.make_folder(spark, str(root))
         self.database = database
         self._open: dict[str, Table] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_string_literal(self.root)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_string_literal(self.root)}")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the shared folder, for a job that was not told where to write."""
-        name = scratch.unique_name("run")
-        return cls(spark, files.join(scratch.shared_folder(spark), name), name)
+        root = scratch.new_folder(spark, "run")
+        return cls(spark, root, root.rpartition("/")[2])
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it if it is missing."""
@@ -203,9 +242,13 @@ class Warehouse:
             self._open[spec.name] = Table(self.spark, self.database, spec, self.folder(spec.name))
         return self._open[spec.name]
 
+    def has(self, name: str) -> bool:
+        """Whether anything, be it only an empty result, was ever written to the table of this name."""
+        return files.exists(self.spark, self.folder(name)) and bool(files.names(self.spark, self.folder(name)))
+
     def attach(self, source: Input, data_dir: str) -> str:
         """Register an input where it lies, so that it can be queried by the name that is returned."""
-        name = f"{_quoted(self.database)}.{_quoted(source.name)}"
+        name = f"{quoted(self.database)}.{quoted(source.name)}"
         location, file_format = source.find(self.spark, data_dir)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({source.schema.toDDL()}) USING {file_format} "
@@ -233,6 +276,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return [step.result() for step in running]
 
 
+def quoted(identifier: str) -> str:
+    """A name as SQL writes it, whatever characters it has."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _any_null(partitions: Collection[Partition]) -> bool:
     return any(None in partition for partition in partitions)
 
@@ -241,9 +289,5 @@ def _folder_values(partition: Partition) -> Sequence[str]:
     return [_NULL_FOLDER if value is None else str(value) for value in partition]
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def _string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

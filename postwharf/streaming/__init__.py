@@ -1,8 +1,8 @@
 """Checkpointed streams that land posts and keep tables current.
 
 Posts arrive up to days late and none may be dropped, so no stream has a watermark. Without one, Spark's state store
-could never forget a key. What a stream must remember is therefore kept in warehouse tables, mostly partitioned by
-day: a batch reads the days that it touches, and every step gives the same result when the batch is replayed.
+could never forget a key. What a stream must remember is therefore kept in the warehouse, mostly in journals: a batch
+looks up its own keys, writes only what it changes, and gives the same result when it is replayed.
 
 Each job drains its source and returns the table that it maintains. Given an interval in ``every``, it runs until it
 is stopped instead.

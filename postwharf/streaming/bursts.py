@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwharf.functions.clock import DAY_SECONDS, MINUTE_SECONDS, utc_date
+from postwharf.functions.clock import MICROS_PER_SECOND, MINUTE_SECONDS
 from postwharf.functions.text import hashtags
 from postwharf.operators.dimensions import usable_records
-from postwharf.operators.merging import Rewrite, append_missing
-from postwharf.operators.sessions import join_spans, sessions
-from postwharf.schemas import DATE, INT, LONG, STRING, TIMESTAMP, struct
+from postwharf.operators.joins import broadcast_if_small, without_keys_of
+from postwharf.operators.sessions import join_spans, short_spans
+from postwharf.schemas import LONG, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import STAGED_POSTS
+from postwharf.sources.journal import Journal, JournalSpec
 from postwharf.sources.scratch import Scratch
-from postwharf.sources.tables import TableSpec, Warehouse
+from postwharf.sources.tables import Warehouse
 from postwharf.streaming.maintain import maintain
 
 __all__ = ["stream_hashtag_bursts"]
@@ -19,61 +20,51 @@ __all__ = ["stream_hashtag_bursts"]
 BURST_GAP_SECONDS = 30 * MINUTE_SECONDS
 MIN_BURST_USES = 3
 
-USES = TableSpec("hashtag_uses", struct(hashtag=STRING, tweet_id=STRING, created_at=TIMESTAMP), struct(use_date=DATE))
-STRETCHES = TableSpec(
-    "hashtag_stretches",
-    struct(hashtag=STRING, start=TIMESTAMP, end=TIMESTAMP, uses=LONG),
-    struct(use_date=DATE, nears_midnight=INT),
-)
-BURSTS = TableSpec(
+USES = JournalSpec("hashtag_uses", struct(tweet_id=STRING, created_at=TIMESTAMP, hashtag=STRING))
+# Holds every stretch, since a short one may grow. One that was joined to an earlier one is left with 0 uses.
+BURSTS = JournalSpec(
     "hashtag_bursts",
-    struct(hashtag=STRING, burst_start=TIMESTAMP, burst_end=TIMESTAMP, uses=LONG),
-    struct(end_date=DATE),
+    struct(hashtag=STRING, burst_start=TIMESTAMP),
+    struct(burst_end=TIMESTAMP, uses=LONG),
+    shown=f"uses >= {MIN_BURST_USES}",
+    sort_by=("burst_end",),
 )
 
+_SPAN = ("hashtag", "start", "end", "uses")
 
-def update_bursts(arrived: DataFrame, warehouse: Warehouse) -> None:
-    """Take in a batch of hashtag uses, and replace the bursts that it may have started, extended or joined.
 
-    Uses are cut into stretches within their day, so only the batch's days are read in full. Bursts are chains of
-    stretches; of older days, only a stretch that ends close to midnight can be part of a chain that changed.
-    """
-    uses, stretches, bursts = (warehouse.table(spec) for spec in (USES, STRETCHES, BURSTS))
-    days = append_missing(uses, arrived)
-    if not days:
-        return
+def update_bursts(arrived: DataFrame, batch: int, warehouse: Warehouse) -> None:
+    """Merge the new ones among a batch of uses into the stretches of their own hashtags, and record what changed."""
+    uses, bursts = Journal(warehouse, USES), Journal(warehouse, BURSTS)
     with Scratch(warehouse.spark) as scratch:
-        daily = scratch.keep(_daily_stretches(uses.read(days)))
-        Rewrite(stretches, stretches.partitions_of(stretches.read(days)), daily).apply()
+        new = uses.record_unseen(batch, scratch.keep(arrived.distinct()))
+        old = scratch.keep(_stretches_within_reach(new, bursts, batch))
+        spans = short_spans(new.withColumn("uses", F.lit(1)), ["hashtag"], "created_at", BURST_GAP_SECONDS, ["uses"])
+        joined = join_spans(old.union(spans), ["hashtag"], BURST_GAP_SECONDS, ["uses"])
 
-        since = F.date_sub(F.lit(min(days)[0]), 1)
-        links = stretches.read().where((F.col("use_date") >= since) | (F.col("nears_midnight") == 1))
-        may_have_changed = F.col("end_date") >= since
-        current = scratch.keep(_bursts(links).where(may_have_changed))
-        Rewrite(bursts, bursts.partitions_of(bursts.read().where(may_have_changed)), current).apply()
+        before = old.select("hashtag", "start", F.col("end").alias("old_end"), F.col("uses").alias("old_uses"))
+        changed = joined.join(before, ["hashtag", "start"], "full").where(~F.col("uses").eqNullSafe(F.col("old_uses")))
+        entries = changed.select("hashtag", "start", F.coalesce("end", "old_end"), F.coalesce("uses", F.lit(0)))
+        bursts.record(batch, entries.toDF(*BURSTS.columns.names))
 
 
 def stream_hashtag_bursts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of hashtag bursts: three or more uses with no pause of over 30 minutes between them."""
-    uses = usable_records(STAGED_POSTS.stream(spark, data_dir, spread=True)).select(
-        F.explode(hashtags("text")).alias("hashtag"), "tweet_id", "created_at", utc_date("created_at").alias("use_date")
-    )
+    records = usable_records(STAGED_POSTS.stream(spark, data_dir))
+    uses = records.select("tweet_id", "created_at", F.explode(hashtags("text")).alias("hashtag"))
     return maintain(BURSTS, uses, update_bursts, warehouse, every)
 
 
-def _daily_stretches(uses: DataFrame) -> DataFrame:
-    counted = uses.withColumn("uses", F.lit(1))
-    daily = sessions(counted, ["hashtag", "use_date"], "created_at", BURST_GAP_SECONDS, ["uses"])
-    nears_midnight = F.pmod(F.unix_seconds("end"), F.lit(DAY_SECONDS)) >= DAY_SECONDS - BURST_GAP_SECONDS
-    return daily.withColumn("nears_midnight", nears_midnight.cast("int"))
+def _stretches_within_reach(new: DataFrame, bursts: Journal, batch: int) -> DataFrame:
+    """The stretches that end late enough for a new use of their hashtag to join them.
 
-
-def _bursts(stretches: DataFrame) -> DataFrame:
-    return (
-        join_spans(stretches, ["hashtag"], BURST_GAP_SECONDS, ["uses"])
-        .where(F.col("uses") >= MIN_BURST_USES)
-        .withColumn("end_date", utc_date("end"))
-        .withColumnsRenamed({"start": "burst_start", "end": "burst_end"})
-    )
+    A stretch's end never moves back, so entries can be filtered by it before they are merged.
+    """
+    earliest_end = F.unix_micros(F.min("created_at")) - BURST_GAP_SECONDS * MICROS_PER_SECOND
+    of_any_hashtag = F.timestamp_micros(F.lit(new.agg(earliest_end).first()[0]).cast("long"))
+    reach = broadcast_if_small(new.groupBy("hashtag").agg(F.timestamp_micros(earliest_end).alias("earliest_end")))
+    entries = bursts.entries_before(batch).where(F.col("burst_end") >= of_any_hashtag).join(reach, "hashtag")
+    stretches = bursts.merged(entries.where(F.col("burst_end") >= F.col("earliest_end")))
+    return stretches.where(F.col("uses") > 0).select(*BURSTS.columns.names).toDF(*_SPAN)

@@ -1,24 +1,26 @@
 """Exact distinct counts per time window, for the live dashboard.
 
 A window starts every five minutes, so twelve start in each hour. For each hour, label and member, the stream records
-in twelve bits the windows in which the member was counted. A batch appends only the bits that are not set yet, so a
-window's distinct count is a plain sum of bits, and overlapping windows cost no more rows than adjacent ones.
+in twelve bits the windows in which the member was counted. A batch records only the bits that are not set yet, and a
+tally of them per window. A window's distinct count is the sum of its tallies, so nothing is ever counted again, and
+overlapping windows cost no more rows than adjacent ones.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwharf.functions.clock import HOUR_SECONDS, MINUTE_SECONDS, period_number, period_start, utc_date
+from postwharf.functions.clock import HOUR_SECONDS, MINUTE_SECONDS, period_number, period_start
 from postwharf.functions.measures import total
-from postwharf.operators.joins import with_keys_of
 from postwharf.operators.lines import valid_records
 from postwharf.operators.vocabulary import Vocabulary
-from postwharf.schemas import DATE, INT, LONG, STRING, TIMESTAMP, struct
+from postwharf.schemas import INT, LONG, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import POST_LINES
+from postwharf.sources.journal import Journal, JournalSpec
 from postwharf.sources.scratch import Scratch
-from postwharf.sources.tables import Table, TableSpec, Warehouse
+from postwharf.sources.tables import Warehouse
 from postwharf.streaming.maintain import maintain
 
 __all__ = ["stream_live_counters", "stream_sliding_country_counts"]
@@ -26,41 +28,38 @@ __all__ = ["stream_live_counters", "stream_sliding_country_counts"]
 STEP_SECONDS = 5 * MINUTE_SECONDS
 STEPS_PER_HOUR = HOUR_SECONDS // STEP_SECONDS
 
-_DAY = struct(window_date=DATE)
-_COUNTED = struct(hour_number=LONG, label=STRING, member=STRING, windows=INT)
-_MEMBER_KEY = ["hour_number", "label", "member"]
+_MEMBER = struct(hour_number=LONG, label=STRING, member=STRING)
+_MEASURES = struct(num_tweets=LONG, num_authors=LONG, num_verified=LONG)
+_ADDED_UP = {name: f"sum({name})" for name in _MEASURES.names}
 
-LIVE_COUNTERS = TableSpec(
-    "live_counters", struct(window_start=TIMESTAMP, num_tweets=LONG, num_authors=LONG, num_verified=LONG), _DAY
+LIVE_COUNTERS = JournalSpec("live_counters", struct(window_start=TIMESTAMP), _MEASURES, _ADDED_UP)
+LIVE_COUNTED = JournalSpec("live_counters_members", _MEMBER, struct(windows=INT), {"windows": "bit_or(windows)"})
+SLIDING_COUNTS = JournalSpec(
+    "sliding_country_counts", struct(window_start=TIMESTAMP, country=STRING), struct(num_tweets=LONG), _ADDED_UP
 )
-LIVE_COUNTED = TableSpec("live_counters_members", _COUNTED, _DAY)
-SLIDING_COUNTS = TableSpec(
-    "sliding_country_counts", struct(window_start=TIMESTAMP, country=STRING, num_tweets=LONG), _DAY
-)
-SLIDING_COUNTED = TableSpec("sliding_country_members", _COUNTED, _DAY)
+SLIDING_COUNTED = replace(LIVE_COUNTED, name="sliding_country_members")
 
 
-def count_members(events: DataFrame, counted: Table, window_steps: int) -> DataFrame:
-    """Record events of ``created_at``, ``label`` and ``member``, and count the ``members`` of each window and label.
+def count_new_members(events: DataFrame, batch: int, counted: Journal, window_steps: int) -> DataFrame:
+    """Record events of ``created_at``, ``label`` and ``member``, and count the new ``members`` per window and label.
 
-    Windows last ``window_steps`` steps, at most an hour. The result covers the days that the events touch, whole.
+    Windows last ``window_steps`` steps, at most an hour.
     """
-    with Scratch(counted.spark) as scratch:
+    with Scratch(events.sparkSession) as scratch:
         claims = scratch.keep(_window_bits(events, window_steps))
-        days = counted.partitions_of(claims)
-        earlier = with_keys_of(counted.read(days), claims, _MEMBER_KEY)
-        taken = earlier.groupBy(*_MEMBER_KEY).agg(F.bit_or("windows").alias("taken"))
+        taken = counted.look_up(batch, claims, _MEMBER.names).withColumnRenamed("windows", "taken")
         free = F.col("windows").bitwiseAND(F.bitwise_not(F.coalesce("taken", F.lit(0))))
-        counted.append(claims.join(taken, _MEMBER_KEY, "left").withColumn("windows", free).where(F.col("windows") != 0))
+        unclaimed = claims.join(taken, _MEMBER.names, "left").withColumn("windows", free)
+        new = counted.record(batch, unclaimed.where(F.col("windows") != 0))
 
     per_window = F.array(*(F.sum(F.getbit("windows", F.lit(step))) for step in range(STEPS_PER_HOUR)))
-    hours = counted.read(days).groupBy("window_date", "hour_number", "label").agg(per_window.alias("counts"))
+    hours = new.groupBy("hour_number", "label").agg(per_window.alias("counts"))
     windows = hours.select("*", F.posexplode("counts").alias("step", "members")).where(F.col("members") > 0)
     start = period_start(F.col("hour_number") * STEPS_PER_HOUR + F.col("step"), STEP_SECONDS)
-    return windows.select("window_date", start.alias("window_start"), "label", "members")
+    return windows.select(start.alias("window_start"), "label", "members")
 
 
-def update_live_counters(lines: DataFrame, warehouse: Warehouse) -> None:
+def update_live_counters(lines: DataFrame, batch: int, warehouse: Warehouse) -> None:
     """Count a batch of lines into the five-minute counters."""
     members = {
         "num_tweets": F.col("tweet_id"),
@@ -69,18 +68,18 @@ def update_live_counters(lines: DataFrame, warehouse: Warehouse) -> None:
     }
     records = valid_records(lines, "author_id", "verified").withColumns(members)
     events = records.unpivot("created_at", list(members), "label", "member").dropna()
-    counts = count_members(events, warehouse.table(LIVE_COUNTED), window_steps=1)
+    counts = count_new_members(events, batch, Journal(warehouse, LIVE_COUNTED), window_steps=1)
     columns = (total(F.when(F.col("label") == name, F.col("members"))).alias(name) for name in members)
-    warehouse.table(LIVE_COUNTERS).replace_partitions(counts.groupBy("window_date", "window_start").agg(*columns))
+    Journal(warehouse, LIVE_COUNTERS).record(batch, counts.groupBy("window_start").agg(*columns))
 
 
-def update_sliding_counts(lines: DataFrame, warehouse: Warehouse, countries: Vocabulary) -> None:
+def update_sliding_counts(lines: DataFrame, batch: int, warehouse: Warehouse, countries: Vocabulary) -> None:
     """Count a batch of lines into the hour-long windows of the countries that they name."""
     mentions = countries.phrase_matches(valid_records(lines, "text").select("created_at", "tweet_id", "text"))
     events = mentions.withColumnsRenamed({"country": "label", "tweet_id": "member"})
-    counts = count_members(events, warehouse.table(SLIDING_COUNTED), window_steps=STEPS_PER_HOUR)
+    counts = count_new_members(events, batch, Journal(warehouse, SLIDING_COUNTED), window_steps=STEPS_PER_HOUR)
     named = counts.withColumnsRenamed({"label": "country", "members": "num_tweets"})
-    warehouse.table(SLIDING_COUNTS).replace_partitions(named)
+    Journal(warehouse, SLIDING_COUNTS).record(batch, named)
 
 
 def stream_live_counters(
@@ -90,7 +89,7 @@ def stream_live_counters(
 
     Windows go by the time of the post, so a late line corrects an old window, and a repeated one changes nothing.
     """
-    lines = POST_LINES.stream(spark, data_dir, spread=True)
+    lines = POST_LINES.stream(spark, data_dir)
     return maintain(LIVE_COUNTERS, lines, update_live_counters, warehouse, every)
 
 
@@ -99,7 +98,7 @@ def stream_sliding_country_counts(
 ) -> DataFrame:
     """Keep the number of distinct posts that named each country within an hour, for an hour from every five minutes."""
     step = partial(update_sliding_counts, countries=Vocabulary.of_countries(spark, data_dir))
-    return maintain(SLIDING_COUNTS, POST_LINES.stream(spark, data_dir, spread=True), step, warehouse, every)
+    return maintain(SLIDING_COUNTS, POST_LINES.stream(spark, data_dir), step, warehouse, every)
 
 
 def _window_bits(events: DataFrame, window_steps: int) -> DataFrame:
@@ -118,7 +117,6 @@ def _window_bits(events: DataFrame, window_steps: int) -> DataFrame:
     return (
         events.select("label", "member", F.inline(both_hours))
         .where(F.col("windows") != 0)
-        .groupBy(*_MEMBER_KEY)
+        .groupBy(*_MEMBER.names)
         .agg(F.bit_or("windows").alias("windows"))
-        .withColumn("window_date", utc_date(period_start(F.col("hour_number"), HOUR_SECONDS)))
     )

@@ -1,5 +1,8 @@
 """Landing streams of JSON lines and of response pages as Parquet, partitioned by the hour of each post."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +13,10 @@ from postwharf.operators.merging import append_missing
 from postwharf.operators.pages import page_entries, post_records
 from postwharf.plans.layout import STAGING
 from postwharf.schemas import HOUR, HOUR_KEY, INT, LONG, RECORD, STRING, struct
-from postwharf.sources.deliveries import replay, split_evenly
+from postwharf.sources.deliveries import deliver_once, deliveries_in, split_evenly
 from postwharf.sources.inputs import POST_LINES, SEARCH_PAGES, stream_folder
-from postwharf.sources.streams import drain, running_stream
+from postwharf.sources.lease import StreamRunning, await_release, start_alone
+from postwharf.sources.streams import drain
 from postwharf.sources.tables import Table, TableSpec, Warehouse
 from postwharf.streaming.maintain import maintain
 
@@ -23,23 +27,54 @@ QUARANTINE = TableSpec("quarantine", struct(line_id=LONG, value=STRING, reason=S
 PAGE_STAGING = TableSpec("page_staging", struct(struct(page_id=LONG, entry_no=INT), RECORD), HOUR)
 
 
+class LineInbox:
+    """A folder of the warehouse into which lines are delivered for the landing stream."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._spark, self._folder = warehouse.spark, warehouse.folder("inbox")
+
+    def deliver(self, name: str, lines: DataFrame) -> None:
+        """Add ``lines`` all at once, unless a delivery of this name was made before."""
+        deliver_once(self._spark, self._folder, name, lines.write.mode("overwrite").parquet)
+
+    def stream(self) -> DataFrame:
+        """All lines that were or will be delivered."""
+        return stream_folder(self._spark, deliveries_in(self._folder), POST_LINES.schema)
+
+
 def start_landing(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None, checkpoint: str | None = None
 ) -> StreamingQuery:
     """Start appending one row per line to the warehouse's staging folder; an unreadable line lands as nulls.
 
-    The checkpoint is kept in the warehouse too, unless another place is given.
+    The checkpoint is kept in the warehouse too, unless another place is given. Raises ``StreamRunning`` if a stream
+    of any session or process is using it.
     """
+    checkpoint, staging = checkpoint or warehouse.checkpoint(STAGING.name), warehouse.table(STAGING)
+    records = parse_lines(lines)
+    return start_alone(warehouse.spark, checkpoint, lambda: staging.append_stream(records, checkpoint, every))
+
+
+@contextmanager
+def running_landing(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, checkpoint: str | None = None
+) -> Iterator[StreamingQuery]:
+    """``start_landing`` for the length of the block, after which any other process can take over at once."""
     checkpoint = checkpoint or warehouse.checkpoint(STAGING.name)
-    return warehouse.table(STAGING).append_stream(parse_lines(lines), checkpoint, every)
+    landing = start_landing(lines, warehouse, every, checkpoint)
+    try:
+        yield landing
+    finally:
+        landing.stop()
+        await_release(checkpoint)
 
 
 def catch_up_landing(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None, checkpoint: str | None = None
 ) -> Table:
-    """Land the waiting lines, unless the landing stream is running already, and return the staging table."""
-    if not running_stream(warehouse.spark, checkpoint or warehouse.checkpoint(STAGING.name)):
-        drain(start_landing(lines, warehouse, every, checkpoint))
+    """Land the waiting lines, unless the landing stream is running somewhere, and return the staging table."""
+    with suppress(StreamRunning), running_landing(lines, warehouse, every, checkpoint) as landing:
+        drain(landing)
     staging = warehouse.table(STAGING)
     staging.sync()
     return staging
@@ -67,7 +102,7 @@ def land_post_stream(
     Repeats and late lines are kept. A line that is not one JSON object lands as nulls, and a missing or wrongly
     typed field as a null field.
     """
-    lines = POST_LINES.stream(spark, data_dir, spread=True)
+    lines = POST_LINES.stream(spark, data_dir)
     return catch_up_landing(lines, warehouse or Warehouse.fresh(spark), every, checkpoint).read()
 
 
@@ -78,10 +113,11 @@ def landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     time with nothing new. The counts must add up to the number of lines.
     """
     warehouse = Warehouse.fresh(spark)
-    inbox = warehouse.folder("inbox")
-    deliveries = split_evenly(POST_LINES.read(spark, data_dir, spread=True), "received_at", 2)
-    replay(deliveries, inbox, lambda lines: start_landing(lines, warehouse))
-    landed = catch_up_landing(stream_folder(spark, inbox, POST_LINES.schema), warehouse).read().groupBy(*HOUR_KEY)
+    inbox = LineInbox(warehouse)
+    for name, lines in zip(("earlier", "later"), split_evenly(POST_LINES.read(spark, data_dir), "received_at", 2)):
+        inbox.deliver(name, lines)
+        catch_up_landing(inbox.stream(), warehouse)
+    landed = catch_up_landing(inbox.stream(), warehouse).read().groupBy(*HOUR_KEY)
     return landed.agg(F.count("*").alias("landed_rows"), F.count_distinct("tweet_id").alias("num_tweets"))
 
 
@@ -95,7 +131,7 @@ def land_posts_validated(
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     landed, quarantine = warehouse.table(VALIDATED_STAGING), warehouse.table(QUARANTINE)
-    lines = POST_LINES.stream(spark, data_dir, spread=True)
+    lines = POST_LINES.stream(spark, data_dir)
     rejected = parse_lines(lines, "tweet_id").where(F.col("outcome") != LANDED).withColumnRenamed("outcome", "reason")
     drain(
         landed.append_stream(valid_records(lines), warehouse.checkpoint(VALIDATED_STAGING.name), every),
@@ -110,4 +146,5 @@ def stream_page_landing(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Land post records straight from a stream of response pages, taking each page once however late it comes again."""
-    return maintain(PAGE_STAGING, SEARCH_PAGES.stream(spark, data_dir), land_pages, warehouse, every)
+    pages = SEARCH_PAGES.stream(spark, data_dir)
+    return maintain(PAGE_STAGING, pages, lambda batch, _, target: land_pages(batch, target), warehouse, every)

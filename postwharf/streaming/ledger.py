@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from postwharf.operators.lines import LANDED, parse_lines
 from postwharf.schemas import INT, LONG, RECORD, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import POST_LINES
-from postwharf.sources.streams import drain, stream_writer
 from postwharf.sources.tables import TableSpec, Warehouse
+from postwharf.streaming.maintain import maintain
 
 __all__ = ["stream_batch_ledger"]
 
@@ -65,10 +65,7 @@ def stream_batch_ledger(
     A line is valid if it has a post id and a readable time. A transfer has one row even if it arrives over several
     batches of the stream.
     """
-    warehouse = warehouse or Warehouse.fresh(spark)
-    writer = stream_writer(POST_LINES.stream(spark, data_dir, spread=True), warehouse.checkpoint(LEDGER.name), every)
-    drain(writer.foreachBatch(lambda lines, number: record_transfers(lines, number, warehouse)).start())
-    return warehouse.table(LEDGER).read().select(*_ENTRY.names)
+    return maintain(LEDGER, POST_LINES.stream(spark, data_dir), record_transfers, warehouse, every)
 
 
 def _summed_up() -> list[Column]:

@@ -3,20 +3,32 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from postwharf.schemas import LONG, struct
+from postwharf.sources.journal import Journal, JournalSpec
 from postwharf.sources.streams import drain, for_each_batch
-from postwharf.sources.tables import TableSpec, Warehouse
+from postwharf.sources.tables import Table, TableSpec, Warehouse
 
-BatchStep = Callable[[DataFrame, Warehouse], None]
+BatchStep = Callable[[DataFrame, int, Warehouse], None]
+
+STREAM_BATCH = struct(stream_batch=LONG)
 
 
 def maintain(
-    spec: TableSpec, stream: DataFrame, step: BatchStep, warehouse: Warehouse | None, every: str | None
+    spec: TableSpec | JournalSpec, stream: DataFrame, step: BatchStep, warehouse: Warehouse | None, every: str | None
 ) -> DataFrame:
-    """Apply ``step`` to each batch of ``stream``, then return the data columns of the table that it maintains.
+    """Apply ``step`` to each batch of ``stream`` and its number, then return the table that it maintains.
 
     Columns that a step ignores are still read, so ``stream`` should have only those that are needed.
     """
     warehouse = warehouse or Warehouse.fresh(stream.sparkSession)
-    drain(for_each_batch(stream, lambda batch: step(batch, warehouse), warehouse.checkpoint(spec.name), every))
-    return warehouse.table(spec).read().select(*spec.columns.names)
+    checkpoint = warehouse.checkpoint(spec.name)
+    drain(for_each_batch(stream, lambda rows, batch: step(rows, batch, warehouse), checkpoint, every))
+    maintained = Journal(warehouse, spec) if isinstance(spec, JournalSpec) else warehouse.table(spec)
+    return maintained.read().select(*spec.columns.names)
+
+
+def append_batch(output: Table, batch: int, rows: DataFrame) -> None:
+    """Add ``rows`` to a table that is partitioned by ``STREAM_BATCH``; a replay takes the place of its first try."""
+    output.replace_partitions(rows.withColumn("stream_batch", F.lit(batch)), [(batch,)])

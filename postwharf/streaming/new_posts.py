@@ -3,40 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwharf.operators.joins import with_ids_of, without_keys_of
 from postwharf.operators.lines import valid_records
 from postwharf.schemas import LONG, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import POST_LINES, STORED_POSTS
+from postwharf.sources.journal import Journal, JournalSpec
 from postwharf.sources.scratch import Scratch
 from postwharf.sources.tables import TableSpec, Warehouse
-from postwharf.streaming.maintain import maintain
+from postwharf.streaming.maintain import STREAM_BATCH, append_batch, maintain
 
 __all__ = ["stream_new_posts"]
 
-NEW_POSTS = TableSpec("new_posts", struct(tweet_id=STRING, line_id=LONG, created_at=TIMESTAMP))
+_FIRST_LINE = struct(tweet_id=STRING, line_id=LONG, created_at=TIMESTAMP)
 
+NEW_POSTS = TableSpec("new_posts", _FIRST_LINE, STREAM_BATCH, rebalance=False)
+KNOWN_IDS = JournalSpec("known_post_ids", struct(tweet_id=STRING))
 
-def pass_on_new_posts(lines: DataFrame, warehouse: Warehouse, stored_posts: DataFrame) -> None:
-    """Append the first line of each post that is neither stored nor passed on yet. The output is its own memory."""
-    passed_on = warehouse.table(NEW_POSTS)
-    first_lines = (
-        valid_records(lines, "tweet_id")
-        .groupBy("tweet_id")
-        .agg(F.min("line_id").alias("line_id"), F.min_by("created_at", "line_id").alias("created_at"))
+# Every batch must see all files that the dimension has by then, however many bytes they are.
+_ALL_BYTES = 2**62
+
+
+def pass_on_new_posts(sightings: DataFrame, batch: int, warehouse: Warehouse) -> None:
+    """Append the first line of each post that is not known yet. A sighting without a line is one in the dimension."""
+    posts = sightings.groupBy("tweet_id").agg(
+        F.min("line_id").alias("line_id"),
+        F.min_by("created_at", "line_id").alias("created_at"),
+        F.bool_or(F.isnull("line_id")).alias("is_stored"),
     )
     with Scratch(warehouse.spark) as scratch:
-        arrived = scratch.keep(first_lines)
-        known = passed_on.read().select("tweet_id").union(stored_posts.select("tweet_id"))
-        passed_on.append(without_keys_of(arrived, with_ids_of(known, arrived, "tweet_id").distinct(), ["tweet_id"]))
+        posts = scratch.keep(posts)
+        unseen = Journal(warehouse, KNOWN_IDS).record_unseen(batch, posts)
+        append_batch(warehouse.table(NEW_POSTS), batch, posts.where(~F.col("is_stored")).join(unseen, "tweet_id"))
 
 
 def stream_new_posts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Pass on each post when it first arrives and never again, unless the post dimension holds it already."""
-
-    def step(lines: DataFrame, target: Warehouse) -> None:
-        # The dimension is listed anew for each batch, because loads keep changing it.
-        pass_on_new_posts(lines, target, STORED_POSTS.read(spark, data_dir))
+    """Pass on each post when it first arrives and never again, unless the post dimension holds it already.
 
-    return maintain(NEW_POSTS, POST_LINES.stream(spark, data_dir, spread=True), step, warehouse, every)
+    The dimension's files are followed too, so each is read once, and a batch consults only a sorted index of ids.
+    """
+    lines = valid_records(POST_LINES.stream(spark, data_dir), "tweet_id").select(*_FIRST_LINE.names)
+    stored = STORED_POSTS.stream(spark, data_dir, _ALL_BYTES).select("tweet_id").dropna()
+    return maintain(NEW_POSTS, lines.unionByName(stored, allowMissingColumns=True), pass_on_new_posts, warehouse, every)

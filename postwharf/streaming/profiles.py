@@ -1,12 +1,12 @@
 """Every author's current profile."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwharf.schemas import INT, PROFILE, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import STAGED_POSTS
-from postwharf.sources.scratch import Scratch
-from postwharf.sources.tables import TableSpec, Warehouse
+from postwharf.sources.journal import Journal, JournalSpec
+from postwharf.sources.tables import Warehouse
 from postwharf.streaming.maintain import maintain
 
 __all__ = ["stream_author_profiles"]
@@ -15,37 +15,30 @@ _FIELDS = struct(PROFILE, author_tweet_count=INT)
 _AS_OF = {name: f"{name}_as_of" for name in _FIELDS.names}
 
 # Each field is stored with the time at which it landed, so that an older row that is read later cannot replace it.
-PROFILES = TableSpec(
+PROFILES = JournalSpec(
     "author_profiles",
-    struct(
-        struct(author_id=STRING),
-        _FIELDS,
-        first_seen_at=TIMESTAMP,
-        last_seen_at=TIMESTAMP,
-        **dict.fromkeys(_AS_OF.values(), TIMESTAMP),
-    ),
-    struct(author_bucket=INT),
+    struct(author_id=STRING),
+    struct(_FIELDS, first_seen_at=TIMESTAMP, last_seen_at=TIMESTAMP, **dict.fromkeys(_AS_OF.values(), TIMESTAMP)),
+    {
+        "first_seen_at": "min(first_seen_at)",
+        "last_seen_at": "max(last_seen_at)",
+        **{name: f"max(struct({as_of}, {name})).{name}" for name, as_of in _AS_OF.items()},
+        **{as_of: f"max({as_of})" for as_of in _AS_OF.values()},
+    },
 )
 
-# Part of the table's layout: changing it means rebuilding the table.
-_BUCKETS = 64
 
-
-def update_profiles(records: DataFrame, warehouse: Warehouse) -> None:
-    """Merge a batch of staged records into the profile table, rewriting the buckets of their authors."""
-    profiles = warehouse.table(PROFILES)
+def update_profiles(records: DataFrame, batch: int, warehouse: Warehouse) -> None:
+    """Record one entry for each author of a batch of staged records. No stored profile is read or written."""
     sightings = records.where(F.isnotnull("author_id")).withColumns(
         {
-            "author_bucket": F.pmod(F.xxhash64("author_id"), F.lit(_BUCKETS)).cast("int"),
             "first_seen_at": F.col("landed_at"),
             "last_seen_at": F.col("landed_at"),
             **{as_of: F.when(F.isnotnull(name), F.col("landed_at")) for name, as_of in _AS_OF.items()},
         }
     )
-    with Scratch(warehouse.spark) as scratch:
-        arrived = scratch.keep(_newest_values(sightings))
-        buckets = profiles.partitions_of(arrived)
-        profiles.replace_partitions(_newest_values(profiles.read(buckets).unionByName(arrived)), buckets)
+    profiles = Journal(warehouse, PROFILES)
+    profiles.record(batch, profiles.merged(sightings))
 
 
 def stream_author_profiles(
@@ -54,14 +47,3 @@ def stream_author_profiles(
     """Keep each author's latest known value of every profile field; a missing value never erases a known one."""
     records = STAGED_POSTS.stream(spark, data_dir).select("author_id", "landed_at", *_FIELDS.names)
     return maintain(PROFILES, records, update_profiles, warehouse, every).drop(*_AS_OF.values())
-
-
-def _newest_values(profiles: DataFrame) -> DataFrame:
-    def newest(name: str) -> Column:
-        return F.max(F.struct(_AS_OF[name], name))
-
-    return profiles.groupBy("author_id", "author_bucket").agg(
-        *(newest(name)[column].alias(column) for name, as_of in _AS_OF.items() for column in (name, as_of)),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-    )

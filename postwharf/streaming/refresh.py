@@ -1,33 +1,19 @@
 """Keeping the dimensions and the hourly fact current while records land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.plans.hourly import HourlyMart
 from postwharf.plans.layout import HOURLY_FACT, STAGING
-from postwharf.sources import files
-from postwharf.sources.deliveries import replay, split_evenly
-from postwharf.sources.inputs import BATCH_BYTES, POST_LINES, STAGED_POSTS, stream_folder
-from postwharf.sources.scratch import Scratch
+from postwharf.sources.deliveries import split_backlog
+from postwharf.sources.inputs import POST_LINES, STAGED_POSTS, stream_folder
 from postwharf.sources.streams import drain, for_each_batch
 from postwharf.sources.tables import Warehouse
-from postwharf.streaming.landing import start_landing
+from postwharf.streaming.landing import running_landing
 
 __all__ = ["live_warehouse_run", "stream_warehouse_refresh"]
 
 
-def start_refresh(records: DataFrame, mart: HourlyMart, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start merging each batch of records into the mart."""
-
-    def refresh(batch: DataFrame) -> None:
-        # A refresh looks at its records several times, mostly at one column.
-        with Scratch(records.sparkSession) as scratch:
-            mart.refresh(scratch.keep(batch))
-
-    return for_each_batch(records, refresh, checkpoint, every)
-
-
 def follow_lines(lines: DataFrame, warehouse: Warehouse, countries: Vocabulary, every: str | None = None) -> HourlyMart:
     """Land a stream of lines, and refresh the mart from the landed files in a second stream.
 
@@ -35,16 +21,15 @@ def follow_lines(lines: DataFrame, warehouse: Warehouse, countries: Vocabulary,
     they drain their sources one after the other.
     """
     mart, staging = HourlyMart(warehouse, countries), warehouse.table(STAGING)
-    landing = start_landing(lines, warehouse, every)
-    try:
+    with running_landing(lines, warehouse, every) as landing:
         # A file stream settles at its start which columns are partition columns, so it needs a first landed file.
         while not landing.awaitTermination(timeout=1):
             if every and staging.read().inputFiles():
                 break
         landed = stream_folder(warehouse.spark, staging.location, staging.schema)
-        drain(landing, start_refresh(landed, mart, warehouse.checkpoint("landed_records"), every))
-    finally:
-        landing.stop()
+        checkpoint = warehouse.checkpoint("landed_records")
+        drain(landing, for_each_batch(landed, lambda records, _: mart.refresh(records), checkpoint, every))
+    staging.sync()
     return mart
 
 
@@ -52,7 +37,7 @@ def live_warehouse_run(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Carry JSON lines all the way to the hourly fact: land them, and refresh the hours that each batch concerns."""
-    lines, countries = POST_LINES.stream(spark, data_dir, spread=True), Vocabulary.of_countries(spark, data_dir)
+    lines, countries = POST_LINES.stream(spark, data_dir), Vocabulary.of_countries(spark, data_dir)
     return follow_lines(lines, warehouse or Warehouse.fresh(spark), countries, every).report()
 
 
@@ -61,18 +46,15 @@ def stream_warehouse_refresh(
 ) -> DataFrame:
     """Update both dimensions and the hourly fact after each batch of staged records, in the affected hours only.
 
-    With an interval it follows the staging files as they appear. Without one it works off what is there in about
-    ``batches`` batches. A batch consists of whole files, so a table with too few of them is first cut up by arrival.
+    The staging files are read where they lie, each once, so a run with nothing new writes nothing. A backlog of
+    several days is worked off in up to ``batches`` batches, in the order of arrival.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     mart = HourlyMart(warehouse, Vocabulary.of_countries(spark, data_dir))
-    location, _ = STAGED_POSTS.find(spark, data_dir)
-    if every or files.file_count(spark, location) > batches:
-        batch_bytes = BATCH_BYTES if every else files.size(spark, location) // batches + 1
-        records = STAGED_POSTS.stream(spark, data_dir, batch_bytes=batch_bytes)
-        drain(start_refresh(records, mart, warehouse.checkpoint(HOURLY_FACT.name), every))
-    else:
-        arrivals = split_evenly(STAGED_POSTS.read(spark, data_dir), "landed_at", batches)
-        checkpoint = warehouse.checkpoint("replayed_records")
-        replay(arrivals, warehouse.folder("replayed_records"), lambda records: start_refresh(records, mart, checkpoint))
+
+    def refresh(arrived: DataFrame, _: int) -> None:
+        for records in split_backlog(arrived, "landed_at", batches):
+            mart.refresh(records)
+
+    drain(for_each_batch(STAGED_POSTS.stream(spark, data_dir), refresh, warehouse.checkpoint(HOURLY_FACT.name), every))
     return mart.report()

@@ -3,45 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwharf.functions.clock import DAY_SECONDS, utc_date
+from postwharf.functions.clock import DAY_SECONDS
 from postwharf.operators.dimensions import usable_records
-from postwharf.operators.joins import lookup, with_keys_of
-from postwharf.operators.merging import append_missing
+from postwharf.operators.joins import lookup
 from postwharf.operators.pages import entry_parent_ids, entry_time, page_entries
-from postwharf.schemas import DATE, LONG, STRING, TIMESTAMP, struct
+from postwharf.schemas import LONG, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import SEARCH_PAGES
+from postwharf.sources.journal import Journal, JournalSpec
 from postwharf.sources.scratch import Scratch
 from postwharf.sources.tables import TableSpec, Warehouse
-from postwharf.streaming.maintain import maintain
+from postwharf.streaming.maintain import STREAM_BATCH, append_batch, maintain
 
 __all__ = ["stream_reply_matching"]
 
 _MAX_DELAY_MS = DAY_SECONDS * 1000
-_DAY = struct(post_date=DATE)
+_PAIR = struct(reply_id=STRING, parent_id=STRING, delay_ms=LONG)
 
-ARRIVALS = TableSpec("reply_arrivals", struct(tweet_id=STRING, created_at=TIMESTAMP, parent_id=STRING), _DAY)
-REPLY_PAIRS = TableSpec("reply_pairs", struct(reply_id=STRING, parent_id=STRING, delay_ms=LONG), _DAY)
+# A reply stays known after it was paired, because a copy of its parent with another time may still arrive.
+PARENTS = JournalSpec("reply_parents", struct(parent_id=STRING, parent_at=TIMESTAMP))
+REPLIES = JournalSpec("replies_by_parent", struct(parent_id=STRING, reply_id=STRING, reply_at=TIMESTAMP))
+KNOWN_PAIRS = JournalSpec("known_reply_pairs", _PAIR)
+REPLY_PAIRS = TableSpec("reply_pairs", _PAIR, STREAM_BATCH, rebalance=False)
 
 
-def match_replies(posts: DataFrame, warehouse: Warehouse) -> None:
-    """Remember the posts of a batch, and append the pairs that they complete.
-
-    Partners were created at most a day apart, so only the days next to the batch's are searched, however long
-    ago these arrived.
-    """
-    arrivals = warehouse.table(ARRIVALS)
+def match_replies(posts: DataFrame, batch: int, warehouse: Warehouse) -> None:
+    """Remember the posts of a batch, and append the pairs that they complete and that the output does not have."""
+    parents, replies, pairs = (Journal(warehouse, spec) for spec in (PARENTS, REPLIES, KNOWN_PAIRS))
     with Scratch(warehouse.spark) as scratch:
-        batch = scratch.keep(usable_records(posts).distinct().withColumn("post_date", utc_date("created_at")))
-        near_days = F.array(*(F.date_add("post_date", days) for days in (-1, 0, 1)))
-        earlier = arrivals.read(arrivals.partitions_of(batch.select(F.explode(near_days).alias("post_date"))))
+        posts = scratch.keep(usable_records(posts).distinct())
+        as_parents = posts.select("tweet_id", "created_at").distinct().toDF(*PARENTS.key.names)
+        as_replies = posts.select("parent_id", "tweet_id", "created_at").dropna().toDF(*REPLIES.key.names)
+        new_parents, new_replies = parents.record_unseen(batch, as_parents), replies.record_unseen(batch, as_replies)
 
-        replies = _replies(batch).union(with_keys_of(_replies(earlier), _parents(batch), ["parent_id"]))
-        parents = _parents(batch).union(with_keys_of(_parents(earlier), _replies(batch), ["parent_id"]))
-        pairs = lookup(replies, parents.distinct(), ["parent_id"], "inner").withColumn(
-            "delay_ms", F.unix_millis("created_at") - F.unix_millis("parent_at")
-        )
-        append_missing(warehouse.table(REPLY_PAIRS), pairs.where(F.col("delay_ms").between(0, _MAX_DELAY_MS)))
-        append_missing(arrivals, batch, arrivals.data_columns)
+        asking = new_replies.union(replies.look_up(batch, new_parents, ["parent_id"]))
+        answered = new_parents.union(parents.look_up(batch, new_replies, ["parent_id"]))
+        delay = F.unix_millis("reply_at") - F.unix_millis("parent_at")
+        met = lookup(asking, answered, ["parent_id"], "inner").where(delay.between(0, _MAX_DELAY_MS))
+        found = scratch.keep(met.select("reply_id", "parent_id", delay.alias("delay_ms")).distinct())
+        append_batch(warehouse.table(REPLY_PAIRS), batch, pairs.record_unseen(batch, found))
 
 
 def stream_reply_matching(
@@ -56,16 +55,4 @@ def stream_reply_matching(
         entry_time().alias("created_at"),
         F.explode_outer(entry_parent_ids()).alias("parent_id"),
     )
-    pairs = maintain(REPLY_PAIRS, posts, match_replies, warehouse, every)
-    # Pairs are filed under the reply's date, and copies of two posts may be dated differently by the same amount.
-    return pairs.distinct()
-
-
-def _replies(posts: DataFrame) -> DataFrame:
-    return posts.where(F.isnotnull("parent_id")).select(
-        F.col("tweet_id").alias("reply_id"), "parent_id", "created_at", "post_date"
-    )
-
-
-def _parents(posts: DataFrame) -> DataFrame:
-    return posts.select(F.col("tweet_id").alias("parent_id"), F.col("created_at").alias("parent_at"))
+    return maintain(REPLY_PAIRS, posts, match_replies, warehouse, every)

@@ -1,5 +1,6 @@
 """Comparing Spark results with their SQL statements and with plain Python values."""
 
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from postwharf.definitions import statement
 def run_statement(name: str, data_dir: Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
         for table in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(statement(name)).to_arrow_table()

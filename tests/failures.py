@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from postwharf.sources.journal import Journal, JournalSpec
 from postwharf.sources.tables import Table, TableSpec
 
 
@@ -12,16 +13,17 @@ class Outage(Exception):
 
 
 @contextmanager
-def failing_write(spec: TableSpec, after_writing: bool = False) -> Iterator[None]:
+def failing_write(spec: TableSpec | JournalSpec, after_writing: bool = False) -> Iterator[None]:
     """Let writes to one table fail, either before they start or just after their files are in place."""
-    write = Table._write
+    owner, method = (Journal, "record") if isinstance(spec, JournalSpec) else (Table, "_write")
+    write = getattr(owner, method)
 
-    def fail(table: Table, *arguments, **options) -> None:
-        is_target = table.location.endswith(f"/{spec.name}")
-        if after_writing or not is_target:
+    def fail(table: Table | Journal, *arguments, **options):
+        if not table.name.endswith(f".`{spec.name}`"):
+            return write(table, *arguments, **options)
+        if after_writing:
             write(table, *arguments, **options)
-        if is_target:
-            raise Outage(spec.name)
+        raise Outage(spec.name)
 
-    with patch.object(Table, "_write", fail):
+    with patch.object(owner, method, fail):
         yield

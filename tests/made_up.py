@@ -48,6 +48,16 @@ def record(tweet_id: str | None, created_at: datetime | None, text: str | None =
     return {"tweet_id": tweet_id, "text": text, **profile, **counters, **times, **fields}
 
 
+def entry(post_id: str | None, **fields) -> dict:
+    """An English post of a page, from ten o'clock on 1 January, unless ``fields`` say otherwise."""
+    return {"id": post_id, "author_id": "a", "lang": "en", "created_at": "2024-01-01T10:00:00Z", **fields}
+
+
+def page(page_id: int, *entries: dict | None, **includes: list) -> dict:
+    """A stored page with these posts and lookup lists."""
+    return {"page_id": page_id, "run_id": 1, "fetched_at": at(1), "data": entries, "includes": includes}
+
+
 def frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
     """A DataFrame of dicts or tuples. It is handed over as Arrow, which needs no Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

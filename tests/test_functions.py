@@ -58,6 +58,8 @@ def test_json_check_agrees_with_a_strict_parser(spark):
     insertions = ["", *"{}[]\",:\\x \t'"]
     documents = {whole[:i] + new + whole[i + 1 :] for i in range(len(whole) + 1) for new in insertions}
     documents |= {whole[:i] for i in range(len(whole))} | {whole * 2, f"{whole},{whole}", f"[{whole}]", "null", "{}"}
+    documents |= {f'{{"_end_of_document":{value},"id":1}}' for value in ("false", "7", '"x"', '{"a":[1]}', "1e99")}
+    documents |= {f'{whole},{{"_end_of_document":{value}}}] junk' for value in ("true", "7")}
 
     def is_object(document):
         try:

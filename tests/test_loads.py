@@ -2,6 +2,7 @@
 
 import pytest
 
+from postwharf.operators.dimensions import current_posts
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.plans import classic, layout
 from postwharf.plans.dimensions import post_dim_upsert
@@ -9,7 +10,7 @@ from postwharf.plans.hourly import HourlyMart, hourly_fact_build, search_backfil
 from postwharf.plans.star import star_schema_run
 from postwharf.reports.countries import post_country_mentions
 from postwharf.schemas import STAGED_RECORD
-from postwharf.sources.inputs import POST_LINES
+from postwharf.sources.inputs import POST_LINES, STORED_POSTS
 from postwharf.sources.tables import Warehouse
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 from tests.failures import Outage, failing_write
@@ -96,11 +97,27 @@ def test_a_retried_refresh_equals_a_rebuild(spark, warehouse, countries, spec):
         assert_same_rows(getattr(mart, table).read(), getattr(rebuilt, table).read())
 
 
-def test_merging_again_keeps_every_post(spark, odd_folder, warehouse):
-    first = post_dim_upsert(spark, odd_folder, warehouse).drop("merge_action").toArrow()
-    again = post_dim_upsert(spark, odd_folder, warehouse)
-    assert_same_rows(again.drop("merge_action"), first)
-    assert rows_of(again.select("merge_action").distinct()) == [("kept",)]
+def test_a_retried_and_a_repeated_merge_report_the_actions_of_the_first(spark, odd_folder, empty_folder, warehouse):
+    warehouse.table(layout.POST_DIM).start_from(current_posts(STORED_POSTS.read(spark, odd_folder)))
+    with failing_write(layout.POST_DIM, after_writing=True), pytest.raises(Outage):
+        post_dim_upsert(spark, odd_folder, warehouse)
+    for _ in range(2):
+        assert_matches_statement(post_dim_upsert(spark, odd_folder, warehouse), "post_dim_upsert", odd_folder)
+    assert rows_of(post_dim_upsert(spark, empty_folder, warehouse).select("merge_action").distinct()) == [("kept",)]
+
+
+def test_new_posts_are_added_to_their_hour_without_rewriting_it(spark, warehouse, countries):
+    mart = HourlyMart(warehouse, countries)
+    mart.refresh(staged(spark, FIRST_LOAD))
+    before = {*mart.posts.read().inputFiles(), *mart.authors.read().inputFiles()}
+    mart.refresh(staged(spark, [*FIRST_LOAD, RETURNING_AUTHOR]))
+    after = {*mart.posts.read().inputFiles(), *mart.authors.read().inputFiles()}
+    assert before < after and len(after - before) == 2
+
+
+def test_a_report_on_a_warehouse_without_posts_is_refused(spark, odd_folder, warehouse):
+    with pytest.raises(ValueError, match="has no post_dim"):
+        post_country_mentions(spark, odd_folder, warehouse)
 
 
 def test_repeating_a_backfill_adds_nothing(spark, odd_folder, warehouse):

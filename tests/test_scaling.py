@@ -10,9 +10,9 @@ from postwharf.jobs import all_jobs
 from postwharf.operators import joins, ordered
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.session import overriding
-from postwharf.sources.inputs import POST_LINES, SEARCH_RULES, STAGED_POSTS
+from postwharf.sources.inputs import SEARCH_RULES, STAGED_POSTS
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import frame
+from tests.made_up import add_file, frame, write_folder
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -88,13 +88,13 @@ def test_reports_that_need_no_text_read_none(spark, final_plan, odd_folder, name
     assert "text:string" not in final_plan(all_jobs()[name](spark, odd_folder))
 
 
-def test_only_a_table_with_few_row_groups_is_dealt_out(spark, final_plan, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for name, parts in (("one", 1), ("many", cores)):
-        lines = spark.range(80_000, numPartitions=parts).selectExpr("id AS line_id", "md5(string(id)) AS value")
-        lines.write.parquet(str(tmp_path / name / "post_lines.parquet"))
-        plan = final_plan(POST_LINES.read(spark, str(tmp_path / name), spread=True))
-        assert ("RoundRobin" in plan) == (2 * parts < cores)
+def test_a_report_splits_the_join_of_a_hot_author(spark, final_plan, tmp_path):
+    hour = {"year": 2024, "month": 1, "day": 1, "hour": 0}
+    rows = [{"tweet_id": str(n), "author_id": str(n) if n % 3 else "hot", **hour} for n in range(24_000)]
+    folder = write_folder(tmp_path, stored_authors=rows[:1000])
+    for part in range(8):
+        add_file(tmp_path, "stored_posts", rows[part::8])
+    assert "skew=true" in final_plan(all_jobs()["post_profile_asof"](spark, folder))
 
 
 def test_id_ranges_reach_the_scan(spark, final_plan, odd_folder):

@@ -2,20 +2,21 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from postwharf.jobs import all_jobs
-from postwharf.plans.layout import HOURLY_FACT, STAGING
-from postwharf.sources import files
+from postwharf.plans.hourly import HourlyMart
+from postwharf.plans.layout import HOURLY_FACT, POST_DIM, STAGING
 from postwharf.sources.inputs import POST_LINES
 from postwharf.sources.scratch import unique_name
 from postwharf.sources.tables import Warehouse
 from postwharf.streaming import bursts, counters, landing, ledger, new_posts, profiles, refresh, replies
 from tests.compare import assert_matches_statement, rows_of
 from tests.failures import failing_write
-from tests.made_up import add_file, at, record, write_folder
+from tests.made_up import add_file, at, entry, page, record, write_folder
 
 # Each stream with its input, and the table after whose write its second batch fails and is replayed.
 STREAMS = {
@@ -28,8 +29,9 @@ STREAMS = {
     "stream_live_counters": ("post_lines", counters.LIVE_COUNTED),
     "stream_new_posts": ("post_lines", new_posts.NEW_POSTS),
     "stream_page_landing": ("search_pages", landing.PAGE_STAGING),
-    "stream_reply_matching": ("search_pages", replies.ARRIVALS),
-    "stream_sliding_country_counts": ("post_lines", counters.SLIDING_COUNTED),
+    "stream_reply_matching": ("search_pages", replies.REPLY_PAIRS),
+    "stream_sliding_country_counts": ("post_lines", counters.SLIDING_COUNTS),
+    "stream_warehouse_refresh": ("staged_posts", POST_DIM),
 }
 
 
@@ -52,14 +54,30 @@ def test_three_batches_with_restarts_and_a_replay(spark, tmp_path, warehouse, od
     assert_matches_statement(result, name, folder)
 
 
-def test_staging_with_many_files_is_streamed_in_place_in_batches(spark, tmp_path, odd_tables, warehouse):
-    folder = write_folder(tmp_path)
-    for part in range(6):
-        add_file(tmp_path, "staged_posts", odd_tables["staged_posts"][part::6])
-    fact = refresh.stream_warehouse_refresh(spark, folder, warehouse, batches=2)
-    assert_matches_statement(fact, "stream_warehouse_refresh", folder)
-    assert files.exists(spark, files.join(warehouse.checkpoint(HOURLY_FACT.name), "commits", "1"))
-    assert not files.exists(spark, warehouse.folder("replayed_records"))
+@pytest.mark.parametrize("parts", [1, 6])
+def test_a_backlog_is_refreshed_in_the_same_batches_however_many_files_it_has(
+    spark, tmp_path, odd_tables, monkeypatch, parts
+):
+    batches, staged, folder = [], odd_tables["staged_posts"], write_folder(tmp_path)
+    monkeypatch.setattr(HourlyMart, "refresh", lambda _, records: batches.append(records.count()))
+    for part in range(parts):
+        add_file(tmp_path, "staged_posts", staged[part::parts])
+    refresh.stream_warehouse_refresh(spark, folder, batches=2)
+    earlier = sum(row["landed_at"] < at(3) for row in staged)
+    assert batches == [earlier, len(staged) - earlier]
+
+
+def test_a_second_run_and_a_batch_of_repeats_touch_no_table(spark, tmp_path, odd_tables, warehouse):
+    def run():
+        fact = refresh.stream_warehouse_refresh(spark, folder, warehouse, batches=1)
+        assert_matches_statement(fact, "stream_warehouse_refresh", folder)
+        return {path: path.stat().st_mtime_ns for path in Path(warehouse.root.removeprefix("file:")).rglob("*.parquet")}
+
+    folder = write_folder(tmp_path, staged_posts=odd_tables["staged_posts"])
+    written = run()
+    assert run() == written
+    add_file(tmp_path, "staged_posts", odd_tables["staged_posts"])
+    assert run() == written
 
 
 def test_a_late_use_joins_two_bursts_across_midnight(spark, tmp_path, warehouse):
@@ -89,6 +107,18 @@ def test_pages_that_come_again_add_no_reply_pair(spark, tmp_path, warehouse, odd
     assert rows_of(warehouse.table(replies.REPLY_PAIRS).read()) == written == sorted(set(written))
 
 
+def test_copies_of_a_pair_on_other_days_reach_the_folder_once(spark, tmp_path, warehouse):
+    def copies(day):
+        answering = {"created_at": f"2024-01-0{day}T10:00:01Z", "referenced_tweets": [{"type": "replied_to", "id": "1"}]}
+        return page(day, entry("1", created_at=f"2024-01-0{day}T10:00:00Z"), entry("2", **answering))
+
+    folder = write_folder(tmp_path, search_pages=[copies(1), copies(4)])
+    replies.stream_reply_matching(spark, folder, warehouse)
+    add_file(tmp_path, "search_pages", [copies(7)])
+    replies.stream_reply_matching(spark, folder, warehouse)
+    assert rows_of(spark.read.parquet(warehouse.folder("reply_pairs")).drop("stream_batch")) == [("2", "1", 1000)]
+
+
 def test_no_second_landing_stream_is_started(spark, odd_folder, odd_tables, warehouse):
     lines = POST_LINES.stream(spark, odd_folder)
     running = landing.start_landing(lines, warehouse, every="100 milliseconds")

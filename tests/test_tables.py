@@ -3,16 +3,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from postwharf.operators.merging import Rewrite, append_missing
+from postwharf.operators.merging import append_missing
 from postwharf.plans.layout import STAGING
 from postwharf.plans.staging import compact, landing_compaction
 from postwharf.schemas import INT, STRING, struct
 from postwharf.session import overriding
 from postwharf.sources import files
 from postwharf.sources.inputs import SEARCH_PAGES
-from postwharf.sources.scratch import Scratch, materialize, shared_folder
+from postwharf.sources.scratch import Scratch, materialize, shared_folder, temporary_results
 from postwharf.sources.tables import TableSpec, Warehouse, side_by_side
 from tests.compare import assert_matches_statement, rows_of
+from tests.failures import Outage, failing_write
 from tests.made_up import frame
 
 NOTES = TableSpec("notes", struct(note=STRING), struct(day=INT))
@@ -43,17 +44,32 @@ def test_overwrites_do_not_depend_on_the_session(spark, warehouse, session_mode)
     table = warehouse.table(NOTES)
     with overriding(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
         table.append(notes(spark, ("kept", 1), ("old", 2), ("gone", 3), ("old", None)))
-        Rewrite(table, {(2,), (3,), (None,)}, notes(spark, ("new", 2), ("new", None))).apply()
+        table.replace_partitions(notes(spark, ("new", 2), ("new", None)), {(2,), (None,)}, emptied={(3,)})
         assert rows_of(spark.table(table.name)) == rows_of(table.read()) == [("kept", 1), ("new", None), ("new", 2)]
         table.replace(notes(spark, ("only", 4)))
         assert rows_of(spark.table(table.name)) == rows_of(table.read()) == [("only", 4)]
 
 
+@pytest.mark.parametrize("spec", [NOTES, TableSpec("notes", struct(note=STRING, day=INT))], ids=["by day", "whole"])
+def test_a_failed_replacement_leaves_a_whole_version(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    table.replace(notes(spark, ("old", 1)))
+    with pytest.raises(Exception, match="outage"):
+        table.replace(spark.range(9).selectExpr("if(id < 8, 'new', raise_error('outage')) AS note", "2 AS day"))
+    assert rows_of(spark.table(table.name)) == rows_of(table.read()) == [("old", 1)]
+
+    with failing_write(spec), pytest.raises(Outage):
+        table.replace(notes(spark, ("new", 2)))
+    assert rows_of(table.read()) == [("new", 2)]
+    table.append(notes(spark, ("more", 3)))
+    assert rows_of(spark.table(table.name)) == rows_of(table.read()) == [("more", 3), ("new", 2)]
+
+
 def test_emptying_the_null_partition_is_refused_before_anything_is_written(spark, warehouse):
     table = warehouse.table(NOTES)
     table.append(notes(spark, ("old", 2), ("old", None)))
     with pytest.raises(ValueError, match="null value"):
-        Rewrite(table, {(2,), (None,)}, notes(spark, ("new", 2))).apply()
+        table.replace_partitions(notes(spark, ("new", 2)), {(2,)}, emptied={(None,)})
     assert rows_of(table.read()) == [("old", None), ("old", 2)]
 
 
@@ -116,6 +132,17 @@ def test_scratch_removes_its_own_tables_and_nothing_else(spark):
     assert lasting.count() == 3
 
 
+def test_temporary_results_are_removed_and_nothing_else(spark, warehouse):
+    warehouse.table(NOTES).append(notes(spark, ("stays", 1)))
+    before = files.names(spark, shared_folder(spark))
+    with temporary_results(spark):
+        fresh = Warehouse.fresh(spark)
+        fresh.table(NOTES).append(materialize(warehouse.table(NOTES).read()))
+    assert files.names(spark, shared_folder(spark)) == before
+    assert not spark.catalog.databaseExists(fresh.database)
+    assert warehouse.table(NOTES).read().count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
