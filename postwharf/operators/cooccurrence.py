@@ -103,7 +103,8 @@ class _WideBaskets:
 
         most_shared = F.least("left", "other_left")
         could_reach = most_shared * (1 + F.col("bound")) >= F.col("bound") * (F.col("size") + F.col("other_size"))
-        met = _meet_in_tiles(asking, answering, could_reach).select("family", "other").distinct()
+        met = _meet_in_tiles(asking, answering, could_reach & (F.col("family") != F.col("other")))
+        met = met.select("family", "other").distinct()
         return self._offered_to_items(lookup(met, self._rarest_of_family.toDF("other", "partner"), ["other"]))
 
     def completed(self, pairs: DataFrame) -> DataFrame:
