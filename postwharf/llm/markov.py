@@ -42,10 +42,14 @@ class RandomnessModel:
 
     log_ratios: tuple[float, ...]
 
-    def log_likelihood_ratio(self, token: Column) -> Column:
-        """How much likelier, in nats, a string of token characters is as a random string than as an identifier."""
-        table = F.split(F.lit(",".join(f"{ratio:.3g}" for ratio in self.log_ratios)), ",").cast("array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
+    def table(self) -> Column:
+        """The ratios as one constant array."""
+        return F.split(F.lit(",".join(f"{ratio:.3g}" for ratio in self.log_ratios)), ",").cast("array<double>")
+
+
+def log_likelihood_ratio(token: Column, table: Column) -> Column:
+    """How much likelier, in nats, a token is as a random string than as an identifier, by a model's ``table``."""
+    return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:

@@ -5,6 +5,7 @@ explains it much better than one of ordinary identifiers.
 """
 
 from collections.abc import Callable
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postwharf.llm.expressions import let, running
 from postwharf.llm.frames import text_or_empty
-from postwharf.llm.markov import TOKEN_CHARACTER, RandomnessModel
+from postwharf.llm.markov import TOKEN_CHARACTER, RandomnessModel, log_likelihood_ratio
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -63,12 +64,14 @@ def _secrets(text: Column, model: RandomnessModel, min_ratio: float) -> Column:
     def assigned_value(match: Column) -> Column:
         return let(F.length(F.regexp_extract(match, _ASSIGN, 2)), lambda n: F.when(n >= _LEAST_ASSIGNED_CHARS, n))
 
-    def random_token(match: Column) -> Column:
+    def random_token(table: Column, match: Column) -> Column:
         needed = F.greatest(F.lit(min_ratio), _LEAST_RATIO_PER_CHAR * F.length(match))
-        return F.when(model.log_likelihood_ratio(match) >= needed, F.length(match))
+        return F.when(log_likelihood_ratio(match, table) >= needed, F.length(match))
 
-    rules = (_ASSIGN, assigned_value), (_ACCESS, F.length), (_HEX, F.length), (_TOKEN, random_token)
-    spans = F.sort_array(F.concat(*(_spans(text, number, *rule) for number, rule in enumerate(rules))))
+    rules = (_ASSIGN, assigned_value), (_ACCESS, F.length), (_HEX, F.length)
+    by_pattern = (_spans(text, number, *rule) for number, rule in enumerate(rules))
+    by_model = let(model.table(), lambda table: _spans(text, len(rules), _TOKEN, partial(random_token, table)))
+    spans = F.sort_array(F.concat(*by_pattern, by_model))
     kinds = F.array(*map(F.lit, KINDS))
     return F.transform(
         spans, lambda span: F.struct(kinds[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end"))
