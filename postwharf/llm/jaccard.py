@@ -43,12 +43,41 @@ def jaccard_groups(
         sets = shingle_sets(documents, text_column, carried, width, fragments, scratch)
         prefixes = _prefixes(sets.segments, percent)
         groups = linked_groups(_links(_pairs_with_centres(prefixes, percent), sets.segments, percent, scratch))
-        bridges = _links(_pairs_across(groups, prefixes, percent, scratch), sets.segments, percent, scratch)
+        still_apart = _pairs_across(_with_group(prefixes, groups), percent, scratch)
+        bridges = _links(still_apart, sets.segments, percent, scratch).select("source", "target")
         if not bridges.isEmpty():
             groups = linked_groups(groups.toDF("source", "target").unionByName(bridges))
         return materialize(_describe_rows(sets, groups, scratch)).withColumnRenamed("id", id_column)
 
 
+def jaccard_pairs(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    width: int = 5,
+    percent: int = 75,
+    fragments: int = 8,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, and which documents have which set.
+
+    A set is represented by the least id of its documents. The links have ``first_id``, ``second_id``, ``overlap``
+    and ``similarity``; the members have each row's id, ``n_shingles`` and ``representative_id``. Odd rows are treated
+    as in ``jaccard_groups``. A group of n near copies has up to n * n / 2 links, so use that where groups suffice.
+    """
+    with workspace(documents.sparkSession) as scratch:
+        sets = shingle_sets(documents, text_column, [F.col(id_column).alias("id")], width, fragments, scratch)
+        ungrouped = _prefixes(sets.segments, percent).withColumn("group", F.col("node"))
+        links = _links(_pairs_across(ungrouped, percent, scratch), sets.segments, percent, scratch)
+        names = sets.rows.groupBy("fingerprint").agg(F.min("id").alias("representative_id"))
+        names = scratch.keep(names.join(sets.nodes, "fingerprint"))
+        for end in ("source", "target"):
+            links = lookup(links, names.select("node", "representative_id").toDF(end, f"{end}_id"), [end])
+        ids = F.least("source_id", "target_id"), F.greatest("source_id", "target_id")
+        links = links.select(*ids, "overlap", "similarity").toDF("first_id", "second_id", "overlap", "similarity")
+        members = lookup(sets.rows, names, ["fingerprint"]).select("id", "n_shingles", "representative_id")
+        return materialize(links), materialize(members).withColumnRenamed("id", id_column)
+
+
 def drop_near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int
 ) -> DataFrame:
@@ -101,12 +130,12 @@ def _pairs_with_centres(prefixes: DataFrame, percent: int) -> DataFrame:
     return _within_limits(postings, lists).select("node", F.col("centre").alias("other"))
 
 
-def _pairs_across(groups: DataFrame, prefixes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """All pairs from different ``groups`` that reach each other in some list.
+def _pairs_across(prefixes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """All pairs of nodes with a different ``group`` that reach each other in some list.
 
     One of the two lies outside the list's largest group, so that group is never compared with itself.
     """
-    postings = _postings(_with_group(prefixes, groups), percent)
+    postings = _postings(prefixes, percent)
     parts = postings.groupBy("key", "group").agg(F.count("*").alias("members"), *_list_limits())
     lists = parts.groupBy("key").agg(
         F.max_by("group", "members").alias("largest"),
@@ -132,7 +161,8 @@ def _links(proposals: DataFrame, segments: DataFrame, percent: int, scratch: Scr
     partial_overlap = F.size(F.array_intersect("source_keys", "target_keys"))
     summed = met.groupBy("source", "target", "source_size", "target_size").agg(F.sum(partial_overlap).alias("overlap"))
     union = F.col("source_size") + F.col("target_size") - F.col("overlap")
-    return scratch.keep(summed.where(100 * F.col("overlap") >= percent * union).select("source", "target"))
+    similar = summed.where(100 * F.col("overlap") >= percent * union)
+    return scratch.keep(similar.select("source", "target", "overlap", (F.col("overlap") / union).alias("similarity")))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

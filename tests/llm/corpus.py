@@ -29,9 +29,9 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c ",
     "One",
-    "ÉCOLE école École x\u0085y    z",
+    "ÉCOLE école\u00a0École\u2003x\u0085y \u00a0  z",
     "a\x00 a a\x00\x00 \x1c\x1f",
-    "😀 𝐀𝐁 日本語。ไทย İstanbul ΣΟΦΟΣ é",
+    "😀 𝐀𝐁 日本語。ไทย İstanbul ΣΟΦΟΣ e\u0301",
     "it's  we'LL   12345 x\n\n y <|endoftext|>z<|ENDOFTEXT|> ",
     "12345678 123456789 1234567812345678 12345678123456789",
     "ab" * 20_000,

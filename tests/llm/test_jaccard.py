@@ -1,14 +1,24 @@
 """The shingle join against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from postwharf.llm import jaccard, shingles
-from postwharf.llm.jaccard import drop_near_duplicates, jaccard_groups
+from postwharf.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_pairs
 from postwharf.llm.queries import shingle_duplicates
 from tests.compare import assert_matches_statement, rows_of
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose, texts_frame, with_clashing_columns, words_of, write_table
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    edited,
+    prose,
+    texts_frame,
+    with_clashing_columns,
+    words_of,
+    write_table,
+)
 from tests.made_up import frame
 
 
@@ -47,6 +57,17 @@ def test_links_that_avoid_every_centre_are_found_over_many_chunks_and_shards(spa
     assert rows_of(found.select("doc_id", "component_id")) == list(enumerate(least))
 
 
+def test_all_links_between_different_sets_are_listed_with_their_overlap(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.sample("abcdefghijkl", draw.randint(3, 9))) for _ in range(100)] * 2
+    sets = [set(words_of(text)) for text in texts]
+    distinct = [(number, words) for number, words in enumerate(sets) if sets.index(words) == number]
+    compared = [(i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(distinct, 2)]
+    links, members = jaccard_pairs(with_clashing_columns(texts_frame(spark, [*texts, None])), width=1)
+    assert rows_of(links) == [pair for pair in compared if pair[3] >= 0.75] != []
+    assert rows_of(members) == [(n, len(words), sets.index(words)) for n, words in enumerate(sets)] + [(200, 0, 200)]
+
+
 def test_near_copies_and_a_shared_passage_cost_few_comparisons(spark, monkeypatch):
     compared, links = [], jaccard._links
 

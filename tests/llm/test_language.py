@@ -30,7 +30,7 @@ def test_the_code_corrects_wrong_bits(languages, wrong_bits):
 
 def test_an_unreliable_bit_counts_for_less():
     code, margins = np.array([[1, 1], [-1, -1]]), np.array([[3.0, -1.0]])
-    even, skewed = (LanguageModel([], code, np.zeros(0), np.array([weights] * 2)) for weights in ([0.5] * 2, [0.1, 0.9]))
+    even, skewed = (LanguageModel([], code, np.zeros(0), np.array([trust] * 2)) for trust in ([0.5] * 2, [0.1, 0.9]))
     assert (even.probabilities(margins).argmax(), skewed.probabilities(margins).argmax()) == (0, 1)
 
 
@@ -49,7 +49,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "!? 42 😀", "One"]
     found = by_id(identify_language(texts_frame(spark, texts), model))
     for number, text in enumerate(texts):
-        assert (found[number].lang_pred == "und") == (not any(map(str.isalpha, text or ""))) == (found[number].score == 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (found[number].lang_pred != "und") == has_letter == (found[number].score > 0)
         assert 0 <= found[number].score <= 1
     assert found[len(texts) - 1][1:] == found[texts.index("One")][1:]
     assert identify_language(texts_frame(spark, []), model).collect() == []

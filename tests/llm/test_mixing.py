@@ -51,7 +51,7 @@ def test_other_cells_make_up_for_a_full_one_and_a_short_source_is_taken_whole(sp
 
 
 def test_nulls_repeats_and_other_columns(spark):
-    rows = [(None, None, "x", None, 100), (1, "a", "x", None, None), (2, "b", "x", None, -5), (3, "c", "unwanted", None, 0)]
+    rows = [(None, None, "x", None, 100), (1, "a", "x", None, None), (2, "b", "x", None, -5), (3, "c", "y", None, 0)]
     rows += [(number, "a", "x", None, 10) for number in range(10, 30)] * 2
     documents = with_clashing_columns(frame(spark, rows, SIZED))
     mixed = mix_to_targets(documents, {"source": Tempered(0.5), "topic": Tempered(0)}, token_share=0.3)
@@ -64,7 +64,7 @@ def test_nulls_repeats_and_other_columns(spark):
 def test_the_heaviest_keywords_name_the_topics(spark):
     texts = ["The Harbour, the harbour and the weather", "harbour weather", "weather " * 50_000, "garden", "to be"]
     found = with_topics(with_clashing_columns(texts_frame(spark, texts + ODD_TEXTS[:4])), topics=2)
-    assert [topic for _, topic in rows_of(found.select("doc_id", "topic"))] == ["harbour", "weather", "weather"] + ["other"] * 6
+    assert rows_of(found.select("doc_id", "topic")) == list(enumerate(["harbour", *["weather"] * 2, *["other"] * 6]))
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])

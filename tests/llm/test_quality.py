@@ -28,14 +28,14 @@ def test_each_view_teaches_the_other_what_the_labels_leave_out(spark):
     def shouting():
         return "!! ".join(prose(draw, 40).upper().split())
 
-    # Made-up pages. Only the first two kinds have labels; the last two share neither text nor source with them.
+    # Made-up pages. Only the first two kinds have labels; each of the others is familiar to one view alone.
     kinds = [
         (lambda: prose(draw, 56), "library"),
         (shouting, "farm"),
         (lambda: prose(draw, 45, "west"), "farm"),
         (shouting, "mill"),
     ]
-    rows = [(1000 * kind + n, write(), "north", source) for kind, (write, source) in enumerate(kinds) for n in range(300)]
+    rows = [(1000 * k + n, write(), "north", source) for k, (write, source) in enumerate(kinds) for n in range(300)]
     probes = [(-1, prose(draw, 45, "west"), "north", "elsewhere"), (-2, prose(draw, 56), "north", "mill")]
     documents = frame(spark, rows + probes, DOCUMENTS)
     labels = frame(spark, [(number, int(number < 1000)) for number, *_ in rows if number < 2000], LABELS)

@@ -10,7 +10,6 @@ import pytest
 from postwharf.llm.markov import fit_randomness_model, labelled_tokens
 from postwharf.llm.queries import secret_spans
 from postwharf.llm.secret_scan import find_secrets, mask_secrets
-from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, prose, texts_frame, with_clashing_columns, write_table
 from tests.made_up import frame
 
@@ -19,7 +18,8 @@ RULES = {
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
-PIECES = ["token", "API_key", "Passwd", "ſecret", "=", " = ", '": "', "'", " ", "😀", "AKIA", "EXAMPLE", "0123456", "abcdef01"]
+PIECES = ["token", "API_key", "Passwd", "ſecret", "=", " = ", '": "', "'", " ", "😀"]
+PIECES += ["AKIA", "EXAMPLE", "0123456", "abcdef01"]
 MADE_UP_KEY = "q7Zx2LmV9pRt4KbW8sYd1HcN"
 
 

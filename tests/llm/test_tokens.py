@@ -21,9 +21,10 @@ from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, SYLLABLES, prose, texts_frame, with_clashing_columns, write_table
 from tests.made_up import frame
 
-FRAGMENTS = [*"aaeS'Σé1!. \n\t  ́\x1c日。", "  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"aaeS'Σé1!. \n\t\u00a0\u2028\u0301\x1c日。", "  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
-TEXTS = [*ODD_TEXTS * 2, *(prose(random.Random(1), 12_000, language) for language in SYLLABLES), "x" + " " * 40_000 + "y"]
+TEXTS = [*ODD_TEXTS * 2, *(prose(random.Random(1), 12_000, language) for language in SYLLABLES)]
+TEXTS += ["x" + " " * 40_000 + "y"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])

@@ -32,7 +32,8 @@ def test_links_just_above_the_threshold_are_found_and_none_below_it(spark, tmp_p
     first = units(generator.normal(size=(2000, 64)))
     partners = np.vstack([turned(generator, first[:1000], 0.901), turned(generator, first[1000:], 0.899)])
     vectors = np.vstack([first, 7 * partners]).tolist()
-    found = by_id(embedding_duplicates(spark, write_table(tmp_path, "embeddings", enumerate(vectors), EMBEDDINGS)), "vec_id")
+    folder = write_table(tmp_path, "embeddings", list(enumerate(vectors)), EMBEDDINGS)
+    found = by_id(embedding_duplicates(spark, folder), "vec_id")
     linked = [number for number in range(2000) if found[number].n_links]
     assert len(linked) >= 950 and max(linked) < 1000
     assert all(found[2000 + number][1:] == (1, number, False) and found[number].kept for number in linked)
@@ -44,7 +45,8 @@ def test_hot_groups_are_counted_exactly_however_lists_are_cut(spark, monkeypatch
     generator = np.random.default_rng(2)
     centres = units(generator.normal(size=(200, 64)))
     near = turned(generator, centres[[0] * 150], 0.995)
-    chain = [centres[1] * np.cos(step) + turned(np.random.default_rng(3), centres[[1]], 0)[0] * np.sin(step) for step in (0.3, 0.6, 0.9)]
+    (sideways,) = turned(np.random.default_rng(3), centres[[1]], 0)
+    chain = [centres[1] * np.cos(angle) + sideways * np.sin(angle) for angle in (0.3, 0.6, 0.9)]
     vectors = as_stored(np.vstack([centres, near, near[:20], chain, centres[[2] * 40]]))
     links = (units(vectors) @ units(vectors).T >= 0.9).astype(float)
     least = (np.linalg.matrix_power(links, 4) > 0).argmax(axis=1)
@@ -80,13 +82,13 @@ def test_collisions_spare_most_vectors_the_verification(monkeypatch):
 
 def test_neighbours_from_many_blocks_are_ranked_by_their_exact_products(spark):
     vectors = as_stored(np.random.default_rng(6).normal(size=(1500, 32)))
-    embeddings = vectors_frame(spark, vectors.tolist())
-    found = rows_of(nearest_neighbours(embeddings, embeddings.where("vec_id < 50"), 20, settings=SearchSettings(block_size=400)))
+    embeddings, small_blocks = vectors_frame(spark, vectors.tolist()), SearchSettings(block_size=400)
+    found = rows_of(nearest_neighbours(embeddings, embeddings.where("vec_id < 50"), 20, settings=small_blocks))
     products = vectors[:50] @ vectors.T
     products[np.arange(50), np.arange(50)] = -np.inf
     assert [row[:2] for row in found] == [(query, rank) for query in range(50) for rank in range(1, 21)]
     assert found == sorted(found, key=lambda row: (row[0], -row[3]))
-    assert [row[3] for row in found] == pytest.approx([products[query, other] for query, _, other, _ in found], rel=1e-12)
+    assert all(score == pytest.approx(products[query, other], rel=1e-12) for query, _, other, score in found)
     assert np.mean([(products[query] > products[query, other]).sum() < 20 for query, _, other, _ in found]) >= 0.95
 
 
