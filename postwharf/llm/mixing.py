@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwharf.llm.frames import uniform, workspace
-from postwharf.operators.joins import BROADCAST_BYTES, join_null_safe, row_bytes
+from postwharf.operators.joins import broadcast_if_small, join_null_safe
 from postwharf.sources.scratch import Scratch, materialize
 
 
@@ -26,7 +26,8 @@ class Tempered:
 
 Target = Mapping[str, float] | Tempered
 
-DEFAULT_TARGETS: Mapping[str, Target] = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9)}
+# Sources and languages are evened out, without letting that shift the share of any topic.
+DEFAULT_TARGETS: Mapping[str, Target] = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(1.0)}
 
 
 def mix_to_targets(
@@ -64,8 +65,7 @@ def mix_to_targets(
         cells = scratch.keep(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
         cells = _with_goals(cells, list(targets.values()), token_share).withColumn("probability", F.lit(token_share))
         raked = materialize(_rake(cells, len(targets), tolerance, max_rounds, scratch).select("cell", "probability"))
-    small = (raked.agg(F.sum(row_bytes(raked.columns))).first()[0] or 0) <= BROADCAST_BYTES
-    drawn = join_null_safe(rows, F.broadcast(raked) if small else raked, ["cell"], "left")
+    drawn = join_null_safe(rows, broadcast_if_small(raked), ["cell"], "left")
     row = F.col("row").withField("probability", F.col("probability"))
     return drawn.select(row.withField("selected", F.col("draw") < F.col("probability")).alias("row")).select("row.*")
 

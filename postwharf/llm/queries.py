@@ -101,7 +101,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance and fate in a sample of half the tokens that evens out sources, languages and topics."""
+    """Every document's chance and fate in a sample of half the tokens, raked to source, language and topic shares."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
     return mix_to_targets(with_topics(documents, keep_text=False))
 
