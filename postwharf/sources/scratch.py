@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postwharf-"))
+    own_folder = tempfile.mkdtemp(prefix="postwharf-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

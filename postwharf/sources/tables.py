@@ -29,6 +29,9 @@ _WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coa
 # With this many shuffle buckets, table partitions seldom share one, so splitting a bucket does not fragment them.
 _MIN_WRITE_BUCKETS = 2000
 
+# More partitions than this are found by a listing, not named in one statement.
+_MAX_NAMED_PARTITIONS = 1000
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -72,7 +75,7 @@ class Table:
         Naming the ``partitions`` that were written spares a listing of the whole folder.
         """
         if self.partition_columns:
-            if partitions is None or _any_null(partitions):
+            if partitions is None or len(partitions) > _MAX_NAMED_PARTITIONS or _any_null(partitions):
                 self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
             elif partitions:
                 self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._clause, partitions))}")

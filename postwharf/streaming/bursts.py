@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postwharf.functions.clock import MICROS_PER_SECOND, MINUTE_SECONDS
 from postwharf.functions.text import hashtags
 from postwharf.operators.dimensions import usable_records
-from postwharf.operators.joins import broadcast_if_small, without_keys_of
+from postwharf.operators.joins import broadcast_if_small
 from postwharf.operators.sessions import join_spans, short_spans
 from postwharf.schemas import LONG, STRING, TIMESTAMP, struct
 from postwharf.sources.inputs import STAGED_POSTS

@@ -53,6 +53,11 @@ def entry(post_id: str | None, **fields) -> dict:
     return {"id": post_id, "author_id": "a", "lang": "en", "created_at": "2024-01-01T10:00:00Z", **fields}
 
 
+def replying_to(post_id: str) -> list[dict]:
+    """The references of a post that answers another."""
+    return [{"type": "replied_to", "id": post_id}]
+
+
 def page(page_id: int, *entries: dict | None, **includes: list) -> dict:
     """A stored page with these posts and lookup lists."""
     return {"page_id": page_id, "run_id": 1, "fetched_at": at(1), "data": entries, "includes": includes}

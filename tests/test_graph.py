@@ -109,7 +109,12 @@ def test_closest_partners_are_exact_however_baskets_are_classed(spark, narrow_ba
 
 def test_overlapping_wide_baskets_cost_a_small_share_of_all_pairs(spark, monkeypatch):
     paired, meet = [], cooccurrence._meet_in_tiles
-    monkeypatch.setattr(cooccurrence, "_meet_in_tiles", lambda *given: paired.append(meet(*given).count()) or meet(*given))
+
+    def counting(*arguments):
+        paired.append(meet(*arguments).count())
+        return meet(*arguments)
+
+    monkeypatch.setattr(cooccurrence, "_meet_in_tiles", counting)
     windows = [[f"{n:03}" for n in range(start, start + 40)] for start in range(0, 561, 4)]
     baskets = [*windows, [f"{n:03}" for n in range(600)]]
     found = closest_partners(frame(spark, [(basket,) for basket in baskets], "items array<string>"), 3)

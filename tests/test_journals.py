@@ -13,7 +13,7 @@ from postwharf.sources import files, journal
 from postwharf.sources.journal import Journal, JournalSpec
 from tests.compare import assert_matches_statement, rows_of
 from tests.failures import Outage
-from tests.made_up import add_file, at, entry, frame, page, record, write_folder
+from tests.made_up import add_file, at, entry, frame, page, record, replying_to, write_folder
 
 VISITS = JournalSpec("visits", struct(place=STRING), struct(guest=STRING, total=LONG), {"total": "sum(total)"})
 
@@ -53,7 +53,7 @@ def arrival(source, number, minutes):
     time, post_id = at(1) + timedelta(minutes=minutes), str(number)
     staged = record(post_id, time, "#peru", author_id=post_id)
     line = json.dumps({**staged, "created_at": f"{time:%Y-%m-%d %H:%M:%S}.000", "landed_at": None})
-    reply = entry(post_id, created_at=f"{time:%Y-%m-%dT%H:%M:%SZ}", referenced_tweets=[{"type": "replied_to", "id": "0"}])
+    reply = entry(post_id, created_at=f"{time:%Y-%m-%dT%H:%M:%SZ}", referenced_tweets=replying_to("0"))
     return {
         "staged_posts": staged,
         "post_lines": {"line_id": number, "batch_id": 0, "received_at": time, "value": line},

@@ -16,7 +16,7 @@ from postwharf.sources.tables import Warehouse
 from postwharf.streaming import bursts, counters, landing, ledger, new_posts, profiles, refresh, replies
 from tests.compare import assert_matches_statement, rows_of
 from tests.failures import failing_write
-from tests.made_up import add_file, at, entry, page, record, write_folder
+from tests.made_up import add_file, at, entry, page, record, replying_to, write_folder
 
 # Each stream with its input, and the table after whose write its second batch fails and is replayed.
 STREAMS = {
@@ -109,7 +109,7 @@ def test_pages_that_come_again_add_no_reply_pair(spark, tmp_path, warehouse, odd
 
 def test_copies_of_a_pair_on_other_days_reach_the_folder_once(spark, tmp_path, warehouse):
     def copies(day):
-        answering = {"created_at": f"2024-01-0{day}T10:00:01Z", "referenced_tweets": [{"type": "replied_to", "id": "1"}]}
+        answering = {"created_at": f"2024-01-0{day}T10:00:01Z", "referenced_tweets": replying_to("1")}
         return page(day, entry("1", created_at=f"2024-01-0{day}T10:00:00Z"), entry("2", **answering))
 
     folder = write_folder(tmp_path, search_pages=[copies(1), copies(4)])

@@ -7,7 +7,7 @@ import pytest
 
 from postwharf.jobs import all_jobs
 from tests.compare import rows_of
-from tests.made_up import at, entry, page, record, write_folder
+from tests.made_up import at, entry, page, record, replying_to, write_folder
 
 MOST = 2**31 - 1
 FIRST, SECOND, THIRD = (date(2024, 1, day) for day in (1, 2, 3))
@@ -29,10 +29,6 @@ def stored(tweet_id, hour, text="", **fields):
     return {**record(tweet_id, at(1, hour or 0), text, **fields), "year": 2024, "month": 1, "day": 1, "hour": hour}
 
 
-def replying_to(post_id):
-    return [{"type": "replied_to", "id": post_id}]
-
-
 def test_author_profile_history(run):
     seen = [(1, "ann", False), (2, "ann", False), (3, "Ann", False), (4, None, True), (5, "zed", False)]
     seen += [(5, "ann", True), (6, "ann", False)]
@@ -226,7 +222,8 @@ def test_post_counter_growth(run):
 
 
 def test_hourly_volume_series(run):
-    found = run("hourly_volume_series", [record("1", at(1)), record("1", at(3)), record("2", at(1)), record("3", at(2))])
+    rows = [record("1", at(1)), record("1", at(3)), record("2", at(1)), record("3", at(2))]
+    found = run("hourly_volume_series", rows)
     assert (len(found), found[0], found[1]) == (25, (at(1), 2, 2, 2.0, None), (at(1, 1), 0, 2, 1.0, None))
     assert found[-2:] == [(at(1, 23), 0, 2, 2 / 24, None), (at(2), 1, 3, 1 / 24, -1)]
 
@@ -258,8 +255,8 @@ def test_post_author_join_audit(run):
 
 
 def test_country_match_comparison(run):
-    posts = [stored("1", 1, "PERU new zealand"), stored("1", 2, "Peru."), stored("2", 1, "Peru."), stored(None, 1, "oman")]
-    found = run("country_match_comparison", stored_posts=posts)
+    posts = [stored("1", 1, "PERU new zealand"), stored("1", 2, "Peru."), stored("2", 1, "Peru.")]
+    found = run("country_match_comparison", stored_posts=[*posts, stored(None, 1, "oman")])
     assert (len(found), [row for row in found if any(row[1:])]) == (8, [("new zealand", 0, 1, 1), ("peru", 1, 2, 1)])
 
 
@@ -295,7 +292,7 @@ def test_author_dim_append(run):
 
 def test_post_dim_append_and_upsert(run):
     kept = [stored("1", 1, "old"), stored("2", 1, None), stored(None, 1)]
-    staged = [stored("1", 2, "new", like_count=1), stored("2", 1, None), stored("3", 1, "a"), stored("3", 1, "b"), kept[2]]
+    staged = [stored("1", 2, "new", like_count=1), stored("3", 1, "a"), stored("3", 1, "b"), *kept[1:]]
     appended = [(row[0], row[2]) for row in run("post_dim_append", staged * 2, stored_posts=kept)]
     assert appended == [(None, ""), (None, ""), ("1", "old"), ("2", None), ("3", "a"), ("3", "b")]
     merged = [(row[0], row[2], *row[-2:]) for row in run("post_dim_upsert", staged, stored_posts=kept)]
@@ -303,7 +300,8 @@ def test_post_dim_append_and_upsert(run):
 
 
 def test_places(run):
-    here, places = {"place_id": "p"}, [{"id": "p", "country_code": "PE"}, {"id": "p", "country_code": "XX"}, {"id": "q"}]
+    here = {"place_id": "p"}
+    places = [{"id": "p", "country_code": "PE"}, {"id": "p", "country_code": "XX"}, {"id": "q"}]
     pages = [page(1, entry("1", text="Oman oman", geo=here), entry("2", text=None, geo=here), places=places)]
     pages += [page(2, entry("3", text="oman", geo=here))]
     assert run("place_mention_flows", search_pages=pages) == [("PE", "oman", 1, 1, 0.5)]
@@ -316,7 +314,8 @@ def test_media(run):
 
     media = [{"media_key": "m", "type": "photo", "url": "link"}, {"media_key": "m", "type": "video"}]
     pages = [page(1, attaching("1", "m", "m", None), attaching("2", "m", "lost"), attaching("3"), media=media)]
-    assert run("media_engagement", search_pages=pages) == [("mixed", 1, 2, 2.0), ("none", 1, 0, 0.0), ("photo", 1, 1, 3.0)]
+    kinds = [("mixed", 1, 2, 2.0), ("none", 1, 0, 0.0), ("photo", 1, 1, 3.0)]
+    assert run("media_engagement", search_pages=pages) == kinds
     described = [("1", "m", "photo", "link"), ("2", "lost", None, None), ("2", "m", "photo", "link")]
     assert run("media_dim_load", search_pages=pages) == [(*row, *TEN) for row in described]
 
