@@ -16,9 +16,9 @@ seatings of all pairs are independent, and the pair shards resample them at once
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,9 @@ from postwharf.sources.scratch import Scratch, materialize
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _COUNT_TOTALS = "n_tokens long, n_types long, n_once long, n_twice long"
 
+# The pairs are the largest shuffle. Counting them in waves divides the disk that it needs at one time.
+_WAVES = 2
+
 
 @dataclass(frozen=True)
 class _Model:
@@ -93,17 +96,23 @@ def score_texts(
     if samples < 1 or burn_in < 0 or strength <= 0:
         raise ValueError("samples and strength must be positive, and burn_in must not be negative.")
     carried = F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("trained_on")
-    with workspace(documents.sparkSession) as scratch:
-        chunks = scratch.keep(word_chunks(documents, text_column, *carried))
+    spark = documents.sparkSession
+    with workspace(spark) as outer:
+        chunks = outer.keep(word_chunks(documents, text_column, *carried))
         word_shards, pair_shards = (math.ceil(n / shard_size) for n in _totals(chunks, "n_words", "n_tokens"))
-        words, pairs = scratch.keep(_word_counts(chunks, word_shards)), scratch.keep(_pair_counts(chunks, pair_shards))
-        tokens, types, *rare_words = _totals(words, "n_tokens", "n_types", "n_once", "n_twice")
-        discount = _discount(*_totals(pairs, "n_once", "n_twice"))
-        model = _Model(tokens, types, word_shards, pair_shards, discount, _discount(*rare_words), strength, seed)
-
-        chain = _gibbs_chain(words, pairs, model, burn_in + samples, scratch)
+        # The shards are given up as soon as they have answered.
+        with Scratch(spark) as scratch:
+            words = scratch.keep(_word_counts(chunks, word_shards))
+            waves = (scratch.keep(_pair_counts(chunks, pair_shards, wave)) for wave in range(_WAVES))
+            pairs = reduce(DataFrame.union, waves)
+            tokens, types, *rare_words = _totals(words, "n_tokens", "n_types", "n_once", "n_twice")
+            discount = _discount(*_totals(pairs, "n_once", "n_twice"))
+            model = _Model(tokens, types, word_shards, pair_shards, discount, _discount(*rare_words), strength, seed)
+            roots, seatings = zip(*_gibbs_chain(words, pairs, model, burn_in + samples, scratch)[burn_in:])
+            of_words = outer.keep(_word_answers(words, seatings[1:]))
+            of_pairs = outer.keep(_pair_answers(pairs, model, roots[:-1], seatings[:-1]))
         schema = StructType([*documents.select(*carried).schema.toNullable(), *StructType.fromDDL(_SCORES)])
-        scores = materialize(_averaged_scores(chunks, words, pairs, model, chain[burn_in:], schema))
+        scores = materialize(by_place(partial(_score_chunk, model, roots[1:]), schema, chunks, of_words, of_pairs))
     return scores.select(
         F.col("id").alias(id_column),
         "trained_on",
@@ -166,8 +175,8 @@ def _word_counts(chunks: DataFrame, shards: int) -> DataFrame:
     return by_place(count, parcel_schema("words", "counts", "askers", "slots", plain=_COUNT_TOTALS), sent)
 
 
-def _pair_counts(chunks: DataFrame, shards: int) -> DataFrame:
-    """Per pair shard the ``counts`` of its repeated pairs, whose ``contexts`` and ``dishes`` index its ``words``.
+def _pair_counts(chunks: DataFrame, shards: int, wave: int) -> DataFrame:
+    """Per shard of a wave the ``counts`` of its repeated pairs, whose ``contexts`` and ``dishes`` index ``words``.
 
     A pair with one customer has one table, and needs no entry. So slot 0 stands for all pairs that training never
     saw, slot 1 for all that it saw once, and the repeated pairs follow.
@@ -179,7 +188,8 @@ def _pair_counts(chunks: DataFrame, shards: int) -> DataFrame:
         counts = np.bincount(pair_of_token[_is_training_token(chunk)], minlength=len(contexts))
         contexts, dishes = words[contexts], words[dishes]
         places = shard_of(_pair_hashes(contexts, dishes), shards)
-        order = sort_order(places)
+        in_wave = np.flatnonzero(places % _WAVES == wave)
+        order = in_wave[sort_order(places[in_wave])]
         yield deal(chunk.place, places[order], contexts=contexts[order], dishes=dishes[order], counts=counts[order])
 
     def count(asked: Parcels) -> Iterator[dict]:
@@ -260,49 +270,49 @@ def _reseat_root(model: _Model, root: _Root, shard: Parcels, reports: Parcels) -
     yield deal(shard.place, reports.senders, seating=seating[slots])
 
 
-def _averaged_scores(
-    chunks: DataFrame,
-    words: DataFrame,
-    pairs: DataFrame,
-    model: _Model,
-    chain: list[tuple[_Root, DataFrame]],
-    schema: StructType,
-) -> DataFrame:
-    """Score the chunks with the mean prediction of all seatings of ``chain`` but the first.
-
-    The tables of the pairs were not stored. They are drawn again from the seating before, with the same outcome.
-    """
-    roots, seatings = zip(*chain)
-    samples = len(chain) - 1
+def _word_answers(words: DataFrame, seatings: Sequence[DataFrame]) -> DataFrame:
+    """For each word of each chunk, its count and its numbers in each of the ``seatings``."""
 
-    def answer_words(shard: Parcels, *kept: Parcels) -> Iterator[dict]:
+    def answer(shard: Parcels, *kept: Parcels) -> Iterator[dict]:
         seating, slots = np.hstack([sample["seating"].reshape(-1, 3) for sample in kept]), shard["slots"]
         yield deal(shard.place, shard["askers"], counts=shard["counts"][slots], seating=seating[slots])
 
-    def answer_pairs(shard: Parcels, *dealt: Parcels) -> Iterator[dict]:
+    kept = [seating.where("n_tables IS NOT NULL") for seating in seatings]
+    return by_place(answer, parcel_schema("counts", "seating"), words.drop("words"), *kept)
+
+
+def _pair_answers(pairs: DataFrame, model: _Model, roots: Sequence[_Root], seatings: Sequence[DataFrame]) -> DataFrame:
+    """For each pair of each chunk, its count and the sum of its tables in the sweeps that follow the ``seatings``.
+
+    These tables were not stored. They are drawn again, with the same outcome.
+    """
+
+    def answer(shard: Parcels, *dealt: Parcels) -> Iterator[dict]:
         tables = sum(_reseat_pairs(model, root, shard, sample) for root, sample in zip(roots, dealt))
-        counts, tables, slots = np.append([0, 1], shard["counts"]), np.append([0, samples], tables), shard["slots"]
+        counts, tables, slots = np.append([0, 1], shard["counts"]), np.append([0, len(roots)], tables), shard["slots"]
         yield deal(shard.place, shard["askers"], counts=counts[slots], tables=tables[slots])
 
-    def score(chunk: Parcels, of_words: Parcels, of_pairs: Parcels) -> Iterator[dict]:
-        hashes, codes, lengths, counts = chunk["words"], chunk["codes"], chunk["lengths"], of_words["counts"]
-        contexts, dishes, pair_of_token = _distinct_pairs(codes, len(hashes))
-        as_sent = sort_order(shard_of(_pair_hashes(hashes[contexts], hashes[dishes]), model.pair_shards))
-        mass = np.empty(len(contexts))
-        mass[as_sent] = of_pairs["counts"] - model.discount * of_pairs["tables"] / samples
-        for root, seating in zip(roots[1:], of_words["seating"].reshape(-1, samples, 3).transpose(1, 2, 0)):
-            openness = (model.strength + model.discount * seating[0]) / samples
-            parent = root.mass(model, seating[1], seating[2]) / (model.strength + root.customers)
-            mass += openness[contexts] * parent[dishes]
-        yield carried_columns(chunk) | {
-            "n_tokens": lengths,
-            "n_known": row_sums((counts > 0)[codes], lengths),
-            "base_score": row_sums(np.log10((counts + 1) / (model.tokens + model.types + 1))[codes], lengths),
-            "score": row_sums(np.log10(mass / (model.strength + counts[contexts]))[pair_of_token], lengths),
-        }
-
-    kept = [seating.where("n_tables IS NOT NULL") for seating in seatings[1:]]
-    dealt = [seating.where("n_tables IS NULL") for seating in seatings[:-1]]
-    of_words = by_place(answer_words, parcel_schema("counts", "seating"), words.drop("words"), *kept)
-    of_pairs = by_place(answer_pairs, parcel_schema("counts", "tables"), pairs, *dealt)
-    return by_place(score, schema, chunks, of_words, of_pairs)
+    dealt = [seating.where("n_tables IS NULL") for seating in seatings]
+    return by_place(answer, parcel_schema("counts", "tables"), pairs, *dealt)
+
+
+def _score_chunk(
+    model: _Model, roots: Sequence[_Root], chunk: Parcels, of_words: Parcels, of_pairs: Parcels
+) -> Iterator[dict]:
+    """Score each text with the mean prediction of the sampled seatings."""
+    hashes, codes, lengths, counts = chunk["words"], chunk["codes"], chunk["lengths"], of_words["counts"]
+    contexts, dishes, pair_of_token = _distinct_pairs(codes, len(hashes))
+    as_sent = sort_order(shard_of(_pair_hashes(hashes[contexts], hashes[dishes]), model.pair_shards))
+    mass = np.empty(len(contexts))
+    mass[as_sent] = of_pairs["counts"] - model.discount * of_pairs["tables"] / len(roots)
+    for root, seating in zip(roots, of_words["seating"].reshape(-1, len(roots), 3).transpose(1, 2, 0)):
+        own_tables, root_customers, root_tables = seating
+        openness = (model.strength + model.discount * own_tables) / len(roots)
+        parent = root.mass(model, root_customers, root_tables) / (model.strength + root.customers)
+        mass += openness[contexts] * parent[dishes]
+    yield carried_columns(chunk) | {
+        "n_tokens": lengths,
+        "n_known": row_sums((counts > 0)[codes], lengths),
+        "base_score": row_sums(np.log10((counts + 1) / (model.tokens + model.types + 1))[codes], lengths),
+        "score": row_sums(np.log10(mass / (model.strength + counts[contexts]))[pair_of_token], lengths),
+    }
