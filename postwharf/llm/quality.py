@@ -20,6 +20,7 @@ from postwharf.llm.frames import in_slices, sample_per_group, text_or_empty, uni
 from postwharf.llm.linear import SparseRows, fit_calibration, fit_classifiers
 from postwharf.llm.words import word_hashes
 from postwharf.operators.joins import lookup
+from postwharf.operators.picking import greatest_per_key
 from postwharf.sources.scratch import materialize
 
 _FEATURES = 2**16
@@ -76,7 +77,7 @@ def score_quality(
     Returns one row per input row: the id, the probability of being good by each view (``content_score``,
     ``metadata_score``) and by both (``score``), ``keep`` from a score of one half on, and ``labelled``. The classifiers
     are fitted on at most ``max_labelled`` labelled documents, and in each round on at most ``pseudo_labels`` more per
-    view and class, drawn from all that the other view rates with at least the given ``confidence``.
+    view and class, drawn from all others that the other view rates with at least the given ``confidence``.
 
     A null text is an empty one, and null metadata is a value of its own. Null labels and null ids label nothing;
     repeated labels count by their majority, with a tie as good. Repeated rows get the same scores. Without any label
@@ -84,20 +85,23 @@ def score_quality(
     """
     text = text_or_empty(text_column)
     content = in_slices(_content_features, "features binary", _SLICE_BYTES)(text)["features"]
-    features = documents.select(id_column, content, _metadata_features(text, metadata_columns))
-    verdicts = labels.groupBy(id_column).agg((F.avg(F.col(label_column).cast("double")) >= 0.5).cast("int"))
-    features = lookup(features.toDF("id", "content", "metadata"), verdicts.toDF("id", "label"), ["id"])
+    metadata = _metadata_features(text, metadata_columns)
+    majority = (F.avg(F.col(label_column).cast("double")) >= 0.5).cast("int")
+    verdicts = labels.groupBy(id_column).agg(majority).toDF("id", "label").dropna()
     with workspace(documents.sparkSession) as scratch:
-        features = scratch.keep(features)
-        labelled = sample_per_group(features.drop("id").dropna(subset="label"), F.lit(0), max_labelled)
+        features = scratch.keep(documents.select(id_column, content, metadata).toDF("id", "content", "metadata"))
+        chosen = sample_per_group(verdicts.join(features.select("id"), "id", "left_semi"), F.lit(0), max_labelled)
+        chosen = F.broadcast(scratch.keep(chosen))
+        labelled = greatest_per_key(features.join(chosen, "id"), ["id"], ["content", "metadata", "label"]).drop("id")
         labelled = _in_fixed_order(labelled.withColumn("held_back", uniform("content") < _CALIBRATION_SHARE))
         calibration, training = labelled.filter(pc.field("held_back")), labelled.filter(~pc.field("held_back"))
-        unlabelled = features.where(F.col("label").isNull()).select("content", "metadata")
+        unlabelled = features.join(chosen, "id", "left_anti").drop("id")
         views = _co_train(training, calibration, unlabelled, rounds, pseudo_labels, confidence)
 
         opinions = np.column_stack([view.log_odds(calibration[view.column].combine_chunks()) for view in views])
         by_content, by_metadata, intercept = fit_calibration(opinions, calibration["label"].to_numpy()).tolist()
-        judged = materialize(features.withColumns({view.column: view.log_odds_column() for view in views}))
+        judged = features.withColumns({view.column: view.log_odds_column() for view in views})
+        judged = materialize(lookup(judged, verdicts, ["id"]))
     combined = by_content * F.col("content") + by_metadata * F.col("metadata") + intercept
     return judged.select(
         F.col("id").alias(id_column),
