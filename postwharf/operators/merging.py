@@ -35,7 +35,7 @@ class Merge:
 
     ``stored`` are the table's rows for the keys of ``offered``, and ``best`` reduces rows to one per key. Repeats and
     losing rows change nothing. A partition that only gains rows gets a new file, and only one that loses a row is
-    written again. ``changes`` has the rows to add, with ``gain`` 1, and those to remove, with a negative one.
+    written again. ``changes`` has the rows to add, with ``gain`` 1, and those to remove, with -1.
     """
 
     def __init__(
@@ -51,7 +51,8 @@ class Merge:
         stored = scratch.keep(stored.select(*columns))
         winners = best(stored.unionByName(offered.select(*columns))).select(*columns)
         signed = winners.withColumn("gain", F.lit(1)).union(stored.withColumn("gain", F.lit(-1)))
-        self.changes = scratch.keep(signed.groupBy(*columns).agg(F.sum("gain").alias("gain")).where("gain != 0"))
+        balance = signed.groupBy(*columns).agg(F.signum(F.min("gain") + F.max("gain")).alias("gain"))
+        self.changes = scratch.keep(balance.where("gain != 0"))
 
         gains = self.changes.select(*table.partition_columns, F.col("gain") > 0).distinct().collect()
         self._gaining = {tuple(row[:-1]) for row in gains if row[-1]}

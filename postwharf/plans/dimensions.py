@@ -45,8 +45,7 @@ def prepare_author_merge(warehouse: Warehouse, records: DataFrame, scratch: Scra
 def replace_posts(warehouse: Warehouse, records: DataFrame) -> None:
     """Make the post dimension that of ``records`` alone. An index that earlier merges built learns of them first."""
     posts = current_posts(records)
-    if warehouse.has(POST_HOURS.name):
-        index = Journal(warehouse, POST_HOURS)
+    if warehouse.has(POST_HOURS.name) and not (index := Journal(warehouse, POST_HOURS)).is_new():
         index.record(index.next_batch(), posts)
     warehouse.table(POST_DIM).replace(posts)
 
