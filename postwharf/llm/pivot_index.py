@@ -19,8 +19,8 @@ from postwharf.llm.arrays import factorize
 from postwharf.llm.components import least_linked, linked_groups
 from postwharf.llm.frames import sample_per_group, workspace
 from postwharf.llm.vectors import as_matrix, checked_vectors, common_length, rescaled, unit_rows
-from postwharf.operators.joins import lookup
-from postwharf.sources.scratch import materialize
+from postwharf.operators.joins import broadcast_if_small, lookup
+from postwharf.sources.scratch import Scratch, materialize
 
 _PIVOTS_PER_ROOT = 6
 _SCORES_AT_ONCE = 2**22
@@ -68,7 +68,7 @@ def embedding_groups(
         def compare(key: tuple, tile: pa.Table) -> pa.Table:
             return _compare_tile(*(part.as_py() for part in key), tile, length, sections, min_cosine, settings)
 
-        tiles = _tiles(nodes.drop("least_id"), sections, settings).groupBy("pivot", "section", "low", "high")
+        tiles = _tiles(nodes.drop("least_id"), sections, settings, scratch).groupBy("pivot", "section", "low", "high")
         found = scratch.keep(tiles.applyInArrow(compare, "source long, target long, links long"))
 
         degrees = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
@@ -124,14 +124,14 @@ def _sections(mean_list_size: float, settings: IndexSettings) -> int:
     return math.ceil(blocks * settings.described) if blocks > settings.described else 1
 
 
-def _tiles(nodes: DataFrame, sections: int, settings: IndexSettings) -> DataFrame:
+def _tiles(nodes: DataFrame, sections: int, settings: IndexSettings, scratch: Scratch) -> DataFrame:
     """Each vector in each of its sections, once for every pair of blocks ``low`` and ``high`` that has its own."""
     listed = nodes.withColumn("pivot", F.explode(F.slice("pivots", 1, settings.listed)))
     second_pivots = F.transform(F.array_remove("pivots", F.col("pivot")), lambda other: other % sections)
     entries = listed.withColumn("section", F.explode(F.array_distinct(second_pivots)))
     sizes = entries.groupBy("pivot", "section").agg(F.ceil(F.count("*") / settings.tile_size).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
-    entries = lookup(entries, sizes.where(F.col("blocks") > 1), ["pivot", "section"])
+    entries = lookup(entries, broadcast_if_small(scratch.keep(sizes.where("blocks > 1"))), ["pivot", "section"])
     entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return entries.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
