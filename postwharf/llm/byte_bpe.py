@@ -50,7 +50,7 @@ def encode_texts(
             for part in slices(batch[0], _SLICE_BYTES):
                 rows = [_encode(text, splitting, whole) for text in batch[0][part].to_pylist()]
                 lengths = np.array([len(row) for row in rows])
-                ids = as_lists(np.concatenate(rows).view(np.int32), lengths)
+                ids = as_lists(np.concatenate(rows), lengths)
                 decoded = [_decode(ids, splitting)] if with_decoded else []
                 yield pa.record_batch([*batch[part].columns[1:], ids, lengths, *decoded], schema.names)
 
@@ -94,9 +94,9 @@ def _encodings(spark: SparkSession, rank_file: str) -> Broadcast:
 
 def _encode(text: str, splitting: tiktoken.Encoding, whole: tiktoken.Encoding) -> np.ndarray:
     if len(text) <= _PIECE_CHARS:
-        return splitting.encode_to_numpy(text, disallowed_special=())
+        return np.array(splitting.encode_ordinary(text), np.int32)
     parts = [
-        (whole if number % 2 else splitting).encode_to_numpy(part, disallowed_special=())
+        np.array((whole if number % 2 else splitting).encode_ordinary(part), np.int32)
         for piece in safe_pieces(text)
         for number, part in enumerate(_LONG_BLANK.split(piece))
     ]
