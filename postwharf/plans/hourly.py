@@ -14,6 +14,7 @@ from postwharf.operators.pages import page_entries, post_records
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.plans.dimensions import prepare_author_merge, prepare_post_merge, replace_posts
 from postwharf.plans.layout import AUTHOR_DIM, BACKFILL_STAGING, HOURLY_FACT, POST_DIM
+from postwharf.schemas import HOUR_KEY
 from postwharf.sources.deliveries import split_at
 from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS
 from postwharf.sources.scratch import Scratch
@@ -61,7 +62,7 @@ class HourlyMart:
             hours = posts.partitions | authors.partitions
             if hours and not self.fact.is_new():
                 fact = scratch.keep(hourly_fact(posts.rows_after(hours), authors.rows_after(hours), self._countries))
-                self.fact.replace_partitions(fact, self.fact.partitions_of(fact), posts.emptied)
+                self.fact.replace_partitions(fact.repartition(*HOUR_KEY), self.fact.partitions_of(fact), posts.emptied)
             side_by_side(self._spark, posts.apply, authors.apply)
         if self.fact.is_new():
             self._rebuild_fact()

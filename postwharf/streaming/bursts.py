@@ -58,13 +58,15 @@ def stream_hashtag_bursts(
 
 
 def _stretches_within_reach(new: DataFrame, bursts: Journal, batch: int) -> DataFrame:
-    """The stretches that end late enough for a new use of their hashtag to join them.
+    """The stretches that lie close enough to the new uses of their hashtag to be joined by one.
 
     A stretch's end never moves back, so entries can be filtered by it before they are merged.
     """
-    earliest_end = F.unix_micros(F.min("created_at")) - BURST_GAP_SECONDS * MICROS_PER_SECOND
-    of_any_hashtag = F.timestamp_micros(F.lit(new.agg(earliest_end).first()[0]).cast("long"))
-    reach = broadcast_if_small(new.groupBy("hashtag").agg(F.timestamp_micros(earliest_end).alias("earliest_end")))
-    entries = bursts.entries_before(batch).where(F.col("burst_end") >= of_any_hashtag).join(reach, "hashtag")
-    stretches = bursts.merged(entries.where(F.col("burst_end") >= F.col("earliest_end")))
+    gap = BURST_GAP_SECONDS * MICROS_PER_SECOND
+    since, until = F.unix_micros(F.min("created_at")) - gap, F.unix_micros(F.max("created_at")) + gap
+    for_any_hashtag = F.timestamp_micros(F.lit(new.agg(since).first()[0]).cast("long"))
+    reach = broadcast_if_small(new.groupBy("hashtag").agg(since.alias("since"), until.alias("until")))
+    entries = bursts.entries_before(batch).where(F.col("burst_end") >= for_any_hashtag).join(reach, "hashtag")
+    in_reach = (F.unix_micros("burst_end") >= F.col("since")) & (F.unix_micros("burst_start") <= F.col("until"))
+    stretches = bursts.merged(entries.where(in_reach))
     return stretches.where(F.col("uses") > 0).select(*BURSTS.columns.names).toDF(*_SPAN)
