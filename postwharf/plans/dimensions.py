@@ -11,7 +11,7 @@ from postwharf.plans.layout import AUTHOR_DIM, MEDIA_DIM, PLACE_DIM, POST_DIM, P
 from postwharf.sources.inputs import SEARCH_PAGES, STAGED_POSTS, STORED_AUTHORS, STORED_POSTS
 from postwharf.sources.journal import Journal
 from postwharf.sources.scratch import Scratch
-from postwharf.sources.tables import Warehouse
+from postwharf.sources.tables import Warehouse, side_by_side
 
 __all__ = ["author_dim_upsert", "media_dim_load", "place_dim_load", "post_dim_upsert"]
 
@@ -72,8 +72,9 @@ def post_dim_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     posts, actions, staged = warehouse.table(POST_DIM), warehouse.table(POST_MERGES), STAGED_POSTS.read(spark, data_dir)
-    posts.start_from(current_posts(STORED_POSTS.read(spark, data_dir)))
-    (load,) = staged.agg(F.xxhash64(F.sum(F.xxhash64("*").cast("decimal(38, 0)")))).first()
+    digest = staged.agg(F.xxhash64(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))))
+    stored = current_posts(STORED_POSTS.read(spark, data_dir))
+    (load,), _ = side_by_side(spark, digest.first, lambda: posts.start_from(stored))
     with Scratch(spark) as scratch:
         merge = prepare_post_merge(warehouse, staged, scratch)
         if merge.partitions and not actions.read([(load,)]).inputFiles():

@@ -108,8 +108,9 @@ class Table:
     def lies_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of the ``partitions``."""
         given = self.partition_columns[: max(map(len, partitions), default=0)]
-        values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in given]
-        return F.concat_ws("/", *values).isin(["/".join(_folder_values(partition)) for partition in partitions])
+        values = ", ".join(f"coalesce(string({name}), '{_NULL_FOLDER}')" for name in given)
+        wanted = ", ".join(_string_literal("/".join(_folder_values(partition))) for partition in partitions)
+        return F.expr(f"concat_ws('/', {values}) IN ({wanted})") if given else F.lit(bool(partitions))
 
     def deliver(self, rows: DataFrame) -> None:
         """Put ``rows`` into the folder as new files, as an outside writer would: the catalog is not told."""

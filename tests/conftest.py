@@ -1,5 +1,4 @@
 import os
-import sys
 from pathlib import Path
 
 import pytest
@@ -8,13 +7,6 @@ from postwharf.session import build_session
 from postwharf.sources.tables import Warehouse
 from tests.made_up import OddRows, write_folder
 
-QUICK_JVM = (
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
-)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         # Thousands of tiny queries spend more time in the JVM's optimizing compiler than it can ever save them.
-        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
