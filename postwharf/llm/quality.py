@@ -87,10 +87,10 @@ def score_quality(
     content = in_slices(_content_features, "features binary", _SLICE_BYTES)(text)["features"]
     metadata = _metadata_features(text, metadata_columns)
     majority = (F.avg(F.col(label_column).cast("double")) >= 0.5).cast("int")
-    verdicts = labels.groupBy(id_column).agg(majority).toDF("id", "label").dropna()
+    ratings = labels.groupBy(id_column).agg(majority).toDF("id", "label").dropna()
     with workspace(documents.sparkSession) as scratch:
         features = scratch.keep(documents.select(id_column, content, metadata).toDF("id", "content", "metadata"))
-        chosen = sample_per_group(verdicts.join(features.select("id"), "id", "left_semi"), F.lit(0), max_labelled)
+        chosen = sample_per_group(ratings.join(features.select("id"), "id", "left_semi"), F.lit(0), max_labelled)
         chosen = F.broadcast(scratch.keep(chosen))
         labelled = greatest_per_key(features.join(chosen, "id"), ["id"], ["content", "metadata", "label"]).drop("id")
         labelled = _in_fixed_order(labelled.withColumn("held_back", uniform("content") < _CALIBRATION_SHARE))
@@ -101,7 +101,7 @@ def score_quality(
         opinions = np.column_stack([view.log_odds(calibration[view.column].combine_chunks()) for view in views])
         by_content, by_metadata, intercept = fit_calibration(opinions, calibration["label"].to_numpy()).tolist()
         judged = features.withColumns({view.column: view.log_odds_column() for view in views})
-        judged = materialize(lookup(judged, verdicts, ["id"]))
+        judged = materialize(lookup(judged, ratings, ["id"]))
     combined = by_content * F.col("content") + by_metadata * F.col("metadata") + intercept
     return judged.select(
         F.col("id").alias(id_column),
