@@ -29,24 +29,40 @@ def hourly_fact(posts: DataFrame, authors: DataFrame, countries: Vocabulary) ->
 
     Tied countries repeat their hour's measures, so measures must not be summed over rows. An hour without
     mentions has one row with a null country.
+
+    The texts are read once. Each post gives a row without a country, which carries its measures, and a row without an
+    author for each country that it names; both kinds pass through the same aggregations.
     """
-    activity = _per_author_and_hour(
-        posts, authors, total(F.length("text")).alias("text_length"), F.max(recency()).alias("latest")
+    measured = posts.select(
+        *AUTHOR_HOUR,
+        "created_at",
+        "tweet_id",
+        "text",
+        F.length("text").alias("text_length"),
+        hashtag_count("text").alias("num_hashtags"),
     )
-    measures = activity.groupBy(*HOUR_KEY).agg(
-        *(total(name).alias(name) for name in ("num_tweets", "num_verified", "num_hashtags")),
+    is_post = F.isnull("country")
+    rows = countries.phrase_matches(measured, with_blank=True)
+    activity = rows.groupBy(F.when(is_post, F.col("author_id")).alias("author_id"), *HOUR_KEY, "country").agg(
+        F.count("*").alias("num_tweets"),
+        total("num_hashtags").alias("num_hashtags"),
         total("text_length").alias("total_text_length"),
-        F.max("latest")["tweet_id"].alias("most_recent_tweet_id"),
-        F.count("author_id").alias("num_authors"),
+        F.max(F.when(is_post, recency())).alias("latest"),
     )
-    leaders = (
-        rank_countries(countries.phrase_matches(posts.select(*HOUR_KEY, "text")))
-        .withColumn("num_mentioned_country", F.sum("num_tweets").over(Window.partitionBy(*HOUR_KEY)))
-        .where(F.col("country_rank") == 1)
-        .select(*HOUR_KEY, "num_mentioned_country", F.col("country").alias("most_mentioned_country"))
+    measures = {name: total(name) for name in ("num_tweets", "num_verified", "num_hashtags", "total_text_length")}
+    measures |= {"most_recent_tweet_id": F.max("latest")["tweet_id"], "num_authors": F.count("author_id")}
+    per_country = _with_verified(activity, authors).groupBy(*HOUR_KEY, "country")
+    per_country = per_country.agg(*(measure.alias(name) for name, measure in measures.items()))
+
+    hour, mentions = Window.partitionBy(*HOUR_KEY), F.when(is_post, 0).otherwise(F.col("num_tweets"))
+    fact = per_country.select(
+        *HOUR_KEY,
+        *(F.max(F.when(is_post, F.col(name))).over(hour).alias(name) for name in measures),
+        F.sum(mentions).over(hour).alias("num_mentioned_country"),
+        F.col("country").alias("most_mentioned_country"),
+        (mentions == F.max(mentions).over(hour)).alias("leads"),
     )
-    fact = measures.join(leaders, list(HOUR_KEY), "left").fillna(0, "num_mentioned_country")
-    return fact.select(*HOURLY_REPORT_COLUMNS)
+    return fact.where("leads").select(*HOURLY_REPORT_COLUMNS)
 
 
 def user_activity(posts: DataFrame) -> DataFrame:
@@ -73,15 +89,15 @@ def posts_with_authors(posts: DataFrame, authors: DataFrame) -> DataFrame:
 def totals(posts: DataFrame, authors: DataFrame) -> DataFrame:
     """The single row of headline figures."""
     sums = {name: total(name).alias(name) for name in ("num_tweets", "num_verified", "num_hashtags", *REACTIONS.names)}
-    activity = _per_author_and_hour(posts, authors, *reaction_totals())
-    return activity.agg(sums.pop("num_tweets"), F.count_distinct("author_id").alias("num_authors"), *sums.values())
-
-
-def _per_author_and_hour(posts: DataFrame, authors: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate before joining the profile: the join is then one to one, however much a single author posts."""
     activity = posts.groupBy(*AUTHOR_HOUR).agg(
-        F.count("*").alias("num_tweets"), total(hashtag_count("text")).alias("num_hashtags"), *measures
+        F.count("*").alias("num_tweets"), total(hashtag_count("text")).alias("num_hashtags"), *reaction_totals()
     )
+    num_authors = F.count_distinct("author_id").alias("num_authors")
+    return _with_verified(activity, authors).agg(sums.pop("num_tweets"), num_authors, *sums.values())
+
+
+def _with_verified(activity: DataFrame, authors: DataFrame) -> DataFrame:
+    """Posts are counted per author and hour before the profile is joined, so a busy author is no hot key."""
     verified = authors.where("verified").select(*AUTHOR_HOUR, "verified")
     joined = activity.join(verified, list(AUTHOR_HOUR), "left")
     return joined.withColumn("num_verified", F.when(F.col("verified"), F.col("num_tweets")))

@@ -99,15 +99,21 @@ class Vocabulary:
         """One row per term."""
         return self._terms
 
-    def phrase_matches(self, rows: DataFrame) -> DataFrame:
+    def phrase_matches(self, rows: DataFrame, with_blank: bool = False) -> DataFrame:
         """One row per input row and term whose words its ``text`` has in a row; the term's columns replace the text.
 
-        Case, punctuation and the amount of white space do not matter, and a term counts once per text.
+        Case, punctuation and the amount of white space do not matter, and a term counts once per text. ``with_blank``
+        adds a term of nulls that every row matches, so that one pass can count both the rows and their matches.
         """
-        texts = rows.withColumn("_folded", folded("text")).drop("text")
+        words = folded("text")
         terms = self._terms.withColumn("_wanted", folded(self._phrase)).where(F.col("_wanted") != "")
+        if with_blank:
+            # A leading space gives each text an empty word.
+            words = F.concat_ws(" ", F.lit(""), words)
+            blank = terms.sparkSession.range(0, 1, numPartitions=1).select(F.lit("").alias("_wanted"))
+            terms = terms.unionByName(blank, allowMissingColumns=True)
         match = self._match_by_anchor if self._is_small else self._match_by_ngram
-        return match(texts, terms).drop("_folded", "_wanted")
+        return match(rows.withColumn("_folded", words).drop("text"), terms).drop("_folded", "_wanted")
 
     def token_matches(self, rows: DataFrame) -> DataFrame:
         """Like ``phrase_matches``, by the classic rule: a term must equal a whole piece of the text between spaces."""
@@ -131,6 +137,6 @@ class Vocabulary:
         def runs(length: int) -> Column:
             return F.transform("_words", lambda _, index: F.array_join(F.slice("_words", index + 1, length), " "))
 
-        every_run = F.array_distinct(F.concat(*(runs(length) for length in self._word_counts)))
+        every_run = F.array_distinct(F.concat(*(runs(length) for length in sorted({1, *self._word_counts}))))
         split = texts.withColumn("_words", F.split("_folded", " "))
         return split.withColumn("_wanted", F.explode(every_run)).drop("_words", "_folded").join(terms, "_wanted")

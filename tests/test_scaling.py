@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from postwharf.jobs import all_jobs
 from postwharf.operators import joins, ordered
+from postwharf.operators.dimensions import current_authors, current_posts
+from postwharf.operators.facts import hourly_fact
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.session import overriding
-from postwharf.sources.inputs import SEARCH_RULES, STAGED_POSTS
-from tests.compare import assert_same_rows, rows_of
+from postwharf.sources.inputs import COUNTRY_WORDS, SEARCH_RULES, STAGED_POSTS
+from postwharf.sources.scratch import materialize
+from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 from tests.made_up import add_file, frame, write_folder
 
 NOTHING_IS_SMALL = {
@@ -66,6 +69,15 @@ def test_a_vocabulary_too_large_to_broadcast_finds_the_same(spark, final_plan, o
     assert_same_rows(joined, match(Vocabulary(rules, "keyword"), posts))
 
 
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
+def test_the_hourly_fact_scans_the_texts_once(spark, final_plan, odd_folder, limit):
+    records, names = STAGED_POSTS.read(spark, odd_folder), COUNTRY_WORDS.read(spark, odd_folder)
+    countries = Vocabulary(names.select(F.lower("country_name").alias("country")), "country", limit)
+    fact = hourly_fact(materialize(current_posts(records)), current_authors(records), countries)
+    assert len(re.findall(r"ReadSchema: struct<[^>]*text:", final_plan(fact))) == 1
+    assert_matches_statement(fact, "hourly_fact_build", odd_folder)
+
+
 def test_running_totals_split_a_hot_group_and_equal_a_window(spark):
     rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, NULL, id % 7) AS key", "id % 13 AS amount")
     found = ordered.with_running_totals(rows, ["key"], [F.desc("amount"), "id"], ["amount"])
