@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwharf.operators.dimensions import AUTHOR_HOUR, best_snapshots, current_authors, current_posts
-from postwharf.operators.joins import with_ids_of, with_keys_of, without_keys_of
+from postwharf.operators.joins import with_keys_of, without_keys_of
 from postwharf.operators.merging import Merge, append_missing
 from postwharf.operators.pages import attachments, tagged_places
 from postwharf.plans.layout import AUTHOR_DIM, MEDIA_DIM, PLACE_DIM, POST_DIM, POST_HOURS, POST_MERGES
@@ -16,28 +16,36 @@ from postwharf.sources.tables import Warehouse, side_by_side
 __all__ = ["author_dim_upsert", "media_dim_load", "place_dim_load", "post_dim_upsert"]
 
 
-def prepare_post_merge(warehouse: Warehouse, records: DataFrame, scratch: Scratch) -> Merge:
-    """Work out which versions of posts the ``records`` add to the post dimension, and which they displace.
+def prepare_post_merge(warehouse: Warehouse, offered: DataFrame, scratch: Scratch) -> Merge:
+    """Work out which of the ``offered`` posts enter the post dimension, and which versions they displace.
+
+    ``offered`` has one version per post and is read several times, so it should be a written table.
 
     Versions of a post may disagree about its time, so its stored one is found through a narrow index from ids to
     hours, without listing the dimension. The first merge that changes anything builds that index. It may name more
     hours than hold the post, and so it is brought up to date here, before the dimension changes.
     """
-    posts, index = warehouse.table(POST_DIM), Journal(warehouse, POST_HOURS)
-    offered, batch, indexed = scratch.keep(current_posts(records)), index.next_batch(), not index.is_new()
-    known = index.look_up(batch, offered, ["tweet_id"]) if indexed else with_ids_of(posts.read(), offered, "tweet_id")
-    known = scratch.keep(known.select(*POST_HOURS.key.names))
-    stored = with_keys_of(posts.read(posts.partitions_of(known)), known, ["tweet_id"])
+    posts, index, place = warehouse.table(POST_DIM), Journal(warehouse, POST_HOURS), POST_HOURS.key.names
+    batch, indexed = index.next_batch(), not index.is_new()
+    if indexed:
+        known = scratch.keep(index.look_up(batch, offered, ["tweet_id"]))
+        stored = with_keys_of(posts.read(posts.partitions_of(known)), known, ["tweet_id"])
+    else:
+        known = posts.read()
+        stored = with_keys_of(known, offered, ["tweet_id"])
     merge = Merge(posts, ["tweet_id"], stored, offered, current_posts, scratch)
     if merge.partitions:
-        places = without_keys_of(merge.changes.select(*known.columns), known, known.columns)
-        index.record(batch, places if indexed else places.union(posts.read().select(*known.columns)))
+        gained = merge.changes.where("gain > 0").select(*place)
+        index.record(batch, without_keys_of(gained, known, place) if indexed else gained.union(known.select(*place)))
     return merge
 
 
-def prepare_author_merge(warehouse: Warehouse, records: DataFrame, scratch: Scratch) -> Merge:
-    """Work out which snapshots the ``records`` add to the author dimension, and which they displace."""
-    authors, offered = warehouse.table(AUTHOR_DIM), scratch.keep(current_authors(records))
+def prepare_author_merge(warehouse: Warehouse, offered: DataFrame, scratch: Scratch) -> Merge:
+    """Work out which of the ``offered`` snapshots enter the author dimension, and which they displace.
+
+    ``offered`` has one snapshot per author and hour and is read several times, so it should be a written table.
+    """
+    authors = warehouse.table(AUTHOR_DIM)
     stored = with_keys_of(authors.read(authors.partitions_of(offered)), offered, AUTHOR_HOUR)
     return Merge(authors, AUTHOR_HOUR, stored, offered, best_snapshots, scratch)
 
@@ -57,10 +65,13 @@ def author_dim_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     their posts loses its profile.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    authors = warehouse.table(AUTHOR_DIM)
-    authors.start_from(best_snapshots(STORED_AUTHORS.read(spark, data_dir)))
+    authors, staged = warehouse.table(AUTHOR_DIM), STAGED_POSTS.read(spark, data_dir)
+    stored = best_snapshots(STORED_AUTHORS.read(spark, data_dir))
     with Scratch(spark) as scratch:
-        prepare_author_merge(warehouse, STAGED_POSTS.read(spark, data_dir), scratch).apply()
+        offered, _ = side_by_side(
+            spark, lambda: scratch.keep(current_authors(staged)), lambda: authors.start_from(stored)
+        )
+        prepare_author_merge(warehouse, offered, scratch).apply()
     return authors.read()
 
 
@@ -74,9 +85,11 @@ def post_dim_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     posts, actions, staged = warehouse.table(POST_DIM), warehouse.table(POST_MERGES), STAGED_POSTS.read(spark, data_dir)
     digest = staged.agg(F.xxhash64(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))))
     stored = current_posts(STORED_POSTS.read(spark, data_dir))
-    (load,), _ = side_by_side(spark, digest.first, lambda: posts.start_from(stored))
     with Scratch(spark) as scratch:
-        merge = prepare_post_merge(warehouse, staged, scratch)
+        (load,), offered, _ = side_by_side(
+            spark, digest.first, lambda: scratch.keep(current_posts(staged)), lambda: posts.start_from(stored)
+        )
+        merge = prepare_post_merge(warehouse, offered, scratch)
         if merge.partitions and not actions.read([(load,)]).inputFiles():
             action = F.when(F.min("gain") < 0, "updated").otherwise("inserted").alias("merge_action")
             taken = merge.changes.groupBy("tweet_id").agg(action)

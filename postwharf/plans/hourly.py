@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postwharf.functions.clock import hour_key
 from postwharf.operators import search
-from postwharf.operators.dimensions import current_authors, usable_records
+from postwharf.operators.dimensions import current_authors, current_posts, usable_records
 from postwharf.operators.facts import HOURLY_REPORT_COLUMNS, hourly_fact
 from postwharf.operators.merging import append_missing
 from postwharf.operators.pages import page_entries, post_records
@@ -56,8 +56,8 @@ class HourlyMart:
         with Scratch(self._spark) as scratch:
             posts, authors = side_by_side(
                 self._spark,
-                lambda: prepare_post_merge(self._warehouse, records, scratch),
-                lambda: prepare_author_merge(self._warehouse, records, scratch),
+                lambda: prepare_post_merge(self._warehouse, scratch.keep(current_posts(records)), scratch),
+                lambda: prepare_author_merge(self._warehouse, scratch.keep(current_authors(records)), scratch),
             )
             hours = posts.partitions | authors.partitions
             if hours and not self.fact.is_new():

@@ -58,8 +58,8 @@ def star_schema_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
         records = scratch.keep(post_records(page_entries(SEARCH_PAGES.read(spark, data_dir))))
         side_by_side(
             spark,
-            lambda: prepare_post_merge(warehouse, records, scratch).apply(),
-            lambda: prepare_author_merge(warehouse, records, scratch).apply(),
+            lambda: prepare_post_merge(warehouse, scratch.keep(current_posts(records)), scratch).apply(),
+            lambda: prepare_author_merge(warehouse, scratch.keep(current_authors(records)), scratch).apply(),
             lambda: place_dim_load(spark, data_dir, warehouse),
             lambda: media_dim_load(spark, data_dir, warehouse),
         )
