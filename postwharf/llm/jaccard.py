@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from postwharf.llm.components import linked_groups
 from postwharf.llm.frames import workspace
 from postwharf.llm.shingles import ShingleSets, shingle_sets
-from postwharf.operators.joins import lookup
+from postwharf.operators.joins import broadcast_if_small, lookup
+from postwharf.session import shuffle_partitions
 from postwharf.sources.scratch import Scratch, materialize
 
+# A tile pairs about this many members of one list with as many others.
+_TILE_SIZE = 1000
+_TILE = ["key", "block", "other_block"]
+
 
 def jaccard_groups(
     documents: DataFrame,
@@ -144,13 +149,31 @@ def _pairs_across(prefixes: DataFrame, percent: int, scratch: Scratch) -> DataFr
         F.count("*").alias("groups"),
     )
     mixed = scratch.keep(_within_limits(postings, lists.where(F.col("groups") > 1)))
-    outsiders = mixed.where(F.col("group") != F.col("largest"))
-    outsiders = outsiders.select("key", F.struct("node", "group", "size", "reach").alias("other"))
+    is_outsider = F.col("group") != F.col("largest")
+    sizes = mixed.groupBy("key").agg(
+        F.ceil(F.count("*") / _TILE_SIZE).alias("blocks"),
+        F.ceil(F.count_if(is_outsider) / _TILE_SIZE).alias("other_blocks"),
+    )
+    mixed = lookup(mixed, broadcast_if_small(scratch.keep(sizes.where("blocks > 1"))), ["key"])
+    outsiders = _in_tiles(mixed.where(is_outsider), "other_block", "block")
+    outsiders = outsiders.select(*_TILE, F.struct("node", "group", "size", "reach").alias("other"))
     in_reach = (F.col("other.size") <= F.col("reach")) & (F.col("size") <= F.col("other.reach"))
-    met = mixed.join(outsiders, "key").where((F.col("group") != F.col("other.group")) & in_reach)
+    met = _in_tiles(mixed, "block", "other_block").join(outsiders.hint("merge"), _TILE)
+    met = met.where((F.col("group") != F.col("other.group")) & in_reach)
     return met.select("node", F.col("other.node").alias("other"))
 
 
+def _in_tiles(postings: DataFrame, own: str, other: str) -> DataFrame:
+    """Each posting in its own block of its list, once for each block of the other side.
+
+    Tiles have few bytes for their work, so the number of tasks is fixed; adaptive execution would merge them into one.
+    """
+    own_blocks, other_blocks = (F.greatest(f"{side}s", F.lit(1)) for side in (own, other))
+    placed = postings.withColumn(own, F.pmod(F.xxhash64("node"), own_blocks))
+    placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+    return placed.repartition(shuffle_partitions(postings.sparkSession), *_TILE)
+
+
 def _links(proposals: DataFrame, segments: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The proposed pairs that are similar: each fragment counts its part of the overlap, and the parts are summed."""
     ends = F.least("node", "other").alias("source"), F.greatest("node", "other").alias("target")

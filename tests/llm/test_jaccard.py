@@ -1,13 +1,16 @@
 """The shingle join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from postwharf.llm import jaccard, shingles
 from postwharf.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_pairs
 from postwharf.llm.queries import shingle_duplicates
+from postwharf.sources.scratch import Scratch
 from tests.compare import assert_matches_statement, rows_of
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -45,6 +48,7 @@ def test_groups_equal_those_of_all_pairs(spark, tmp_path):
 
 def test_links_that_avoid_every_centre_are_found_over_many_chunks_and_shards(spark, monkeypatch):
     monkeypatch.setattr(shingles, "_SHARD_SIZE", 400)
+    monkeypatch.setattr(jaccard, "_TILE_SIZE", 16)
     draw = random.Random(2)
     texts = [" ".join(draw.sample("abcdefghijklmnopqrstuvwxyz", draw.randint(4, 9))) for _ in range(300)]
     sets, least = [set(words_of(text)) for text in texts], list(range(len(texts)))
@@ -68,6 +72,17 @@ def test_all_links_between_different_sets_are_listed_with_their_overlap(spark):
     assert rows_of(members) == [(n, len(words), sets.index(words)) for n, words in enumerate(sets)] + [(200, 0, 200)]
 
 
+def test_the_pairs_of_one_hot_list_are_spread_over_tasks_and_none_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_SIZE", 20)
+    columns = "id AS node", "greatest(id, 99) AS group", "10 AS size", "10 AS rest", "array(7) AS keys"
+    with Scratch(spark) as scratch:
+        pairs = jaccard._pairs_across(spark.range(300).selectExpr(*columns), 75, scratch)
+        found = rows_of(pairs.withColumn("task", F.spark_partition_id()))
+    apart = {(first, second) for first, second in combinations(range(300), 2) if second > 99}
+    assert {(min(node, other), max(node, other)) for node, other, _ in found} == apart
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
 def test_near_copies_and_a_shared_passage_cost_few_comparisons(spark, monkeypatch):
     compared, links = [], jaccard._links
 
