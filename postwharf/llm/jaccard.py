@@ -66,20 +66,21 @@ def jaccard_pairs(
     """Every link between different shingle sets, and which documents have which set.
 
     A set is represented by the least id of its documents. The links have ``first_id``, ``second_id``, ``overlap``
-    and ``similarity``; the members have each row's id, ``n_shingles`` and ``representative_id``. Odd rows are treated
-    as in ``jaccard_groups``. A group of n near copies has up to n * n / 2 links, so use that where groups suffice.
+    and ``similarity``; the members have each row's id, ``n_shingles``, ``representative_id`` and ``n_links``, the
+    number of other rows that it is linked with, its copies included. Odd rows are treated as in ``jaccard_groups``.
+    A group of n near copies has up to n * n / 2 links, so use that where groups suffice.
     """
     with workspace(documents.sparkSession) as scratch:
         sets = shingle_sets(documents, text_column, [F.col(id_column).alias("id")], width, fragments, scratch)
         ungrouped = _prefixes(sets.segments, percent).withColumn("group", F.col("node"))
         links = _links(_pairs_across(ungrouped, percent, scratch), sets.segments, percent, scratch)
         names = sets.rows.groupBy("fingerprint").agg(F.min("id").alias("representative_id"))
-        names = scratch.keep(names.join(sets.nodes, "fingerprint"))
+        names = scratch.keep(names.join(_with_link_counts(sets.nodes, links), "fingerprint"))
         for end in ("source", "target"):
             links = lookup(links, names.select("node", "representative_id").toDF(end, f"{end}_id"), [end])
         ids = F.least("source_id", "target_id"), F.greatest("source_id", "target_id")
         links = links.select(*ids, "overlap", "similarity").toDF("first_id", "second_id", "overlap", "similarity")
-        members = lookup(sets.rows, names, ["fingerprint"]).select("id", "n_shingles", "representative_id")
+        members = lookup(sets.rows, names, ["fingerprint"]).select("id", "n_shingles", "representative_id", "n_links")
         return materialize(links), materialize(members).withColumnRenamed("id", id_column)
 
 
@@ -188,6 +189,14 @@ def _links(proposals: DataFrame, segments: DataFrame, percent: int, scratch: Scr
     return scratch.keep(similar.select("source", "target", "overlap", (F.col("overlap") / union).alias("similarity")))
 
 
+def _with_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """A link between two sets stands for one between each row of the first and each row of the second."""
+    both_ways = links.select("source", "target").union(links.select("target", "source")).toDF("node", "other")
+    partners = lookup(both_ways, nodes.select("node", "copies").toDF("other", "rows"), ["other"])
+    counted = nodes.join(partners.groupBy("node").agg(F.sum("rows").alias("rows")), "node", "left")
+    return counted.withColumn("n_links", F.col("copies") - 1 + F.coalesce("rows", F.lit(0))).drop("rows")
+
+
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(rows, groups, ["node"]).withColumn("group", F.coalesce("component", "node")).drop("component")
 

@@ -69,7 +69,9 @@ def test_all_links_between_different_sets_are_listed_with_their_overlap(spark):
     compared = [(i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(distinct, 2)]
     links, members = jaccard_pairs(with_clashing_columns(texts_frame(spark, [*texts, None])), width=1)
     assert rows_of(links) == [pair for pair in compared if pair[3] >= 0.75] != []
-    assert rows_of(members) == [(n, len(words), sets.index(words)) for n, words in enumerate(sets)] + [(200, 0, 200)]
+    partners = [sum(4 * len(a & b) >= 3 * len(a | b) for b in sets) - 1 for a in sets]
+    expected = [(number, len(words), sets.index(words), partners[number]) for number, words in enumerate(sets)]
+    assert rows_of(members) == [*expected, (200, 0, 200, 0)]
 
 
 def test_the_pairs_of_one_hot_list_are_spread_over_tasks_and_none_is_lost(spark, monkeypatch):
