@@ -3,11 +3,15 @@
 A task holds the pre-tokens of its distinct words as one ragged array of symbols. In each round every sequence
 applies its own pair of lowest rank, wherever that occurs in it. A sequence without a pair to merge leaves the array,
 and its surviving symbols are its tokens. Only normalization and pre-splitting are left to the tokenizers library.
+
+A very long pre-token would take a round for nearly every rank. It is therefore divided, as merging goes on, between
+symbols that no merge can ever join; its parts are sequences of their own, and end with the same tokens.
 """
 
 import json
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +28,7 @@ from postwharf.llm.frames import in_slices, text_or_empty
 
 _TEXT_BYTES = 2**25
 _WORD_BYTES = 2**20
+_LONG_SEQUENCE = 64
 
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _MAY_BE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
@@ -39,10 +44,10 @@ class MergeRules:
     def surviving_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many symbols each sequence of a ragged array, none of them empty, has when nothing is left to merge."""
         none = len(self.pairs)
-        survivors, sequences = lengths.copy(), np.arange(len(lengths))
+        survivors, origins = lengths.copy(), np.arange(len(lengths))
         is_last = position_of(lengths) == np.repeat(lengths - 1, lengths)
         ranks = self._ranks(symbols, is_last, np.arange(len(symbols)))
-        while len(sequences):
+        while len(origins):
             lowest = np.minimum.reduceat(ranks, offsets_of(lengths)[:-1])
             going_on = lowest < none
             stays = np.repeat(going_on, lengths)
@@ -51,18 +56,33 @@ class MergeRules:
             lefts = lefts[position_of(runs(lefts - np.arange(len(lefts)))[1]) % 2 == 0]
             symbols[lefts + 1], ranks[lefts + 1], stays[lefts] = self.merged[ranks[lefts]], -1, False
 
-            sequences, lengths = sequences[going_on], row_sums(stays, lengths)[going_on]
-            survivors[sequences] = lengths
+            origins, before, lengths = origins[going_on], lengths[going_on], row_sums(stays, lengths)[going_on]
+            np.subtract.at(survivors, origins, before - lengths)
             symbols, ranks, is_last = symbols[stays], ranks[stays], is_last[stays]
             new = np.flatnonzero(ranks < 0)
             changed = np.concatenate([new - 1, new])
             ranks[changed] = self._ranks(symbols, is_last, changed)
+            if lengths.max(initial=0) > _LONG_SEQUENCE:
+                is_last[changed] |= self._joinable.get_indexer(_pairs_at(symbols, changed)) < 0
+                ends = np.flatnonzero(is_last)
+                origins, lengths = origins[np.cumsum(lengths).searchsorted(ends, "right")], np.diff(ends, prepend=-1)
         return survivors
 
     def _ranks(self, symbols: np.ndarray, is_last: np.ndarray, lefts: np.ndarray) -> np.ndarray:
-        found = self.pairs.get_indexer(symbols[lefts].astype(np.int64) << 32 | symbols.take(lefts + 1, mode="clip"))
+        found = self.pairs.get_indexer(_pairs_at(symbols, lefts))
         return np.where((found < 0) | is_last[lefts], len(self.pairs), found).astype(np.int32)
 
+    @cached_property
+    def _joinable(self) -> pd.Index:
+        """The neighbours that can grow into some merge's pair, the left one leftwards and the right one rightwards."""
+        found = merges = pd.DataFrame(dict(zip(("left", "right"), np.divmod(self.pairs.to_numpy(), 2**32))))
+        for side, facing in (("left", "right"), ("right", "left")):
+            parts, levels = pd.Series(merges[facing].to_numpy(), self.merged, name="part"), [found]
+            while len(smaller := levels[-1].join(parts, side, "inner")):
+                levels.append(smaller.drop(columns=side).rename(columns={"part": side}).drop_duplicates())
+            found = pd.concat(levels)
+        return pd.Index(found["left"] * 2**32 + found["right"]).unique()
+
 
 @dataclass(frozen=True)
 class TokenCounter:
@@ -130,6 +150,10 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, text_column: str = "
     return documents.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": counted(text)["n_tokens"]})
 
 
+def _pairs_at(symbols: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+    return symbols[lefts].astype(np.int64) << 32 | symbols.take(lefts + 1, mode="clip")
+
+
 def _cut_before_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut the texts wherever a space or a line feed follows something that is not white space; count the parts."""
     data, sizes = raw_bytes(texts)

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 from hashlib import sha256
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from postwharf.llm.byte_bpe import SPLIT_PATTERN, decode_tokens, encode_texts, safe_pieces
 from postwharf.llm.queries import RANK_FILE, TOKENIZER_FILE, byte_bpe_digests, document_token_counts
-from postwharf.llm.token_counts import TokenCounter, count_tokens
+from postwharf.llm.token_counts import MergeRules, TokenCounter, count_tokens
 from postwharf.llm.vocabularies import vocabulary_file
 from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, SYLLABLES, prose, texts_frame, with_clashing_columns, write_table
@@ -51,6 +52,21 @@ def test_merging_arrays_gives_the_counts_of_the_library(counter_and_library, tex
     assert counter.count(pa.array(texts)).tolist() == expected
 
 
+@pytest.mark.parametrize("parts", [string.ascii_lowercase, "acgt", "a", "=-*", "日本語の文章", *SYLLABLES.values()])
+def test_long_pre_tokens_are_divided_without_changing_their_count(counter_and_library, parts):
+    (counter, library), draw = counter_and_library, random.Random(2)
+    texts = ["".join(draw.choices(parts, k=size)) for size in (1, 70, 3, 20_000, 500)]
+    expected = [len(library.encode(text, add_special_tokens=False)) for text in texts]
+    assert counter.count(pa.array(texts)).tolist() == expected
+
+
+def test_a_long_pre_token_takes_few_rounds(counter_and_library, monkeypatch):
+    rounds, ranks = [], MergeRules._ranks
+    monkeypatch.setattr(MergeRules, "_ranks", lambda *given: rounds.append(1) or ranks(*given))
+    counter_and_library[0].count(pa.array(["".join(random.Random(3).choices(string.ascii_lowercase, k=200_000))]))
+    assert len(rounds) < 200
+
+
 def test_documents_are_counted_whole(spark, folder, tokenizer_dir):
     library = Tokenizer.from_file(vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
     counts = [len(library.encode(text or "", add_special_tokens=False)) for text in TEXTS]
