@@ -10,6 +10,8 @@ from postwharf.llm.arrays import mix, offsets_of, runs, sort_order
 
 _TABULATED_CUSTOMERS = 128
 _NEWTON_STEPS = 12
+# Stands in for 0 where a logarithm is taken later; its cube is still a double.
+_TINY = 1e-100
 
 
 def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
@@ -36,9 +38,22 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, key
 
 
 def draw_gamma(shape: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Gamma variates of scale 1, by the cube transformation of Wilson and Hilferty."""
-    spread = 1 / (9 * shape)
-    return shape * np.maximum(1 - spread + np.sqrt(spread) * _normal(keys), 0.01) ** 3
+    """Exact gamma variates of scale 1, by the rejection method of Marsaglia and Tsang (2000).
+
+    A rejected draw is tried again with its key scrambled. A shape below 1 is raised by 1 and its variate scaled down.
+    """
+    small = shape < 1
+    centre = shape + small - 1 / 3
+    variates, waiting, tries = np.empty(len(shape)), np.arange(len(shape)), mix(keys)
+    while len(waiting):
+        normal, around = _normal(tries), centre[waiting]
+        cube = np.maximum(1 + normal / np.sqrt(9 * around), _TINY) ** 3
+        variates[waiting] = around * cube
+        tries = mix(tries)
+        rejected = np.log(_uniform(tries)) > normal**2 / 2 + around * (1 - cube + np.log(cube))
+        waiting, tries = waiting[rejected], mix(tries[rejected])
+    variates[small] *= _uniform(keys[small]) ** (1 / shape[small])
+    return np.maximum(variates, _TINY)
 
 
 def log_stirling(customers: int, discount: float) -> np.ndarray:

@@ -125,6 +125,21 @@ def test_gamma_draws_have_their_shape_as_mean_and_variance():
     assert (drawn.mean(), drawn.var()) == pytest.approx((2.5, 2.5), rel=0.03)
 
 
+@pytest.mark.parametrize("shape", [0.1, 0.5, 1.0, 7.0, 1e9])
+def test_gamma_draws_follow_the_exact_distribution_however_they_are_batched(shape):
+    drawn = draw_gamma(np.full(len(KEYS), shape), KEYS)
+    levels = np.linspace(0.01, 0.99, 50)
+    quantiles = np.quantile(np.random.default_rng(1).gamma(shape, size=400_000), levels)
+    assert (drawn[:, None] <= quantiles).mean(axis=0) == pytest.approx(levels, abs=0.01)
+    assert draw_gamma(np.full(100, shape), KEYS[500:600]) == pytest.approx(drawn[500:600], rel=1e-12)
+
+
+@pytest.mark.parametrize("discount", [0.1, 0.9])
+def test_a_dish_that_its_parent_hardly_offers_takes_one_table(discount):
+    customers = np.array([2, 128, 129, 10**9])
+    assert draw_tables(customers, np.full(4, 1e-110), discount, KEYS[:4]).tolist() == [1] * 4
+
+
 def test_counts_and_base_scores_are_exact(scores, folder):
     assert_matches_statement(scores.drop("score", "perplexity"), "unigram_scores", folder)
 
