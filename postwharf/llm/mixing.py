@@ -3,17 +3,17 @@
 Documents are summed into *cells*, one per combination of source, language and topic. Each cell has a probability of
 being sampled. A round scales these, one dimension after the other, so that the expected tokens of each of its values
 meet their goal. No probability may exceed 1, so no document is repeated, and other cells make up for a full one.
-Everything is done in built-in functions.
+The cells stay spread over the cluster, so sources may be as many as web hosts. Only built-in functions are used.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwharf.llm.frames import uniform, workspace
-from postwharf.operators.joins import broadcast_if_small, join_null_safe
+from postwharf.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_null_safe, row_bytes
 from postwharf.sources.scratch import Scratch, materialize
 
 
@@ -29,6 +29,28 @@ Target = Mapping[str, float] | Tempered
 # Sources and languages are evened out, without letting that shift the share of any topic.
 DEFAULT_TARGETS: Mapping[str, Target] = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(1.0)}
 
+# Each scaling reads the cells twice and so doubles the plan; after this many they are written out.
+_DIMENSIONS_PER_TABLE = 3
+
+
+@dataclass(frozen=True)
+class _Dimension:
+    """A column of the cells with its target. It is ``small`` if a table of its values has been measured to be."""
+
+    column: str
+    target: Target
+    tokens_per_weight: float
+    small: bool
+
+    def scale(self, cells: DataFrame) -> DataFrame:
+        """Scale the probabilities of each value's cells by the ratio of its goal to its expected tokens."""
+        tokens, probability = F.col("tokens"), F.col("probability")
+        goal = _weight(self.target, F.col(self.column), F.sum(tokens)) * self.tokens_per_weight
+        factor = F.coalesce(F.try_divide(goal, F.sum(tokens * probability)), F.lit(1.0))
+        factors = cells.groupBy(self.column).agg(factor.alias("factor"))
+        scaled = join_null_safe(cells, F.broadcast(factors) if self.small else factors, [self.column], "left")
+        return scaled.withColumn("probability", F.least(probability * F.col("factor"), F.lit(1.0))).drop("factor")
+
 
 def mix_to_targets(
     documents: DataFrame,
@@ -53,7 +75,8 @@ def mix_to_targets(
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1.")
-    values = [F.col(column).cast("string").alias(f"value_{number}") for number, column in enumerate(targets)]
+    by_column = {f"value_{number}": target for number, target in enumerate(targets.values())}
+    values = [F.col(column).cast("string").alias(name) for column, name in zip(targets, by_column)]
     tokens = F.greatest(F.col(tokens_column).cast("long"), F.lit(0))
     rows = documents.select(
         F.struct("*").alias("row"),
@@ -62,9 +85,10 @@ def mix_to_targets(
         uniform(F.lit(seed), id_column, tokens, *values).alias("draw"),
     )
     with workspace(documents.sparkSession) as scratch:
-        cells = scratch.keep(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
-        cells = _with_goals(cells, list(targets.values()), token_share).withColumn("probability", F.lit(token_share))
-        raked = materialize(_rake(cells, len(targets), tolerance, max_rounds, scratch).select("cell", "probability"))
+        cells = scratch.keep(rows.select("cell.*", "tokens").groupBy(*by_column).agg(F.sum("tokens").alias("tokens")))
+        dimensions = _dimensions(cells, by_column, token_share)
+        raked = _rake(cells.withColumn("probability", F.lit(token_share)), dimensions, tolerance, max_rounds, scratch)
+        raked = materialize(raked.select(F.struct(*by_column).alias("cell"), "probability"))
     drawn = join_null_safe(rows, broadcast_if_small(raked), ["cell"], "left")
     row = F.col("row").withField("probability", F.col("probability"))
     return drawn.select(row.withField("selected", F.col("draw") < F.col("probability")).alias("row")).select("row.*")
@@ -82,19 +106,15 @@ def mixture_report(mixed: DataFrame, columns: list[str], tokens_column: str = "n
     )
 
 
-def _with_goals(cells: DataFrame, targets: list[Target], token_share: float) -> DataFrame:
-    """Add to each cell, per dimension, the number of tokens that the sample should have of the cell's value."""
-    values = F.array(*(F.col(f"cell.value_{number}") for number in range(len(targets))))
-    margins = cells.select(F.posexplode(values).alias("dimension", "value"), "tokens").groupBy("dimension", "value")
-    weights = F.array(*(_weight(target, F.col("value"), F.col("tokens")) for target in targets))
-    totals = margins.agg(F.sum("tokens").alias("tokens")).groupBy("dimension")
-    totals = totals.agg(F.try_divide(token_share * F.sum("tokens"), F.sum(weights[F.col("dimension")])))
-    tokens_per_weight = dict(totals.collect())
-    for number, target in enumerate(targets):
-        available = _margin(F.col("tokens"), number)
-        wanted = _weight(target, F.col(f"cell.value_{number}"), available) * (tokens_per_weight.get(number) or 0.0)
-        cells = cells.withColumn(f"goal_{number}", wanted)
-    return cells
+def _dimensions(cells: DataFrame, targets: Mapping[str, Target], token_share: float) -> list[_Dimension]:
+    """Measure each column of the cells: the size of its values, and the tokens that one unit of weight is worth."""
+    margins = cells.select(F.posexplode(F.array(*targets)).alias("dimension", "value"), "tokens")
+    margins = margins.groupBy("dimension", "value").agg(F.sum("tokens").alias("tokens"))
+    weights = F.array(*(_weight(target, F.col("value"), F.col("tokens")) for target in targets.values()))
+    worth = F.coalesce(F.try_divide(token_share * F.sum("tokens"), F.sum(weights[F.col("dimension")])), F.lit(0.0))
+    small = F.sum(row_bytes(["value", "tokens"])) <= BROADCAST_BYTES
+    measured = {number: figures for number, *figures in margins.groupBy("dimension").agg(worth, small).collect()}
+    return [_Dimension(*named, *measured.get(number, (0.0, True))) for number, named in enumerate(targets.items())]
 
 
 def _weight(target: Target, value: Column, tokens: Column) -> Column:
@@ -107,19 +127,16 @@ def _weight(target: Target, value: Column, tokens: Column) -> Column:
     return F.coalesce(F.when(tokens > 0, weight), F.lit(0.0))
 
 
-def _margin(amount: Column, dimension: int) -> Column:
-    """The sum over all cells that share this cell's value. A value has one row per cell, whatever its documents."""
-    return F.sum(amount).over(Window.partitionBy(f"cell.value_{dimension}"))
-
-
-def _rake(cells: DataFrame, dimensions: int, tolerance: float, max_rounds: int, scratch: Scratch) -> DataFrame:
+def _rake(
+    cells: DataFrame, dimensions: list[_Dimension], tolerance: float, max_rounds: int, scratch: Scratch
+) -> DataFrame:
     probability, tokens = F.col("probability"), F.col("tokens")
     for _ in range(max_rounds):
         cells = cells.withColumn("before", probability)
-        for number in reversed(range(dimensions)):
-            factor = F.coalesce(F.try_divide(f"goal_{number}", _margin(tokens * probability, number)), F.lit(1.0))
-            cells = cells.withColumn("probability", F.least(probability * factor, F.lit(1.0)))
-        cells = scratch.keep(cells)
+        for number, dimension in reversed(list(enumerate(dimensions))):
+            cells = dimension.scale(cells)
+            if number % _DIMENSIONS_PER_TABLE == 0:
+                cells = scratch.keep(cells)
         moved = F.try_divide(F.sum(tokens * F.abs(probability - F.col("before"))), F.sum(tokens * probability))
         if (cells.agg(moved).first()[0] or 0) < tolerance:
             break

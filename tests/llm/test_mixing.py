@@ -5,10 +5,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from postwharf.llm import mixing
 from postwharf.llm.mixing import Tempered, mix_to_targets, mixture_report
 from postwharf.llm.queries import source_mixture
 from postwharf.llm.topics import with_topics
+from postwharf.session import overriding
 from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, texts_frame, with_clashing_columns, words_of, write_table
 from tests.made_up import frame
@@ -61,6 +64,22 @@ def test_nulls_repeats_and_other_columns(spark):
     assert (mixed.count(), mixed.select("doc_id", "selected").distinct().count()) == (44, 24)
 
 
+def test_the_cells_of_a_hot_language_are_not_gathered_in_one_task(spark):
+    cells = spark.range(0, 4000, numPartitions=4).selectExpr("'x' AS lang", "1 AS tokens", "0.5D AS probability")
+    scaled = mixing._Dimension("lang", {"x": 1}, tokens_per_weight=1000, small=True).scale(cells)
+    per_task = scaled.select(F.spark_partition_id().alias("task"), "probability").groupBy("task", "probability").count()
+    assert rows_of(per_task) == [(task, 0.25, 1000) for task in range(4)]
+
+
+def test_sources_too_many_to_broadcast_are_raked_alike(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 1000)
+    columns = "id AS doc_id", "id % 2000 AS source", "id DIV 2000 AS lang", "10 + id % 2 * 20 AS n_tokens"
+    targets = {"source": Tempered(0), "lang": Tempered(1)}
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix_to_targets(spark.range(6000).selectExpr(*columns), targets, token_share=0.3)
+    assert rows_of(mixed.select("n_tokens", F.round("probability", 9)).distinct()) == [(10, 0.6), (30, 0.2)]
+
+
 def test_the_heaviest_keywords_name_the_topics(spark):
     texts = ["The Harbour, the harbour and the weather", "harbour weather", "weather " * 50_000, "garden", "to be"]
     found = with_topics(with_clashing_columns(texts_frame(spark, texts + ODD_TEXTS[:4])), topics=2)
