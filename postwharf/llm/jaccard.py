@@ -19,6 +19,7 @@ from postwharf.llm.shingles import ShingleSets, shingle_sets
 from postwharf.operators.joins import broadcast_if_small, lookup
 from postwharf.session import shuffle_partitions
 from postwharf.sources.scratch import Scratch, materialize
+from postwharf.sources.tables import quoted
 
 # A tile pairs about this many members of one list with as many others.
 _TILE_SIZE = 1000
@@ -87,12 +88,17 @@ def jaccard_pairs(
 def drop_near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int
 ) -> DataFrame:
-    """One row of each of the ``jaccard_groups``, with all its columns. Rows that repeat both id and text stay once."""
+    """One row of each of the ``jaccard_groups``, with all its columns.
+
+    Of rows that repeat both id and text, the greatest stays, with columns compared in turn as text and null as the
+    least. So the result does not depend on the order in which rows arrive.
+    """
     groups = jaccard_groups(documents, id_column, text_column, **options)
     kept = groups.where("kept").select(F.struct(F.col(id_column).alias("id"), "text_hash").alias("key"))
     key = F.struct(F.col(id_column).alias("id"), _text_hash(text_column).alias("text_hash"))
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    others = F.array(*(F.col(quoted(name)).cast("string") for name in documents.drop(text_column).columns))
+    keyed = documents.select(key.alias("key"), others.alias("others"), F.struct("*").alias("row"))
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("others")))
     once = keyed.withColumn("turn", turn).where(F.col("turn") == 1)
     return once.join(kept, "key", "left_semi").select("row.*")
 

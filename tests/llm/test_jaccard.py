@@ -112,6 +112,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept.select("doc_id", "text")) == expected
 
 
+def test_which_of_the_rows_with_one_id_and_text_stays_does_not_depend_on_their_order(spark):
+    versions = [(None, None), ("north", "web"), ("north", None), ("south", "books")]
+    rows = [(number, f"text {number}", *version) for number in range(4) for version in (versions * 2)[number:][:4]]
+    kept = drop_near_duplicates(frame(spark, rows, DOCUMENTS))
+    assert rows_of(kept.groupBy("lang", "source").count()) == [("south", "books", 4)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_groups(texts_frame(spark, [])).collect() == []
 
