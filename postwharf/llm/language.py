@@ -7,6 +7,7 @@ each weighted by how reliable that bit is for that language.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,10 @@ def identify_language(
         }
 
     found = in_slices(decode, _FIELDS, _SLICE_BYTES)(text_or_empty(text_column))
-    return documents.withColumns({name: found[name] for name in ("lang_pred", "score", "runner_up", "ambiguous")})
+    # A later filter cannot be pushed through a generator, and so cannot run the classifiers in a second worker.
+    judged = documents.select(F.struct("*").alias("row"), F.inline(F.array(found)))
+    row = reduce(lambda fields, name: fields.withField(name, F.col(name)), judged.columns[1:], F.col("row"))
+    return judged.select(row.alias("row")).select("row.*")
 
 
 def is_identified() -> Column:

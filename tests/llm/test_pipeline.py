@@ -56,6 +56,11 @@ def test_filters_remove_the_planted_documents_and_no_others(outputs):
     assert set(by_id(outputs["near_duplicates"])) == good and outputs["near_duplicates"].count() == len(good)
 
 
+def test_the_language_filter_classifies_each_text_once(spark, rows, capsys):
+    corpus_pipeline.keep_known_languages(spark, frame(spark, rows, DOCUMENTS), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_only_the_secret_is_masked(outputs):
     before, after = by_id(outputs["near_duplicates"]), by_id(outputs["secret_scan"])
     assert [number for number in before if before[number].text != after[number].text] == [LEAK]
