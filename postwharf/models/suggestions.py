@@ -10,6 +10,8 @@ from postwharf.operators.copies import numbered_copies
 from postwharf.operators.joins import lookup
 from postwharf.operators.ordered import with_running_totals
 from postwharf.operators.picking import top_per_key
+from postwharf.operators.products import TILE_SETTINGS, sparse_product
+from postwharf.session import overriding
 from postwharf.sources.inputs import STAGED_POSTS
 from postwharf.sources.scratch import Scratch, materialize
 
@@ -29,19 +31,19 @@ def hashtag_suggestions(
     the niche. Where an author's hashtags have too few companions, those that are most popular overall fill the list.
     """
     records = STAGED_POSTS.read(spark, data_dir).where(F.isnotnull("author_id") & (F.col("created_at") < F.lit(until)))
-    with Scratch(spark) as scratch:
+    best_first = [F.desc(F.round("score", 9)), "hashtag"]
+    with overriding(spark, TILE_SETTINGS), Scratch(spark) as scratch:
         uses = scratch.keep(records.select("author_id", F.explode(hashtags("text")).alias("hashtag")).distinct())
         authors = scratch.keep(uses.groupBy("author_id").agg(F.count("*").alias("used")))
-        # About half of a hashtag's closest companions are ones that its users have already.
-        closest = top_per_key(_companions(uses, authors), ["hashtag"], [F.desc("share"), "companion"], 2 * k, "place")
-        votes = lookup(uses, closest, ["hashtag"], "inner").groupBy("author_id", F.col("companion").alias("hashtag"))
-        voted = scratch.keep(_unused(votes.agg(F.sum("share").alias("score")), uses))
+        votes = sparse_product(uses.withColumn("vote", F.lit(1.0)), _companions(uses, authors), without=uses)
+        voted = top_per_key(votes.toDF("author_id", "hashtag", "score"), ["author_id"], best_first, k, "place")
+        voted = scratch.keep(voted.drop("place"))
 
         served = voted.groupBy("author_id").count().where(F.col("count") >= k)
         fillers = _chart_leaders(uses, authors.join(served, "author_id", "left_anti"), k)
         offers = voted.unionByName(_unused(fillers, uses))
         scores = offers.groupBy("author_id", "hashtag").agg(F.max("score").alias("score"))
-        best = top_per_key(scores, ["author_id"], [F.desc(F.round("score", 9)), "hashtag"], k, "suggestion_rank")
+        best = top_per_key(scores, ["author_id"], best_first, k, "suggestion_rank")
         return materialize(best.select("author_id", "suggestion_rank", "hashtag"))
 
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pytest
@@ -150,6 +150,20 @@ def test_a_niche_without_any_popular_hashtag_is_served_from_within(spark, tmp_pa
     assert checked_suggestions(spark, folder, hashtags_by_author(spark, folder)[0])["103"][:2] == ["fern", "lichen"]
 
 
+def suggestions_for(spark, folder, texts):
+    """The suggestions for made-up authors, who have one text each and are named after its position."""
+    posts = [record(str(number), at(1), text, author_id=str(number)) for number, text in enumerate(texts)]
+    folder = write_folder(folder, staged_posts=posts)
+    return checked_suggestions(spark, folder, hashtags_by_author(spark, folder)[0])
+
+
+def test_an_author_with_all_main_hashtags_of_a_niche_gets_its_other_ones(spark, tmp_path):
+    main, minor = [f"#main{number}" for number in range(11)], [f"minor{number}" for number in range(5)]
+    niche = [" ".join(pair) for pair in combinations(main, 2)] * 2 + [f"#main0 #{tag}" for tag in minor]
+    crowd = ["#big0 #big1 #big2 #big3 #big4"] * 30
+    assert suggestions_for(spark, tmp_path, [" ".join(main), *niche, *crowd])["0"] == minor
+
+
 @pytest.fixture(scope="module")
 def three_subjects(tmp_path_factory):
     """Made-up posts on three subjects, each with its own hour, words and hashtags."""
