@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwharf.functions.text import hashtags
@@ -17,10 +17,6 @@ from postwharf.sources.scratch import Scratch, materialize
 
 __all__ = ["hashtag_suggestions"]
 
-# Each use is paired with this many that follow it in a random order of its author's hashtags, so pairs grow with uses.
-_PAIRS_PER_USE = 6
-_USES_PER_TASK = 100_000
-
 
 def hashtag_suggestions(
     spark: SparkSession, data_dir: str, until: datetime = datetime(2024, 1, 4, tzinfo=UTC), k: int = 5
@@ -29,13 +25,15 @@ def hashtag_suggestions(
 
     Every author and hashtag of the posts before ``until`` is learned from, so a niche gets suggestions from within
     the niche. Where an author's hashtags have too few companions, those that are most popular overall fill the list.
+    Every two hashtags of an author count and every companion gets its votes, so the work grows with the square of an
+    author's hashtags, and with each hashtag's users times its companions.
     """
     records = STAGED_POSTS.read(spark, data_dir).where(F.isnotnull("author_id") & (F.col("created_at") < F.lit(until)))
     best_first = [F.desc(F.round("score", 9)), "hashtag"]
     with overriding(spark, TILE_SETTINGS), Scratch(spark) as scratch:
         uses = scratch.keep(records.select("author_id", F.explode(hashtags("text")).alias("hashtag")).distinct())
         authors = scratch.keep(uses.groupBy("author_id").agg(F.count("*").alias("used")))
-        votes = sparse_product(uses.withColumn("vote", F.lit(1.0)), _companions(uses, authors), without=uses)
+        votes = sparse_product(uses.withColumn("vote", F.lit(1.0)), _companions(uses, authors, scratch), without=uses)
         voted = top_per_key(votes.toDF("author_id", "hashtag", "score"), ["author_id"], best_first, k, "place")
         voted = scratch.keep(voted.drop("place"))
 
@@ -47,16 +45,12 @@ def hashtag_suggestions(
         return materialize(best.select("author_id", "suggestion_rank", "hashtag"))
 
 
-def _companions(uses: DataFrame, authors: DataFrame) -> DataFrame:
+def _companions(uses: DataFrame, authors: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``hashtag``, the ``share`` that each ``companion`` has among the other hashtags of its users."""
-    draw = F.xxhash64("author_id", "hashtag")
-    shuffled = Window.partitionBy("author_id", F.pmod(draw, F.ceil(F.col("used") / _USES_PER_TASK))).orderBy(draw)
-    following = F.array(*(F.lead("hashtag", ahead + 1).over(shuffled) for ahead in range(_PAIRS_PER_USE)))
     # Authors who use everything say little about any two hashtags.
-    paired = lookup(uses, authors, ["author_id"]).withColumns({"following": following, "voice": 1 / F.sqrt("used")})
-    pairs = paired.select("hashtag", F.explode(F.array_compact("following")).alias("companion"), "voice")
-    both_ways = pairs.union(pairs.select("companion", "hashtag", "voice"))
-    weights = both_ways.groupBy("hashtag", "companion").agg(F.sum("voice").alias("weight"))
+    voices = lookup(uses, authors, ["author_id"]).select("hashtag", "author_id", 1 / F.sqrt("used"))
+    weights = sparse_product(voices, uses.withColumn("use", F.lit(1.0))).toDF("hashtag", "companion", "weight")
+    weights = scratch.keep(weights.where(F.col("hashtag") != F.col("companion")))
     totals = weights.groupBy("hashtag").agg(F.sum("weight").alias("total"))
     share = F.round(F.col("weight") / F.col("total"), 9).alias("share")
     return lookup(weights, totals, ["hashtag"]).select("hashtag", "companion", share)

@@ -164,6 +164,17 @@ def test_an_author_with_all_main_hashtags_of_a_niche_gets_its_other_ones(spark,
     assert suggestions_for(spark, tmp_path, [" ".join(main), *niche, *crowd])["0"] == minor
 
 
+def test_suggestions_equal_those_from_every_two_hashtags_of_every_author(spark, tmp_path):
+    draw, tags = random.Random(6), [f"tag{number:02}" for number in range(60)]
+    chosen = [draw.sample(tags, draw.randint(2, 40)) for _ in range(40)]
+    uses = np.array([[tag in own for tag in tags] for own in chosen], dtype=float)
+    weights = uses.T @ (uses / np.sqrt(uses.sum(axis=1, keepdims=True)))
+    np.fill_diagonal(weights, 0)
+    scores = np.where(uses, -1, uses @ (weights / weights.sum(axis=1, keepdims=True)))
+    expected = {str(author): [tags[tag] for tag in np.argsort(-row)[:5]] for author, row in enumerate(scores)}
+    assert suggestions_for(spark, tmp_path, [" ".join(f"#{tag}" for tag in own) for own in chosen]) == expected
+
+
 @pytest.fixture(scope="module")
 def three_subjects(tmp_path_factory):
     """Made-up posts on three subjects, each with its own hour, words and hashtags."""
