@@ -3,16 +3,19 @@ Similarity Joins for Big Data Analytics", 2017).
 
 The global order of shingles is cut into fragments, and no task ever sees two whole sets. Each fragment proposes the
 pairs whose first common shingle could lie in it, and counts its own part of each proposed pair's overlap. The parts
-are then summed per pair.
+are then summed per pair. Only the count of links within finished groups brings a set's fragments together.
 
 Proposals rest on one bound. If a set has r shingles left where it first meets another, they share at most r, which
 limits how large the other may be: that limit is the set's *reach* at this shingle. Rare shingles come first, so the
 reach has usually run out before a passage that many documents share begins.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwharf.llm.arrays import factorize, sort_order
 from postwharf.llm.components import linked_groups
 from postwharf.llm.frames import workspace
 from postwharf.llm.shingles import ShingleSets, shingle_sets
@@ -24,6 +27,9 @@ from postwharf.sources.tables import quoted
 # A tile pairs about this many members of one list with as many others.
 _TILE_SIZE = 1000
 _TILE = ["key", "block", "other_block"]
+# To count links, a group is cut into blocks of about this many keys at most, and a step takes so many distinct ones.
+_KEYS_PER_BLOCK = 500_000
+_KEYS_PER_STEP = 2048
 
 
 def jaccard_groups(
@@ -33,6 +39,7 @@ def jaccard_groups(
     width: int = 5,
     percent: int = 75,
     fragments: int = 8,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that are connected by links of a Jaccard similarity of at least ``percent`` in 100.
 
@@ -41,6 +48,9 @@ def jaccard_groups(
     by id and text hash. A group of near copies is tied together through a few central members, and only pairs that
     are still apart after that are compared, so its cost grows with its size and yet no link between groups is missed.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with, its copies included. For that,
+    every two distinct sets of a group are compared. This is spread over tiles, and no pair leaves its tile.
+
     A text with fewer than ``width`` words is one shingle. A null or blank text has none and links with nothing.
     Rows with equal ids stay separate rows, null ids come last, and an empty table gives an empty result.
     """
@@ -53,7 +63,10 @@ def jaccard_groups(
         bridges = _links(still_apart, sets.segments, percent, scratch).select("source", "target")
         if not bridges.isEmpty():
             groups = linked_groups(groups.toDF("source", "target").unionByName(bridges))
-        return materialize(_describe_rows(sets, groups, scratch)).withColumnRenamed("id", id_column)
+        nodes = _with_group(sets.nodes, groups)
+        if count_links:
+            nodes = _with_links_in_group(scratch.keep(nodes), sets.segments, percent, scratch)
+        return materialize(_describe_rows(sets, nodes, scratch)).withColumnRenamed("id", id_column)
 
 
 def jaccard_pairs(
@@ -203,12 +216,54 @@ def _with_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return counted.withColumn("n_links", F.col("copies") - 1 + F.coalesce("rows", F.lit(0))).drop("rows")
 
 
+def _with_links_in_group(nodes: DataFrame, segments: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Add each node's ``n_links``. No link leaves a group, so every two blocks of a group meet in a tile."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        return _linked_rows(tile, percent)
+
+    plural = nodes.groupBy("group").count().where(F.col("count") > 1)
+    members = scratch.keep(lookup(nodes, plural, ["group"], "inner").select("node", "group", "copies"))
+    parts = scratch.keep(lookup(segments.drop("fragment", "rest"), broadcast_if_small(members), ["node"], "inner"))
+    blocks = F.greatest(F.count_distinct("node") / _TILE_SIZE, F.sum(F.size("keys")) / _KEYS_PER_BLOCK)
+    sizes = broadcast_if_small(scratch.keep(parts.groupBy("group").agg(F.ceil(blocks).alias("blocks"))))
+    placed = lookup(parts, sizes, ["group"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = placed.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumns({"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")})
+    tile = ["group", "low", "high"]
+    tiles = placed.repartition(shuffle_partitions(nodes.sparkSession), *tile).groupBy(*tile)
+    partners = tiles.applyInArrow(count, "node long, rows long").groupBy("node").agg(F.sum("rows").alias("rows"))
+    counted = nodes.join(partners, "node", "left")
+    return counted.withColumn("n_links", F.col("copies") - 1 + F.coalesce("rows", F.lit(0))).drop("rows")
+
+
+def _linked_rows(tile: pa.Table, percent: int) -> pa.Table:
+    """For each ``node`` of a tile, the ``rows`` of the other sets that it is similar to in the opposite block."""
+    nodes, first, owners = np.unique(tile["node"].to_numpy(), return_index=True, return_inverse=True)
+    sizes, copies, blocks = (tile[name].to_numpy()[first] for name in ("size", "copies", "block"))
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+    keys = tile["keys"].combine_chunks()
+    distinct, codes = factorize(keys.flatten().to_numpy())
+    order = sort_order(codes)
+    owners, codes = np.repeat(owners, keys.value_lengths().to_numpy())[order], codes[order]
+    overlap = np.zeros((len(low), len(high)), np.int64)
+    for start in range(0, len(distinct), _KEYS_PER_STEP):
+        step = slice(*np.searchsorted(codes, [start, start + _KEYS_PER_STEP]))
+        has_key = np.zeros((len(nodes), min(_KEYS_PER_STEP, len(distinct) - start)), np.float32)
+        has_key[owners[step], codes[step] - start] = 1
+        overlap += (has_key[low] @ has_key[high].T).astype(np.int64)
+    linked = (100 * overlap >= percent * (sizes[low, None] + sizes[high] - overlap)) & (low[:, None] != high)
+    rows = np.zeros(len(nodes), np.int64)
+    rows[low], rows[high] = linked @ copies[high], copies[low] @ linked
+    return pa.table({"node": nodes, "rows": rows})
+
+
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(rows, groups, ["node"]).withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def _describe_rows(sets: ShingleSets, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    rows = scratch.keep(lookup(sets.rows, _with_group(sets.nodes, groups), ["fingerprint"]).drop("fingerprint"))
+def _describe_rows(sets: ShingleSets, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    rows = scratch.keep(lookup(sets.rows, nodes, ["fingerprint"]).drop("fingerprint"))
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
     summaries = rows.groupBy("group").agg(F.min(rank).alias("first"), F.count("*").alias("n_members"))
     return lookup(rows, summaries, ["group"]).select(
@@ -219,4 +274,5 @@ def _describe_rows(sets: ShingleSets, groups: DataFrame, scratch: Scratch) -> Da
         F.col("copies").alias("n_copies"),
         "text_hash",
         (rank == F.col("first")).alias("kept"),
+        *(["n_links"] if "n_links" in nodes.columns else []),
     )

@@ -90,9 +90,9 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document its number of 5-word shingles, and its group under a Jaccard similarity of 0.75."""
-    groups = jaccard_groups(read_table(spark, data_dir, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_members", "kept")
+    """For every document its number of 5-word shingles, and its group and links under a Jaccard similarity of 0.75."""
+    groups = jaccard_groups(read_table(spark, data_dir, "documents"), count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_members", "kept", "n_links")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ WITH RECURSIVE shingles AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS n_members, doc_id = min(other) AS kept
+SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS n_members, doc_id = min(other) AS kept,
+    coalesce(partners, 0) AS n_links
 FROM sizes JOIN reached USING (doc_id)
-GROUP BY doc_id, n_shingles
+LEFT JOIN (SELECT doc_id, count(*) AS partners FROM links WHERE doc_id <> other GROUP BY doc_id) USING (doc_id)
+GROUP BY doc_id, n_shingles, partners

@@ -74,6 +74,21 @@ def test_all_links_between_different_sets_are_listed_with_their_overlap(spark):
     assert rows_of(members) == [*expected, (200, 0, 200, 0)]
 
 
+def test_each_document_has_its_number_of_links_and_not_that_of_its_group(spark, tmp_path):
+    texts = [*(numbered_words("chain", start, start + 44) for start in (0, 0, 5, 10)), "apart", None, None]
+    found = shingle_duplicates(spark, write_table(tmp_path, "documents", list(enumerate(texts)), DOCUMENTS))
+    assert rows_of(found.select("doc_id", "n_links")) == list(enumerate([2, 2, 3, 1, 0, 0, 0]))
+
+
+def test_links_are_counted_once_over_many_tiles_and_steps(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_SIZE", 8)
+    starts = random.Random(5).choices(range(0, 4000, 50), k=90)
+    texts = [numbered_words("w", start, start + 1400) for start in starts]
+    found = jaccard_groups(texts_frame(spark, texts), width=1, count_links=True)
+    partners = [sum(abs(start - other) <= 200 for other in starts) - 1 for start in starts]
+    assert rows_of(found.select("doc_id", "n_links")) == list(enumerate(partners))
+
+
 def test_the_pairs_of_one_hot_list_are_spread_over_tasks_and_none_is_lost(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_TILE_SIZE", 20)
     columns = "id AS node", "greatest(id, 99) AS group", "10 AS size", "10 AS rest", "array(7) AS keys"
