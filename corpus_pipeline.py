@@ -46,7 +46,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, with sources and languages more even and topics as before; null is a value too."""
+    """Sample half of the tokens, evening out sources and languages before keeping topic shares; null is a value."""
     return mix_to_targets(with_topics(docs.select(*DOCUMENT_COLUMNS))).where("selected").select(*DOCUMENT_COLUMNS)
 
 

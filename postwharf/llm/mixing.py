@@ -26,7 +26,7 @@ class Tempered:
 
 Target = Mapping[str, float] | Tempered
 
-# Sources and languages are evened out, without letting that shift the share of any topic.
+# Sources and languages are evened out, and topics keep their shares as far as that allows.
 DEFAULT_TARGETS: Mapping[str, Target] = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(1.0)}
 
 # Each scaling reads the cells twice and so doubles the plan; after this many they are written out.

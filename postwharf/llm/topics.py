@@ -1,4 +1,4 @@
-"""Coarse topics and sizes for a corpus that comes without them, in built-in functions only."""
+"""Topics and sizes for a corpus that comes without them, in built-in functions only."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,21 @@ _CONTENT_WORD = r"\p{L}{6,}"
 
 
 def with_topics(
-    documents: DataFrame, text_column: str = "text", topics: int = 12, keep_text: bool = True
+    documents: DataFrame, text_column: str = "text", topics: int | None = None, keep_text: bool = True
 ) -> DataFrame:
     """Add each whole text's number of words as ``n_tokens``, and its ``topic``.
 
-    A text's keyword is the content word that it uses most, the last in the alphabet on a tie. The keywords that cover
-    the most tokens of the corpus, as many as ``topics``, name a topic each; all other texts, null and empty ones too,
-    have the topic ``other``. Repeated rows each count. The texts are read once, and the result is written to the
-    shared folder, without them unless ``keep_text``.
+    A text's keyword is the content word that it uses most, the last in the alphabet on a tie. Every keyword names a
+    topic; texts without one, null and empty ones too, have the topic ``other``. For a coarser view, ``topics`` names
+    only that many keywords, those that cover the most tokens, and counts the rest as ``other``. Repeated rows each
+    count. The texts are read once, and the result is written to the shared folder, without them unless ``keep_text``.
     """
     text = text_or_empty(text_column)
     keyword = let(F.sort_array(F.regexp_extract_all(F.lower(text), F.lit(_CONTENT_WORD), 0)), _longest_run)
     described = documents.withColumns({"n_tokens": F.regexp_count(text, F.lit(_WORD)).cast("long"), "topic": keyword})
     described = materialize(described if keep_text else described.drop(text_column))
+    if topics is None:
+        return described.withColumn("topic", F.coalesce("topic", F.lit(OTHER_TOPIC)))
     sizes = described.select("topic", "n_tokens").dropna().groupBy("topic").agg(F.sum("n_tokens").alias("tokens"))
     names = [row.topic for row in sizes.orderBy(F.desc("tokens"), "topic").take(topics)]
     return described.withColumn("topic", F.when(F.col("topic").isin(names), F.col("topic")).otherwise(OTHER_TOPIC))

@@ -86,6 +86,15 @@ def test_the_heaviest_keywords_name_the_topics(spark):
     assert rows_of(found.select("doc_id", "topic")) == list(enumerate(["harbour", *["weather"] * 2, *["other"] * 6]))
 
 
+def test_every_keyword_keeps_its_share_of_the_mixture(spark, tmp_path):
+    keywords = [f"subject{letter}" for letter in "abcdefghijklmnopqrst"]
+    sourced = [(word, source) for at, word in enumerate(keywords) for source in ["web"] * (at + 2) + ["books"] * 8]
+    rows = [(number, word, "north", source) for number, (word, source) in enumerate(sourced)]
+    margins = report(source_mixture(spark, write_table(tmp_path, "documents", rows, DOCUMENTS)), "topic")
+    shares = {topic: row.expected / row.tokens for (_, topic), row in margins.items()}
+    assert shares == pytest.approx(dict.fromkeys(keywords, 0.5), rel=0.01)
+
+
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
 def test_every_document_is_sized_and_drawn_without_python(spark, tmp_path, capsys, texts):
     mixed = source_mixture(spark, write_table(tmp_path, "documents", list(enumerate(texts)), DOCUMENTS))
