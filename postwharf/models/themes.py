@@ -10,7 +10,9 @@ from postwharf.models.mixture import TopicMixture
 from postwharf.operators.communities import find_communities
 from postwharf.operators.joins import lookup
 from postwharf.operators.picking import top_per_key
+from postwharf.operators.products import TILE_SETTINGS, sparse_product
 from postwharf.reports.posts import read_posts
+from postwharf.session import overriding
 from postwharf.sources.scratch import Scratch, materialize
 from postwharf.sources.tables import Warehouse
 
@@ -30,7 +32,9 @@ def hashtag_communities(spark: SparkSession, data_dir: str, warehouse: Warehouse
     tags = F.array_distinct(hashtags("text")).alias("tags")
     with Scratch(spark) as scratch:
         posts = scratch.keep(read_posts(spark, data_dir, warehouse).select("tweet_id", tags))
-        found = find_communities(_usage_graph(posts), scratch).toDF("hashtag", "community")
+        with overriding(spark, TILE_SETTINGS):
+            graph = scratch.keep(_usage_graph(posts).hint("rebalance"))
+        found = find_communities(graph, scratch).toDF("hashtag", "community")
         members = scratch.keep(
             posts.select(F.explode("tags").alias("hashtag"))
             .groupBy("hashtag")
@@ -70,15 +74,12 @@ def post_topics(
 def _usage_graph(posts: DataFrame) -> DataFrame:
     """Weighted edges in which every post gives each of its hashtags one unit to spread over the others.
 
-    Each post ties its hashtags into a ring, in a random order of its own. That takes two edges per hashtag however
-    many it has, and on average weighs every two of them as tying all to all would.
+    Every two hashtags of a post are tied, so a post with n of them has n * (n - 1) edges, which are made in tiles.
     """
-    drawn = F.array_sort(F.transform("tags", lambda tag: F.struct(F.xxhash64("tweet_id", tag), tag.alias("tag"))))
-    rings = posts.where(F.size("tags") > 1).select(drawn["tag"].alias("ring"))
-    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
-    ties = rings.select(F.inline(F.arrays_zip("ring", following)).alias("source", "target"))
-    both_ways = ties.union(ties.select("target", "source"))
-    return both_ways.groupBy("source", "target").agg((F.count("*") / 2).alias("weight"))
+    share = (1 / (F.size("tags") - 1)).alias("share")
+    uses = posts.where(F.size("tags") > 1).select(F.explode("tags").alias("hashtag"), "tweet_id", share)
+    ties = sparse_product(uses, uses.select("tweet_id", "hashtag", F.lit(1.0))).toDF("source", "target", "weight")
+    return ties.where(F.col("source") != F.col("target"))
 
 
 def _emphasis(word: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, islice
+from itertools import combinations, islice, permutations
 
 import numpy as np
 import pytest
@@ -219,7 +219,13 @@ def test_a_topic_of_words_that_rank_below_20000_is_found(spark, tmp_path):
 def test_a_post_ties_its_hashtags_by_one_rule_however_many_it_has(spark, size):
     tags = [f"tag{number}" for number in range(size)]
     edges = rows_of(_usage_graph(frame(spark, [("1", tags)], "tweet_id string, tags array<string>")))
-    assert Counter((source, weight) for source, _, weight in edges) == {(tag, 0.5): 2 for tag in tags}
+    assert edges == sorted((source, target, 1 / (size - 1)) for source, target in permutations(tags, 2))
+
+
+def test_the_ties_of_all_posts_add_up(spark):
+    posts = [("1", list("abcde")), ("2", list("ab")), ("3", ["a"]), ("4", []), ("5", None)]
+    edges = rows_of(_usage_graph(frame(spark, posts, "tweet_id string, tags array<string>")))
+    assert edges == [(*pair, 1.25 if set(pair) == set("ab") else 0.25) for pair in permutations("abcde", 2)]
 
 
 @pytest.mark.parametrize("name", ROWS_WITHOUT_EVIDENCE)
