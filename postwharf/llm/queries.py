@@ -50,7 +50,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     documents = read_table(spark, data_dir, "documents")
-    return find_secrets(documents, fit_randomness_model(labelled_tokens(documents))).select(
+    return find_secrets(documents, fit_randomness_model(labelled_tokens(documents)), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -29,16 +29,22 @@ _LEAST_RATIO_PER_CHAR = 0.25
 
 
 def find_secrets(
-    documents: DataFrame, model: RandomnessModel, text_column: str = "text", min_ratio: float = 8.0
+    documents: DataFrame,
+    model: RandomnessModel,
+    text_column: str = "text",
+    min_ratio: float = 8.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every span, in code points from 0, end exclusive.
 
     The kinds are ``assign`` (a value of at least 12 characters after a name such as ``password``; the span is the
     value), ``access``, ``hex``, and ``random`` (a token whose log-likelihood ratio is at least ``min_ratio`` nats).
+    With ``whole_matches``, an ``assign`` span is the whole assignment, from its name to the end of its value.
     Spans of one kind do not overlap, those of different kinds may; they are ordered by start and then as ``KINDS``.
     A null or empty text has none. Every row is scanned on its own, repeated or not; an empty table stays empty.
     """
-    return documents.withColumn("secrets", let(text_or_empty(text_column), lambda t: _secrets(t, model, min_ratio)))
+    secrets = let(text_or_empty(text_column), lambda text: _secrets(text, model, min_ratio, whole_matches))
+    return documents.withColumn("secrets", secrets)
 
 
 def mask_secrets(
@@ -60,15 +66,16 @@ def mask_secrets(
     return documents.withColumn(text_column, F.coalesce(let(text_or_empty(text_column), masked), original))
 
 
-def _secrets(text: Column, model: RandomnessModel, min_ratio: float) -> Column:
-    def assigned_value(match: Column) -> Column:
-        return let(F.length(F.regexp_extract(match, _ASSIGN, 2)), lambda n: F.when(n >= _LEAST_ASSIGNED_CHARS, n))
+def _secrets(text: Column, model: RandomnessModel, min_ratio: float, whole_matches: bool = False) -> Column:
+    def assignment(match: Column) -> Column:
+        value_length = F.length(F.regexp_extract(match, _ASSIGN, 2))
+        return let(value_length, lambda n: F.when(n >= _LEAST_ASSIGNED_CHARS, F.length(match) if whole_matches else n))
 
     def random_token(table: Column, match: Column) -> Column:
         needed = F.greatest(F.lit(min_ratio), _LEAST_RATIO_PER_CHAR * F.length(match))
         return F.when(log_likelihood_ratio(match, table) >= needed, F.length(match))
 
-    rules = (_ASSIGN, assigned_value), (_ACCESS, F.length), (_HEX, F.length)
+    rules = (_ASSIGN, assignment), (_ACCESS, F.length), (_HEX, F.length)
     by_pattern = (_spans(text, number, *rule) for number, rule in enumerate(rules))
     by_model = let(model.table(), lambda table: _spans(text, len(rules), _TOKEN, partial(random_token, table)))
     spans = F.sort_array(F.concat(*by_pattern, by_model))

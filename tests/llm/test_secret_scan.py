@@ -27,7 +27,7 @@ def pattern_spans(text):
     return [
         (kind, start, end)
         for start, _, end, kind in sorted(
-            (match.start(group), number, match.end(group), kind)
+            (match.start(), number, match.end(), kind)
             for number, (kind, (pattern, group, least)) in enumerate(RULES.items())
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -57,6 +57,14 @@ def test_pattern_spans_equal_those_of_plain_regular_expressions(spark, tmp_path,
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 Token = "{"f" * 16}"', f"{'0' * 15}api_key:{'x' * 12}", f"password = {'x' * 11}"]
+    found = by_id(secret_spans(spark, write_table(tmp_path, "documents", list(enumerate(texts)), DOCUMENTS)))
+    for number, listed in enumerate(["assign:2:27,hex:11:27", "hex:0:16,assign:15:35", ""]):
+        assert ",".join(span for span in found[number].spans.split(",") if not span.startswith("random")) == listed
+        assert found[number].base_sha256 == sha256(listed.encode()).hexdigest()
+
+
 def test_the_chains_tell_unseen_random_strings_from_unseen_identifiers(spark, model):
     draw = random.Random(3)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]
