@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postwharf.functions.text import hashtags
 from postwharf.operators.copies import numbered_copies
-from postwharf.operators.joins import lookup
+from postwharf.operators.joins import broadcast_if_small, lookup, with_keys_of, without_keys_of
 from postwharf.operators.ordered import with_running_totals
 from postwharf.operators.picking import top_per_key
 from postwharf.operators.products import TILE_SETTINGS, sparse_product
@@ -17,6 +17,13 @@ from postwharf.sources.scratch import Scratch, materialize
 
 __all__ = ["hashtag_suggestions"]
 
+# Once a step's table is written, nothing reads its shuffle again.
+_SETTINGS = {**TILE_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# What it costs, in stored pairs of hashtags, to pass votes on through an author: for each vote, and at least.
+_PAIRS_PER_VOTE = 4
+_LEAST_PAIRS = 1_000_000
+
 
 def hashtag_suggestions(
     spark: SparkSession, data_dir: str, until: datetime = datetime(2024, 1, 4, tzinfo=UTC), k: int = 5
@@ -25,15 +32,16 @@ def hashtag_suggestions(
 
     Every author and hashtag of the posts before ``until`` is learned from, so a niche gets suggestions from within
     the niche. Where an author's hashtags have too few companions, those that are most popular overall fill the list.
-    Every two hashtags of an author count and every companion gets its votes, so the work grows with the square of an
-    author's hashtags, and with each hashtag's users times its companions.
+    Every two hashtags of an author count and the ranking is exact: a companion's votes are added up in full unless a
+    bound proves that it cannot be among the author's best ``k``.
     """
     records = STAGED_POSTS.read(spark, data_dir).where(F.isnotnull("author_id") & (F.col("created_at") < F.lit(until)))
     best_first = [F.desc(F.round("score", 9)), "hashtag"]
-    with overriding(spark, TILE_SETTINGS), Scratch(spark) as scratch:
+    with overriding(spark, _SETTINGS), Scratch(spark) as scratch:
         uses = scratch.keep(records.select("author_id", F.explode(hashtags("text")).alias("hashtag")).distinct())
         authors = scratch.keep(uses.groupBy("author_id").agg(F.count("*").alias("used")))
-        votes = sparse_product(uses.withColumn("vote", F.lit(1.0)), _companions(uses, authors, scratch), without=uses)
+        ballots, companions = _companions(uses, authors, k, scratch)
+        votes = sparse_product(ballots, companions, without=uses, top=k, keep=scratch.keep)
         voted = top_per_key(votes.toDF("author_id", "hashtag", "score"), ["author_id"], best_first, k, "place")
         voted = scratch.keep(voted.drop("place"))
 
@@ -45,15 +53,44 @@ def hashtag_suggestions(
         return materialize(best.select("author_id", "suggestion_rank", "hashtag"))
 
 
-def _companions(uses: DataFrame, authors: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``hashtag``, the ``share`` that each ``companion`` has among the other hashtags of its users."""
+def _companions(uses: DataFrame, authors: DataFrame, k: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The votes of authors for hashtags, and the share of each companion among the other hashtags of their users.
+
+    The pairs of a very wide author's hashtags are not stored. Their part of the votes goes to ``@author`` instead,
+    whose companions are that author's hashtags, which adds up to the same scores but for the rounding of shares.
+    """
+    voices = scratch.keep(_voices(uses, authors))
+    # A hashtag with one user could only vote for what that author has already. As companions, an author's
+    # such hashtags always tie, so they are ranked by name.
+    shared = voices.where(F.col("users") > 1)
+    private = top_per_key(voices.where(F.col("users") == 1), ["author_id"], ["hashtag"], k, "place").drop("place")
+    ballots = shared.select("author_id", "hashtag", F.lit(1.0).alias("vote"))
+    offers = shared.unionByName(private).select("author_id", "hashtag", F.lit(1.0).alias("use"))
+    parts = shared.where(F.col("used") > 1).select("hashtag", "author_id", "part")
+
+    is_wide = F.count("*") * F.count("*") > F.greatest(_PAIRS_PER_VOTE * F.sum("users"), F.lit(_LEAST_PAIRS))
+    wide = scratch.keep(shared.groupBy("author_id").agg(is_wide.alias("is_wide")).where("is_wide").drop("is_wide"))
+    shares = sparse_product(without_keys_of(parts, broadcast_if_small(wide), ["author_id"]), offers)
+    shares = scratch.keep(shares.where(F.col("row") != F.col("column")).withColumn("value", F.round("value", 9)))
+    if wide.isEmpty():
+        return ballots, shares
+
+    def of_wide(rows: DataFrame) -> DataFrame:
+        return with_keys_of(rows, wide, ["author_id"]).withColumn("author_id", F.concat(F.lit("@"), "author_id"))
+
+    passed_on = scratch.keep(sparse_product(ballots, of_wide(parts)))
+    return ballots.union(passed_on), shares.union(scratch.keep(of_wide(offers)))
+
+
+def _voices(uses: DataFrame, authors: DataFrame) -> DataFrame:
+    """Each use with its hashtag's ``users``, and the ``part`` of a vote that goes to each hashtag beside it."""
     # Authors who use everything say little about any two hashtags.
-    voices = lookup(uses, authors, ["author_id"]).select("hashtag", "author_id", 1 / F.sqrt("used"))
-    weights = sparse_product(voices, uses.withColumn("use", F.lit(1.0))).toDF("hashtag", "companion", "weight")
-    weights = scratch.keep(weights.where(F.col("hashtag") != F.col("companion")))
-    totals = weights.groupBy("hashtag").agg(F.sum("weight").alias("total"))
-    share = F.round(F.col("weight") / F.col("total"), 9).alias("share")
-    return lookup(weights, totals, ["hashtag"]).select("hashtag", "companion", share)
+    voice = 1 / F.sqrt("used")
+    counted = lookup(uses, authors, ["author_id"])
+    total = F.sum(voice * (F.col("used") - 1)).alias("total")
+    totals = counted.groupBy("hashtag").agg(F.count("*").alias("users"), total)
+    part = F.try_divide(voice, "total").alias("part")
+    return lookup(counted, totals, ["hashtag"]).select("author_id", "hashtag", "used", "users", part)
 
 
 def _chart_leaders(uses: DataFrame, authors: DataFrame, k: int) -> DataFrame:

@@ -1,41 +1,106 @@
 """Exact products of sparse matrices. The result is cut into tiles, so a hot key's pairs are spread over all tasks."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from postwharf.operators.contenders import contending_terms
+from postwharf.operators.joins import broadcast_if_small, with_keys_of, without_keys_of
+from postwharf.operators.picking import top_per_key
 from postwharf.session import shuffle_partitions
+from postwharf.sources.scratch import materialize
 
-# With these a tile is joined and summed within its task. Without them the result is the same, but pairs are shuffled.
+# With these a tile's unwanted cells are dropped within its task. Without them the result is the same, but is shuffled.
 TILE_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _TILE = ["row_block", "column_block"]
+_TILES_PER_TASK = 4
 
+# These two only divide the work. No result depends on them.
+_HEAD_SIZE = 256
+_ENTRIES_PER_BLOCK = 50_000
 
-def sparse_product(left: DataFrame, right: DataFrame, without: DataFrame | None = None) -> DataFrame:
+
+def sparse_product(
+    left: DataFrame,
+    right: DataFrame,
+    without: DataFrame | None = None,
+    top: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """The ``value`` per ``row`` and ``column`` of the product of two matrices, each given as (row, column, value).
 
     The cells that ``without`` lists as (row, column) are left out. The work is that of meeting every entry of a
     column of ``left`` with every entry of the same row of ``right``.
+
+    ``top`` saves most of that work by also leaving out cells that are proven smaller than ``top`` others of their row.
+    All other cells, ties included, have their whole value. It needs inputs that are cheap to read, with positive
+    values and no nulls, and writes its steps down with ``keep``.
     """
-    left, right = _in_tiles(left.toDF("row", "via", "first")), _in_tiles(right.toDF("via", "column", "second"))
-    met = left.join(right.hint("merge"), [*_TILE, "via"])
-    cells = met.groupBy(*_TILE, "row", "column").agg(F.sum(F.col("first") * F.col("second")).alias("value"))
-    if without is not None:
-        unwanted = _in_tiles(without.toDF("row", "column")).hint("shuffle_hash")
-        cells = cells.join(unwanted, [*_TILE, "row", "column"], "left_anti")
-    return cells.drop(*_TILE)
+    left, right = left.toDF("row", "via", "first"), right.toDF("via", "column", "second")
+    nothing = left.join(right, "via").select("row", "column").limit(0)
+    unwanted = nothing if without is None else without.toDF("row", "column")
+    return _in_tiles(left, right, unwanted) if top is None else _leading_cells(left, right, unwanted, top, keep)
 
 
-def _in_tiles(entries: DataFrame) -> DataFrame:
-    """Each entry in every tile that its ``row`` and its ``column``, as far as it has them, belong to.
+def _in_tiles(left: DataFrame, right: DataFrame, unwanted: DataFrame, size_ratio: float = 1.0) -> DataFrame:
+    """All cells. Entries travel in lists, and only to the tiles in which they meet something.
 
+    The larger matrix, by the ``size_ratio`` of left to right, is cut into more blocks and so is copied less often.
     Tiles have few bytes for their work, so the number of tasks is fixed; adaptive execution would merge them into one.
     """
-    tasks = shuffle_partitions(entries.sparkSession)
-    blocks = math.ceil(2 * math.sqrt(tasks))
-    for side in ("row", "column"):
-        own, every = F.pmod(F.xxhash64(side), F.lit(blocks)), F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))
-        entries = entries.withColumn(f"{side}_block", own if side in entries.columns else F.explode(every))
-    return entries.repartition(tasks, *_TILE)
+    tasks = shuffle_partitions(left.sparkSession)
+    tiles = _TILES_PER_TASK * tasks
+    row_blocks = min(math.ceil(math.sqrt(tiles * size_ratio)), tiles)
+    row_block, column_block = _block("row", row_blocks), _block("column", math.ceil(tiles / row_blocks))
+    rows = left.groupBy("via", row_block).agg(_listed("row", "first"))
+    columns = right.groupBy("via", column_block).agg(_listed("column", "second"))
+    lists = rows.join(columns.hint("merge"), "via").drop("via").repartition(tasks, *_TILE)
+    met = lists.select("*", F.inline("rows")).select("*", F.inline("columns"))
+    cells = met.groupBy(*_TILE, "row", "column").agg(F.sum(F.col("first") * F.col("second")).alias("value"))
+    unwanted = unwanted.select("*", row_block, column_block).repartition(tasks, *_TILE).hint("shuffle_hash")
+    return cells.join(unwanted, [*_TILE, "row", "column"], "left_anti").drop(*_TILE)
+
+
+def _leading_cells(
+    left: DataFrame, right: DataFrame, unwanted: DataFrame, top: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The cells that can be among the ``top`` of their row, and all cells of the rows for which no bound tells."""
+    long_rows = keep(left.groupBy("row").count().where(F.col("count") > _HEAD_SIZE).select("row"))
+    set_aside = broadcast_if_small(long_rows)
+    short, short_unwanted = (without_keys_of(entries, set_aside, ["row"]) for entries in (left, unwanted))
+    terms = keep(_terms(short, right, short_unwanted, top, math.ceil(left.count() / _ENTRIES_PER_BLOCK)))
+
+    from_heads = terms.where(F.isnotnull("column") & F.isnull("via")).select("row", "column", "first")
+    from_tails = terms.join(right, ["via", "column"]).select("row", "column", F.col("first") * F.col("second"))
+    contenders = from_heads.union(from_tails).groupBy("row", "column").agg(F.sum("first").alias("value"))
+
+    undecided = keep(terms.where(F.isnull("column")).select("row").union(long_rows))
+    rest, rest_unwanted = (with_keys_of(entries, undecided, ["row"]) for entries in (left, unwanted))
+    return contenders.unionByName(_in_tiles(rest, right, rest_unwanted, (rest.count() + 1) / (right.count() + 1)))
+
+
+def _terms(left: DataFrame, right: DataFrame, unwanted: DataFrame, top: int, least_blocks: int) -> DataFrame:
+    """``contending_terms`` for each block of rows, which is sent the heads of just the rows of ``right`` it meets."""
+    largest = top_per_key(right, ["via"], [F.desc("second"), "column"], _HEAD_SIZE, "place")
+    tail_bound = F.when(F.count("*") == _HEAD_SIZE, F.min("second")).otherwise(0.0).alias("tail_bound")
+    heads = largest.groupBy("via").agg(_listed("column", "second"), tail_bound)
+
+    blocks = max(least_blocks, shuffle_partitions(left.sparkSession))
+    lists = left.groupBy("via", _block("row", blocks)).agg(_listed("row", "first")).join(heads, "via")
+    unwanted = unwanted.select("*", _block("row", blocks))
+    lists, unwanted = (side.repartition(blocks, "row_block").groupBy("row_block") for side in (lists, unwanted))
+    schema = left.join(right, "via").select("row", "column", "via", F.col("first").cast("double")).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    return lists.cogroup(unwanted).applyInArrow(lambda met, out: contending_terms(met, out, top, arrow_schema), schema)
+
+
+def _block(side: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(side), F.lit(blocks)).alias(f"{side}_block")
+
+
+def _listed(side: str, value: str) -> Column:
+    return F.collect_list(F.struct(side, value)).alias(f"{side}s")

@@ -31,9 +31,9 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly in ``folder``."""
+    """The names of the files and folders directly in ``folder``, sorted."""
     file_system, path = resolve(spark, folder)
-    return [child.getPath().getName() for child in file_system.listStatus(path)]
+    return sorted(child.getPath().getName() for child in file_system.listStatus(path))
 
 
 def has_content(spark: SparkSession, folder: str) -> bool:

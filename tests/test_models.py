@@ -18,6 +18,7 @@ from postwharf.models.suggestions import hashtag_suggestions
 from postwharf.models.themes import _usage_graph, hashtag_communities, post_topics
 from postwharf.operators.vocabulary import Vocabulary
 from postwharf.sources.inputs import STAGED_POSTS
+from postwharf.sources.scratch import Scratch
 from tests.compare import rows_of
 from tests.made_up import COUNTRIES, at, frame, record, write_folder
 
@@ -175,6 +176,29 @@ def test_suggestions_equal_those_from_every_two_hashtags_of_every_author(spark,
     assert suggestions_for(spark, tmp_path, [" ".join(f"#{tag}" for tag in own) for own in chosen]) == expected
 
 
+def test_a_very_wide_author_counts_in_full_without_their_pairs_being_stored(spark, tmp_path, monkeypatch):
+    draw, tags = random.Random(7), [f"tag{number:04}" for number in range(1400)]
+    chosen = [tags[:1300], tags[:3] + tags[1300:], *([tag] for tag in tags[1190:1210])]
+    chosen += [tags[start : start + 4] + draw.sample(tags[:40], draw.randint(1, 6)) for start in range(40, 1200, 4)]
+    uses = np.array([np.isin(tags, own) for own in chosen], dtype=float)
+    weights = uses.T @ (uses / np.sqrt(uses.sum(axis=1, keepdims=True)))
+    np.fill_diagonal(weights, 0)
+    scores = np.where(uses, -1, uses @ (weights / weights.sum(axis=1, keepdims=True)))
+    best = np.argsort(-scores.round(9), kind="stable")[:, :5]
+
+    stored, keep = [], Scratch.keep
+
+    def counting_keep(scratch, rows):
+        kept = keep(scratch, rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counting_keep)
+    found = suggestions_for(spark, tmp_path, [" ".join(f"#{tag}" for tag in own) for own in chosen])
+    assert found == {str(author): [tags[tag] for tag in row] for author, row in enumerate(best)}
+    assert sum(stored) < 20 * uses.sum()
+
+
 @pytest.fixture(scope="module")
 def three_subjects(tmp_path_factory):
     """Made-up posts on three subjects, each with its own hour, words and hashtags."""
